@@ -7,19 +7,16 @@ from topicmill.chat.events import REJECT_SCHEMA, chat_events, decode_lines
 from topicmill.chat.statistics import TOP_COUNT, most_active
 from topicmill.functions.time import HOUR, floor_time
 from topicmill.operators.contracts import IS_INVALID, IS_VALID
-from topicmill.session import cached
 from topicmill.sources.tables import ADD_UP, BatchTable, KeyedTable, VersionedTable
 from topicmill.streaming.distinct import first_sightings
-from topicmill.streaming.jobs import StreamJob
+from topicmill.streaming.jobs import StatefulJob
 
 SENDER_SCHEMA = "user_id string, message_count bigint, recipient_count bigint"
 
 
-class ChatStatistics(StreamJob):
+class ChatStatistics(StatefulJob):
     """Keeps the totals, the statistics of every sender and the most active senders."""
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, folder: str, top_count: int = TOP_COUNT):
         super().__init__(spark, folder)
         self.top_count = top_count
@@ -37,18 +34,17 @@ class ChatStatistics(StreamJob):
         )
         return lines.unionByName(first_sightings(contacts, contacts.columns), allowMissingColumns=True)
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            gains = batch.where("user_id IS NOT NULL").selectExpr(
-                "user_id", "bigint(new_to IS NULL) AS message_count", "bigint(new_to IS NOT NULL) AS recipient_count"
-            )
-            self.senders.upsert(gains, batch_id)
-            self.totals.append(self._totals_after(batch, batch_id), batch_id)
-            self.rejects.append(batch.where(IS_INVALID), batch_id)
+    def process_changes(self, changes: DataFrame, batch_id: int) -> None:
+        gains = changes.where("user_id IS NOT NULL").selectExpr(
+            "user_id", "bigint(new_to IS NULL) AS message_count", "bigint(new_to IS NOT NULL) AS recipient_count"
+        )
+        self.senders.upsert(gains, batch_id)
+        self.totals.append(self._totals_after(changes, batch_id), batch_id)
+        self.rejects.append(changes.where(IS_INVALID), batch_id)
         self.top.append(self._top_after(batch_id), batch_id)
 
-    def _totals_after(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        gains = batch.selectExpr(f"if({IS_VALID}, 1L, 0L)", "if(new_to = 'chat', 1L, 0L)")
+    def _totals_after(self, changes: DataFrame, batch_id: int) -> DataFrame:
+        gains = changes.selectExpr(f"if({IS_VALID}, 1L, 0L)", "if(new_to = 'chat', 1L, 0L)")
         totals = self.totals.read(before=batch_id).union(gains)
         return totals.selectExpr(*[f"coalesce(sum({total}), 0) AS {total}" for total in totals.columns])
 
@@ -58,22 +54,26 @@ class ChatStatistics(StreamJob):
         contenders = leaders.union(self.senders.changed_in(batch_id).select("user_id"))
         return most_active(self.senders.read(before=batch_id + 1, among=contenders), self.top_count)
 
-    def overview(self) -> DataFrame:
-        """Every sender's statistics with their rank, if in the top, and the totals, as of the last whole batch."""
+    def tables(self) -> dict[str, DataFrame]:
+        """The stored tables by name, all as of the last whole batch. `totals_feed` has the totals after each batch."""
         upcoming = self.top.next_batch()
-        ranks = self.top.read(upcoming).selectExpr("user_id", "user_rank AS top_rank")
-        totals = self.totals.read(upcoming)
-        return (
-            self.senders.read(upcoming)
-            .join(ranks, "user_id", "left")
-            .withColumns({total: totals.select(total).scalar() for total in totals.columns})
-        )
+        return {
+            "senders": self.senders.read(upcoming),
+            "totals": self.totals.read(upcoming),
+            "totals_feed": self.totals.read_batches(self.totals.batches(upcoming)),
+            "top": self.top.read(upcoming),
+        }
 
+    def overview(self) -> DataFrame:
+        """Every sender's statistics with their rank, if they are in the top, and the totals."""
+        tables = self.tables()
+        ranks = tables["top"].selectExpr("user_id", "user_rank AS top_rank")
+        totals = {total: tables["totals"].select(total).scalar() for total in tables["totals"].columns}
+        return tables["senders"].join(ranks, "user_id", "left").withColumns(totals)
 
-class HourlyActivity(StreamJob):
-    """Keeps messages, senders and recipients per UTC hour of sending, from 1970 on."""
 
-    output_mode = "update"
+class HourlyActivity(StatefulJob):
+    """Keeps messages, senders and recipients per UTC hour of sending, from 1970 on."""
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
@@ -90,6 +90,9 @@ class HourlyActivity(StreamJob):
         messages = events.selectExpr("hour_start", "'message' AS counted")
         return messages.unionByName(first_sightings(parties, parties.columns).drop("party"))
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        gains = [f"bigint(counted = '{what}') AS {what}_count" for what in ("message", "sender", "recipient")]
-        self.hours.upsert(batch.selectExpr("hour_start", *gains), batch_id)
+    def condense(self, batch: DataFrame) -> DataFrame:
+        gains = [F.expr(f"count_if(counted = '{what}') AS {what}_count") for what in ("message", "sender", "recipient")]
+        return batch.groupBy("hour_start").agg(*gains)
+
+    def process_changes(self, changes: DataFrame, batch_id: int) -> None:
+        self.hours.upsert(changes, batch_id)

@@ -14,7 +14,7 @@ from topicmill.operators.changelog import latest_per_key
 from topicmill.session import cached
 from topicmill.sources.tables import BatchTable, KeyedTable, keep_latest
 from topicmill.streaming.distinct import first_sightings
-from topicmill.streaming.jobs import StreamJob
+from topicmill.streaming.jobs import StatefulJob, StreamJob
 
 
 def _counts_after_each_load(gains: DataFrame, senders: KeyedTable, batch_id: int, **gain_of: str) -> DataFrame:
@@ -26,11 +26,9 @@ def _counts_after_each_load(gains: DataFrame, senders: KeyedTable, batch_id: int
     )
 
 
-class StatisticsFeed(StreamJob):
+class StatisticsFeed(StatefulJob):
     """Emits a sender's statistics after every load in which they wrote."""
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.feed = BatchTable(spark, f"{folder}/feed", f"batch_no int, new_messages bigint, {SENDER_SCHEMA}")
@@ -45,15 +43,16 @@ class StatisticsFeed(StreamJob):
             contacts.selectExpr("batch_no", "user_id", "true")
         )
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        gains = batch.groupBy("batch_no", "user_id").agg(
+    def condense(self, batch: DataFrame) -> DataFrame:
+        return batch.groupBy("batch_no", "user_id").agg(
             F.expr("count_if(NOT is_contact) AS new_messages"), F.count_if("is_contact").alias("new_recipients")
         )
-        with cached(gains):
-            changes = _counts_after_each_load(
-                gains, self.senders, batch_id, message_count="new_messages", recipient_count="new_recipients"
-            )
-            self.feed.append(changes, batch_id)
+
+    def process_changes(self, changes: DataFrame, batch_id: int) -> None:
+        statistics = _counts_after_each_load(
+            changes, self.senders, batch_id, message_count="new_messages", recipient_count="new_recipients"
+        )
+        self.feed.append(statistics, batch_id)
         self.senders.upsert(self.feed.read_batch(batch_id), batch_id)
 
     def changes(self) -> DataFrame:

@@ -23,6 +23,11 @@ def chat_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return statistics.totals(decode_lines(CHAT_LINES.load(spark, data_dir)))
 
 
+def chat_totals_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exact totals of messages and distinct recipients as they stood after each load."""
+    return statistics.totals_after_each_load(decode_lines(CHAT_LINES.load(spark, data_dir)))
+
+
 def user_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sender's messages and distinct recipients."""
     return statistics.per_sender(_events(spark, data_dir))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from topicmill.chat.events import chat_events
 from topicmill.sources.tables import KeyedTable
-from topicmill.streaming.jobs import StreamJob
+from topicmill.streaming.jobs import StatefulJob
 
 # A sketch of 2**n buckets takes at most 2**n bytes and has a standard error of 1.04 / sqrt(2**n).
 LOAD_SKETCH_BITS = 14
@@ -40,11 +40,9 @@ class LoadSummaries:
         )
 
 
-class EstimatedSenderStatistics(StreamJob):
+class EstimatedSenderStatistics(StatefulJob):
     """Live statistics per sender whose state is one count and one sketch, however many recipients there are."""
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schema = "user_id string, message_count bigint, recipient_estimate bigint"
@@ -56,5 +54,5 @@ class EstimatedSenderStatistics(StreamJob):
         senders = chat_events(stream).where("user_id IS NOT NULL").groupBy("user_id")
         return senders.agg(F.count("*").alias("message_count"), estimate.alias("recipient_estimate"))
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.senders.upsert(batch, batch_id)
+    def process_changes(self, changes: DataFrame, batch_id: int) -> None:
+        self.senders.upsert(changes, batch_id)

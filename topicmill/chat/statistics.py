@@ -26,6 +26,22 @@ def totals(decoded_lines: DataFrame) -> DataFrame:
     )
 
 
+def totals_after_each_load(decoded_lines: DataFrame) -> DataFrame:
+    """The exact number of messages and of distinct recipients up to and including each load."""
+    per_recipient = decoded_lines.groupBy("batch_no", "recipient_id").agg(F.expr(f"count_if({IS_VALID}) AS messages"))
+    is_new = "recipient_id IS NOT NULL AND batch_no = min(batch_no) OVER (PARTITION BY recipient_id)"
+    per_load = (
+        per_recipient.withColumn("is_new", F.expr(is_new))
+        .groupBy("batch_no")
+        .agg(F.sum("messages").alias("messages"), F.count_if("is_new").alias("new_recipients"))
+    )
+    return per_load.selectExpr(
+        "batch_no",
+        "sum(messages) OVER (ORDER BY batch_no) AS total_messages",
+        "sum(new_recipients) OVER (ORDER BY batch_no) AS total_recipients",
+    )
+
+
 def per_sender(events: DataFrame) -> DataFrame:
     """Each sender's messages and distinct recipients."""
     return (

@@ -14,6 +14,7 @@ def label_entries() -> Column:
     return F.expr("sort_array(filter(map_entries(label_map), label -> label.value != ''))")
 
 
-def label_text(entries: Column | str) -> Column:
-    """Ordered label entries as `key=value`, joined by commas."""
-    return F.array_join(F.transform(entries, lambda entry: F.concat_ws("=", entry["key"], entry["value"])), ",")
+def label_text() -> Column:
+    """The non-empty labels of `label_map` as `key=value` in key order, joined by commas."""
+    item = "if(label.value != '', concat(label.key, '=', label.value), NULL)"
+    return F.expr(f"concat_ws(',', transform(sort_array(map_entries(label_map)), label -> {item}))")

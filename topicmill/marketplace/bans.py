@@ -1,6 +1,7 @@
 """Bans. They go by product name and are not retroactive: nothing is withdrawn or released later."""
 
-from collections.abc import Callable
+from collections.abc import Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,9 +10,9 @@ from topicmill.functions.json import json_value
 from topicmill.functions.time import utc_date
 from topicmill.marketplace.products import REJECTED_FILE_SCHEMA, decode_files, product_records
 from topicmill.operators.changelog import asof_join, latest_per_key
-from topicmill.operators.contracts import IS_INVALID
+from topicmill.operators.contracts import IS_INVALID, IS_VALID
 from topicmill.session import cached, materialize
-from topicmill.sources.inputs import TOPIC_RECORDS
+from topicmill.sources.inputs import BAN_COMMANDS, LOG_ORDER, TOPIC_RECORDS
 from topicmill.sources.tables import BatchTable, VersionedTable
 from topicmill.streaming.jobs import StreamJob
 from topicmill.topics.registry import BAN
@@ -23,6 +24,14 @@ REMOVED_FILE_SCHEMA = f"{REJECTED_FILE_SCHEMA}, stage string"
 IS_PUBLISHED = "stage = 'published'"
 
 
+def issue_command(spark: SparkSession, path: str, ban_names: Sequence[str], unban_names: Sequence[str]) -> None:
+    """Add a command that takes effect now to the folder of ban commands at `path`."""
+    commands = BatchTable(spark, path, BAN_COMMANDS.schema)
+    command_id = commands.next_batch()
+    command = (command_id, datetime.now(UTC), list(ban_names), list(unban_names))
+    commands.append(spark.createDataFrame([command], BAN_COMMANDS.schema), command_id)
+
+
 def ban_updates(commands: DataFrame) -> DataFrame:
     """One update per name in a command. Bans come first, so a name in both lists ends up unbanned."""
 
@@ -45,6 +54,13 @@ def publish_ban_updates(commands: DataFrame, path: str) -> DataFrame:
     )
 
 
+def bans_in_force(records: DataFrame) -> DataFrame:
+    """The names whose last readable record on the ban topic says true. A null payload lifts a ban too."""
+    decoded = BAN.decode(BAN.own_records(records).where("is_valid_utf8(string(record_key))"))
+    updates = decoded.where(f"{IS_VALID} OR payload IS NULL").selectExpr("string(record_key) AS name", *LOG_ORDER, "value")
+    return latest_per_key(updates, ["name"], LOG_ORDER).where("value").selectExpr("name", "log_time AS banned_at")
+
+
 def with_stage(files: DataFrame, commands: DataFrame) -> DataFrame:
     """Add the `stage` that each decoded file reaches: unusable, withheld or published.
 
@@ -68,19 +84,19 @@ def screen_files(files: DataFrame, commands: DataFrame) -> DataFrame:
 class BanFilter(StreamJob):
     """Publishes a stream of product files, holding back those whose name is banned at that moment.
 
-    `read_commands` returns the ban history. It is called for every batch, so bans are picked up while
-    the job runs.
+    `bans` is the location of the ban commands. They are read again for every batch, so new ones are
+    picked up while the job runs.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, read_commands: Callable[[], DataFrame]):
+    def __init__(self, spark: SparkSession, folder: str, bans: str):
         super().__init__(spark, folder)
-        self.read_commands = read_commands
+        self.bans = bans
         self.published = BatchTable(spark, f"{folder}/published", TOPIC_RECORDS.schema)
         self.removed = BatchTable(spark, f"{folder}/removed", REMOVED_FILE_SCHEMA)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         decoded = decode_files(batch).select(*batch.columns, "verdict", "value.name")
-        with cached(decoded), cached(with_stage(decoded, self.read_commands())) as files:
+        with cached(decoded), cached(with_stage(decoded, BAN_COMMANDS.read(self.spark, self.bans))) as files:
             self.published.append(product_records(files.where(IS_PUBLISHED)), batch_id)
             self.removed.append(files.where(f"NOT {IS_PUBLISHED}"), batch_id)
 

@@ -1,16 +1,18 @@
 """The catalogue of published products: as a growing text file, and as a table of latest versions."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicmill.functions.json import json_on_one_line
+from topicmill.functions.tags import tag_body
 from topicmill.marketplace.bans import IS_PUBLISHED, with_stage
 from topicmill.marketplace.products import PRICE_AMOUNT, decode_files
 from topicmill.operators.changelog import latest_per_key
 from topicmill.operators.contracts import IS_INVALID, IS_VALID, decode_json
 from topicmill.session import cached
+from topicmill.sources.inputs import BAN_COMMANDS
 from topicmill.sources.tables import BatchTable, KeyedTable
 from topicmill.streaming.jobs import StreamJob, TopicJob
 from topicmill.topics.registry import PRODUCT, REJECT_SCHEMA
@@ -27,10 +29,13 @@ class CatalogExport(TopicJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return PRODUCT.own_records(stream)
 
+    def decode(self, records: DataFrame) -> DataFrame:
+        return PRODUCT.decode(records).select(*records.columns, "verdict")
+
     def process_new(self, records: DataFrame, batch_id: int) -> None:
-        with cached(PRODUCT.decode(records).drop("value")) as decoded:
-            self.lines.append(decoded.where(IS_VALID).withColumn("line", json_on_one_line("json_text")), batch_id)
-            self.rejects.append(decoded.where(IS_INVALID), batch_id)
+        line = json_on_one_line(tag_body(F.col("payload")))
+        self.lines.append(records.where(IS_VALID).withColumn("line", line), batch_id)
+        self.rejects.append(records.where(IS_INVALID), batch_id)
 
     def products(self) -> DataFrame:
         """Each `line` of the catalogue with its product as the struct `value`."""
@@ -40,7 +45,7 @@ class CatalogExport(TopicJob):
 class CatalogTable(StreamJob):
     """Keeps the latest published version of every product id, in whatever order the files arrive.
 
-    `read_commands` returns the ban history and is called for every batch.
+    `bans` is the location of the ban commands, which are read again for every batch.
     """
 
     SCHEMA = (
@@ -48,9 +53,9 @@ class CatalogTable(StreamJob):
         "price_amount decimal(18,2), available int, version_count bigint"
     )
 
-    def __init__(self, spark: SparkSession, folder: str, read_commands: Callable[[], DataFrame]):
+    def __init__(self, spark: SparkSession, folder: str, bans: str):
         super().__init__(spark, folder)
-        self.read_commands = read_commands
+        self.bans = bans
         self.products = KeyedTable(spark, f"{folder}/products", self.SCHEMA, ["product_id"], _latest_version)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -58,7 +63,8 @@ class CatalogTable(StreamJob):
         versions = decode_files(batch).where(IS_VALID)
         versions = versions.selectExpr("file_id", "loaded_at", "verdict", *members, PRICE_AMOUNT, "1L AS version_count")
         with cached(versions):
-            self.products.upsert(with_stage(versions, self.read_commands()).where(IS_PUBLISHED), batch_id)
+            screened = with_stage(versions, BAN_COMMANDS.read(self.spark, self.bans))
+            self.products.upsert(screened.where(IS_PUBLISHED), batch_id)
 
 
 def _latest_version(versions: DataFrame, keys: Sequence[str]) -> DataFrame:

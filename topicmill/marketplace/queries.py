@@ -1,7 +1,5 @@
 """The marketplace jobs run over a folder of input tables. Outputs go to the session's shared folder."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,9 +7,8 @@ from topicmill.functions.text import lower_hex
 from topicmill.marketplace import bans, catalog, categories, products, recommendations, refresh, search
 from topicmill.plans.marketplace_flow import MarketplaceFlow
 from topicmill.session import work_folder
-from topicmill.sources.inputs import BAN_COMMANDS, PRODUCT_FILES, SEARCH_REQUESTS, TOPIC_RECORDS
-from topicmill.sources.tables import replace_table
-from topicmill.topics.registry import PRODUCT
+from topicmill.sources.inputs import BAN_COMMANDS, POSITION, PRODUCT_FILES, SEARCH_REQUESTS, TOPIC_RECORDS
+from topicmill.topics.registry import PRODUCT, REQUEST
 
 
 def product_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,9 +27,14 @@ def ban_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     return bans.publish_ban_updates(BAN_COMMANDS.load(spark, data_dir), work_folder(spark, "ban-topic"))
 
 
+def banned_products_current(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The names that the ban topic bans now, and since when."""
+    return bans.bans_in_force(TOPIC_RECORDS.load(spark, data_dir))
+
+
 def banned_product_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products that the ban filter publishes, read back from its topic."""
-    job = bans.BanFilter(spark, work_folder(spark, "ban-filter"), partial(BAN_COMMANDS.load, spark, data_dir))
+    job = bans.BanFilter(spark, work_folder(spark, "ban-filter"), BAN_COMMANDS.path_in(data_dir))
     records = job.run(PRODUCT_FILES.stream(spark, data_dir)).published.read()
     members = [f"value.{member}" for member in ("product_id", "name", "category", "store_id")]
     return PRODUCT.decode(records).selectExpr("log_offset AS file_id", "log_time AS loaded_at", *members)
@@ -58,16 +60,23 @@ def catalog_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest published version of every product once the stream of files is drained."""
-    job = catalog.CatalogTable(spark, work_folder(spark, "product-table"), partial(BAN_COMMANDS.load, spark, data_dir))
+    job = catalog.CatalogTable(spark, work_folder(spark, "product-table"), BAN_COMMANDS.path_in(data_dir))
     return job.run(PRODUCT_FILES.stream(spark, data_dir)).products.read()
 
 
 def product_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored results of all searches against the published products. Every request is logged too."""
     requests, folder = SEARCH_REQUESTS.load(spark, data_dir), work_folder(spark, "search")
-    search.log_requests(requests, f"{folder}/requests")
     published = _screened(spark, data_dir).where(bans.IS_PUBLISHED).select("file_id", "product_id", "name")
-    return replace_table(search.search(published, requests), f"{folder}/results")
+    return search.answer_requests(published, requests, f"{folder}/results", f"{folder}/requests")
+
+
+def catalog_text_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines of the exported text catalogue that each term on the request topic finds."""
+    job = catalog.CatalogExport(spark, work_folder(spark, "catalogue")).run(TOPIC_RECORDS.stream(spark, data_dir))
+    logged = REQUEST.values(TOPIC_RECORDS.load(spark, data_dir))
+    requests = logged.select(F.struct(*POSITION), "log_time", "value").toDF(*SEARCH_REQUESTS.columns)
+    return search.search(job.products().select("value.product_id", "value.name"), requests)
 
 
 def search_request_log(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,7 +150,7 @@ def latest_recommendation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def marketplace_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The list that is served after the whole flow has run, from files, bans and searches on."""
-    flow = MarketplaceFlow(spark, work_folder(spark, "marketplace"), partial(BAN_COMMANDS.load, spark, data_dir))
+    flow = MarketplaceFlow(spark, work_folder(spark, "marketplace"), BAN_COMMANDS.path_in(data_dir))
     return flow.run(PRODUCT_FILES.stream(spark, data_dir), SEARCH_REQUESTS.load(spark, data_dir))
 
 

@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from topicmill.functions.json import json_value
 from topicmill.marketplace.bans import IS_PUBLISHED
 from topicmill.operators.joins import join_groups
-from topicmill.operators.matching import prefix_join, prefix_totals, substring_totals
+from topicmill.operators.matching import marked_prefix_join, prefix_join, prefix_totals, substring_totals
 from topicmill.operators.ordered import with_running_sum
 from topicmill.session import materialize
 from topicmill.sources.inputs import TOPIC_RECORDS
-from topicmill.sources.tables import BatchTable
+from topicmill.sources.tables import BatchTable, replace_table
 from topicmill.topics.registry import REQUEST, log_columns
 
 # Terms with at least this share of all requests are frequent.
@@ -47,6 +47,20 @@ def search(catalog: DataFrame, requests: DataFrame) -> DataFrame:
     return prefix_join(catalog, "name", demand).select("term", *catalog.columns, "request_count")
 
 
+def answer_requests(catalog: DataFrame, requests: DataFrame, results_path: str, log_path: str) -> DataFrame:
+    """Log every request, store the results of all their terms, and return those."""
+    log_requests(requests, log_path)
+    return replace_table(search(catalog, requests), results_path)
+
+
+def search_raw_lines(lines: DataFrame, requests: DataFrame, marker: str) -> DataFrame:
+    """Pair each distinct term with every `line` that holds `marker` directly followed by the term.
+
+    This searches a text catalogue of any format without parsing it; a marker might be `name=`.
+    """
+    return marked_prefix_join(lines.select("line"), "line", marker, materialize(distinct_terms(requests)))
+
+
 def hit_counts(products: DataFrame, requests: DataFrame) -> DataFrame:
     """The number of results of every request, zero included."""
     hits = prefix_totals(products.groupBy("name").count(), "name", distinct_terms(requests), hit_count=F.sum("count"))

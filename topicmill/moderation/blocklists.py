@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from topicmill.operators.changelog import asof_join, latest_per_key
 from topicmill.operators.contracts import IS_VALID, JSON_NULL, Contract, decode_json
 from topicmill.operators.ordered import with_next, with_previous
-from topicmill.session import cached, materialize
+from topicmill.session import materialize
 from topicmill.sources.inputs import BLOCK_LIST_UPDATES, LOG_COLUMNS, LOG_ORDER
 from topicmill.sources.tables import BatchTable, KeyedTable, keep_latest
 from topicmill.streaming.jobs import TopicJob
@@ -94,15 +94,21 @@ def block_list_table(spark: SparkSession, path: str) -> KeyedTable:
 class CurrentBlockLists(TopicJob):
     """Keeps everyone's current block list from the stream of updates, in whatever order they arrive."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, strict: bool = False):
         super().__init__(spark, folder)
+        self.strict = strict
         self.lists = block_list_table(spark, f"{folder}/lists")
         self.rejects = BatchTable(spark, f"{folder}/rejects", BLOCK_LIST_UPDATES.schema)
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.withColumn("topic", F.lit(BLOCK_LIST_UPDATES.name))
+
+    def decode(self, records: DataFrame) -> DataFrame:
+        return decode_block_lists(records, self.strict)
+
     def process_new(self, records: DataFrame, batch_id: int) -> None:
-        with cached(decode_block_lists(records)) as decoded:
-            self.lists.upsert(_usable(decoded), batch_id)
-            self.rejects.append(decoded.where("status = 'malformed'"), batch_id)
+        self.lists.upsert(_usable(records), batch_id)
+        self.rejects.append(records.where("status = 'malformed'"), batch_id)
 
     def blocks(self) -> DataFrame:
         """Who blocks whom now, and when that list was last updated."""

@@ -3,8 +3,8 @@
 Rules are never retroactive: a message is judged by the list and the words in force when it was sent.
 """
 
-from collections.abc import Callable
 from datetime import UTC, date, datetime, time
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,11 +13,22 @@ from topicmill.functions.time import utc_date
 from topicmill.moderation.blocklists import block_list_table, malformed_lists, usable_lists, with_list_in_force
 from topicmill.moderation.messages import IS_READABLE, MESSAGE_TOPIC_SCHEMA, decode_messages, encode_messages
 from topicmill.moderation.words import DEFAULT_MASK, always_in_force, masked_message, with_hits, word_table
+from topicmill.operators.joins import join_groups
 from topicmill.session import cached
-from topicmill.sources.inputs import BLOCK_LIST_UPDATES, DIRECT_MESSAGES, LOG_COLUMNS, LOG_ORDER, POSITION
+from topicmill.sources.inputs import (
+    BLOCK_LIST_UPDATES,
+    BLOCKED_WORD_UPDATES,
+    DIRECT_MESSAGES,
+    LOG_COLUMNS,
+    LOG_ORDER,
+    POSITION,
+    Input,
+)
 from topicmill.sources.tables import BatchTable, DailyTable, VersionedTable
 from topicmill.streaming.jobs import TopicJob
 
+TOPICS = (DIRECT_MESSAGES, BLOCK_LIST_UPDATES, BLOCKED_WORD_UPDATES)
+
 IS_DELIVERED = "stage = 'delivered'"
 IS_BLOCKED = "stage = 'blocked'"
 IS_MESSAGE = "stage != 'unreadable'"
@@ -67,47 +78,46 @@ class _Delivery(TopicJob):
         return decode_messages(records).select(*POSITION, "recipient", "from_user", "message")
 
 
+def merge_topics(*streams: DataFrame) -> DataFrame:
+    """The streams of messages, of block-list updates and optionally of word updates, as a single one."""
+    named = [stream.withColumn("topic", F.lit(topic.name)) for stream, topic in zip(streams, TOPICS)]
+    return reduce(DataFrame.union, named)
+
+
+def _records_of(topic: Input, merged: DataFrame) -> DataFrame:
+    own = merged.where(F.col("topic") == topic.name).select(*DIRECT_MESSAGES.columns)
+    return own.toDF(*topic.columns)
+
+
 class ModerationStream(_Delivery):
     """Moderates the message stream by the rules in force when each message was sent.
 
-    The two functions return the rule histories. They are called for every batch, so updates are picked
-    up while the job runs.
+    `block_lists` and `words` are the locations of the two rule histories. They are read again for every
+    batch, so updates are picked up while the job runs; only the lists of the batch's recipients are decoded.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        read_list_updates: Callable[[], DataFrame],
-        read_word_updates: Callable[[], DataFrame],
-        mask: str = DEFAULT_MASK,
-    ):
+    def __init__(self, spark: SparkSession, folder: str, block_lists: str, words: str, mask: str = DEFAULT_MASK):
         super().__init__(spark, folder, mask)
-        self.read_list_updates = read_list_updates
-        self.read_word_updates = read_word_updates
+        self.block_lists = block_lists
+        self.words = words
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """List updates are streamed in as well, so that each is checked for quarantine just once."""
+        return merge_topics(stream, BLOCK_LIST_UPDATES.read_stream(self.spark, self.block_lists))
 
     def process_new(self, records: DataFrame, batch_id: int) -> None:
-        updates = self.read_list_updates()
-        concerned = updates.join(records.select("recipient").distinct(), "recipient", "left_semi")
-        self.deliver(records, usable_lists(concerned), self.read_word_updates(), batch_id)
-        known = self.malformed_lists.read(before=batch_id)
-        self.malformed_lists.append(malformed_lists(updates).join(known, POSITION, "left_anti"), batch_id)
-
-
-def merge_topics(messages: DataFrame, list_updates: DataFrame, word_updates: DataFrame) -> DataFrame:
-    """The three moderation streams as the single stream that `ArrivalOrderModeration` reads."""
-    return (
-        messages.selectExpr(*LOG_ORDER, "'messages' AS topic", "recipient AS key", "payload AS content")
-        .union(list_updates.selectExpr(*LOG_ORDER, "'lists'", "recipient", "payload"))
-        .union(word_updates.selectExpr(*LOG_ORDER, "'words'", "word", "marker"))
-    )
+        messages = _records_of(DIRECT_MESSAGES, records)
+        history = BLOCK_LIST_UPDATES.read(self.spark, self.block_lists)
+        concerned = join_groups(history, messages.select("recipient").distinct(), ["recipient"], "left_semi")
+        self.deliver(messages, usable_lists(concerned), BLOCKED_WORD_UPDATES.read(self.spark, self.words), batch_id)
+        self.malformed_lists.append(malformed_lists(_records_of(BLOCK_LIST_UPDATES, records)), batch_id)
 
 
 class ArrivalOrderModeration(_Delivery):
     """Moderates with least delay, by whichever rules have arrived. It needs no history, only current rules.
 
     Rules from earlier batches apply to every message of a batch. Those that arrive in the same batch
-    apply from their own time on. A delivery is never taken back.
+    apply from their own time on. A delivery is never taken back. Its stream is that of `merge_topics`.
     """
 
     def __init__(self, spark: SparkSession, folder: str, mask: str = DEFAULT_MASK):
@@ -116,13 +126,10 @@ class ArrivalOrderModeration(_Delivery):
         self.words = word_table(spark, f"{folder}/words")
 
     def process_new(self, records: DataFrame, batch_id: int) -> None:
-        def topic(name: str, key: str, content: str) -> DataFrame:
-            return records.where(F.col("topic") == name).selectExpr(*LOG_ORDER, f"key AS {key}", f"content AS {content}")
-
-        messages = topic("messages", "recipient", "payload")
-        list_updates = topic("lists", "recipient", "payload")
+        messages = _records_of(DIRECT_MESSAGES, records)
+        list_updates = _records_of(BLOCK_LIST_UPDATES, records)
         new_lists = usable_lists(list_updates)
-        new_words = topic("words", "word", "marker").where("word IS NOT NULL")
+        new_words = _records_of(BLOCKED_WORD_UPDATES, records).where("word IS NOT NULL")
 
         known_lists = self.lists.read(before=batch_id, among=messages.select("recipient").distinct())
         lists = _arrived_rules(known_lists, new_lists, "recipient")

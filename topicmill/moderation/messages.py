@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from topicmill.functions.json import json_object
 from topicmill.operators.contracts import IS_VALID, JSON_NULL, Contract, decode_json
-from topicmill.sources.inputs import LOG_COLUMNS, LOG_ORDER
-from topicmill.sources.tables import replace_table
+from topicmill.sources.inputs import LOG_COLUMNS, LOG_ORDER, POSITION
+from topicmill.sources.tables import BatchTable, replace_table
 
 MESSAGE = Contract("message string, fromUser string")
 MESSAGE_TOPIC_SCHEMA = f"{LOG_COLUMNS}, record_key binary, payload binary"
@@ -39,6 +39,13 @@ def encode_messages(messages: DataFrame) -> DataFrame:
     )
 
 
+def republish(records: DataFrame, path: str) -> BatchTable:
+    """Append the readable messages that the topic at `path` lacks, as uniform records."""
+    topic = BatchTable(records.sparkSession, path, MESSAGE_TOPIC_SCHEMA)
+    topic.append_missing(encode_messages(readable_messages(records)), POSITION)
+    return topic
+
+
 def quarantine_malformed(records: DataFrame, path: str) -> DataFrame:
     """Store the records whose payload cannot be read, exactly as they came."""
     malformed = decode_messages(records).where("status = 'malformed'")

@@ -8,25 +8,20 @@ from pyspark.sql import functions as F
 from topicmill.moderation import blocklists, delivery, messages, prediction, reports, words
 from topicmill.session import work_folder
 from topicmill.sources.inputs import BLOCK_LIST_UPDATES, BLOCKED_WORD_UPDATES, DIRECT_MESSAGES, POSITION
-from topicmill.sources.tables import BatchTable
 
 TRAIN_BEFORE = datetime(2026, 3, 12, tzinfo=UTC)
 
 
 def chat_moderation_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that the live job delivers, masked by the rules in force when each was sent."""
-    job = delivery.ModerationStream(
-        spark,
-        work_folder(spark, "moderation"),
-        read_list_updates=lambda: BLOCK_LIST_UPDATES.load(spark, data_dir),
-        read_word_updates=lambda: BLOCKED_WORD_UPDATES.load(spark, data_dir),
-    )
+    rules = BLOCK_LIST_UPDATES.path_in(data_dir), BLOCKED_WORD_UPDATES.path_in(data_dir)
+    job = delivery.ModerationStream(spark, work_folder(spark, "moderation"), *rules)
     return job.run(DIRECT_MESSAGES.stream(spark, data_dir)).messages()
 
 
 def chat_moderation_arrival_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages delivered when all three topics are streamed and rules count from their arrival."""
-    streams = [topic.stream(spark, data_dir) for topic in (DIRECT_MESSAGES, BLOCK_LIST_UPDATES, BLOCKED_WORD_UPDATES)]
+    streams = [topic.stream(spark, data_dir) for topic in delivery.TOPICS]
     job = delivery.ArrivalOrderModeration(spark, work_folder(spark, "arrival-order-moderation"))
     return job.run(delivery.merge_topics(*streams)).messages()
 
@@ -34,7 +29,7 @@ def chat_moderation_arrival_order(spark: SparkSession, data_dir: str) -> DataFra
 def chat_moderation_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of delivered messages, rebuilt from the whole history in one batch."""
     job = delivery.ModerationBackfill(spark, work_folder(spark, "moderation-backfill"))
-    job.run(*[topic.load(spark, data_dir) for topic in (DIRECT_MESSAGES, BLOCK_LIST_UPDATES, BLOCKED_WORD_UPDATES)])
+    job.run(*[topic.load(spark, data_dir) for topic in delivery.TOPICS])
     return job.messages()
 
 
@@ -47,9 +42,7 @@ def message_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def message_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readable messages, republished as uniform JSON records and read back as text."""
-    topic = BatchTable(spark, work_folder(spark, "uniform-messages"), messages.MESSAGE_TOPIC_SCHEMA)
-    readable = messages.readable_messages(DIRECT_MESSAGES.load(spark, data_dir))
-    topic.append_missing(messages.encode_messages(readable), POSITION)
+    topic = messages.republish(DIRECT_MESSAGES.load(spark, data_dir), work_folder(spark, "uniform-messages"))
     return topic.read().selectExpr(*POSITION, "string(record_key) AS record_key", "string(payload) AS payload")
 
 

@@ -71,10 +71,12 @@ class MetricsExposition(TopicJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where(F.col("topic") == self.topic)
 
+    def decode(self, records: DataFrame) -> DataFrame:
+        return check_bundles(records)
+
     def process_new(self, records: DataFrame, batch_id: int) -> None:
-        checked = check_bundles(records)
-        self.rejects.append(checked.where(IS_INVALID), batch_id)
-        self.latest.upsert(bundle_entries(checked), batch_id)
+        self.rejects.append(records.where(IS_INVALID), batch_id)
+        self.latest.upsert(bundle_entries(records), batch_id)
         by_name = self.latest.read(before=batch_id + 1).orderBy("metric_name")
         self.page.append(by_name.select(_exposition_lines().alias("lines")), batch_id)
 

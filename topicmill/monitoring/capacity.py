@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicmill.functions.time import DAY, HOUR, micros
-from topicmill.monitoring.series import clean_samples, end_of, matches
+from topicmill.monitoring.series import clean_samples, counter_rates, end_of, matches
 
 # An estimated quantile lies within 1 / QUANTILE_ACCURACY of its true rank.
 QUANTILE_ACCURACY = 2_000
@@ -29,6 +29,18 @@ def lag_percentiles(samples: DataFrame) -> DataFrame:
     )
 
 
+def connector_throughput(samples: DataFrame) -> DataFrame:
+    """Each connector's mean and peak rate of written records per second, its tasks taken together."""
+    connector = ["env", "connector"]
+    rates = counter_rates(samples.where(matches("source_records_written_total")), connector)
+    return (
+        rates.groupBy(*connector, "tick")
+        .agg(F.sum("rate").alias("rate"))
+        .groupBy(*connector)
+        .agg(F.count("*").alias("tick_count"), F.avg("rate").alias("mean_rate"), F.max("rate").alias("peak_rate"))
+    )
+
+
 def log_growth(samples: DataFrame, ahead: timedelta = DAY) -> DataFrame:
     """The least-squares trend of each replica's log size, and its value `ahead` of the newest sample."""
     # Counting hours from the end keeps the numbers small, and makes the intercept the size at the end.

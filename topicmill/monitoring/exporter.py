@@ -25,7 +25,7 @@ GROUP_REFERENCE = re.compile(r"\$([1-9])")
 
 _LISTING = "struct<verdict:string, rule_no:bigint>"
 _LABELS = "array<struct<key:string, value:string>>"
-_RENAMING = f"struct<name:string, labels:{_LABELS}, type:string, value:double>"
+_RENAMING = f"struct<rule_no:bigint, name:string, labels:{_LABELS}, type:string, value:double>"
 
 
 def with_listing(objects: DataFrame, rules: DataFrame) -> DataFrame:
@@ -47,35 +47,40 @@ def object_verdicts(readings: DataFrame, rules: DataFrame) -> DataFrame:
 
 def export_samples(readings: DataFrame, rules: DataFrame) -> DataFrame:
     """The allowed readings that a rename rule matches and that have a value, as samples."""
-    snake_attribute = f"""translate(
-        regexp_replace(attribute_name, '(?<=[a-z0-9])(?=[A-Z])', '_'), '{string.ascii_uppercase}', '{string.ascii_lowercase}')"""
-    allowed = with_listing(readings, rules).where("verdict = 'allowed'").select(*readings.columns)
-    subjects = _with_name_parts(allowed).selectExpr(
-        "*", f"{_subject('attribute_name')} AS _subject", f"{_subject(snake_attribute)} AS _snake_subject"
-    )
-    renames = rules.where("rule_kind = 'rename'").orderBy("rule_no")
-    renamed = _with_first_match(subjects, renames, _renaming_branch, _RENAMING).where("_match.value IS NOT NULL")
-
+    renamed = _with_renaming(readings, rules).where("_match.value IS NOT NULL")
     filled = f"""filter(transform(_match.labels, label -> ({_safe_name("label.key")} AS key, label.value AS value)),
                         label -> label.key != '' AND label.value != '')"""
-    last_of_each_name = """sort_array(filter(_filled,
+    last_of_each_name = """map_from_entries(filter(_filled,
         (label, place) -> NOT array_contains(slice(_filled.key, place + 2, size(_filled)), label.key)))"""
     return (
         renamed.withColumn("_filled", F.expr(filled))
-        .withColumn("_labels", F.expr(last_of_each_name))
+        .withColumn("label_map", F.expr(last_of_each_name))
         .select(
             "reading_id",
             "instance_name",
             "read_at",
             F.expr(_safe_name("_match.name")).alias("metric_name"),
-            label_text("_labels").alias("labels"),
+            label_text().alias("labels"),
             F.col("_match.type").alias("metric_type"),
             F.col("_match.value").alias("metric_value"),
-            F.map_from_entries("_labels").alias("label_map"),
+            "label_map",
         )
     )
 
 
+def rule_usage(readings: DataFrame, rules: DataFrame) -> DataFrame:
+    """Every rule with the number of readings for which it is the deciding one. 0 means dead or shadowed."""
+    subjects = materialize(
+        readings.groupBy("object_name", "attribute_name", "text_value").agg(
+            F.count("*").alias("readings"), F.max("number_value").alias("number_value")
+        )
+    )
+    listed = with_listing(subjects, rules).select("rule_no", "readings")
+    renamed = _with_renaming(subjects, rules).select("_match.rule_no", "readings")
+    usage = listed.union(renamed).groupBy("rule_no").agg(F.sum("readings").alias("reading_count"))
+    return rules.select("rule_no", "rule_kind").join(usage, "rule_no", "left").fillna({"reading_count": 0})
+
+
 def unusable_rules(rules: DataFrame) -> DataFrame:
     """The rules that can never match: null or invalid regular expressions, and malformed object names."""
     branch_of = {"allow": _listing_branch, "deny": _listing_branch, "rename": _renaming_branch}
@@ -90,6 +95,18 @@ def run_export(readings: DataFrame, rules: DataFrame, folder: str) -> DataFrame:
     return replace_table(export_samples(readings, rules), f"{folder}/samples")
 
 
+def _with_renaming(readings: DataFrame, rules: DataFrame) -> DataFrame:
+    """The allowed readings, each with the outcome of its rename rule as `_match`."""
+    separated = "regexp_replace(attribute_name, '(?<=[a-z0-9])(?=[A-Z])', '_')"
+    snake_attribute = f"translate({separated}, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
+    allowed = with_listing(readings, rules).where("verdict = 'allowed'").select(*readings.columns)
+    subjects = _with_name_parts(allowed).selectExpr(
+        "*", f"{_subject('attribute_name')} AS _subject", f"{_subject(snake_attribute)} AS _snake_subject"
+    )
+    renames = rules.where("rule_kind = 'rename'").orderBy("rule_no")
+    return _with_first_match(subjects, renames, _renaming_branch, _RENAMING)
+
+
 def _with_first_match(
     rows: DataFrame, ordered_rules: DataFrame, branch_of: Callable[[Row], str | None], outcome_type: str
 ) -> DataFrame:
@@ -140,6 +157,7 @@ def _renaming_branch(rule: Row) -> str | None:
     value = "number_value" if rule.fixed_value is None else f"double('{rule.fixed_value}')"
     factor = 1 if rule.value_factor is None else rule.value_factor
     return f"""WHEN regexp_like({subject}, {pattern}) THEN (
+        {rule.rule_no}L AS rule_no,
         {filled(rule.name_template)} AS name,
         CAST(array({", ".join(labels)}) AS {_LABELS}) AS labels,
         {_text(metric_type)} AS type,

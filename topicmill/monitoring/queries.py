@@ -31,6 +31,11 @@ def broker_metric_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return exporter.run_export(readings, rules, work_folder(spark, "exported-metrics")).drop("label_map")
 
 
+def exporter_rule_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many readings each exporter rule decides, which shows the rules that could go."""
+    return exporter.rule_usage(BEAN_READINGS.load(spark, data_dir), EXPORTER_RULES.load(spark, data_dir))
+
+
 def metric_select(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw samples of used heap memory from the last five minutes."""
     samples = METRIC_SAMPLES.load(spark, data_dir)
@@ -63,6 +68,11 @@ def counter_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return series.counter_rates(METRIC_SAMPLES.load(spark, data_dir).where("endswith(metric_name, '_total')"))
 
 
+def connector_write_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each connector's mean and peak record write rate, for comparing producer settings."""
+    return capacity.connector_throughput(METRIC_SAMPLES.load(spark, data_dir))
+
+
 def series_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
     """The series of each metric and cluster by current value, largest first."""
     return series.ranked_by_current_value(METRIC_SAMPLES.load(spark, data_dir), within=["env"])

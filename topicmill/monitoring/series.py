@@ -3,13 +3,13 @@
 Only finite values count, and of several for one series and time the greatest.
 """
 
-import math
 from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from topicmill.functions.keys import sort_key
 from topicmill.functions.labels import label, label_entries, label_text
 from topicmill.functions.time import MINUTE, ceil_time, micros, shifted
 from topicmill.operators.ordered import with_row_number
@@ -49,7 +49,7 @@ def identified(samples: DataFrame, labels: Sequence[str] = ()) -> DataFrame:
     """Replace `label_map` with the series' `labels` text and one column for each of the named labels."""
     return samples.select(
         "metric_name",
-        label_text(label_entries()).alias("labels"),
+        label_text().alias("labels"),
         *[label(name).alias(name) for name in labels],
         "sampled_at",
         "sample_value",
@@ -72,28 +72,24 @@ def readings(
 ) -> DataFrame:
     """Each series' `reading` at every `tick`: its latest value within `(tick - lookback, tick]`.
 
-    Samples are first reduced to one per series and step, and only those are offered to the ticks that
-    they can serve. Both are aggregations, so a very dense series costs no more than any other.
+    Samples are first aggregated to one per series and step, so a very dense series costs the window no
+    more than any other. Each of those serves the ticks until the next takes over or it is too old.
     """
     per_step = (
         identified(samples.where(IS_FINITE), labels)
-        .groupBy(*SERIES, *labels, ceil_time("sampled_at", step).alias("first_tick"))
+        .withColumn("first_tick", F.unix_micros(ceil_time("sampled_at", step)))
+        .groupBy(sort_key(*SERIES, "first_tick"), *SERIES, *labels, "first_tick")
         .agg(F.expr(LATEST_SAMPLE))
     )
+    in_time = Window.partitionBy(sort_key(*SERIES), *SERIES, *labels).orderBy("first_tick")
+    until = F.least(F.lead("first_tick").over(in_time), F.unix_micros("latest.sampled_at") + micros(lookback))
     return (
-        _with_ticks_served(per_step, "latest.sampled_at", step, lookback)
-        .groupBy(*SERIES, *labels, "tick")
-        .agg(F.max_by("latest.sample_value", "first_tick").alias("reading"), F.max("latest.sampled_at").alias("sampled_at"))
-    )
-
-
-def _with_ticks_served(rows: DataFrame, time: str, step: timedelta, length: timedelta) -> DataFrame:
-    """Repeat each row for every `tick`, from its `first_tick` on, whose range `(tick - length, tick]` holds it."""
-    return (
-        rows.selectExpr("*", f"explode(sequence(0L, {math.ceil(length / step) - 1})) AS _steps")
-        .withColumn("tick", F.expr(f"timestamp_micros(unix_micros(first_tick) + _steps * {micros(step)})"))
-        .where(f"unix_micros(tick) - unix_micros({time}) < {micros(length)}")
-        .drop("_steps")
+        per_step.withColumn("until", until)
+        .where("first_tick < until")
+        .selectExpr("*", f"explode(sequence(first_tick, until - 1, {micros(step)}L)) AS instant")
+        .selectExpr(
+            *SERIES, *labels, "timestamp_micros(instant) AS tick", "latest.sample_value AS reading", "latest.sampled_at"
+        )
     )
 
 
@@ -125,38 +121,35 @@ def label_values(samples: DataFrame) -> DataFrame:
     )
 
 
-def counter_rates(samples: DataFrame, length: timedelta = MINUTE, step: timedelta = RATE_STEP) -> DataFrame:
+def counter_rates(
+    samples: DataFrame, labels: Sequence[str] = (), length: timedelta = MINUTE, step: timedelta = RATE_STEP
+) -> DataFrame:
     """Each counter's `increase` and per-second `rate` over `(tick - length, tick]`, given two samples.
 
     A drop is a restart from zero, and nothing is extrapolated to the edges of the range. Each series is
     cut into stretches of ticks; only the samples near a cut go to two tasks, and none gets a whole series.
     """
-    stretch = micros(length) * RANGES_PER_STRETCH
-    stretches = f"sequence(unix_micros(sampled_at) div {stretch}, (unix_micros(sampled_at) + {micros(length)}) div {stretch})"
-    in_time = Window.partitionBy(*SERIES, "stretch").orderBy("sampled_at")
-    paired = (
-        clean_samples(samples)
-        .selectExpr("*", f"explode({stretches}) AS stretch")
-        .withColumns(
-            {
-                "earlier_at": F.lag("sampled_at").over(in_time),
-                "earlier_value": F.lag("sample_value").over(in_time),
-                "first_tick": ceil_time("sampled_at", step),
-            }
-        )
-    )
-    gain = "if(sample_value < earlier_value, sample_value, sample_value - earlier_value)"
+    range_us, step_us = micros(length), micros(step)
+    stretch_us = range_us * RANGES_PER_STRETCH
+    in_time = Window.partitionBy(*SERIES, *labels, "stretch").orderBy("time")
+    gain = "if(sample_value < earlier.sample_value, sample_value, sample_value - earlier.sample_value)"
     return (
-        _with_ticks_served(paired, "sampled_at", step, length)
-        .where(f"unix_micros(tick) div {stretch} = stretch")
-        .groupBy(*SERIES, "stretch", "tick")
+        clean_samples(samples, labels)
+        .withColumns({"time": F.unix_micros("sampled_at"), "first_tick": F.unix_micros(ceil_time("sampled_at", step))})
+        .where(f"first_tick < time + {range_us}")
+        .selectExpr("*", f"explode(sequence(time div {stretch_us}, (time + {range_us}) div {stretch_us})) AS stretch")
+        .withColumn("earlier", F.lag(F.struct("time", "sample_value")).over(in_time))
+        .selectExpr("*", f"explode(sequence(first_tick, time + {range_us} - 1, {step_us}L)) AS instant")
+        .where(f"instant div {stretch_us} = stretch")
+        .groupBy(*SERIES, *labels, "stretch", "instant")
         .agg(
             F.expr("int(count(*)) AS sample_count"),
-            F.expr(f"sum({gain}) FILTER (WHERE unix_micros(tick) - unix_micros(earlier_at) < {micros(length)}) AS increase"),
-            F.expr("(unix_micros(max(sampled_at)) - unix_micros(min(sampled_at))) / 1e6 AS seconds"),
+            F.expr(f"sum({gain}) FILTER (WHERE earlier.time > instant - {range_us}) AS increase"),
+            F.expr("(max(time) - min(time)) / 1e6 AS seconds"),
         )
         .where("sample_count > 1")
-        .selectExpr(*SERIES, "tick", "sample_count", "increase", "increase / seconds AS rate")
+        .withColumns({"tick": F.timestamp_micros("instant"), "rate": F.expr("increase / seconds")})
+        .select(*SERIES, *labels, "tick", "sample_count", "increase", "rate")
     )
 
 

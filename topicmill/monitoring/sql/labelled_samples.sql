@@ -6,6 +6,7 @@ SELECT metric_name,
        coalesce(label_map['instance'], '') AS instance, coalesce(label_map['topic'], '') AS topic,
        coalesce(label_map['partition'], '') AS partition_label, coalesce(label_map['client_id'], '') AS client_id,
        coalesce(label_map['aggregate'], '') AS period, coalesce(label_map['type'], '') AS kind,
+       coalesce(label_map['connector'], '') AS connector,
        sampled_at AT TIME ZONE 'UTC' AS sampled_at, max(sampled_at) OVER () AT TIME ZONE 'UTC' AS end_at,
        if(isfinite(sample_value), sample_value, NULL) AS sample_value
 FROM metric_samples

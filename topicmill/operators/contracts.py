@@ -8,7 +8,6 @@ JSON type of every value, and the contract becomes one Spark expression over tha
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Verdicts, in the order in which they are tried.
@@ -23,6 +22,9 @@ VALID = "valid"
 IS_VALID = f"verdict = '{VALID}'"
 IS_INVALID = f"verdict != '{VALID}'"
 
+_OBJECTS = (T.StructType, T.MapType)
+_CONTAINERS = (*_OBJECTS, T.ArrayType)
+
 
 @dataclass(frozen=True)
 class Contract:
@@ -41,20 +43,6 @@ class Contract:
     null_elements: bool = True
 
 
-def parse_json(rows: DataFrame, text: str, into: str) -> DataFrame:
-    """Add the variant column `into`: the value of `text`, or null unless it is exactly one JSON value.
-
-    Spark's parser stops after the first value. So the text is parsed as the first element of an array
-    whose second element is the text's own hash; anything trailing displaces the hash or breaks the
-    array. Of a repeated member name the last counts, for which this switches on a session setting.
-    """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    seal = f"xxhash64(`{text}`)"
-    sealed = F.expr(f"try_parse_json(concat('[', `{text}`, ',', {seal}, ']'))")
-    value = F.expr(f"if(try_variant_get(_sealed, '$[1]', 'bigint') = {seal}, variant_get(_sealed, '$[0]'), NULL)")
-    return rows.withColumn("_sealed", sealed).withColumn(into, value).drop("_sealed")
-
-
 def decode_json(rows: DataFrame, text: str, contract: Contract) -> DataFrame:
     """Add `verdict` and the typed `value` of the JSON in column `text`. Works on streams too.
 
@@ -62,89 +50,105 @@ def decode_json(rows: DataFrame, text: str, contract: Contract) -> DataFrame:
     does not select are never converted.
     """
     shape = T.DataType.fromDDL(contract.shape)
-    judged = parse_json(rows, text, "_json").withColumn("_verdict", F.expr(_verdict("_json", shape, contract)))
     # Filters cannot be pushed through a generator. Without it each one would parse the text again.
-    once = f"inline(array(struct(_verdict, if(_verdict = '{VALID}', _json, NULL)))) AS (verdict, _valid)"
+    once = f"inline(array(struct(_verdict, if(_verdict = '{VALID}', _top, NULL)))) AS (verdict, _valid)"
     return (
-        judged.selectExpr("*", once)
-        .withColumn("value", F.expr(_typed("_valid", shape)))
-        .drop("_json", "_verdict", "_valid")
+        _with_sealed_json(rows, text)
+        .selectExpr("*", f"{_opened('_sealed', shape, '$[0]')} AS _top")
+        .selectExpr("*", f"{_verdict(text, shape, contract)} AS _verdict")
+        .selectExpr("*", once)
+        .selectExpr("* EXCEPT (_sealed, _top, _verdict, _valid)", f"{_typed('_valid', shape)} AS value")
     )
 
 
-def is_kind(value: str, shape: T.DataType) -> str:
-    """SQL that tells whether the variant `value` is of the JSON kind that `shape` needs, contents aside."""
-    if isinstance(shape, (T.StructType, T.MapType)):
-        return f"try_variant_get({value}, '$', 'struct<>') IS NOT NULL"
-    if isinstance(shape, T.ArrayType):
-        return f"{_elements(value)} IS NOT NULL"
-    kind = f"schema_of_variant({value})"
-    if isinstance(shape, T.IntegralType):
-        return f"({kind} = 'BIGINT' AND {_typed(value, shape)} IS NOT NULL)"
-    if isinstance(shape, T.NumericType):
-        return f"{kind} RLIKE '^(BIGINT|DECIMAL|DOUBLE)'"
-    if isinstance(shape, (T.StringType, T.BooleanType)):
-        return f"{kind} = '{shape.simpleString().upper()}'"
-    raise ValueError(f"JSON has no value of type {shape.simpleString()}")
+def parse_json(rows: DataFrame, text: str, into: str) -> DataFrame:
+    """Add the variant column `into`: the value of `text`, or null unless that is exactly one JSON value."""
+    value = f"if({_is_seal_intact(text)}, variant_get(_sealed, '$[0]'), NULL)"
+    return _with_sealed_json(rows, text).selectExpr("* EXCEPT (_sealed)", f"{value} AS {into}")
 
 
-def _verdict(value: str, shape: T.DataType, contract: Contract) -> str:
-    faults = [
-        (f"{value} IS NULL", UNDECODABLE),
-        (f"is_variant_null({value})", JSON_NULL),
-        (f"NOT ({is_kind(value, shape)})", WRONG_SHAPE),
-    ]
-    faults += [(_is_absent(_member(value, name)), MISSING_REQUIRED) for name in contract.required]
-    if contract.closed:
-        known = ", ".join(f"'{name}'" for name in shape.names)
-        faults.append((f"exists(map_keys({_entries(value)}), name -> name NOT IN ({known}))", EXTRA_MEMBER))
-    if not contract.null_elements:
-        faults.append((f"exists({_elements(value)}, item -> is_variant_null(item))", WRONG_TYPE))
-    faults.append((f"NOT ({_contents_conform(value, shape, depth=0)})", WRONG_TYPE))
-    branches = " ".join(f"WHEN {fault} THEN '{verdict}'" for fault, verdict in faults)
-    return f"CASE {branches} ELSE '{VALID}' END"
+def is_kind(variant: str, shape: T.DataType) -> str:
+    """SQL that tells whether a variant is of the JSON kind that `shape` needs, contents aside."""
+    return _has_kind(_opened(variant, shape), shape)
 
 
-def _conforms(value: str, shape: T.DataType, depth: int) -> str:
-    return f"({is_kind(value, shape)} AND {_contents_conform(value, shape, depth)} OR {_is_absent(value)})"
+def _with_sealed_json(rows: DataFrame, text: str) -> DataFrame:
+    """Parse the text as the first element of an array whose second element, the seal, is the text's hash.
 
+    Spark's parser stops after the first value, but this way anything trailing breaks the array or
+    displaces the seal. Of a repeated member name the last counts, which takes a session setting.
+    """
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return rows.selectExpr("*", f"try_parse_json(concat('[', `{text}`, ',', xxhash64(`{text}`), ']')) AS _sealed")
 
-def _contents_conform(value: str, shape: T.DataType, depth: int) -> str:
-    item = f"item{depth}"
-    if isinstance(shape, T.StructType):
-        return " AND ".join(_conforms(_member(value, field.name), field.dataType, depth) for field in shape)
-    if isinstance(shape, T.ArrayType):
-        return f"forall({_elements(value)}, {item} -> {_conforms(item, shape.elementType, depth + 1)})"
-    if isinstance(shape, T.MapType):
-        return f"forall(map_values({_entries(value)}), {item} -> {_conforms(item, shape.valueType, depth + 1)})"
-    return "true"
 
+def _is_seal_intact(text: str) -> str:
+    return f"try_variant_get(_sealed, '$[1]', 'bigint') <=> xxhash64(`{text}`)"
 
-def _typed(value: str, shape: T.DataType) -> str:
-    if not isinstance(shape, T.StructType):
-        return f"try_variant_get({value}, '$', '{shape.simpleString()}')"
-    members = ", ".join(
-        f"'{field.name}', try_variant_get({value}, {_path(field.name)}, '{field.dataType.simpleString()}')"
-        for field in shape
-    )
-    return f"named_struct({members})"
+
+def _verdict(text: str, shape: T.DataType, contract: Contract) -> str:
+    faults = [(_is_absent(f"_top['{name}']"), MISSING_REQUIRED) for name in contract.required]
+    if contract.closed:
+        known = ", ".join(f"'{name}'" for name in shape.names)
+        faults.append((f"exists(map_keys(_top), name -> name NOT IN ({known}))", EXTRA_MEMBER))
+    if not contract.null_elements:
+        faults.append(("exists(_top, item -> is_variant_null(item))", WRONG_TYPE))
+    if isinstance(shape, _CONTAINERS):
+        faults.append((f"NOT ({_contents_conform('_top', shape, depth=0)})", WRONG_TYPE))
+    return f"""CASE WHEN NOT ({_is_seal_intact(text)}) THEN '{UNDECODABLE}'
+                    WHEN NOT ({_has_kind("_top", shape)})
+                        THEN if(is_variant_null(variant_get(_sealed, '$[0]')), '{JSON_NULL}', '{WRONG_SHAPE}')
+                    {" ".join(f"WHEN {fault} THEN '{verdict}'" for fault, verdict in faults)}
+                    ELSE '{VALID}' END"""
+
+
+def _opened(variant: str, shape: T.DataType, path: str = "$") -> str:
+    """A container as a map or array of variants, null if it is of another kind. Scalars stay variants.
+
+    Opening an object once is much cheaper than looking each member up in the variant.
+    """
+    if isinstance(shape, _CONTAINERS):
+        opened = "map<string,variant>" if isinstance(shape, _OBJECTS) else "array<variant>"
+        return f"try_variant_get({variant}, '{path}', '{opened}')"
+    return variant if path == "$" else f"variant_get({variant}, '{path}')"
 
 
-def _path(name: str) -> str:
-    return f"""'$["{name}"]'"""
+def _has_kind(opened: str, shape: T.DataType) -> str:
+    if isinstance(shape, _CONTAINERS):
+        return f"{opened} IS NOT NULL"
+    kind = f"schema_of_variant({opened})"
+    if isinstance(shape, T.IntegralType):
+        return f"{kind} = 'BIGINT' AND {_typed(opened, shape)} IS NOT NULL"
+    if isinstance(shape, T.NumericType):
+        return f"({kind} IN ('BIGINT', 'DOUBLE') OR {kind} LIKE 'DECIMAL%')"
+    if isinstance(shape, (T.StringType, T.BooleanType)):
+        return f"{kind} = '{shape.simpleString().upper()}'"
+    raise ValueError(f"JSON has no value of type {shape.simpleString()}")
 
 
-def _member(value: str, name: str) -> str:
-    return f"variant_get({value}, {_path(name)})"
+def _conforms(variant: str, shape: T.DataType, depth: int) -> str:
+    if not isinstance(shape, _CONTAINERS):
+        return f"({_is_absent(variant)} OR {_has_kind(variant, shape)})"
+    inner = f"inner{depth}"
+    fits = f"{inner} IS NOT NULL AND {_contents_conform(inner, shape, depth + 1)}"
+    return f"({_is_absent(variant)} OR forall(array({_opened(variant, shape)}), {inner} -> {fits}))"
 
 
-def _elements(value: str) -> str:
-    return f"try_variant_get({value}, '$', 'array<variant>')"
+def _contents_conform(opened: str, shape: T.DataType, depth: int) -> str:
+    if isinstance(shape, T.StructType):
+        return " AND ".join(_conforms(f"{opened}['{field.name}']", field.dataType, depth) for field in shape)
+    item = f"item{depth}"
+    if isinstance(shape, T.MapType):
+        return f"forall(map_values({opened}), {item} -> {_conforms(item, shape.valueType, depth)})"
+    return f"forall({opened}, {item} -> {_conforms(item, shape.elementType, depth)})"
 
 
-def _entries(value: str) -> str:
-    return f"try_variant_get({value}, '$', 'map<string,variant>')"
+def _typed(opened: str, shape: T.DataType) -> str:
+    if not isinstance(shape, T.StructType):
+        return f"try_cast({opened} AS {shape.simpleString()})"
+    members = [f"'{field.name}', try_cast({opened}['{field.name}'] AS {field.dataType.simpleString()})" for field in shape]
+    return f"named_struct({', '.join(members)})"
 
 
-def _is_absent(value: str) -> str:
-    return f"({value} IS NULL OR is_variant_null({value}))"
+def _is_absent(variant: str) -> str:
+    return f"({variant} IS NULL OR is_variant_null({variant}))"

@@ -16,6 +16,15 @@ def prefix_join(texts: DataFrame, text: str, terms: DataFrame) -> DataFrame:
     return _prefixes(texts, text, terms).join(terms, "term")
 
 
+def marked_prefix_join(texts: DataFrame, text: str, marker: str, terms: DataFrame) -> DataFrame:
+    """Like `prefix_join` for terms that directly follow any occurrence of `marker`. A row pairs once per term."""
+    literal_marker = "".join(f"\\x{{{ord(character):x}}}" for character in marker)
+    tails = texts.withColumn("_tails", F.regexp_extract_all(text, F.lit(f"(?s)(?={literal_marker}(.*))"), 1))
+    with_lengths = _with_term_lengths(tails.withColumn("_longest", F.get("_tails", 0)), "_longest", terms)
+    pieces = "explode(array_distinct(transform(filter(_tails, tail -> length(tail) >= _length), tail -> left(tail, _length))))"
+    return with_lengths.selectExpr(*texts.columns, f"{pieces} AS term").join(terms, "term")
+
+
 def prefix_totals(texts: DataFrame, text: str, terms: DataFrame, **totals: Column) -> DataFrame:
     """Add to every term the named aggregates over the texts that start with it, 0 if there are none."""
     return _totals(_prefixes(texts, text, terms), terms, totals)

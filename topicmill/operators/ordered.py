@@ -83,65 +83,71 @@ def _running(
         return fold.over_frame("_value").over(window.rowsBetween(Window.unboundedPreceding, 0 if include_own else -1))
 
     place = F.struct(F.struct(*keys).alias("key"), F.struct(*order).alias("order"))
-    cuts = _cut_points(rows.select(place.alias("place")))
+    cuts = _sample_cuts(rows.select(place.alias("place")))
     valued = rows.withColumn("_value", value)
     if cuts is None:
         return valued.withColumn(into, within(*keys)).drop("_value")
 
-    sliced = valued.withColumns({"_key": F.struct(*keys), "_slice": _cuts_up_to(place, cuts)})
-    carries = _carries(sliced, order, cuts, fold)
+    sliced = valued.withColumns({"_key": F.struct(*keys), "_slice": cuts.slice_of(place)})
     return (
         sliced.withColumn(into, within(*keys, "_slice"))
-        .join(F.broadcast(carries), ["_key", "_slice"], "left")
+        .join(F.broadcast(_carries(sliced, order, cuts, fold)), ["_key", "_slice"], "left")
         .select(*rows.columns, fold.with_carry(F.col(into), F.col("_carry")).alias(into))
     )
 
 
-def _cut_points(places: DataFrame) -> Column | None:
-    """A constant sorted array of at most `MAX_CUTS` places inside hot keys; None if no key is hot."""
-    sample = (
+@dataclass(frozen=True)
+class _Cuts:
+    """Where hot keys are cut: a constant, sorted array of `count` places, each a key and a point in its order."""
+
+    places: Column
+    count: int
+    key_hashes: list[int]
+
+    def slice_of(self, place: Column) -> Column:
+        """How many cuts lie at or before a place, found by bisection; null unless its key is hot."""
+        strides = F.lit([1 << power for power in reversed(range(self.count.bit_length()))])
+
+        def advance(found: Column, stride: Column) -> Column:
+            return F.when(F.get(self.places, found + stride - 1) <= place, found + stride).otherwise(found)
+
+        return F.when(F.xxhash64(place["key"]).isin(self.key_hashes), F.aggregate(strides, F.lit(0), advance))
+
+
+def _sample_cuts(places: DataFrame) -> _Cuts | None:
+    """At most `MAX_CUTS` places, spread evenly over the rows of the hot keys; None if no key is hot."""
+    hot_keys = (
         places.where(f"pmod(xxhash64(place), {SLICE_ROWS.of(places.sparkSession)}) = 0")
         .distinct()
         .orderBy(F.hash("place"))
         .limit(MAX_CUTS)
+        .groupBy("place.key")
+        .agg(F.expr("collect_list(place) AS cuts"))
+        .where(f"size(cuts) >= {HOT_SAMPLE_COUNT}")
     )
-    by_key = sample.groupBy("place.key").agg(F.collect_list("place").alias("cuts"))
-    hot = by_key.where(f"size(cuts) >= {HOT_SAMPLE_COUNT}")
-    cuts = hot.selectExpr("to_json(flatten(collect_list(cuts)))").first()[0]
-    if cuts == "[]":
+    summary = ["to_json(flatten(collect_list(cuts)))", "sum(size(cuts))", "collect_list(xxhash64(key))"]
+    as_json, count, key_hashes = hot_keys.selectExpr(summary).first()
+    if not count:
         return None
-    return F.sort_array(F.from_json(F.lit(cuts), hot.schema["cuts"].dataType))
-
-
-def _cuts_up_to(place: Column, cuts: Column) -> Column:
-    """How many cuts lie at or before `place`, found by bisection. This numbers the slices."""
-    strides = F.lit([1 << power for power in reversed(range(MAX_CUTS.bit_length()))])
-    return F.aggregate(
-        strides,
-        F.lit(0),
-        lambda found, stride: F.when(F.get(cuts, found + stride - 1) <= place, found + stride).otherwise(found),
-    )
+    return _Cuts(F.sort_array(F.from_json(F.lit(as_json), hot_keys.schema["cuts"].dataType)), count, key_hashes)
 
 
-def _carries(sliced: DataFrame, order: Sequence[str], cuts: Column, fold: _Fold) -> DataFrame:
+def _carries(sliced: DataFrame, order: Sequence[str], cuts: _Cuts, fold: _Fold) -> DataFrame:
     """What each slice of a hot key inherits from the other slices: at most two rows per cut."""
-    cells = (
+    beside_cuts = (
         sliced.sparkSession.range(0, 1, 1, 1)
-        .select(F.posexplode(cuts).alias("number", "cut"))
+        .select(F.posexplode(cuts.places).alias("number", "cut"))
         .selectExpr("cut.key AS _key", "explode(array(number, number + 1)) AS _slice")
-        .distinct()
     )
     totals = (
-        sliced.where("_value IS NOT NULL")
-        .join(F.broadcast(cells), ["_key", "_slice"], "left_semi")
+        sliced.where("_value IS NOT NULL AND _slice IS NOT NULL")
+        .unionByName(beside_cuts, allowMissingColumns=True)
         .groupBy("_key", "_slice")
-        .agg(fold.over_slice("_value", F.struct(*order)).alias("_total"))
+        .agg(fold.over_slice("_value", F.when(F.isnotnull("_value"), F.struct(*order))).alias("_total"))
     )
     earlier = (
         Window.partitionBy("_key")
         .orderBy(F.desc("_slice") if fold.backwards else F.asc("_slice"))
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    return cells.join(totals, ["_key", "_slice"], "left").select(
-        "_key", "_slice", fold.over_frame("_total").over(earlier).alias("_carry")
-    )
+    return totals.select("_key", "_slice", fold.over_frame("_total").over(earlier).alias("_carry"))

@@ -1,7 +1,5 @@
 """The whole marketplace in one run, from shops' files to a served recommendation."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from topicmill.marketplace.bans import BanFilter
@@ -17,8 +15,8 @@ class MarketplaceFlow:
     Every stage remembers how far it got, so a run after a stop or with more input does only what is new.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, read_commands: Callable[[], DataFrame]):
-        self.ban_filter = BanFilter(spark, f"{folder}/shop/products", read_commands)
+    def __init__(self, spark: SparkSession, folder: str, bans: str):
+        self.ban_filter = BanFilter(spark, f"{folder}/shop/products", bans)
         self.request_log = f"{folder}/shop/requests"
         self.mirror = TopicMirror(spark, f"{folder}/analytics/mirror")
         self.archive = RoutedArchive(spark, f"{folder}/analytics/archive")

@@ -5,11 +5,18 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark import SparkConf
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Settings that can only be made before the session starts.
+STARTUP_SETTINGS = {
+    # Jobs run the same few dozen stages in every batch; a small cache would compile them again each time.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column operation makes building a plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 # Applied only where the deployment has not chosen a value of its own.
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -24,9 +31,8 @@ DEFAULT_SETTINGS = {
 
 
 def build_session(app_name: str = "topicmill", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. `settings` and those given to `spark-submit` beat the defaults."""
-    conf = SparkConf().setAppName(app_name).setAll(list((settings or {}).items()))
-    spark = SparkSession.builder.config(conf=conf).getOrCreate()
+    """Start or reuse a session with the settings that the jobs are tuned for. `settings` beat them all."""
+    spark = SparkSession.builder.appName(app_name).config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
     for name, value in DEFAULT_SETTINGS.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
@@ -54,11 +60,14 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once and cut their lineage, in a way that survives the loss of executors."""
-    context = rows.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(rows.sparkSession))
-    return rows.checkpoint()
+    """Compute `rows` once and cut their lineage, by a table in the shared folder that outlives any executor.
+
+    Unlike a `checkpoint`, the table can be read column by column and tells the planner its true size. A
+    checkpoint keeps the estimate of its origin, which every pass of a loop of joins would square.
+    """
+    path = work_folder(rows.sparkSession, "intermediate")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager

@@ -27,7 +27,11 @@ class Location:
         """The names directly inside this folder; none if it does not exist."""
         if not self.exists():
             return []
-        return [entry.getPath().getName() for entry in self._files.listStatus(self._path)]
+        # Joined inside the JVM, because fetching thousands of names one by one would take seconds.
+        jvm = self._spark._jvm
+        paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._path))
+        in_braces = jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+        return f",{in_braces[1:-1]}".split(f",{self.qualified()}/")[1:]
 
     def make_folder(self) -> None:
         """Create this folder unless it exists."""

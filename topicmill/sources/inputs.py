@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from topicmill.sources import kafka
 from topicmill.sources.filesystem import Location
@@ -18,20 +19,27 @@ USER_ROW = "struct<id:bigint, name:string, private_info:string>"
 
 # About as many compressed bytes as are worth a task of their own when each row is costly.
 BYTES_PER_PARSING_TASK = 128 * 1024
+# A Parquet file up to this size may well be a single row group, which only one task can read.
+SMALL_FILE_BYTES = 128 * 1024 * 1024
 
 
 @dataclass(frozen=True)
 class Input:
     """One kind of input. It can lie in a Parquet file, in a folder of them, or in a Kafka topic.
 
-    `costly` marks rows that take far longer to decode than to shuffle. If they come as one file,
-    which Spark can split no finer than its row groups, they are first spread over the cores.
+    `costly` marks rows that take far longer to decode than to shuffle. If they come as one small
+    file, they are first spread over the cores.
     """
 
     name: str
     schema: str
     costly: bool = False
 
+    @property
+    def columns(self) -> list[str]:
+        """The names in the schema."""
+        return StructType.fromDDL(self.schema).names
+
     def read(self, spark: SparkSession, location: str) -> DataFrame:
         """Everything that is at `location` now."""
         if kafka.is_address(location):
@@ -65,8 +73,9 @@ class Input:
     def _spread(self, rows: DataFrame, location: str) -> DataFrame:
         spark = rows.sparkSession
         size = Location(spark, location).file_size() if self.costly else None
-        tasks = min((size or 0) // BYTES_PER_PARSING_TASK, spark.sparkContext.defaultParallelism)
-        return rows.repartition(tasks) if tasks > 1 else rows
+        if size is None or not 2 * BYTES_PER_PARSING_TASK <= size <= SMALL_FILE_BYTES:
+            return rows
+        return rows.repartition(min(size // BYTES_PER_PARSING_TASK, spark.sparkContext.defaultParallelism))
 
 
 DIRECT_MESSAGES = Input("direct_messages", f"{LOG_COLUMNS}, recipient string, payload string")

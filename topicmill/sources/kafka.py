@@ -20,8 +20,7 @@ def is_address(location: str) -> bool:
     return location.startswith("kafka://")
 
 
-def connection_options(address: str) -> dict[str, str]:
-    """The connector options that reading and writing share."""
+def _connection_options(address: str) -> dict[str, str]:
     parts = urlsplit(address)
     return {"kafka.bootstrap.servers": parts.netloc, **dict(parse_qsl(parts.query))}
 
@@ -30,7 +29,13 @@ def read_options(address: str, batch_limit: int | None = None) -> dict[str, str]
     """The connector options for reading the address's topics from their earliest record."""
     limit = {"maxOffsetsPerTrigger": str(batch_limit)} if batch_limit else {}
     topics = urlsplit(address).path.strip("/")
-    return {"subscribe": topics, "startingOffsets": "earliest", **limit, **connection_options(address)}
+    return {"subscribe": topics, "startingOffsets": "earliest", **limit, **_connection_options(address)}
+
+
+def write_options(address: str) -> dict[str, str]:
+    """The connector options for writing to the address's topic or, if it names none, to each record's own."""
+    topic = urlsplit(address).path.strip("/")
+    return {**({"topic": topic} if topic else {}), **_connection_options(address)}
 
 
 def load(
@@ -63,4 +68,4 @@ def to_connector(records: DataFrame) -> DataFrame:
 
 def writer(records: DataFrame, address: str) -> DataStreamWriter:
     """A writer that sends a stream of topic records to the brokers, at least once each."""
-    return to_connector(records).writeStream.format("kafka").options(**connection_options(address))
+    return to_connector(records).writeStream.format("kafka").options(**write_options(address))

@@ -3,7 +3,7 @@
 A write goes to a hidden folder and is then renamed to `batch=N`. Readers therefore see whole batches
 only, and a retry that finds its batch in place writes nothing. Like Spark's streaming checkpoints this
 needs a file system with atomic renames and one writer per table. Nothing is ever deleted or
-overwritten; `superseded` tells a retention policy which folders no reader needs any more.
+overwritten; `superseded_folders` tells a retention policy which folders no reader needs any more.
 """
 
 import uuid
@@ -21,6 +21,8 @@ from topicmill.settings import BATCHES_PER_SNAPSHOT
 from topicmill.sources.filesystem import Location
 
 BATCH = "batch"
+# An empty file that tells other tools that only the newest batch of a folder counts.
+VERSIONED_MARK = "_READ_NEWEST_BATCH_ONLY"
 
 # Reduces any rows of a table to one per key. It must be associative.
 Merge = Callable[[DataFrame, Sequence[str]], DataFrame]
@@ -61,9 +63,7 @@ class BatchTable:
 
     def batches(self, before: int | None = None) -> list[int]:
         """The ids of the committed batches, ascending."""
-        names = Location(self.spark, self.path).children()
-        ids = sorted(int(name.split("=")[1]) for name in names if name.startswith(f"{BATCH}="))
-        return [batch_id for batch_id in ids if before is None or batch_id < before]
+        return [batch_id for batch_id in _batch_ids(self.spark, self.path) if before is None or batch_id < before]
 
     def next_batch(self) -> int:
         """The id after the newest committed one."""
@@ -114,6 +114,15 @@ class BatchTable:
         Location(self.spark, self.path).make_folder()
         return self.spark.readStream.load(self.path, self.file_format, self._schema_with_batch()).drop(BATCH)
 
+    def register(self, name: str) -> None:
+        """Enter the table in Spark's catalog unless the name is taken. `REFRESH TABLE` shows SQL the new batches."""
+        folder = Location(self.spark, self.path)
+        folder.make_folder()
+        if not self.spark.catalog.tableExists(name):
+            self.spark.catalog.createTable(
+                name, folder.qualified(), self.file_format, self.schema, recursiveFileLookup="true"
+            )
+
     def _schema_with_batch(self) -> StructType:
         return StructType([*self.schema.fields, StructField(BATCH, LongType())])
 
@@ -121,6 +130,13 @@ class BatchTable:
 class VersionedTable(BatchTable):
     """A table in which each batch replaces all earlier ones."""
 
+    def append(self, rows: DataFrame, batch_id: int, before_commit: Callable[[str], None] | None = None) -> None:
+        """Commit `rows` as the version with this id, unless it is already there."""
+        mark = Location(self.spark, f"{self.path}/{VERSIONED_MARK}")
+        if not mark.exists():
+            mark.touch()
+        super().append(rows, batch_id, before_commit)
+
     def replace(self, rows: DataFrame, before_commit: Callable[[str], None] | None = None) -> DataFrame:
         """Switch readers over to `rows`, and return the table as they now see it."""
         self.append(rows, self.next_batch(), before_commit)
@@ -130,10 +146,6 @@ class VersionedTable(BatchTable):
         """The newest version, or the newest before a batch."""
         return self.read_batches(self.batches(before)[-1:]).drop(BATCH)
 
-    def superseded(self) -> list[str]:
-        """The folders of all versions but the last two."""
-        return [self.folder_of(batch_id) for batch_id in self.batches()[:-2]]
-
 
 def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Store `rows` as the newest version of the table at `path`, and read them back."""
@@ -212,13 +224,27 @@ class KeyedTable:
             rows = self._merge(rows.drop(BATCH), self.keys) if self._merge else latest_per_key(rows, self.keys, [BATCH])
         return rows.select(*self.changes.schema.names)
 
-    def superseded(self) -> list[str]:
-        """The folders that the last two snapshots make unnecessary."""
-        kept = self._snapshots.batches()[-2:]
-        merged = self.changes.batches(before=kept[0] + 1) if len(kept) == 2 else []
-        return self._snapshots.superseded() + [self.changes.folder_of(batch_id) for batch_id in merged]
-
     def _parts(self, before: int | None) -> tuple[list[int], list[int]]:
         """The newest snapshot, if any, and the change batches after it."""
         snapshot = self._snapshots.batches(before)[-1:]
         return snapshot, [change for change in self.changes.batches(before) if not snapshot or change > snapshot[0]]
+
+
+def superseded_folders(spark: SparkSession, path: str) -> list[str]:
+    """The folders of a versioned or keyed table that its last two versions or snapshots make unnecessary.
+
+    The one before the newest stays for readers that are still running. Other tables have none.
+    """
+    names = Location(spark, path).children()
+    if VERSIONED_MARK in names:
+        return [f"{path}/{BATCH}={batch_id}" for batch_id in _batch_ids(spark, path)[:-2]]
+    snapshots = _batch_ids(spark, f"{path}/snapshots")
+    if len(snapshots) < 2:
+        return []
+    merged = [batch_id for batch_id in _batch_ids(spark, f"{path}/changes") if batch_id <= snapshots[-2]]
+    return superseded_folders(spark, f"{path}/snapshots") + [f"{path}/changes/{BATCH}={batch}" for batch in merged]
+
+
+def _batch_ids(spark: SparkSession, path: str) -> list[int]:
+    names = Location(spark, path).children()
+    return sorted(int(name.removeprefix(f"{BATCH}=")) for name in names if name.startswith(f"{BATCH}="))

@@ -4,7 +4,6 @@ from abc import ABC, abstractmethod
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from topicmill.session import cached
@@ -50,18 +49,43 @@ class StreamJob(ABC):
         return self
 
 
+class StatefulJob(StreamJob):
+    """A job whose `prepare` aggregates the stream in Spark's state store."""
+
+    output_mode = "update"
+
+    def condense(self, batch: DataFrame) -> DataFrame:
+        """Reduce a batch to what the outputs need. The result is cached."""
+        return batch
+
+    @abstractmethod
+    def process_changes(self, changes: DataFrame, batch_id: int) -> None:
+        """Write the outputs for one condensed batch."""
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        with cached(self.condense(batch)) as changes:
+            # State advances only as the batch is computed. That must happen even in a retry that finds
+            # all its outputs already written.
+            changes.write.format("noop").mode("append").save()
+            self.process_changes(changes, batch_id)
+
+
 class TopicJob(StreamJob):
     """A job that handles each record of its topics once, however often it is delivered."""
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Hand the records that were not seen before to `process_new`, and remember them."""
-        seen = SeenPositions(self.spark, f"{self.folder}/_positions")
-        if "topic" not in batch.columns:
-            batch = batch.withColumn("topic", F.lit(""))
-        with cached(seen.unseen(batch, batch_id)) as records:
-            self.process_new(records, batch_id)
-            seen.remember(records, batch_id)
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.seen = SeenPositions(spark, f"{folder}/_positions")
+
+    def decode(self, records: DataFrame) -> DataFrame:
+        """Add whatever columns several outputs need. The result is cached and must keep every record."""
+        return records
 
     @abstractmethod
     def process_new(self, records: DataFrame, batch_id: int) -> None:
-        """Write the outputs for distinct records that no earlier batch held."""
+        """Write the outputs for distinct, decoded records that no earlier batch held."""
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        with cached(self.decode(self.seen.unseen(batch, batch_id))) as records:
+            self.process_new(records, batch_id)
+            self.seen.remember(records, batch_id)

@@ -3,15 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicmill.functions.json import json_object
+from topicmill.functions.json import json_on_one_line
 from topicmill.functions.text import escape_line, unescape_line
-from topicmill.operators.contracts import IS_INVALID, IS_VALID
-from topicmill.session import cached
-from topicmill.sources.inputs import LOG_COLUMNS, LOG_ORDER, POSITION
+from topicmill.operators.contracts import IS_INVALID, IS_VALID, decode_json
+from topicmill.sources.documents import read_matching_documents
+from topicmill.sources.inputs import LOG_COLUMNS, POSITION
 from topicmill.sources.tables import BatchTable
 from topicmill.streaming.jobs import TopicJob
 from topicmill.topics.registry import PRODUCT, PRODUCT_SHAPE, REJECT_SCHEMA, REQUEST, USER
 
+PRODUCT_LINE = '{"log_partition":%s,"log_offset":%s,"product":%s}'
+
 
 class UserArchive(TopicJob):
     """Archives valid user records. The date-time stays text, since a timestamp would cut its nanoseconds."""
@@ -25,11 +27,12 @@ class UserArchive(TopicJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where(F.col("topic") == self.topic)
 
+    def decode(self, records: DataFrame) -> DataFrame:
+        return USER.decode(records).selectExpr(*records.columns, "verdict", "value.name", "value.datetime AS datetime_text")
+
     def process_new(self, records: DataFrame, batch_id: int) -> None:
-        with cached(USER.decode(records).drop("json_text")) as decoded:
-            users = decoded.where(IS_VALID).selectExpr(*LOG_ORDER, "value.name", "value.datetime AS datetime_text")
-            self.users.append(users, batch_id)
-            self.rejects.append(decoded.where(IS_INVALID), batch_id)
+        self.users.append(records.where(IS_VALID), batch_id)
+        self.rejects.append(records.where(IS_INVALID), batch_id)
 
 
 class RoutedArchive(TopicJob):
@@ -48,21 +51,22 @@ class RoutedArchive(TopicJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.where(F.col("topic").isin(PRODUCT.topic, REQUEST.topic))
 
-    def process_new(self, records: DataFrame, batch_id: int) -> None:
-        product_line = json_object(*POSITION, F.try_parse_json("json_text").alias("product"))
+    def decode(self, records: DataFrame) -> DataFrame:
+        product_line = F.format_string(PRODUCT_LINE, *POSITION, json_on_one_line("json_text"))
         request_line = F.concat_ws("\t", *POSITION, escape_line(F.col("value")))
         products = PRODUCT.decode(PRODUCT.own_records(records)).withColumn("line", product_line)
         requests = REQUEST.decode(REQUEST.own_records(records)).withColumn("line", request_line)
-        with cached(products.drop("json_text", "value").union(requests.drop("json_text", "value"))) as decoded:
-            self.product_lines.append(PRODUCT.own_records(decoded).where(IS_VALID), batch_id)
-            self.request_lines.append(REQUEST.own_records(decoded).where(IS_VALID), batch_id)
-            self.rejects.append(decoded.where(IS_INVALID), batch_id)
+        return products.drop("json_text", "value").union(requests.drop("json_text", "value"))
+
+    def process_new(self, records: DataFrame, batch_id: int) -> None:
+        self.product_lines.append(PRODUCT.own_records(records).where(IS_VALID), batch_id)
+        self.request_lines.append(REQUEST.own_records(records).where(IS_VALID), batch_id)
+        self.rejects.append(records.where(IS_INVALID), batch_id)
 
     def products(self) -> DataFrame:
         """The archived products: their position and one column per member."""
-        shape = f"struct<log_partition int, log_offset bigint, product struct<{PRODUCT_SHAPE}>>"
-        entries = self.product_lines.read().select(F.inline(F.array(F.parse_json("line").try_cast(shape))))
-        return entries.select(*POSITION, "product.*")
+        schema = f"log_partition int, log_offset bigint, product struct<{PRODUCT_SHAPE}>"
+        return BatchTable(self.spark, self.product_lines.path, schema, file_format="json").read().select(*POSITION, "product.*")
 
     def requests(self) -> DataFrame:
         """The archived requests: their position and `term`."""
@@ -72,3 +76,20 @@ class RoutedArchive(TopicJob):
             fields[1].cast("bigint").alias("log_offset"),
             unescape_line(fields[2]).alias("term"),
         )
+
+
+class FilePerRecordArchive:
+    """Reads an archive in which each product is a JSON file `product-*` and each term a text file `request-*`."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder
+
+    def products(self) -> DataFrame:
+        """The valid products, with one column per member."""
+        files = read_matching_documents(self.spark, self.folder, "product-*")
+        return decode_json(files, "file_text", PRODUCT.contract).where(IS_VALID).select("value.*")
+
+    def requests(self) -> DataFrame:
+        """The requests, as `term`."""
+        return read_matching_documents(self.spark, self.folder, "request-*").selectExpr("file_text AS term")

@@ -65,10 +65,12 @@ class CompactedArchive:
 
     def _in_target_files(self, records: DataFrame, inventory: DataFrame) -> DataFrame:
         """Deal each topic and day out to as many tasks as it needs files, so a large one is written in parallel."""
-        wanted = inventory.selectExpr(*_GROUP, f"least(ceil(record_bytes / {self.target_file_bytes}), files) AS files")
-        dealt = records.join(wanted, _GROUP).withColumn("file_no", F.pmod(F.xxhash64(*POSITION), "files"))
-        total_files = wanted.selectExpr("coalesce(sum(files), 1)").first()[0]
-        return dealt.repartitionByRange(total_files, *_GROUP, "file_no").sortWithinPartitions(*_GROUP, *POSITION)
+        files = f"least(ceil(record_bytes / {self.target_file_bytes}), files)"
+        # The window sees one row per topic and day.
+        plan = inventory.selectExpr(*_GROUP, f"{files} AS files", f"sum({files}) OVER (ORDER BY topic, log_day) AS last_task")
+        task = F.expr(f"int(last_task - 1 - pmod(xxhash64({', '.join(POSITION)}), files))")
+        task_count = inventory.selectExpr(f"coalesce(sum({files}), 1)").first()[0]
+        return records.join(plan, _GROUP).repartitionById(task_count, task).sortWithinPartitions(*_GROUP, *POSITION)
 
 
 def _inventory(records: DataFrame) -> DataFrame:
