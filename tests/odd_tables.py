@@ -35,7 +35,9 @@ LABEL_VALUES = {
     "type": ["used", "used", "max"],
     "aggregate": ["OneMinute", "OneMinute", "Mean"],
 }
-OBJECT_NAMES = ["d:a=1", "d:a=1,b=2", "d:b=2,a=1", "d:a=1,a=1", "d:c=x:y", "D:a=1", "e:k=é🙂", "d:", ":a=1", "d", "", None]
+OBJECT_NAMES = ["d:a=1", "d:a=1,b=2", "d:b=2,a=1", "d:a=1,a=1", "d:c=x:y", "D:a=1", "e:k=é🙂"]
+MALFORMED_OBJECT_NAMES = ["d:", ":a=1", "d", "", None]
+CLASHING_LABELS = [("A", "1"), ("a", "2"), ("a", "$9")]
 RULES = [
     (1, "allow", "d:b=2,a=1", None, None, None, None, None, None),
     (2, "allow", "d:*", None, None, None, None, None, None),
@@ -46,7 +48,7 @@ RULES = [
     (7, "rename", "(unclosed", "never", None, None, None, None, None),
     (8, "rename", None, "never", None, None, None, None, None),
     (9, "rename", r"<>(\w+): (.*)", "Info-$1", [("$1", "$2"), None, ("", "x"), ("e", None)], "GAUGE", 1.0, None, None),
-    (10, "rename", "<>(peak_[a-z0-9_]+)", "it's ${x} $1$7$0", [("A", "1"), ("a", "2"), ("a", "$9")], "", None, 0.5, True),
+    (10, "rename", "<>(peak_[a-z0-9_]+)", "it's ${x} $1$7$0", CLASHING_LABELS, "", None, 0.5, True),
     (11, "rename", r"k=(.+?)(z)?><>", None, [("n$1", "$1$2\\"), ("n", "$12")], None, None, None, False),
     (12, "rename", "Count$", "count", [], "COUNTER", None, math.inf, False),
     (13, "comment", "d:*", None, None, None, None, None, None),
@@ -108,7 +110,8 @@ def _block_list(random: Random) -> str | None:
 
 def _line(random: Random) -> str | None:
     people = USERS + [f"user-{n}" for n in range(8, 12)]
-    millis = _mostly(random, 1_772_409_600_000 + random.randrange(5) * 1_800_000, [None, -1, 2**63 - 1, 2**63, -(10**15)])
+    half_hour = 1_772_409_600_000 + random.randrange(5) * 1_800_000
+    millis = _mostly(random, half_hour, [None, -1, 2**63 - 1, 2**63, -(10**15)])
     wrong = ['{"timestamp": 1.5}', '{"timestamp": "1"}', '{"user_id": 1}', "{}"]
     return _mostly(random, chat_line(*_picks(random, people, people), millis), NOT_OBJECTS + wrong)
 
@@ -137,7 +140,8 @@ def _bundle(random: Random) -> str:
     def entry() -> dict | None:
         names = ["load", "load", "Load", "free ", "\xa0", "", " \t", " ", None]
         name, kind, value = _picks(random, names, ["gauge", None], [12, 0.0078125, 3.2e-8, 1.5e17, -2.5, None])
-        return _mostly(random, {"Name": name, "Type": kind, "Value": value, "Description": "50%\n"}, [None, {"name": 1}])
+        usual = {"Name": name, "Type": kind, "Value": value, "Description": "50%\n"}
+        return _mostly(random, usual, [None, {"name": 1}])
 
     wrong = ['{"a": {"Name": "x", "Value": "1"}}', '{"a": {"Name": "x"}, "b": 1}', "null", "[]", "{"]
     return _mostly(random, json.dumps({key: entry() for key in random.sample("zyxabc", 4)}), wrong)
@@ -156,7 +160,8 @@ def _record(random: Random) -> tuple:
     ]
     topic, schema_id, text = random.choice(kinds)
     payload = tag(schema_id, text) if schema_id else text.encode()
-    damaged = [None, b"", payload[:3], payload[:-1], payload[:-2] + b'\xff"', b"\x01" + payload[1:], tag(2**31 + 1, text)]
+    damaged = [None, b"", payload[:3], payload[:-1], payload[:-2] + b'\xff"']
+    damaged += [b"\x01" + payload[1:], tag(2**31 + 1, text)]
     return topic, random.choice([None, b"", b"\xff", b"Lamp", "Чайник".encode()]), _mostly(random, payload, damaged)
 
 
@@ -165,7 +170,8 @@ def _change(random: Random, change_id: int) -> tuple:
     lsn = _mostly(random, random.randrange(8, 11) if op == "r" else random.randrange(30), [None, 10])
     user_id = random.choice([0] * 12 + list(range(30)))
     after = _mostly(random, (user_id, *_picks(random, ["a", "", None], ['"q"\n', None])), [None])
-    return change_id, user_id, op, lsn, 1, random.choice([at(), None]), random.choice([(user_id, None, None), None]), after
+    changed_at, before = _picks(random, [at(), None], [(user_id, None, None), None])
+    return change_id, user_id, op, lsn, 1, changed_at, before, after
 
 
 def _series(random: Random) -> list[tuple]:
@@ -173,7 +179,8 @@ def _series(random: Random) -> list[tuple]:
     labels = [(name, random.choice(values)) for name, values in LABEL_VALUES.items()]
     seconds, rows = random.randrange(100) * 15, []
     while seconds < 2700:
-        value = _mostly(random, float(random.choice([0, 1, 1, 1, 40, 2.5])), [None, math.nan, math.inf, -math.inf, -3.0])
+        usual = float(random.choice([0, 1, 1, 1, 40, 2.5]))
+        value = _mostly(random, usual, [None, math.nan, math.inf, -math.inf, -3.0])
         rows.append((metric, random.sample(labels, len(labels)), at(seconds), value))
         seconds += random.choice([0, 0.001, 15, 15, 15, 29.999, 60, 60, 300, 500])
     return rows
@@ -181,4 +188,5 @@ def _series(random: Random) -> list[tuple]:
 
 def _reading(random: Random) -> tuple:
     attributes = ["Count", "Peak1ThreadCPUCount", "Value", "ÉtatCount", None]
-    return _picks(random, OBJECT_NAMES, attributes, [2.0, 0.0, math.nan, None], [None, None, None, "v1,=", ""])
+    names = OBJECT_NAMES + MALFORMED_OBJECT_NAMES
+    return _picks(random, names, attributes, [2.0, 0.0, math.nan, None], [None, None, None, "v1,=", ""])

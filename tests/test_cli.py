@@ -14,6 +14,7 @@ LINES = "--lines {data}/chat_lines.parquet"
 RECORDS = "--records {data}/topic_records.parquet"
 FILES = "--files {data}/product_files.parquet"
 BANS = "--bans {data}/ban_commands.parquet"
+READINGS = "--readings {data}/bean_readings.parquet --rules {data}/exporter_rules.parquet"
 SAMPLES = "--samples {data}/metric_samples.parquet"
 
 # Command lines, and a folder of the output in which they must leave rows.
@@ -58,9 +59,14 @@ RUNS = [
     (["capture-changes --feed {data}/user_changes.parquet --output {out} --topic-prefix db."], "records"),
     (["replicate-users --feed {data}/user_changes.parquet --table {out}"], "users/changes"),
     ([f"expose-metrics {RECORDS} --output {{out}}"], "latest/changes"),
-    (["export-metrics --readings {data}/bean_readings.parquet --rules {data}/exporter_rules.parquet --output {out}"], "samples"),
+    (
+        [
+            f"export-metrics {READINGS} --output {{out}}",
+            "roll-up-metrics --samples {out}/samples --output {out}/rollup",
+        ],
+        "rollup/hours/changes",
+    ),
     ([f"build-dashboards {SAMPLES} --output {{out}} --names disk_usage"], "disk_usage"),
-    ([f"roll-up-metrics {SAMPLES} --output {{out}}"], "hours/changes"),
     ([f"watch-brokers {SAMPLES} --output {{out}} --interval-seconds 30 --hold-seconds 0"], "states"),
     (["query --name top_users --data-dir {data} --output {out} --explain"], ""),
 ]
@@ -96,7 +102,7 @@ def test_ingested_events_can_be_queried_and_polled_by_name(spark, run, tmp_path)
 def test_from_shop_files_over_a_ban_and_a_search_to_a_recommendation(spark, run, tmp_path):
     shop = tmp_path / "shop"
     shop.mkdir()
-    goods = {"Watch": "gadgets", "Phone": "gadgets", "Pan": "kitchen", "Pot 1": "kitchen", "Pot 2": "kitchen", "Tablet": "gadgets"}
+    goods = {"Watch": "tech", "Phone": "tech", "Pan": "home", "Pot 1": "home", "Pot 2": "home", "Tablet": "tech"}
     for number, (name, category) in enumerate(goods.items(), 1):
         (shop / f"{number}.json").write_text(product(name, category))
 
@@ -105,7 +111,8 @@ def test_from_shop_files_over_a_ban_and_a_search_to_a_recommendation(spark, run,
     run("load-products --paths {out}/shop/1.json --output {out}/loaded")
     run("ban --commands {out}/bans --unban-names Watch")
     run("load-products --paths {out}/shop --output {out}/loaded")
-    run("filter-products --from-topic --products {out}/loaded/products --bans {out}/bans --output {out}/filtered")
+    run("publish-bans --commands {out}/bans --output {out}/ban-topic")
+    run("filter-products --from-topics --products {out}/loaded/products --bans {out}/ban-topic --output {out}/filtered")
     run("export-catalog --records {out}/filtered/published --catalog {out}/catalog")
     assert spark.read.text(str(tmp_path / "catalog/lines")).count() == 7
 

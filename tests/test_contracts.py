@@ -51,7 +51,8 @@ def test_bare_values_and_arrays():
 
 def test_amounts_round_half_away_from_zero_and_overflow_to_null():
     amounts = {"2.005": Decimal("2.01"), "-2.005": Decimal("-2.01"), "1.5e2": Decimal(150), "1e16": None, "1e999": None}
-    texts = [(amount, f'{{"product_id":"p","name":"n","price":{{"amount":{amount},"currency":"X"}}}}') for amount in amounts]
+    template = '{"product_id":"p","name":"n","price":{"amount":%s,"currency":"X"}}'
+    texts = [(amount, template % amount) for amount in amounts]
     decoded = decode_json(frame("written string, text string", texts), "text", PRODUCT.contract)
     assert_same_rows(decoded.select("written", "value.price.*"), [(*item, "X") for item in amounts.items()])
 

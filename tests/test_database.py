@@ -30,12 +30,13 @@ def test_a_jdbc_table_is_read_whole_in_parallel_ranges(spark, tmp_path):
     url, schema = "jdbc:derby:memory:snapshots;create=true", "ID bigint, NAME string"
     users = [(n, [None, "", "Юля"][n % 3]) for n in range(-5, 40)] + [(None, "no id")]
     frame(schema, users).coalesce(1).write.jdbc(url, "users")
-    source = JdbcSource(url, {"users": "ID"}, connections=4)
+    source = JdbcSource(url, connections=4)
     assert source.read(spark, "users").rdd.getNumPartitions() == 4
 
     job = BulkSnapshot(spark, str(tmp_path), source, ["users"], prefix="db-")
     assert [job.poll(), job.poll(), job.poll(2)] == [1, 2, 2]
-    assert_same_rows(job.published_rows("users", schema), [(poll, "db-users", *user) for poll in (1, 2) for user in users])
+    expected = [(poll_no, "db-users", *user) for poll_no in (1, 2) for user in users]
+    assert_same_rows(job.published_rows("users", schema), expected)
 
 
 def test_a_poll_that_fails_on_one_table_publishes_nothing(spark, tmp_path):

@@ -25,7 +25,8 @@ def find(rule: Row, reading: Row) -> re.Match | None:
     if rule.rule_kind != "rename" or rule.rule_pattern is None or attribute is None:
         return None
     if rule.snake_case:
-        attribute = re.sub("[A-Z]", lambda capital: capital[0].lower(), re.sub("([a-z0-9])([A-Z])", r"\1_\2", attribute))
+        attribute = re.sub("([a-z0-9])([A-Z])", r"\1_\2", attribute)
+        attribute = re.sub("[A-Z]", lambda capital: capital[0].lower(), attribute)
     subject = reading.object_name.replace(":", "<", 1).replace(",", ", ") + f"><>{attribute}"
     if reading.text_value is not None:
         subject += f": {reading.text_value}"
@@ -44,7 +45,8 @@ def sample_of(reading: Row, rule: Row, match: re.Match) -> tuple | None:
     def name(template: str | None) -> str:
         return re.sub("[^A-Za-z0-9]", "_", fill(template)).lower()
 
-    labels = {name(key): fill(text) for key, text in filter(None, rule.label_templates or []) if name(key) and fill(text)}
+    templates = filter(None, rule.label_templates or [])
+    labels = {name(key): fill(text) for key, text in templates if name(key) and fill(text)}
     value = reading.number_value if rule.fixed_value is None else rule.fixed_value
     if value is None:
         return None
@@ -72,7 +74,8 @@ def test_samples_and_rule_usage(spark, set_conf, request, data, rules_per_pass):
                 usage[rule.rule_no] += 1
                 samples.append(sample_of(reading, rule, find(rule, reading)))
 
-    assert_same_rows(queries.broker_metric_export(spark, data_dir).drop("instance_name", "read_at"), filter(None, samples))
+    exported = queries.broker_metric_export(spark, data_dir)
+    assert_same_rows(exported.drop("instance_name", "read_at"), filter(None, samples))
     expected_usage = [(rule.rule_no, rule.rule_kind, usage[rule.rule_no]) for rule in rules]
     assert_same_rows(queries.exporter_rule_usage(spark, data_dir), expected_usage)
 

@@ -14,7 +14,7 @@ from topicmill.functions.json import json_value
 
 
 def check(kind: str, function, expected: dict) -> None:
-    assert_same_rows(frame(f"x {kind}", zip(expected)).select("x", function.alias("y")), expected.items())
+    assert_same_rows(frame(f"x {kind}", zip(expected)).select("x", function(F.col("x")).alias("y")), expected.items())
 
 
 def test_six_decimals_rounds_the_shortest_form_half_away_from_zero(spark):
@@ -23,34 +23,34 @@ def test_six_decimals_rounds_the_shortest_form_half_away_from_zero(spark):
     numbers += [random.uniform(-1, 1) * 10 ** random.randrange(-8, 16) for _ in range(300)]
     exact = Context(prec=400, rounding=ROUND_HALF_UP)
     expected = {number: f"{exact.quantize(Decimal(repr(number)), Decimal('1e-6')):f}" for number in numbers}
-    check("double", text.six_decimals(F.col("x")), {**expected, None: "null"})
+    check("double", text.six_decimals, {**expected, None: "null"})
 
 
 def test_no_break_spaces_are_content(spark):
-    check("string", text.has_content(F.col("x")), {None: False, "": False, " \t\n ": False, "\xa0": True, " a": True})
+    check("string", text.has_content, {None: False, "": False, " \t\n ": False, "\xa0": True, " a": True})
 
 
 def test_line_escapes_round_trip(spark):
     texts = ["", "a\r\nb\n", "%0A", "%250D%", "tab\t "]
-    check("string", text.unescape_line(text.escape_line(F.col("x"))), {original: original for original in texts})
-    check("string", text.escape_line(F.col("x")), {"5%\r\n": "5%25%0D%0A", "plain текст": "plain текст"})
+    check("string", lambda x: text.unescape_line(text.escape_line(x)), {original: original for original in texts})
+    check("string", text.escape_line, {"5%\r\n": "5%25%0D%0A", "plain текст": "plain текст"})
 
 
 def test_json_strings_escape_only_what_they_must(spark):
     plain = 'é🙂/\x7f []"\\\b\f\n\r\t'
-    check("string", json_value(F.col("x")), {plain: json.dumps(plain, ensure_ascii=False), "\x1f": '"\\u001F"', None: None})
+    check("string", json_value, {plain: json.dumps(plain, ensure_ascii=False), "\x1f": '"\\u001F"', None: None})
 
 
 def test_schema_ids_are_unsigned_and_need_a_whole_tag(spark):
-    check("binary", tags.tag_id(F.col("x")), {b"\0\x80\0\0\x01": 2**31 + 1, b"\0\0\0\0": None, b"\1\0\0\0\1": None, None: None})
-    check("binary", tags.tag_body(F.col("x")), {b"\0\0\0\0\1": "", b"\0\0\0\0\1\xd1\x8f": "я", b"\0\0\0\0\1\xed\xa0\x80": None})
+    check("binary", tags.tag_id, {b"\0\x80\0\0\x01": 2**31 + 1, b"\0\0\0\0": None, b"\1\0\0\0\1": None, None: None})
+    check("binary", tags.tag_body, {b"\0\0\0\0\1": "", b"\0\0\0\0\1\xd1\x8f": "я", b"\0\0\0\0\1\xed\xa0\x80": None})
 
 
 def test_times_are_cut_in_utc_also_before_the_epoch(spark):
     before, late = datetime(1969, 12, 31, 23, 59, 30), datetime(2026, 3, 2, 23, 0)
-    check("timestamp", time.utc_date(F.col("x")), {before: date(1969, 12, 31), late: date(2026, 3, 2)})
-    check("timestamp", time.floor_time(F.col("x"), time.HOUR), {before: datetime(1969, 12, 31, 23), late: late})
-    check("timestamp", time.ceil_time(F.col("x"), time.MINUTE), {before: datetime(1970, 1, 1), late: late})
+    check("timestamp", time.utc_date, {before: date(1969, 12, 31), late: date(2026, 3, 2)})
+    check("timestamp", lambda x: time.floor_time(x, time.HOUR), {before: datetime(1969, 12, 31, 23), late: late})
+    check("timestamp", lambda x: time.ceil_time(x, time.MINUTE), {before: datetime(1970, 1, 1), late: late})
 
 
 def test_label_text_is_in_key_order_without_empty_labels(spark):

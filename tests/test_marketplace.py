@@ -33,10 +33,13 @@ def test_ingest_publishes_whole_products_once_and_quarantines_with_a_reason(spar
 def test_reruns_add_no_ban_updates_and_no_requests(spark, tmp_path):
     commands = frame(BAN_COMMANDS, [(1, at(), ["a", None], ["a"])])
     requests = frame(SEARCH_REQUESTS, [(1, at(), "a"), (1, at(), "a"), (2, at(), "a"), (3, at(), None)])
+    topic = bans.BanTopic(spark, str(tmp_path / "bans"))
     for _ in range(2):
-        updates = bans.publish_ban_updates(commands, str(tmp_path / "bans"))
+        topic.publish(commands)
         log = search.log_requests(requests, str(tmp_path / "requests"))
-    assert_same_rows(updates, [(1, 1, at(), "a", True), (1, 2, at(), "a", False)])
+    topic.publish(frame(BAN_COMMANDS, [(2, at(), ["a"], None)]))
+    updates = topic.records.read().select("log_offset", "record_key", "payload")
+    assert_same_rows(updates, [(0, b"a", tag(3, "true")), (1, b"a", tag(3, "false")), (2, b"a", tag(3, "true"))])
     assert_same_rows(log.read().select("record_key", "payload"), [(None, tag(4, '"a"'))] * 2 + [(None, None)])
 
 
@@ -51,7 +54,7 @@ def test_the_flow_serves_nothing_without_candidates_and_archives_nothing_twice(s
     inbox = deliver(tmp_path / "files", PRODUCT_FILES, files(product("Lamp", "light"), product("Torch", "light")))
 
     def run(*terms: str) -> tuple[MarketplaceFlow, list[tuple]]:
-        flow = MarketplaceFlow(spark, str(tmp_path / "out"), commands)
+        flow = MarketplaceFlow(spark, str(tmp_path / "out"), bans.BanHistory(commands))
         requests = frame(SEARCH_REQUESTS, [(n, at(n), term) for n, term in enumerate(terms)])
         return flow, rows_of(flow.run(PRODUCT_FILES.read_stream(spark, inbox), requests))
 
@@ -84,7 +87,8 @@ def test_recommending_from_an_archive_with_one_file_per_record(spark, tmp_path):
     contents = {"product-1": product("a"), "product-2": product("b"), "product-3": product("c", "x"), "request-1": "a"}
     for name, text in contents.items():
         (archive / name).write_text(text)
-    source, recommender = FilePerRecordArchive(spark, str(archive)), recommendations.Recommender(spark, str(tmp_path / "out"))
+    source = FilePerRecordArchive(spark, str(archive))
+    recommender = recommendations.Recommender(spark, str(tmp_path / "out"))
     picks = [name for _, name in rows_of(recommender.recommend(source.products(), source.requests()).picks)]
     assert sorted(picks) == ["a", "b"]
     published = recommender.topic.read().select("record_key", "payload")

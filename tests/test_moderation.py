@@ -42,7 +42,8 @@ def test_rules_that_change_while_the_job_runs_apply_from_then_on(spark, tmp_path
     finally:
         running.stop()
     assert_same_rows(job.messages().select("log_offset", "message"), [(2, "$1\\, $1\\ z!"), (8, "x, $1\\ $1\\!")])
-    assert_same_rows(job.removed.read().select("log_offset", "stage"), [(3, "unreadable"), (4, "blocked"), (6, "blocked")])
+    removed = job.removed.read().select("log_offset", "stage")
+    assert_same_rows(removed, [(3, "unreadable"), (4, "blocked"), (6, "blocked")])
     assert_same_rows(job.malformed_lists.read(), [record(5, "B", "[1]")])
 
 
@@ -73,7 +74,7 @@ def test_masking_agrees_with_a_plain_substitution(spark, texts):
     blocked = ["a", "ab", "b_1", "1", "é", "a b"]
     messages = frame(f"{LOG_COLUMNS}, message string", [(n, 0, at(99), text) for n, text in enumerate(texts)])
     found = with_hits(messages, frame(WORDS, [record(n, word, "") for n, word in enumerate(blocked)]))
-    expected = [re.sub(r"\w+", lambda word: "****" if word[0] in blocked else word[0], text, flags=re.A) for text in texts]
+    expected = [re.sub(r"(?a)\w+", lambda word: "****" if word[0] in blocked else word[0], text) for text in texts]
     assert_same_rows(found.select("log_offset", masked_message()), enumerate(expected))
 
 
@@ -89,7 +90,8 @@ def test_a_backfill_replaces_only_the_days_that_it_covers(spark, tmp_path):
     job.run(messages, frame(LISTS, []), frame(WORDS, []))
     blocks = frame(LISTS, [(0, 0, at(days=2), "B", json.dumps(["A"]))])
     job.run(messages, blocks, frame(WORDS, [record(0, "x", "")]), date(2026, 3, 3), date(2026, 3, 4))
-    assert_same_rows(job.messages().select("sent_day", "message"), [(date(2026, 3, 2), "x"), (date(2026, 3, 3), "****")])
+    delivered = job.messages().select("sent_day", "message")
+    assert_same_rows(delivered, [(date(2026, 3, 2), "x"), (date(2026, 3, 3), "****")])
 
 
 def test_unwanted_texts_are_recognised_in_later_messages(spark, medium_data):

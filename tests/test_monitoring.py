@@ -37,7 +37,8 @@ def test_a_later_bundle_replaces_one_metric_and_keeps_the_other(spark, tmp_path)
 def test_entries_keep_their_written_place_and_of_a_repeated_key_the_last_counts(spark):
     text = '{"z": {"Name": "first"}, "k": 7, "a": null, "k": {"Name": "old", "Name": "last", "Value": 1e2}}'
     entries = bundles.bundle_entries(bundles.check_bundles(frame(TOPIC_RECORDS, [bundle_record(0, text)])))
-    assert_same_rows(entries.select("entry_no", "metric_name", "metric_value"), [(1, "first", None), (4, "last", 100.0)])
+    expected = [(1, "first", None), (4, "last", 100.0)]
+    assert_same_rows(entries.select("entry_no", "metric_name", "metric_value"), expected)
 
 
 def test_a_counter_that_drops_has_restarted_from_zero(spark):
@@ -84,7 +85,8 @@ def test_the_watch_equals_a_replay_when_samples_come_in_order(spark, tmp_path, o
     for first in range(0, len(in_order), quarter):
         inbox = deliver(tmp_path / "inbox", METRIC_SAMPLES, in_order.slice(first, quarter))
     job = AlertWatch(spark, str(tmp_path / "out"), rule).run(METRIC_SAMPLES.read_stream(spark, inbox, batch_limit=1))
-    assert_same_rows(job.notices(), alerts.replay(samples, rule).where("notice IS NOT NULL").select(job.notices().columns))
+    replayed = alerts.replay(samples, rule).where("notice IS NOT NULL")
+    assert_same_rows(job.notices(), replayed.select(job.notices().columns))
 
 
 def test_publishing_a_dashboard_again_replaces_its_values(spark, tmp_path):

@@ -23,23 +23,21 @@ def any_slicing(request, set_conf):
     set_conf(SLICE_ROWS.name, request.param)
 
 
-def test_sliced_windows_equal_plain_ones(any_slicing):
+@pytest.mark.parametrize(
+    "sliced, aggregate, bounds",
+    [
+        (ordered.with_latest, "last(v, true)", "UNBOUNDED PRECEDING AND CURRENT ROW"),
+        (ordered.with_previous, "last(v, true)", "UNBOUNDED PRECEDING AND 1 PRECEDING"),
+        (ordered.with_next, "first(v, true)", "1 FOLLOWING AND UNBOUNDED FOLLOWING"),
+        (ordered.with_running_sum, "sum(v)", "UNBOUNDED PRECEDING AND CURRENT ROW"),
+    ],
+)
+def test_sliced_windows_equal_plain_ones(any_slicing, sliced, aggregate, bounds):
     random = Random(1)
-    rows = frame("k string, t int, v int", [(random.choice(KEYS), t, random.choice([None, None, t])) for t in range(200)])
-    result = rows
-    for add in (ordered.with_latest, ordered.with_previous, ordered.with_next, ordered.with_running_sum):
-        result = result.join(add(rows, ["k"], ["t"], F.col("v"), add.__name__).drop("k", "v"), "t")
-
-    def over(bounds: str) -> str:
-        return f"OVER (PARTITION BY k ORDER BY t ROWS BETWEEN {bounds})"
-
-    plain = [
-        f"last(v, true) {over('UNBOUNDED PRECEDING AND CURRENT ROW')}",
-        f"last(v, true) {over('UNBOUNDED PRECEDING AND 1 PRECEDING')}",
-        f"first(v, true) {over('1 FOLLOWING AND UNBOUNDED FOLLOWING')}",
-        f"sum(v) {over('UNBOUNDED PRECEDING AND CURRENT ROW')}",
-    ]
-    assert_same_rows(result, rows.selectExpr("t", "k", "v", *plain))
+    values = [(random.choice(KEYS), t, random.choice([None, None, t])) for t in range(200)]
+    rows = frame("k string, t int, v int", values)
+    plain = rows.selectExpr("*", f"{aggregate} OVER (PARTITION BY k ORDER BY t ROWS BETWEEN {bounds})")
+    assert_same_rows(sliced(rows, ["k"], ["t"], F.col("v"), "result"), plain)
 
 
 def test_asof_join_takes_the_last_update_at_or_before_each_event(any_slicing):
@@ -81,9 +79,8 @@ def test_matching_equals_comparing_every_pair(spark):
     assert_same_rows(
         matching.marked_prefix_join(texts, "name", "..", terms), [(w, n) for w in words for n in names if f"..{w}" in n]
     )
-    assert_same_rows(
-        matching.substring_totals(texts, "name", terms, hits=F.count("*")), [(w, sum(w in n for n in names)) for w in words]
-    )
+    totals = matching.substring_totals(texts, "name", terms, hits=F.count("*"))
+    assert_same_rows(totals, [(w, sum(w in n for n in names)) for w in words])
 
 
 def test_components_of_a_long_chain_a_star_and_a_pair(spark, set_conf, monkeypatch):
@@ -99,7 +96,8 @@ def test_components_of_a_long_chain_a_star_and_a_pair(spark, set_conf, monkeypat
 def test_hops_have_no_limit_and_null_is_a_group(spark):
     groups = [None, *map(str, range(30))]
     chain = [(f"n{n}", group, n == 0) for n, pair in enumerate(pairwise(groups)) for group in pair]
-    memberships = frame("node string, group string, is_seed boolean", [*chain, ("beside", None, False), ("x", "", False)])
+    others = [("beside", None, False), ("apart", "", False)]
+    memberships = frame("node string, group string, is_seed boolean", chain + others)
     assert_same_rows(graph.hops_through_groups(memberships), [("beside", 1), *[(f"n{n}", n) for n in range(30)]])
 
 

@@ -22,8 +22,9 @@ from topicmill.chat.loads import StatisticsFeed, TopSendersByLoad
 from topicmill.chat.sketches import EstimatedSenderStatistics
 from topicmill.crosscheck import crosscheck_sql
 from topicmill.database.capture import ChangeCapture, TableReplica
-from topicmill.marketplace.bans import BanFilter
+from topicmill.marketplace.bans import BanHistory
 from topicmill.marketplace.catalog import CatalogExport, CatalogTable
+from topicmill.marketplace.publishing import BanFilter
 from topicmill.marketplace.refresh import CandidateRefresh
 from topicmill.moderation.blocklists import CurrentBlockLists
 from topicmill.moderation.delivery import ModerationStream
@@ -45,18 +46,21 @@ class Case:
     job: type[StreamJob]
     source: inputs.Input
     result: Callable[[StreamJob], DataFrame]
-    side_inputs: tuple[inputs.Input, ...] = ()
+    rules_in: Callable[[str], list] = lambda data_dir: []
     arrival_order: str | None = None
     commits_before_crash: int = 1
 
 
+def chat_rules(data_dir: str) -> list[str]:
+    return [inputs.BLOCK_LIST_UPDATES.path_in(data_dir), inputs.BLOCKED_WORD_UPDATES.path_in(data_dir)]
+
+
+def bans(data_dir: str) -> list[BanHistory]:
+    return [BanHistory(inputs.BAN_COMMANDS.path_in(data_dir))]
+
+
 CASES = {
-    "chat_moderation_stream": Case(
-        ModerationStream,
-        inputs.DIRECT_MESSAGES,
-        ModerationStream.messages,
-        (inputs.BLOCK_LIST_UPDATES, inputs.BLOCKED_WORD_UPDATES),
-    ),
+    "chat_moderation_stream": Case(ModerationStream, inputs.DIRECT_MESSAGES, ModerationStream.messages, chat_rules),
     "block_lists_current": Case(CurrentBlockLists, inputs.BLOCK_LIST_UPDATES, CurrentBlockLists.blocks),
     "word_dictionary": Case(WordDictionary, inputs.BLOCKED_WORD_UPDATES, WordDictionary.entries),
     "chat_line_ingest": Case(EventIngest, inputs.CHAT_LINES, lambda job: job.events.read()),
@@ -88,9 +92,9 @@ CASES = {
         BanFilter,
         inputs.PRODUCT_FILES,
         lambda job: job.published.read().selectExpr("log_offset AS file_id", "string(record_key) AS name"),
-        (inputs.BAN_COMMANDS,),
+        bans,
     ),
-    "catalog_upsert": Case(CatalogTable, inputs.PRODUCT_FILES, lambda job: job.products.read(), (inputs.BAN_COMMANDS,)),
+    "catalog_upsert": Case(CatalogTable, inputs.PRODUCT_FILES, lambda job: job.products.read(), bans),
     "recommendation_refresh_stream": Case(
         CandidateRefresh,
         inputs.TOPIC_RECORDS,
@@ -124,7 +128,7 @@ def test_result_survives_batching_restarts_and_a_crash(spark, set_conf, monkeypa
     table = table.sort_by(case.arrival_order) if case.arrival_order else table
 
     def run(inbox: str) -> StreamJob:
-        job = case.job(spark, str(tmp_path / "job"), *[side.path_in(odd_data) for side in case.side_inputs])
+        job = case.job(spark, str(tmp_path / "job"), *case.rules_in(odd_data))
         if case.source is inputs.USER_CHANGES:
             job.take_snapshot(case.source.load(spark, odd_data))
         return job.run(case.source.read_stream(spark, inbox))

@@ -66,7 +66,12 @@ def test_a_keyed_table_reads_only_what_is_not_superseded(spark, set_conf, tmp_pa
 
 
 def test_documents_come_from_files_and_folders_but_not_subfolders(spark, tmp_path, caplog):
-    contents = {"shop [1]/a+b %20.gz": b"one\r\ntwo", "shop [1]/empty +é": b"", "shop [1]/k=v/deep": b"x", "solo": b"\xff"}
+    contents = {
+        "shop [1]/a+b %20.gz": b"one\r\ntwo",
+        "shop [1]/empty +é": b"",
+        "shop [1]/k=v/deep": b"x",
+        "solo": b"\xff",
+    }
     for name, content in contents.items():
         (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / name).write_bytes(content)

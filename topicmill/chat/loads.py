@@ -1,7 +1,7 @@
 """What each numbered load of chat lines changed.
 
 Loads must arrive in ascending order. A micro-batch normally holds one, but after an outage it may hold
-many; these jobs then report each load as if it had come alone, without a round of writes per load.
+many; these jobs then report each load as if it had come alone, without separate writes for each.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window

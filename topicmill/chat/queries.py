@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from topicmill.chat import live, loads, sketches, statistics
 from topicmill.chat.events import EventIngest, chat_events, decode_lines
 from topicmill.session import work_folder
-from topicmill.sources.inputs import CHAT_LINES
+from topicmill.sources.inputs import CHAT_LINES, WHOLE_BACKLOG
 from topicmill.sources.tables import replace_table
 
 EVENT_VIEW = "chat_events"
@@ -40,8 +40,8 @@ def top_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sender_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries of the published record that maps the most active senders to their counts."""
-    record = replace_table(statistics.histogram_record(_events(spark, data_dir)), work_folder(spark, "sender-histogram"))
-    return record.selectExpr(
+    record = statistics.histogram_record(_events(spark, data_dir))
+    return replace_table(record, work_folder(spark, "sender-histogram")).selectExpr(
         "explode(message_counts) AS (user_id, message_count)", "size(message_counts) AS map_size", "user_count"
     )
 
@@ -66,13 +66,13 @@ def chat_hourly_activity_stream(spark: SparkSession, data_dir: str) -> DataFrame
 def user_statistics_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every change that a load made to a sender's statistics."""
     job = loads.StatisticsFeed(spark, work_folder(spark, "statistics-feed"))
-    return job.run(CHAT_LINES.stream(spark, data_dir)).changes()
+    return job.run(CHAT_LINES.stream(spark, data_dir, WHOLE_BACKLOG)).changes()
 
 
 def top_users_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most active senders after each load."""
     job = loads.TopSendersByLoad(spark, work_folder(spark, "top-senders"))
-    return job.run(CHAT_LINES.stream(spark, data_dir)).rankings.read()
+    return job.run(CHAT_LINES.stream(spark, data_dir, WHOLE_BACKLOG)).rankings.read()
 
 
 def unique_recipients_approx(spark: SparkSession, data_dir: str) -> DataFrame:

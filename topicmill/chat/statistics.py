@@ -58,7 +58,8 @@ def most_active(senders: DataFrame, count: int = TOP_COUNT) -> DataFrame:
 
 def histogram_record(events: DataFrame, size: int = HISTOGRAM_SIZE) -> DataFrame:
     """One record: a map of the `size` most active senders to their counts, and the number of all senders."""
-    counts = materialize(events.where("user_id IS NOT NULL").groupBy("user_id").agg(F.count("*").alias("message_count")))
+    by_sender = events.where("user_id IS NOT NULL").groupBy("user_id")
+    counts = materialize(by_sender.agg(F.count("*").alias("message_count")))
     return most_active(counts, size).agg(
         F.expr("map_from_entries(collect_list((user_id, message_count))) AS message_counts"),
         F.lit(counts.count()).cast("bigint").alias("user_count"),
@@ -89,4 +90,6 @@ def communities(events: DataFrame) -> DataFrame:
     circles = members.groupBy("component").agg(
         F.min("user_id").alias("community_id"), F.count("*").alias("community_size")
     )
-    return join_groups(members, circles, ["component"]).select("user_id", "community_id", "community_size", "link_count")
+    return join_groups(members, circles, ["component"]).select(
+        "user_id", "community_id", "community_size", "link_count"
+    )

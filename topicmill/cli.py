@@ -63,7 +63,8 @@ def _option_settings(parameter: inspect.Parameter) -> dict:
         (kind,) = set(get_args(kind)) - {NoneType}
     if kind is bool:
         return {"action": "store_true"}
-    settings = {"nargs": "+"} if get_origin(kind) is Sequence else {"type": date.fromisoformat if kind is date else kind}
+    parse = date.fromisoformat if kind is date else kind
+    settings = {"nargs": "+"} if get_origin(kind) is Sequence else {"type": parse}
     if parameter.default is parameter.empty:
         return {**settings, "required": True}
     return {**settings, "default": parameter.default, "help": "default: %(default)r"}

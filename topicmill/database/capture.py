@@ -6,13 +6,7 @@ from typing import Self
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from topicmill.database.changes import (
-    IS_SNAPSHOT,
-    ROW_COLUMNS,
-    effective_events,
-    is_change_after,
-    without_replays,
-)
+from topicmill.database.changes import IS_SNAPSHOT, ROW_COLUMNS, is_change_after, without_replays
 from topicmill.functions.json import json_object
 from topicmill.session import cached
 from topicmill.sources.inputs import TOPIC_RECORDS
@@ -20,23 +14,28 @@ from topicmill.sources.tables import BatchTable, KeyedTable, VersionedTable, kee
 from topicmill.streaming.jobs import StreamJob
 from topicmill.topics.registry import log_columns
 
+# Put before the table's name to name its topic.
 DEFAULT_TOPIC_PREFIX = "customers."
 # The snapshot is stored as the batch before the stream's first.
 SNAPSHOT_BATCH = -1
 
 
-class _FeedFollower(StreamJob):
+class FeedFollower(StreamJob):
     """Keeps the log position of the snapshot, and the position reached, beside a job's output."""
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.positions = VersionedTable(spark, f"{folder}/position", "snapshot_lsn bigint, reached_lsn bigint")
 
+    @abstractmethod
+    def store(self, events: DataFrame, batch_id: int, reached_lsn: int | None) -> None:
+        """Write rows of the feed. They may replay each other, and those up to `reached_lsn` also earlier ones."""
+
     def take_snapshot(self, feed: DataFrame) -> Self:
         """Store the feed's snapshot rows, unless an earlier run did. Call this before starting the stream."""
         if not self.positions.batches():
             snapshot = feed.where(IS_SNAPSHOT)
-            self._store(snapshot, SNAPSHOT_BATCH)
+            self.store(snapshot, SNAPSHOT_BATCH, reached_lsn=None)
             position = snapshot.selectExpr("max(lsn) AS snapshot_lsn", "max(lsn) AS reached_lsn")
             self.positions.append(position, SNAPSHOT_BATCH)
         return self
@@ -49,36 +48,19 @@ class _FeedFollower(StreamJob):
         return position
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Store the changes that the snapshot does not reflect, and then the position reached."""
         position = self.position(before=batch_id)
         with cached(batch.where(is_change_after(position.snapshot_lsn))) as changes:
-            self._store(self._not_yet_stored(changes, position.reached_lsn, batch_id), batch_id)
+            self.store(changes, batch_id, position.reached_lsn)
             reached = changes.select(
                 F.lit(position.snapshot_lsn).cast("bigint").alias("snapshot_lsn"),
                 F.greatest(F.max("lsn"), F.lit(position.reached_lsn)).alias("reached_lsn"),
             )
             self.positions.append(reached, batch_id)
 
-    def _not_yet_stored(self, changes: DataFrame, reached_lsn: int | None, batch_id: int) -> DataFrame:
-        """Whatever lies past the position reached is new. Only a replay or a late change needs a lookup."""
-        if reached_lsn is None:
-            return changes
-        oldest = changes.where(F.col("lsn") <= reached_lsn).agg(F.min("lsn")).first()[0]
-        if oldest is None:
-            return changes
-        stored = self._stored_events(before=batch_id).where(F.col("lsn") >= oldest)
-        return changes.withColumn("tombstone", F.isnull("op")).join(stored, stored.columns, "left_anti")
-
-    @abstractmethod
-    def _store(self, events: DataFrame, batch_id: int) -> None:
-        """Write rows of the feed, which may hold replays of each other but of nothing stored."""
-
-    @abstractmethod
-    def _stored_events(self, before: int) -> DataFrame:
-        """The `user_id`, `lsn` and `tombstone` of the events that a replay must not displace."""
-
 
-class ChangeCapture(_FeedFollower):
-    """Publishes the snapshot and every change as a flat record keyed by user.
+class ChangeCapture(FeedFollower):
+    """Publishes the snapshot and every change, once, as a flat record keyed by user.
 
     A delete carries its before-image and `__deleted` true; the tombstone after it has a null value.
     """
@@ -90,7 +72,8 @@ class ChangeCapture(_FeedFollower):
         self.topic_name = f"{topic_prefix}users"
         self.topic = BatchTable(spark, f"{folder}/records", f"{TOPIC_RECORDS.schema}, lsn bigint")
 
-    def _store(self, events: DataFrame, batch_id: int) -> None:
+    def store(self, events: DataFrame, batch_id: int, reached_lsn: int | None) -> None:
+        """Publish the first arrival of each event."""
         flat = events.withColumn("image", F.expr("if(op = 'd', before_row, after_row)")).select(
             "change_id",
             "user_id",
@@ -99,7 +82,7 @@ class ChangeCapture(_FeedFollower):
             F.coalesce("changed_at", F.current_timestamp()).alias("changed_at"),
             F.when(F.isnotnull("op"), json_object("image.*", F.expr("op = 'd' AS __deleted"))).alias("value"),
         )
-        records = without_replays(flat).select(
+        records = self._unpublished(without_replays(flat), batch_id, reached_lsn).select(
             *log_columns("change_id", "changed_at"),
             F.lit(self.topic_name).alias("topic"),
             F.expr("binary(string(user_id)) AS record_key"),
@@ -108,12 +91,10 @@ class ChangeCapture(_FeedFollower):
         )
         self.topic.append(records, batch_id)
 
-    def _stored_events(self, before: int) -> DataFrame:
-        return self.rows(before).select("user_id", "lsn", "tombstone")
-
     def rows(self, before: int | None = None) -> DataFrame:
         """The published records, decoded."""
-        records = self.topic.read(before).withColumn("value", F.from_json(F.expr("string(payload)"), self.VALUE_SCHEMA))
+        value = F.from_json(F.expr("string(payload)"), self.VALUE_SCHEMA)
+        records = self.topic.read(before).withColumn("value", value)
         return records.selectExpr(
             "log_offset AS change_id",
             "bigint(string(record_key)) AS user_id",
@@ -123,21 +104,30 @@ class ChangeCapture(_FeedFollower):
             "payload IS NULL AS tombstone",
         )
 
+    def _unpublished(self, events: DataFrame, batch_id: int, reached_lsn: int | None) -> DataFrame:
+        """Whatever lies past the position reached is new. Only a replay or a late change needs a lookup."""
+        if reached_lsn is None:
+            return events
+        oldest = events.where(F.col("lsn") <= reached_lsn).agg(F.min("lsn")).first()[0]
+        if oldest is None:
+            return events
+        published = self.rows(before=batch_id).where(F.col("lsn") >= oldest)
+        return events.join(published, ["user_id", "lsn", "tombstone"], "left_anti")
+
 
-class TableReplica(_FeedFollower):
+class TableReplica(FeedFollower):
     """Keeps a copy of the table. A deleted row stays as a marker, so that a late older change cannot revive it."""
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        schema = "user_id bigint, name string, private_info string, lsn bigint, op string"
-        self.table = KeyedTable(spark, f"{folder}/users", schema, ["user_id"], keep_latest("lsn"))
-
-    def _store(self, events: DataFrame, batch_id: int) -> None:
-        self.table.upsert(effective_events(events, position=None), batch_id)
+        schema = "user_id bigint, name string, private_info string, lsn bigint, seniority bigint, op string"
+        self.table = KeyedTable(spark, f"{folder}/users", schema, ["user_id"], keep_latest("lsn", "seniority"))
 
-    def _stored_events(self, before: int) -> DataFrame:
-        return self.table.read(before).selectExpr("user_id", "lsn", "false AS tombstone")
+    def store(self, events: DataFrame, batch_id: int, reached_lsn: int | None) -> None:
+        """Merge the events by log position. At the same position the lowest change id wins, so a replay never does."""
+        rows = events.where("op IS NOT NULL").selectExpr("*", "after_row.*", "~change_id AS seniority")
+        self.table.upsert(rows, batch_id)
 
     def users(self) -> DataFrame:
         """The rows that exist now, each with the log position of its last change."""
-        return self.table.read().where("op != 'd'").drop("op")
+        return self.table.read().where("op != 'd'").drop("seniority", "op")

@@ -21,8 +21,8 @@ def poll_tables(
     """Publish every row of the allowed tables once.
 
     The source is a JDBC URL or a database in Spark's catalog. --split-by takes TABLE=COLUMN pairs, naming
-    the integer column by which a JDBC table is read in parallel. A scheduler should pass --poll-no, so
-    that a retry cannot publish a poll twice.
+    the integer column by which a JDBC table is read in parallel, if not its first. A scheduler should
+    pass --poll-no, so that a retry cannot publish a poll twice.
     """
     split_columns = dict(pair.split("=", 1) for pair in split_by)
     tables = JdbcSource(source, split_columns) if source.startswith("jdbc:") else CatalogSource(source)

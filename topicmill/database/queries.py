@@ -4,25 +4,28 @@ from pyspark.sql import DataFrame, SparkSession
 
 from topicmill.database import capture, changes
 from topicmill.session import work_folder
-from topicmill.sources.inputs import USER_CHANGES
+from topicmill.sources.inputs import USER_CHANGES, WHOLE_BACKLOG
 from topicmill.sources.tables import replace_table
 
 
 def user_change_capture(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flat records published for the snapshot and for every later change and tombstone."""
     job = capture.ChangeCapture(spark, work_folder(spark, "change-capture"))
-    return job.take_snapshot(USER_CHANGES.load(spark, data_dir)).run(USER_CHANGES.stream(spark, data_dir)).rows()
+    job.take_snapshot(USER_CHANGES.load(spark, data_dir))
+    return job.run(USER_CHANGES.stream(spark, data_dir, WHOLE_BACKLOG)).rows()
 
 
 def user_table_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The replica of the users table once the change feed is merged into the snapshot."""
     job = capture.TableReplica(spark, work_folder(spark, "user-replica"))
-    return job.take_snapshot(USER_CHANGES.load(spark, data_dir)).run(USER_CHANGES.stream(spark, data_dir)).users()
+    job.take_snapshot(USER_CHANGES.load(spark, data_dir))
+    return job.run(USER_CHANGES.stream(spark, data_dir)).users()
 
 
 def user_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored version history of every user row."""
-    return replace_table(changes.version_history(USER_CHANGES.load(spark, data_dir)), work_folder(spark, "user-history"))
+    history = changes.version_history(USER_CHANGES.load(spark, data_dir))
+    return replace_table(history, work_folder(spark, "user-history"))
 
 
 def user_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,10 +6,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicmill.functions.json import json_object
+from topicmill.functions.json import json_object, read_members
 from topicmill.sources.relational import RelationalSource
 from topicmill.sources.tables import BatchTable
 
+# Put before a table's name to name its topic.
 DEFAULT_TOPIC_PREFIX = "postgresql-jdbc-bulk-"
 
 
@@ -51,4 +52,4 @@ class BulkSnapshot:
     def published_rows(self, table: str, schema: str) -> DataFrame:
         """What all polls published of one table, decoded with the given columns."""
         records = self.records.read().where(F.col("topic") == self.prefix + table)
-        return records.select("poll_no", "topic", F.inline(F.array(F.from_json(F.expr("string(payload)"), schema))))
+        return records.select("poll_no", "topic", read_members(F.expr("string(payload)"), schema))

@@ -1,4 +1,4 @@
-"""Writing JSON. Reading it strictly is `topicmill.operators.contracts`."""
+"""Writing JSON, and reading back what was written. Foreign JSON goes through `operators.contracts`."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,3 +18,8 @@ def json_value(value: Column) -> Column:
 def json_on_one_line(text: Column | str) -> Column:
     """Valid JSON without line breaks and indentation, which can only stand between its tokens."""
     return F.regexp_replace(text, r"[\r\n][ \t]*", "")
+
+
+def read_members(text: Column, schema: str) -> Column:
+    """Expand a JSON object that is known to be valid into the columns of `schema`, parsing it once."""
+    return F.inline(F.array(F.from_json(text, schema)))

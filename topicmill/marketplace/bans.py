@@ -1,27 +1,25 @@
-"""Bans. They go by product name and are not retroactive: nothing is withdrawn or released later."""
+"""Bans. They go by product name and are not retroactive: nothing is withdrawn or released later.
+
+Moderators issue commands with lists of names. Each name becomes an update `(name, banned)` with its
+place in `BAN_ORDER`, and the updates are what the ban topic carries.
+"""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicmill.functions.json import json_value
-from topicmill.functions.time import utc_date
-from topicmill.marketplace.products import REJECTED_FILE_SCHEMA, decode_files, product_records
-from topicmill.operators.changelog import asof_join, latest_per_key
-from topicmill.operators.contracts import IS_INVALID, IS_VALID
-from topicmill.session import cached, materialize
-from topicmill.sources.inputs import BAN_COMMANDS, LOG_ORDER, TOPIC_RECORDS
-from topicmill.sources.tables import BatchTable, VersionedTable
-from topicmill.streaming.jobs import StreamJob
+from topicmill.operators.changelog import latest_per_key
+from topicmill.operators.contracts import IS_VALID
+from topicmill.operators.ordered import with_row_number
+from topicmill.sources.inputs import BAN_COMMANDS, TOPIC_RECORDS
+from topicmill.sources.tables import BatchTable
 from topicmill.topics.registry import BAN
 
 BAN_ORDER = ["issued_at", "command_id", "update_no"]
-BAN_TOPIC_SCHEMA = "issued_at timestamp, command_id bigint, update_no int, topic string, record_key binary, payload binary"
-REMOVED_FILE_SCHEMA = f"{REJECTED_FILE_SCHEMA}, stage string"
-
-IS_PUBLISHED = "stage = 'published'"
 
 
 def issue_command(spark: SparkSession, path: str, ban_names: Sequence[str], unban_names: Sequence[str]) -> None:
@@ -32,7 +30,7 @@ def issue_command(spark: SparkSession, path: str, ban_names: Sequence[str], unba
     commands.append(spark.createDataFrame([command], BAN_COMMANDS.schema), command_id)
 
 
-def ban_updates(commands: DataFrame) -> DataFrame:
+def updates_of_commands(commands: DataFrame) -> DataFrame:
     """One update per name in a command. Bans come first, so a name in both lists ends up unbanned."""
 
     def updates(names: str, banned: bool) -> str:
@@ -40,86 +38,62 @@ def ban_updates(commands: DataFrame) -> DataFrame:
 
     both = f"concat({updates('ban_names', True)}, {updates('unban_names', False)})"
     return commands.selectExpr("command_id", "issued_at", f"posexplode({both}) AS (place, entry)").selectExpr(
-        "command_id", "place + 1 AS update_no", "issued_at", "entry.name AS product_name", "entry.banned"
-    )
-
-
-def publish_ban_updates(commands: DataFrame, path: str) -> DataFrame:
-    """Append the updates that the ban topic at `path` lacks, and return all that it holds, decoded."""
-    topic = BatchTable(commands.sparkSession, path, BAN_TOPIC_SCHEMA)
-    records = ban_updates(commands).select(*BAN_ORDER, *BAN.record_columns(json_value(F.col("banned")), "product_name"))
-    topic.append_missing(records, ["command_id", "update_no"])
-    return BAN.values(topic.read()).selectExpr(
-        "command_id", "update_no", "issued_at", "string(record_key) AS product_name", "value AS banned"
+        "command_id", "place + 1 AS update_no", "issued_at", "entry.name", "entry.banned"
     )
 
 
-def bans_in_force(records: DataFrame) -> DataFrame:
-    """The names whose last readable record on the ban topic says true. A null payload lifts a ban too."""
-    decoded = BAN.decode(BAN.own_records(records).where("is_valid_utf8(string(record_key))"))
-    updates = decoded.where(f"{IS_VALID} OR payload IS NULL").selectExpr("string(record_key) AS name", *LOG_ORDER, "value")
-    return latest_per_key(updates, ["name"], LOG_ORDER).where("value").selectExpr("name", "log_time AS banned_at")
-
-
-def with_stage(files: DataFrame, commands: DataFrame) -> DataFrame:
-    """Add the `stage` that each decoded file reaches: unusable, withheld or published.
-
-    `files` has `file_id`, `loaded_at`, `verdict` and `name`. It is read twice, so should be stored or cached.
-    """
-    updates = ban_updates(commands).withColumnRenamed("product_name", "name")
-    stage = f"CASE WHEN {IS_INVALID} THEN 'unusable' WHEN ban.banned THEN 'withheld' ELSE 'published' END"
+def updates_of_topic(records: DataFrame) -> DataFrame:
+    """The readable records of the ban topic as updates, ordered by their position. A null payload lifts a ban."""
+    keyed = BAN.own_records(records).where("is_valid_utf8(string(record_key))").distinct()
     return (
-        asof_join(files, updates, on=["name"], event_order=["loaded_at", "file_id"], update_order=BAN_ORDER, into="ban")
-        .withColumn("stage", F.expr(stage))
-        .drop("ban")
+        BAN.decode(keyed)
+        .where(f"{IS_VALID} OR payload IS NULL")
+        .selectExpr("log_time", "log_partition", "log_offset", "string(record_key)", "coalesce(value, false)")
+        .toDF(*BAN_ORDER, "name", "banned")
     )
 
 
-def screen_files(files: DataFrame, commands: DataFrame) -> DataFrame:
-    """The `stage`, `name` and `product_id` of every file. The documents are parsed once and never shuffled."""
-    facts = decode_files(files).select("file_id", "loaded_at", "verdict", "value.name", "value.product_id")
-    return with_stage(materialize(facts), commands)
+@dataclass(frozen=True)
+class BanHistory:
+    """Where a job finds the bans: in a table of commands or, with `is_topic`, among topic records."""
 
+    location: str
+    is_topic: bool = False
 
-class BanFilter(StreamJob):
-    """Publishes a stream of product files, holding back those whose name is banned at that moment.
+    def updates(self, spark: SparkSession) -> DataFrame:
+        """All updates that are there now."""
+        if self.is_topic:
+            return updates_of_topic(TOPIC_RECORDS.read(spark, self.location))
+        return updates_of_commands(BAN_COMMANDS.read(spark, self.location))
 
-    `bans` is the location of the ban commands. They are read again for every batch, so new ones are
-    picked up while the job runs.
-    """
 
-    def __init__(self, spark: SparkSession, folder: str, bans: str):
-        super().__init__(spark, folder)
-        self.bans = bans
-        self.published = BatchTable(spark, f"{folder}/published", TOPIC_RECORDS.schema)
-        self.removed = BatchTable(spark, f"{folder}/removed", REMOVED_FILE_SCHEMA)
+def bans_in_force(updates: DataFrame) -> DataFrame:
+    """The last update of each name that is banned now."""
+    return latest_per_key(updates, ["name"], BAN_ORDER).where("banned")
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        decoded = decode_files(batch).select(*batch.columns, "verdict", "value.name")
-        with cached(decoded), cached(with_stage(decoded, BAN_COMMANDS.read(self.spark, self.bans))) as files:
-            self.published.append(product_records(files.where(IS_PUBLISHED)), batch_id)
-            self.removed.append(files.where(f"NOT {IS_PUBLISHED}"), batch_id)
 
+class BanTopic:
+    """The ban topic as a folder. Each record also names the command that it came from."""
 
-def listed_despite_ban(screened: DataFrame, commands: DataFrame) -> DataFrame:
-    """The names that are banned now but were published while no ban was in force."""
-    banned = latest_per_key(ban_updates(commands), ["product_name"], BAN_ORDER).where("banned")
-    listed = (
-        screened.where(IS_PUBLISHED)
-        .groupBy("name")
-        .agg(F.count("*").alias("listed_count"), F.max("loaded_at").alias("last_published"))
-    )
-    return banned.selectExpr("product_name AS name", "command_id", "issued_at AS banned_at").join(listed, "name")
-
+    def __init__(self, spark: SparkSession, path: str):
+        self.records = BatchTable(spark, path, f"{TOPIC_RECORDS.schema}, command_id bigint, update_no int")
 
-def audit_stages(files: DataFrame, commands: DataFrame, removed_path: str) -> DataFrame:
-    """The daily flow of files through the stages. The removed files are stored with the stage that removed them."""
-    screened = screen_files(files, commands).withColumn("load_day", utc_date("loaded_at"))
-    removed = screened.where(f"NOT {IS_PUBLISHED}").select("file_id", "verdict", "stage")
-    VersionedTable(files.sparkSession, removed_path, REMOVED_FILE_SCHEMA).replace(files.join(removed, "file_id"))
+    def publish(self, commands: DataFrame) -> None:
+        """Append the updates that the topic lacks, at offsets that follow their order."""
+        stored = self.records.read()
+        new = updates_of_commands(commands).join(stored, ["command_id", "update_no"], "left_anti")
+        numbered = with_row_number(new.withColumn("log_partition", F.lit(0)), ["log_partition"], BAN_ORDER, "number")
+        last_offset = stored.selectExpr("coalesce(max(log_offset), -1)").scalar()
+        records = numbered.select(
+            "*",
+            (last_offset + F.col("number")).alias("log_offset"),
+            F.col("issued_at").alias("log_time"),
+            *BAN.record_columns(json_value(F.col("banned")), key="name"),
+        )
+        self.records.append(records, self.records.next_batch())
 
-    stages = [F.count_if(F.col("stage") == stage).alias(stage) for stage in ("unusable", "withheld", "published")]
-    daily = screened.groupBy("load_day").agg(F.count("*").alias("received"), *stages)
-    debuts = screened.where(IS_PUBLISHED).groupBy("name").agg(F.min("load_day").alias("load_day"))
-    new_names = debuts.groupBy("load_day").agg(F.count("*").alias("new_names"))
-    return daily.join(new_names, "load_day", "left").fillna(0, subset=["new_names"])
+    def changelog(self) -> DataFrame:
+        """The published updates, decoded."""
+        return BAN.values(self.records.read()).selectExpr(
+            "command_id", "update_no", "log_time AS issued_at", "string(record_key) AS product_name", "value AS banned"
+        )

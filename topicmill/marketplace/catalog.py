@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from topicmill.functions.json import json_on_one_line
 from topicmill.functions.tags import tag_body
-from topicmill.marketplace.bans import IS_PUBLISHED, with_stage
+from topicmill.marketplace.bans import BanHistory
 from topicmill.marketplace.products import PRICE_AMOUNT, decode_files
+from topicmill.marketplace.publishing import IS_PUBLISHED, with_stage
 from topicmill.operators.changelog import latest_per_key
 from topicmill.operators.contracts import IS_INVALID, IS_VALID, decode_json
 from topicmill.session import cached
-from topicmill.sources.inputs import BAN_COMMANDS
 from topicmill.sources.tables import BatchTable, KeyedTable
 from topicmill.streaming.jobs import StreamJob, TopicJob
 from topicmill.topics.registry import PRODUCT, REJECT_SCHEMA
@@ -43,17 +43,14 @@ class CatalogExport(TopicJob):
 
 
 class CatalogTable(StreamJob):
-    """Keeps the latest published version of every product id, in whatever order the files arrive.
-
-    `bans` is the location of the ban commands, which are read again for every batch.
-    """
+    """Keeps the latest published version of every product id, in whatever order the files arrive."""
 
     SCHEMA = (
         "product_id string, file_id bigint, loaded_at timestamp, name string, category string, "
         "price_amount decimal(18,2), available int, version_count bigint"
     )
 
-    def __init__(self, spark: SparkSession, folder: str, bans: str):
+    def __init__(self, spark: SparkSession, folder: str, bans: BanHistory):
         super().__init__(spark, folder)
         self.bans = bans
         self.products = KeyedTable(spark, f"{folder}/products", self.SCHEMA, ["product_id"], _latest_version)
@@ -63,7 +60,7 @@ class CatalogTable(StreamJob):
         versions = decode_files(batch).where(IS_VALID)
         versions = versions.selectExpr("file_id", "loaded_at", "verdict", *members, PRICE_AMOUNT, "1L AS version_count")
         with cached(versions):
-            screened = with_stage(versions, BAN_COMMANDS.read(self.spark, self.bans))
+            screened = with_stage(versions, self.bans.updates(self.spark))
             self.products.upsert(screened.where(IS_PUBLISHED), batch_id)
 
 

@@ -4,10 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from topicmill.marketplace.bans import BanFilter, issue_command, publish_ban_updates
+from topicmill.marketplace.bans import BanHistory, BanTopic, issue_command
 from topicmill.marketplace.catalog import CatalogExport, CatalogTable
 from topicmill.marketplace.categories import CategoryModel, train_and_predict, with_words
 from topicmill.marketplace.products import ProductIngest, as_product_files, valid_products
+from topicmill.marketplace.publishing import BanFilter
 from topicmill.marketplace.recommendations import DEFAULT_SEED, PICK_COUNT, Recommender, newest_list
 from topicmill.marketplace.refresh import CandidateRefresh
 from topicmill.marketplace.search import answer_requests
@@ -33,7 +34,7 @@ def ban(spark: SparkSession, commands: str, ban_names: Sequence[str] = (), unban
 
 def publish_bans(spark: SparkSession, commands: str, output: str) -> None:
     """Write the updates of the ban commands to the ban topic."""
-    publish_ban_updates(BAN_COMMANDS.read(spark, commands), output)
+    BanTopic(spark, output).publish(BAN_COMMANDS.read(spark, commands))
 
 
 def filter_products(
@@ -41,16 +42,20 @@ def filter_products(
     products: str,
     bans: str,
     output: str,
-    from_topic: bool = False,
+    from_topics: bool = False,
     every: str | None = None,
     batch_limit: int | None = None,
 ) -> None:
-    """Publish the products that are not banned. They come from a table of files, or the topic of load-products."""
-    if from_topic:
+    """Publish the products that are not banned.
+
+    The inputs are a table of files and one of commands or, with --from-topics, the topics that
+    load-products and publish-bans write.
+    """
+    if from_topics:
         files = as_product_files(TOPIC_RECORDS.read_stream(spark, products, batch_limit))
     else:
         files = PRODUCT_FILES.read_stream(spark, products, batch_limit)
-    BanFilter(spark, output, bans).run(files, every)
+    BanFilter(spark, output, BanHistory(bans, from_topics)).run(files, every)
 
 
 def export_catalog(
@@ -64,7 +69,7 @@ def keep_product_table(
     spark: SparkSession, files: str, bans: str, output: str, every: str | None = None, batch_limit: int | None = None
 ) -> None:
     """Keep the latest published version of every product."""
-    CatalogTable(spark, output, bans).run(PRODUCT_FILES.read_stream(spark, files, batch_limit), every)
+    CatalogTable(spark, output, BanHistory(bans)).run(PRODUCT_FILES.read_stream(spark, files, batch_limit), every)
 
 
 def search(spark: SparkSession, catalog: str, requests: str, results: str, request_log: str) -> DataFrame:
@@ -100,10 +105,16 @@ def keep_candidates(
 
 
 def run_marketplace(
-    spark: SparkSession, files: str, bans: str, requests: str, output: str, picks: int = PICK_COUNT, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    files: str,
+    bans: str,
+    requests: str,
+    output: str,
+    picks: int = PICK_COUNT,
+    seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Run the whole flow from product files, bans and searches to a served recommendation."""
-    flow = MarketplaceFlow(spark, output, bans)
+    flow = MarketplaceFlow(spark, output, BanHistory(bans))
     return flow.run(PRODUCT_FILES.read_stream(spark, files), SEARCH_REQUESTS.read(spark, requests), picks, seed)
 
 

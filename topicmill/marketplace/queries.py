@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from topicmill.functions.json import read_members
+from topicmill.functions.tags import tag_body
 from topicmill.functions.text import lower_hex
-from topicmill.marketplace import bans, catalog, categories, products, recommendations, refresh, search
+from topicmill.marketplace import bans, catalog, categories, products, publishing, recommendations, refresh, search
 from topicmill.plans.marketplace_flow import MarketplaceFlow
 from topicmill.session import work_folder
 from topicmill.sources.inputs import BAN_COMMANDS, POSITION, PRODUCT_FILES, SEARCH_REQUESTS, TOPIC_RECORDS
-from topicmill.topics.registry import PRODUCT, REQUEST
+from topicmill.topics.registry import REQUEST
 
 
 def product_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,31 +26,37 @@ def product_properties(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ban_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ordered updates that the moderators' commands put on the ban topic."""
-    return bans.publish_ban_updates(BAN_COMMANDS.load(spark, data_dir), work_folder(spark, "ban-topic"))
+    topic = bans.BanTopic(spark, work_folder(spark, "ban-topic"))
+    topic.publish(BAN_COMMANDS.load(spark, data_dir))
+    return topic.changelog()
 
 
 def banned_products_current(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The names that the ban topic bans now, and since when."""
-    return bans.bans_in_force(TOPIC_RECORDS.load(spark, data_dir))
+    """The names that the ban topic bans now, and when it last said so."""
+    updates = bans.updates_of_topic(TOPIC_RECORDS.load(spark, data_dir))
+    return bans.bans_in_force(updates).selectExpr("name", "issued_at AS banned_at")
 
 
 def banned_product_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products that the ban filter publishes, read back from its topic."""
-    job = bans.BanFilter(spark, work_folder(spark, "ban-filter"), BAN_COMMANDS.path_in(data_dir))
+    job = publishing.BanFilter(spark, work_folder(spark, "ban-filter"), _bans(data_dir))
     records = job.run(PRODUCT_FILES.stream(spark, data_dir)).published.read()
-    members = [f"value.{member}" for member in ("product_id", "name", "category", "store_id")]
-    return PRODUCT.decode(records).selectExpr("log_offset AS file_id", "log_time AS loaded_at", *members)
+    return records.select(
+        F.col("log_offset").alias("file_id"),
+        F.col("log_time").alias("loaded_at"),
+        read_members(tag_body(F.col("payload")), "product_id string, name string, category string, store_id string"),
+    )
 
 
 def banned_but_listed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names that are banned now but still in the catalogue."""
-    return bans.listed_despite_ban(_screened(spark, data_dir), BAN_COMMANDS.load(spark, data_dir))
+    return publishing.listed_despite_ban(_screened(spark, data_dir), _bans(data_dir).updates(spark))
 
 
 def marketplace_stage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, how many files came in, were unusable, were held back and were published."""
-    files, commands = PRODUCT_FILES.load(spark, data_dir), BAN_COMMANDS.load(spark, data_dir)
-    return bans.audit_stages(files, commands, work_folder(spark, "removed-files"))
+    files, updates = PRODUCT_FILES.load(spark, data_dir), _bans(data_dir).updates(spark)
+    return publishing.audit_stages(files, updates, work_folder(spark, "removed-files"))
 
 
 def catalog_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,14 +68,14 @@ def catalog_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest published version of every product once the stream of files is drained."""
-    job = catalog.CatalogTable(spark, work_folder(spark, "product-table"), BAN_COMMANDS.path_in(data_dir))
+    job = catalog.CatalogTable(spark, work_folder(spark, "product-table"), _bans(data_dir))
     return job.run(PRODUCT_FILES.stream(spark, data_dir)).products.read()
 
 
 def product_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored results of all searches against the published products. Every request is logged too."""
     requests, folder = SEARCH_REQUESTS.load(spark, data_dir), work_folder(spark, "search")
-    published = _screened(spark, data_dir).where(bans.IS_PUBLISHED).select("file_id", "product_id", "name")
+    published = _screened(spark, data_dir).where(publishing.IS_PUBLISHED).select("file_id", "product_id", "name")
     return search.answer_requests(published, requests, f"{folder}/results", f"{folder}/requests")
 
 
@@ -103,7 +111,7 @@ def search_substring_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_hits_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many results each customer saw, given the catalogue at the time of the search."""
-    published = _screened(spark, data_dir).where(bans.IS_PUBLISHED)
+    published = _screened(spark, data_dir).where(publishing.IS_PUBLISHED)
     return search.hits_as_of_request(published, SEARCH_REQUESTS.load(spark, data_dir))
 
 
@@ -150,7 +158,7 @@ def latest_recommendation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def marketplace_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The list that is served after the whole flow has run, from files, bans and searches on."""
-    flow = MarketplaceFlow(spark, work_folder(spark, "marketplace"), BAN_COMMANDS.path_in(data_dir))
+    flow = MarketplaceFlow(spark, work_folder(spark, "marketplace"), _bans(data_dir))
     return flow.run(PRODUCT_FILES.stream(spark, data_dir), SEARCH_REQUESTS.load(spark, data_dir))
 
 
@@ -163,8 +171,12 @@ def _products(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.valid_products(PRODUCT_FILES.load(spark, data_dir))
 
 
+def _bans(data_dir: str) -> bans.BanHistory:
+    return bans.BanHistory(BAN_COMMANDS.path_in(data_dir))
+
+
 def _screened(spark: SparkSession, data_dir: str) -> DataFrame:
-    return bans.screen_files(PRODUCT_FILES.load(spark, data_dir), BAN_COMMANDS.load(spark, data_dir))
+    return publishing.screen_files(PRODUCT_FILES.load(spark, data_dir), _bans(data_dir).updates(spark))
 
 
 def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,10 +34,10 @@ class CandidateRefresh(StreamJob):
         return stream.where(F.col("topic").isin(PRODUCT.topic, REQUEST.topic))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            listings = PRODUCT.values(batch).selectExpr("value.name", "value.category", "log_time AS since")
-            _upsert_earlier(self.listings, listings, batch_id)
-            _upsert_earlier(self.asked, REQUEST.values(batch).selectExpr("value AS name", "log_time AS since"), batch_id)
+        records = batch.distinct()
+        listings = PRODUCT.values(records).selectExpr("value.name", "value.category", "log_time AS since")
+        _upsert_earlier(self.listings, listings, batch_id)
+        _upsert_earlier(self.asked, REQUEST.values(records).selectExpr("value AS name", "log_time AS since"), batch_id)
         _upsert_earlier(self.categories, self._newly_derived(self.asked, batch_id), batch_id)
         _upsert_earlier(self.candidates, self._newly_derived(self.categories, batch_id), batch_id)
 
@@ -56,6 +56,7 @@ class CandidateRefresh(StreamJob):
 
 def _upsert_earlier(table: KeyedTable, facts: DataFrame, batch_id: int) -> None:
     """Upsert only the facts that are new or hold since earlier than was known."""
-    facts = KEEP_LEAST(facts.select(*table.keys, "since"), table.keys)
-    known = table.read(before=batch_id, among=facts.select(*table.keys)).withColumnRenamed("since", "known_since")
-    table.upsert(join_groups(facts, known, table.keys, "left").where("coalesce(since < known_since, true)"), batch_id)
+    with cached(KEEP_LEAST(facts.select(*table.keys, "since"), table.keys)) as earliest:
+        known = table.read(before=batch_id, among=earliest.select(*table.keys))
+        compared = join_groups(earliest, known.withColumnRenamed("since", "known_since"), table.keys, "left")
+        table.upsert(compared.where("coalesce(since < known_since, true)"), batch_id)

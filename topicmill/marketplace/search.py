@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicmill.functions.json import json_value
-from topicmill.marketplace.bans import IS_PUBLISHED
+from topicmill.marketplace.publishing import IS_PUBLISHED
 from topicmill.operators.joins import join_groups
 from topicmill.operators.matching import marked_prefix_join, prefix_join, prefix_totals, substring_totals
 from topicmill.operators.ordered import with_running_sum
@@ -64,7 +64,8 @@ def search_raw_lines(lines: DataFrame, requests: DataFrame, marker: str) -> Data
 def hit_counts(products: DataFrame, requests: DataFrame) -> DataFrame:
     """The number of results of every request, zero included."""
     hits = prefix_totals(products.groupBy("name").count(), "name", distinct_terms(requests), hit_count=F.sum("count"))
-    return join_groups(requests.select("request_id", "term").distinct(), hits, ["term"], "left").fillna({"hit_count": 0})
+    asked = requests.select("request_id", "term").distinct()
+    return join_groups(asked, hits, ["term"], "left").fillna({"hit_count": 0})
 
 
 def substring_counts(products: DataFrame, requests: DataFrame) -> DataFrame:

@@ -76,7 +76,8 @@ def keep_dictionary(spark: SparkSession, updates: str, output: str, every: str |
 
 def train_message_model(spark: SparkSession, messages: str, block_lists: str, model: str) -> None:
     """Learn from the block lists which texts come from unwanted senders."""
-    screened = delivery.screen_history(DIRECT_MESSAGES.read(spark, messages), BLOCK_LIST_UPDATES.read(spark, block_lists))
+    records, list_updates = DIRECT_MESSAGES.read(spark, messages), BLOCK_LIST_UPDATES.read(spark, block_lists)
+    screened = delivery.screen_history(records, list_updates)
     prediction.UnwantedTextModel(spark, model).train(prediction.labelled_messages(screened))
 
 

@@ -18,6 +18,7 @@ from topicmill.sources.inputs import BLOCKED_WORD_UPDATES, LOG_ORDER, POSITION
 from topicmill.sources.tables import KeyedTable, keep_latest
 from topicmill.streaming.jobs import StreamJob
 
+# What replaces a blocked word of any length, and the characters that make up a word.
 DEFAULT_MASK = "****"
 WORD_CHARACTER = "[A-Za-z0-9_]"
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicmill.functions.time import floor_time, shifted
-from topicmill.monitoring.alerts import SERVICE_DOWN, WATCHED, AlertRule, judge, observations
+from topicmill.monitoring.alerts import SERVICE_DOWN, WATCHED, AlertRule, evaluate, observations
 from topicmill.session import cached
 from topicmill.sources.tables import KEEP_GREATEST, KEEP_LEAST, KeyedTable, VersionedTable
 from topicmill.streaming.jobs import StreamJob
@@ -36,7 +36,9 @@ class AlertWatch(StreamJob):
             _AT_TICK,
             KEEP_GREATEST,
         )
-        self.states = VersionedTable(spark, f"{folder}/states", f"{_AT_TICK_SCHEMA}, reading double, alert_state string")
+        self.states = VersionedTable(
+            spark, f"{folder}/states", f"{_AT_TICK_SCHEMA}, reading double, alert_state string"
+        )
         self.notice_table = KeyedTable(spark, f"{folder}/notices", f"{_AT_TICK_SCHEMA}, notice string", _AT_TICK)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -48,7 +50,7 @@ class AlertWatch(StreamJob):
 
         now = _time_on(self.clock.read(before=batch_id + 1))
         with cached(self._open_ranges(_time_on(previous_clock), batch_id)) as ranges:
-            states = judge(self._evidence(ranges, batch_id), now, self.rule)
+            states = evaluate(self._evidence(ranges, batch_id), now, self.rule)
             with cached(states.join(ranges, WATCHED).where("tick >= open_from")) as states:
                 self.states.append(states.where(F.col("tick") == floor_time(now, self.rule.interval)), batch_id)
                 self.notice_table.upsert(self._notice_changes(states, ranges, batch_id), batch_id)

@@ -12,7 +12,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from topicmill.functions.time import MINUTE, ceil_time, floor_time, micros
@@ -47,49 +47,51 @@ def observations(samples: DataFrame, rule: AlertRule) -> DataFrame:
     )
 
 
-def judge(observed: DataFrame, end: Column, rule: AlertRule) -> DataFrame:
+def evaluate(observed: DataFrame, end: Column, rule: AlertRule) -> DataFrame:
     """The `reading`, `alert_state`, `bad_since` and `notice` at every tick from each series' first to `end`.
 
     `notice` is FIRING at the tick that starts firing, RESOLVED at the one that ends it, else null.
     """
-    step = micros(rule.interval)
-    in_time = Window.partitionBy(*WATCHED).orderBy("tick")
-    so_far = in_time.rowsBetween(Window.unboundedPreceding, 0)
-    ticks = (
-        observed.withColumn("last_tick", floor_time(end, rule.interval))
-        .where("tick <= last_tick")
-        .withColumns({"latest": F.max("latest").over(so_far), "next_tick": F.lead("tick").over(in_time)})
-        .selectExpr(
-            *WATCHED,
-            "latest",
-            f"""explode(sequence(
-                    unix_micros(tick), coalesce(unix_micros(next_tick) - {step}, unix_micros(last_tick)), {step}L
-                )) AS instant""",
-        )
-        .selectExpr(
-            *WATCHED,
-            "timestamp_micros(instant) AS tick",
-            f"if(instant - unix_micros(latest.sampled_at) < {micros(rule.lookback)}, latest.sample_value, NULL) AS reading",
-        )
-    )
+    run_start = F.expr("max(if(was_bad, NULL, tick))").over(_in_time().rowsBetween(Window.unboundedPreceding, 0))
     state = f"""CASE WHEN bad_since IS NULL THEN 'Normal'
                      WHEN unix_micros(tick) - unix_micros(bad_since) >= {micros(rule.hold)} THEN 'Firing'
                      ELSE 'Pending' END"""
     notice = """CASE WHEN alert_state = 'Firing' AND earlier_state != 'Firing' THEN 'FIRING'
                      WHEN alert_state != 'Firing' AND earlier_state = 'Firing' THEN 'RESOLVED' END"""
     return (
-        ticks.withColumn("is_bad", F.expr(f"reading IS NULL OR ({rule.bad_when})"))
-        .withColumn("was_bad", F.lag("is_bad", default=False).over(in_time))
-        .withColumn("bad_since", F.when(F.col("is_bad"), F.expr("max(if(was_bad, NULL, tick))").over(so_far)))
+        _readings_at_every_tick(observed, end, rule)
+        .withColumn("is_bad", F.expr(f"reading IS NULL OR ({rule.bad_when})"))
+        .withColumn("was_bad", F.lag("is_bad", default=False).over(_in_time()))
+        .withColumn("bad_since", F.when(F.col("is_bad"), run_start))
         .withColumn("alert_state", F.expr(state))
-        .withColumn("earlier_state", F.lag("alert_state", default="Normal").over(in_time))
+        .withColumn("earlier_state", F.lag("alert_state", default="Normal").over(_in_time()))
         .selectExpr(*WATCHED, "tick", "reading", "alert_state", "bad_since", f"{notice} AS notice")
     )
 
 
+def _readings_at_every_tick(observed: DataFrame, end: Column, rule: AlertRule) -> DataFrame:
+    """Stretch each observation over the ticks up to the next. The reading turns null once it is too old."""
+    step = micros(rule.interval)
+    latest = F.max("latest").over(_in_time().rowsBetween(Window.unboundedPreceding, 0))
+    until = f"coalesce(unix_micros(next_tick) - {step}, unix_micros(last_tick))"
+    is_fresh = f"instant - unix_micros(latest.sampled_at) < {micros(rule.lookback)}"
+    return (
+        observed.withColumn("last_tick", floor_time(end, rule.interval))
+        .where("tick <= last_tick")
+        .withColumns({"latest": latest, "next_tick": F.lead("tick").over(_in_time())})
+        .selectExpr("*", f"explode(sequence(unix_micros(tick), {until}, {step}L)) AS instant")
+        .withColumn("tick", F.timestamp_micros("instant"))
+        .selectExpr(*WATCHED, "tick", f"if({is_fresh}, latest.sample_value, NULL) AS reading")
+    )
+
+
+def _in_time() -> WindowSpec:
+    return Window.partitionBy(*WATCHED).orderBy("tick")
+
+
 def replay(samples: DataFrame, rule: AlertRule = SERVICE_DOWN) -> DataFrame:
-    """`judge` over all of `samples`, up to the newest sample of any metric."""
-    return judge(observations(samples, rule), end_of(samples), rule)
+    """`evaluate` over all of `samples`, up to the newest sample of any metric."""
+    return evaluate(observations(samples, rule), end_of(samples), rule)
 
 
 def availability(states: DataFrame) -> DataFrame:

@@ -29,8 +29,11 @@ def bundle_entries(checked: DataFrame) -> DataFrame:
     as_written = checked.where(IS_VALID).selectExpr(
         *POSITION, "explode(array(map_entries(from_json(json_text, 'map<string, variant>')))) AS written"
     )
-    last_of_each_key = """if(size(array_distinct(written.key)) = size(written), written.value, transform(written,
-        (entry, place) -> if(array_contains(slice(written.key, place + 2, size(written)), entry.key), NULL, entry.value)))"""
+    is_overridden = "array_contains(slice(written.key, place + 2, size(written)), entry.key)"
+    last_of_each_key = f"""if(
+        size(array_distinct(written.key)) = size(written),
+        written.value,
+        transform(written, (entry, place) -> if({is_overridden}, NULL, entry.value)))"""
     return (
         as_written.selectExpr(*POSITION, f"posexplode(try_cast({last_of_each_key} AS array<{ENTRY_SHAPE}>))")
         .selectExpr(*POSITION, "pos + 1", "col.*")
@@ -82,4 +85,5 @@ class MetricsExposition(TopicJob):
 
     def metrics(self) -> DataFrame:
         """The current metrics, each with its part of the page as `exposition`."""
-        return self.latest.read().select(*METRIC_COLUMNS, F.concat(_exposition_lines(), F.lit("\n")).alias("exposition"))
+        exposition = F.concat(_exposition_lines(), F.lit("\n"))
+        return self.latest.read().select(*METRIC_COLUMNS, exposition.alias("exposition"))

@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 from topicmill.functions.labels import label_text
 from topicmill.session import materialize
 from topicmill.settings import RULES_PER_PASS
-from topicmill.sources.tables import replace_table
+from topicmill.sources.tables import BatchTable, replace_table
 
 DEFAULT_METRIC_TYPE = "UNTYPED"
 ANY_OTHER_PROPERTIES = "*"
-GROUP_REFERENCE = re.compile(r"\$([1-9])")
+GROUP_PLACEHOLDER = re.compile(r"\$([1-9])")
 
 _LISTING = "struct<verdict:string, rule_no:bigint>"
 _LABELS = "array<struct<key:string, value:string>>"
@@ -46,24 +46,33 @@ def object_verdicts(readings: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def export_samples(readings: DataFrame, rules: DataFrame) -> DataFrame:
-    """The allowed readings that a rename rule matches and that have a value, as samples."""
-    renamed = _with_renaming(readings, rules).where("_match.value IS NOT NULL")
-    filled = f"""filter(transform(_match.labels, label -> ({_safe_name("label.key")} AS key, label.value AS value)),
-                        label -> label.key != '' AND label.value != '')"""
-    last_of_each_name = """map_from_entries(filter(_filled,
-        (label, place) -> NOT array_contains(slice(_filled.key, place + 2, size(_filled)), label.key)))"""
+    """The allowed readings that a rename rule matches and that have a value, as samples.
+
+    `labels` is the text of the rule's labels. `label_map` adds `instance`, as a scraper would, so that
+    the samples can go straight to the dashboards and alerts.
+    """
+    filled = f"""filter(
+        transform(_match.labels, label -> ({_safe_name("label.key")} AS key, label.value AS value)),
+        label -> label.key != '' AND label.value != '')"""
+    last_of_each_name = """map_from_entries(filter(
+        _filled, (label, place) -> NOT array_contains(slice(_filled.key, place + 2, size(_filled)), label.key)))"""
+    with_instance = """if(
+        map_contains_key(label_map, 'instance'), label_map, map_concat(label_map, map('instance', instance_name)))"""
     return (
-        renamed.withColumn("_filled", F.expr(filled))
+        _with_renaming(readings, rules)
+        .where("_match.value IS NOT NULL")
+        .withColumn("_filled", F.expr(filled))
         .withColumn("label_map", F.expr(last_of_each_name))
-        .select(
+        .withColumn("labels", label_text())
+        .selectExpr(
             "reading_id",
             "instance_name",
-            "read_at",
-            F.expr(_safe_name("_match.name")).alias("metric_name"),
-            label_text().alias("labels"),
-            F.col("_match.type").alias("metric_type"),
-            F.col("_match.value").alias("metric_value"),
-            "label_map",
+            "read_at AS sampled_at",
+            f"{_safe_name('_match.name')} AS metric_name",
+            "labels",
+            "_match.type AS metric_type",
+            "_match.value AS sample_value",
+            f"{with_instance} AS label_map",
         )
     )
 
@@ -90,9 +99,12 @@ def unusable_rules(rules: DataFrame) -> DataFrame:
 
 
 def run_export(readings: DataFrame, rules: DataFrame, folder: str) -> DataFrame:
-    """Store the exported samples, which are returned, and beside them the rules that are unusable."""
+    """Add the samples of new readings to a table, which is returned, and report the unusable rules beside it."""
     replace_table(unusable_rules(rules), f"{folder}/unusable_rules")
-    return replace_table(export_samples(readings, rules), f"{folder}/samples")
+    samples = export_samples(readings, rules)
+    table = BatchTable(readings.sparkSession, f"{folder}/samples", samples.schema)
+    table.append_missing(samples, ["reading_id"])
+    return table.read()
 
 
 def _with_renaming(readings: DataFrame, rules: DataFrame) -> DataFrame:
@@ -112,8 +124,8 @@ def _with_first_match(
 ) -> DataFrame:
     """Add `_match`, the outcome of the first rule that applies to each row.
 
-    The driver fetches only as many rules as fit in one pass. Further ones get further passes, each
-    stored before the next is planned.
+    A plan holds only as many rules as fit in one pass. Further ones get further passes, each of which
+    is stored before the next is planned.
     """
     matched = rows.withColumn("_match", F.lit(None).cast(outcome_type))
     branches = filter(None, map(branch_of, ordered_rules.toLocalIterator()))
@@ -144,7 +156,7 @@ def _renaming_branch(rule: Row) -> str | None:
     subject, pattern = "_snake_subject" if rule.snake_case else "_subject", _text(rule.rule_pattern)
 
     def filled(template: str | None) -> str:
-        first, *rest = GROUP_REFERENCE.split(template or "")
+        first, *rest = GROUP_PLACEHOLDER.split(template or "")
         parts = [_text(first)]
         for group, literal in batched(rest, 2):
             if int(group) <= group_count:
@@ -180,7 +192,8 @@ def _with_name_parts(objects: DataFrame) -> DataFrame:
 
 
 def _subject(attribute: str) -> str:
-    return f"concat(_domain, '<', replace(_properties, ',', ', '), '><>', {attribute}, coalesce(': ' || text_value, ''))"
+    text = "coalesce(': ' || text_value, '')"
+    return f"concat(_domain, '<', replace(_properties, ',', ', '), '><>', {attribute}, {text})"
 
 
 def _safe_name(name: str) -> str:

@@ -28,7 +28,8 @@ def metric_allow_deny(spark: SparkSession, data_dir: str) -> DataFrame:
 def broker_metric_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored samples that the exporter rules make of the raw readings."""
     readings, rules = BEAN_READINGS.load(spark, data_dir), EXPORTER_RULES.load(spark, data_dir)
-    return exporter.run_export(readings, rules, work_folder(spark, "exported-metrics")).drop("label_map")
+    samples = exporter.run_export(readings, rules, work_folder(spark, "exported-metrics"))
+    return samples.drop("label_map").withColumnsRenamed({"sampled_at": "read_at", "sample_value": "metric_value"})
 
 
 def exporter_rule_usage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,8 +40,8 @@ def exporter_rule_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 def metric_select(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw samples of used heap memory from the last five minutes."""
     samples = METRIC_SAMPLES.load(spark, data_dir)
-    is_recent = series.in_range(series.end_of(samples), series.LOOKBACK)
-    return series.clean_samples(samples.where(series.matches("heap_bytes", type="used") & is_recent)).drop("metric_name")
+    recent = samples.where(series.in_range(series.end_of(samples), series.LOOKBACK))
+    return series.clean_samples(recent.where(series.matches("heap_bytes", type="used"))).drop("metric_name")
 
 
 def metric_instant(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,7 +132,8 @@ def alert_states(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alert_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored digests: per minute with a change, the alerts that started, resolved and are firing."""
-    return alerts.write_digests(alerts.replay(METRIC_SAMPLES.load(spark, data_dir)), work_folder(spark, "alert-digests"))
+    states = alerts.replay(METRIC_SAMPLES.load(spark, data_dir))
+    return alerts.write_digests(states, work_folder(spark, "alert-digests"))
 
 
 def service_availability(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,6 +62,7 @@ def asof_join(
         update_order: the update's time, then the tie-breakers by which the last update wins. An update
             at the very time of an event applies to it.
     """
+    tie_breakers = {f"_rank_{number}": column for number, column in enumerate(update_order[1:])}
     event_rows = events.withColumns(
         {"_time": F.col(event_order[0]), "_is_event": F.lit(True), "_spread": F.xxhash64(*event_order)}
     )
@@ -69,12 +70,12 @@ def asof_join(
         *on,
         F.col(update_order[0]).alias("_time"),
         F.lit(False).alias("_is_event"),
-        F.struct(*update_order).alias("_rank"),
+        *[F.col(column).alias(name) for name, column in tie_breakers.items()],
         F.struct(*[column for column in updates.columns if column not in on]).alias("_update"),
     )
     timeline = event_rows.unionByName(update_rows, allowMissingColumns=True)
     return (
-        with_latest(timeline, on, ["_time", "_is_event", "_rank", "_spread"], F.col("_update"), into)
+        with_latest(timeline, on, ["_time", "_is_event", *tie_breakers, "_spread"], F.col("_update"), into)
         .where("_is_event")
         .select(*events.columns, into)
     )

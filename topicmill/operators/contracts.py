@@ -146,7 +146,9 @@ def _contents_conform(opened: str, shape: T.DataType, depth: int) -> str:
 def _typed(opened: str, shape: T.DataType) -> str:
     if not isinstance(shape, T.StructType):
         return f"try_cast({opened} AS {shape.simpleString()})"
-    members = [f"'{field.name}', try_cast({opened}['{field.name}'] AS {field.dataType.simpleString()})" for field in shape]
+    members = [
+        f"'{field.name}', try_cast({opened}['{field.name}'] AS {field.dataType.simpleString()})" for field in shape
+    ]
     return f"named_struct({', '.join(members)})"
 
 

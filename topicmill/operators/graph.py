@@ -31,7 +31,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         stars = materialize(prioritized.mapInPandas(_star_maker(EDGES_PER_CHUNK), "a string, b string, priority long"))
         merge = stars.groupBy(F.col("a").alias("node")).agg(F.expr("min(struct(priority, b)).b AS component"))
         merges.append(merge)
-        edges = materialize(_relabel(_relabel(stars, "a", merge), "b", merge).where("a != b").select("a", "b").distinct())
+        merged = _relabel(_relabel(stars, "a", merge), "b", merge)
+        edges = materialize(merged.where("a != b").select("a", "b").distinct())
         if edges.isEmpty():
             return reduce(_follow, reversed(merges))
 

@@ -21,8 +21,8 @@ def marked_prefix_join(texts: DataFrame, text: str, marker: str, terms: DataFram
     literal_marker = "".join(f"\\x{{{ord(character):x}}}" for character in marker)
     tails = texts.withColumn("_tails", F.regexp_extract_all(text, F.lit(f"(?s)(?={literal_marker}(.*))"), 1))
     with_lengths = _with_term_lengths(tails.withColumn("_longest", F.get("_tails", 0)), "_longest", terms)
-    pieces = "explode(array_distinct(transform(filter(_tails, tail -> length(tail) >= _length), tail -> left(tail, _length))))"
-    return with_lengths.selectExpr(*texts.columns, f"{pieces} AS term").join(terms, "term")
+    pieces = "transform(filter(_tails, tail -> length(tail) >= _length), tail -> left(tail, _length))"
+    return with_lengths.selectExpr(*texts.columns, f"explode(array_distinct({pieces})) AS term").join(terms, "term")
 
 
 def prefix_totals(texts: DataFrame, text: str, terms: DataFrame, **totals: Column) -> DataFrame:
@@ -32,9 +32,15 @@ def prefix_totals(texts: DataFrame, text: str, terms: DataFrame, **totals: Colum
 
 def substring_totals(texts: DataFrame, text: str, terms: DataFrame, **totals: Column) -> DataFrame:
     """Like `prefix_totals` for texts that contain the term anywhere. A text counts once per term."""
-    starts = f"sequence(1, if(_length = 0, 1, length(`{text}`) - _length + 1))"
-    pieces = f"array_distinct(transform({starts}, start -> substring(`{text}`, start, _length)))"
-    return _totals(_with_term_lengths(texts, text, terms).withColumn("term", F.explode(F.expr(pieces))), terms, totals)
+    # A text grows into hundreds of pieces, so its tasks must not be sized by the bytes that go in.
+    spread = texts.repartition(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), text)
+    pieces = (
+        _with_term_lengths(spread, text, terms)
+        .selectExpr("*", f"explode(sequence(1, length(`{text}`) - _length + 1)) AS _start")
+        .selectExpr("*", f"substring(`{text}`, _start, _length) AS term")
+        .where(f"instr(`{text}`, term) = _start")
+    )
+    return _totals(pieces, terms, totals)
 
 
 def _prefixes(texts: DataFrame, text: str, terms: DataFrame) -> DataFrame:

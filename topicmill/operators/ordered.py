@@ -1,7 +1,7 @@
 """Ordered calculations per key that do not leave a hot key to a single task.
 
 A window sorts all rows of a key in one task. Here a sample of the rows shows which keys are hot, and
-their sampled rows become cut points. The window then runs on each slice between two cuts, and a
+some of their sampled rows become cuts. The window then runs on each slice between two cuts, and a
 small table carries the outcome of the earlier slices into the later ones. Without a hot key the plan
 is the plain window. The sample only balances the work; every row takes part in the result.
 
@@ -15,12 +15,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from topicmill.functions.keys import sort_key
+from topicmill.operators.joins import join_groups
 from topicmill.settings import SLICE_ROWS
 
-# Bounds what reaches the driver and what is broadcast, whatever the size of the input.
-MAX_CUTS = 32_768
-# A key is hot once the sample holds this many of its rows.
-HOT_SAMPLE_COUNT = 3
+# Bounds what is collected and what is broadcast, whatever the size of the input.
+MAX_CUTS = 8_192
+# Sampling several rows per slice makes the slices about equally long.
+SAMPLES_PER_SLICE = 8
 
 
 @dataclass(frozen=True)
@@ -28,9 +30,9 @@ class _Fold:
     """An associative aggregate, in the three forms in which a sliced window needs it."""
 
     over_frame: Callable[[str], Column]
-    over_slice: Callable[[str, Column], Column]
+    over_slice: Callable[[str, str], Column]
     with_carry: Callable[[Column, Column], Column]
-    backwards: bool = False
+    direction: Callable[[str], Column] = F.asc
 
 
 def _last_present(column: str) -> Column:
@@ -38,7 +40,7 @@ def _last_present(column: str) -> Column:
 
 
 _LATEST = _Fold(_last_present, F.max_by, F.coalesce)
-_EARLIEST = _Fold(_last_present, F.min_by, F.coalesce, backwards=True)
+_EARLIEST = _Fold(_last_present, F.min_by, F.coalesce, F.desc)
 _SUM = _Fold(F.sum, lambda value, _: F.sum(value), lambda own, carry: F.coalesce(own + carry, own, carry))
 
 
@@ -79,75 +81,84 @@ def _running(
     include_own: bool,
 ) -> DataFrame:
     def within(*groups: str) -> Column:
-        window = Window.partitionBy(*groups).orderBy(*map(F.desc if fold.backwards else F.asc, order))
+        window = Window.partitionBy(sort_key(*groups), *groups).orderBy(*map(fold.direction, order))
         return fold.over_frame("_value").over(window.rowsBetween(Window.unboundedPreceding, 0 if include_own else -1))
 
-    place = F.struct(F.struct(*keys).alias("key"), F.struct(*order).alias("order"))
-    cuts = _sample_cuts(rows.select(place.alias("place")))
+    cuts = _sample_cuts(rows, keys, order)
     valued = rows.withColumn("_value", value)
     if cuts is None:
         return valued.withColumn(into, within(*keys)).drop("_value")
 
-    sliced = valued.withColumns({"_key": F.struct(*keys), "_slice": cuts.slice_of(place)})
-    return (
-        sliced.withColumn(into, within(*keys, "_slice"))
-        .join(F.broadcast(_carries(sliced, order, cuts, fold)), ["_key", "_slice"], "left")
-        .select(*rows.columns, fold.with_carry(F.col(into), F.col("_carry")).alias(into))
+    carries = _carries(valued.where(cuts.is_hot() & value.isNotNull()), cuts, fold)
+    windowed = valued.withColumn("_slice", F.when(cuts.is_hot(), cuts.slice_number())).withColumn(
+        into, within(*keys, "_slice")
+    )
+    return join_groups(windowed, F.broadcast(carries), [*keys, "_slice"], "left").select(
+        *rows.columns, fold.with_carry(F.col(into), F.col("_carry")).alias(into)
     )
 
 
 @dataclass(frozen=True)
 class _Cuts:
-    """Where hot keys are cut: a constant, sorted array of `count` places, each a key and a point in its order."""
+    """Where hot keys are cut. `places` is a constant, sorted array of `count` structs of key and order."""
 
+    keys: Sequence[str]
+    order: Sequence[str]
     places: Column
     count: int
     key_hashes: list[int]
 
-    def slice_of(self, place: Column) -> Column:
-        """How many cuts lie at or before a place, found by bisection; null unless its key is hot."""
+    def is_hot(self) -> Column:
+        """Whether a row's key has any cuts."""
+        return F.expr(f"xxhash64({', '.join(self.keys)}) IN ({', '.join(map(str, self.key_hashes))})")
+
+    def slice_number(self) -> Column:
+        """How many cuts lie at or before a row, found by bisection."""
+        place = F.struct(*self.keys, *self.order)
         strides = F.lit([1 << power for power in reversed(range(self.count.bit_length()))])
 
         def advance(found: Column, stride: Column) -> Column:
             return F.when(F.get(self.places, found + stride - 1) <= place, found + stride).otherwise(found)
 
-        return F.when(F.xxhash64(place["key"]).isin(self.key_hashes), F.aggregate(strides, F.lit(0), advance))
+        return F.aggregate(strides, F.lit(0), advance)
 
 
-def _sample_cuts(places: DataFrame) -> _Cuts | None:
-    """At most `MAX_CUTS` places, spread evenly over the rows of the hot keys; None if no key is hot."""
+def _sample_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> _Cuts | None:
+    """At most `MAX_CUTS` cuts, spread evenly over the keys that fill two slices or more; None if none does."""
+    slice_rows = SLICE_ROWS.of(rows.sparkSession)
+    per_slice = min(SAMPLES_PER_SLICE, slice_rows)
+    place = ", ".join([*keys, *order])
     hot_keys = (
-        places.where(f"pmod(xxhash64(place), {SLICE_ROWS.of(places.sparkSession)}) = 0")
+        rows.select(*keys, *order)
+        .where(f"pmod(xxhash64({place}), {slice_rows // per_slice}) = 0")
         .distinct()
-        .orderBy(F.hash("place"))
-        .limit(MAX_CUTS)
-        .groupBy("place.key")
-        .agg(F.expr("collect_list(place) AS cuts"))
-        .where(f"size(cuts) >= {HOT_SAMPLE_COUNT}")
+        .orderBy(F.expr(f"hash({place})"))
+        .limit(MAX_CUTS * per_slice)
+        .groupBy(F.xxhash64(*keys).alias("key_hash"))
+        .agg(F.expr(f"filter(sort_array(collect_list(({place}))), (cut, i) -> (i + 1) % {per_slice} = 0) AS cuts"))
+        .where("size(cuts) > 1")
     )
-    summary = ["to_json(flatten(collect_list(cuts)))", "sum(size(cuts))", "collect_list(xxhash64(key))"]
+    summary = ["to_json(flatten(collect_list(cuts)))", "sum(size(cuts))", "collect_list(key_hash)"]
     as_json, count, key_hashes = hot_keys.selectExpr(summary).first()
     if not count:
         return None
-    return _Cuts(F.sort_array(F.from_json(F.lit(as_json), hot_keys.schema["cuts"].dataType)), count, key_hashes)
+    places = F.sort_array(F.from_json(F.lit(as_json), hot_keys.schema["cuts"].dataType))
+    return _Cuts(keys, order, places, count, key_hashes)
 
 
-def _carries(sliced: DataFrame, order: Sequence[str], cuts: _Cuts, fold: _Fold) -> DataFrame:
+def _carries(hot_values: DataFrame, cuts: _Cuts, fold: _Fold) -> DataFrame:
     """What each slice of a hot key inherits from the other slices: at most two rows per cut."""
     beside_cuts = (
-        sliced.sparkSession.range(0, 1, 1, 1)
+        hot_values.sparkSession.range(0, 1, 1, 1)
         .select(F.posexplode(cuts.places).alias("number", "cut"))
-        .selectExpr("cut.key AS _key", "explode(array(number, number + 1)) AS _slice")
+        .selectExpr(*[f"cut.{key}" for key in cuts.keys], "explode(array(number, number + 1)) AS _slice")
     )
     totals = (
-        sliced.where("_value IS NOT NULL AND _slice IS NOT NULL")
+        hot_values.select(*cuts.keys, cuts.slice_number().alias("_slice"), F.struct(*cuts.order).alias("_at"), "_value")
         .unionByName(beside_cuts, allowMissingColumns=True)
-        .groupBy("_key", "_slice")
-        .agg(fold.over_slice("_value", F.when(F.isnotnull("_value"), F.struct(*order))).alias("_total"))
-    )
-    earlier = (
-        Window.partitionBy("_key")
-        .orderBy(F.desc("_slice") if fold.backwards else F.asc("_slice"))
-        .rowsBetween(Window.unboundedPreceding, -1)
+        .groupBy("_slice", *cuts.keys)
+        .agg(fold.over_slice("_value", "_at").alias("_total"))
     )
-    return totals.select("_key", "_slice", fold.over_frame("_total").over(earlier).alias("_carry"))
+    by_slice = Window.partitionBy(*cuts.keys).orderBy(fold.direction("_slice"))
+    carry = fold.over_frame("_total").over(by_slice.rowsBetween(Window.unboundedPreceding, -1))
+    return totals.select(*cuts.keys, "_slice", carry.alias("_carry"))

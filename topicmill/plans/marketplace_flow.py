@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from topicmill.marketplace.bans import BanFilter
+from topicmill.marketplace.bans import BanHistory
+from topicmill.marketplace.publishing import BanFilter
 from topicmill.marketplace.recommendations import DEFAULT_SEED, PICK_COUNT, Recommender, newest_list
 from topicmill.marketplace.search import log_requests
 from topicmill.topics.archive import RoutedArchive
@@ -15,7 +16,7 @@ class MarketplaceFlow:
     Every stage remembers how far it got, so a run after a stop or with more input does only what is new.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, bans: str):
+    def __init__(self, spark: SparkSession, folder: str, bans: BanHistory):
         self.ban_filter = BanFilter(spark, f"{folder}/shop/products", bans)
         self.request_log = f"{folder}/shop/requests"
         self.mirror = TopicMirror(spark, f"{folder}/analytics/mirror")

@@ -9,20 +9,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# Settings that can only be made before the session starts.
+# What `build_session` starts a session with.
 STARTUP_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
     # Jobs run the same few dozen stages in every batch; a small cache would compile them again each time.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column operation makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# Applied only where the deployment has not chosen a value of its own.
-DEFAULT_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
+# Used only where the deployment has not chosen a value of its own.
+PREFERRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Lets a cached result have as few partitions, and so output files, as its size calls for.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Spark's default, INT96, has no statistics by which a time filter could skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Keeps streaming state on disk instead of on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -33,12 +36,28 @@ DEFAULT_SETTINGS = {
 def build_session(app_name: str = "topicmill", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session with the settings that the jobs are tuned for. `settings` beat them all."""
     spark = SparkSession.builder.appName(app_name).config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
-    for name, value in DEFAULT_SETTINGS.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
+    _set_preferred(spark)
     return spark
 
 
+@contextmanager
+def preferred_settings(spark: SparkSession) -> Iterator[None]:
+    """Lend `PREFERRED_SETTINGS` to a session that was built elsewhere. Streams and caches begun inside keep them."""
+    lent = _set_preferred(spark)
+    try:
+        yield
+    finally:
+        for name in lent:
+            spark.conf.unset(name)
+
+
+def _set_preferred(spark: SparkSession) -> list[str]:
+    unset = [name for name in PREFERRED_SETTINGS if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, PREFERRED_SETTINGS[name])
+    return unset
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`, which every executor can reach.
 
@@ -73,7 +92,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep `rows` cached while several outputs are written from them."""
-    rows.persist()
+    with preferred_settings(rows.sparkSession):
+        rows.persist()
     try:
         yield rows
     finally:

@@ -28,3 +28,6 @@ RULES_PER_PASS = Setting("spark.topicmill.exporter.rulesPerPass", 200)
 
 # The number of change batches after which a keyed table writes a new snapshot.
 BATCHES_PER_SNAPSHOT = Setting("spark.topicmill.tables.batchesPerSnapshot", 20)
+
+# The most input that a file stream takes into one micro-batch while it works off a backlog.
+BATCH_GIGABYTES = Setting("spark.topicmill.streams.batchGigabytes", 256)

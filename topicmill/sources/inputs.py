@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from topicmill.settings import BATCH_GIGABYTES
 from topicmill.sources import kafka
 from topicmill.sources.filesystem import Location
 from topicmill.sources.tables import BATCH
@@ -17,6 +18,9 @@ LOG_ORDER = ["log_time", *POSITION]
 
 USER_ROW = "struct<id:bigint, name:string, private_info:string>"
 
+# The batch limit for a backlog whose files are in no particular order, when a job needs rows in order.
+WHOLE_BACKLOG = 2**31 - 1
+
 # About as many compressed bytes as are worth a task of their own when each row is costly.
 BYTES_PER_PARSING_TASK = 128 * 1024
 # A Parquet file up to this size may well be a single row group, which only one task can read.
@@ -47,16 +51,21 @@ class Input:
         return self._spread(spark.read.schema(self.schema).parquet(location).drop(BATCH), location)
 
     def read_stream(self, spark: SparkSession, location: str, batch_limit: int | None = None) -> DataFrame:
-        """The same as a stream, from its start, at most `batch_limit` files or Kafka records at a time."""
+        """The same as a stream, from its start.
+
+        A micro-batch holds at most `batch_limit` files or Kafka records. By default files are limited by size.
+        """
         if kafka.is_address(location):
             return kafka.load(spark.readStream, location, self.schema, batch_limit)
         reader = spark.readStream.schema(f"{self.schema}, {BATCH} bigint")
         if batch_limit:
             reader = reader.option("maxFilesPerTrigger", batch_limit)
+        else:
+            reader = reader.option("maxBytesPerTrigger", BATCH_GIGABYTES.of(spark) * 1024**3)
         # A file stream takes a folder or a pattern, so a single file is named by a pattern.
         folder, slash, name = location.rpartition("/")
-        is_file = Location(spark, location).file_size() is not None
-        return self._spread(reader.parquet(f"{folder}{slash}{{{name}}}" if is_file else location).drop(BATCH), location)
+        path = location if Location(spark, location).file_size() is None else f"{folder}{slash}{{{name}}}"
+        return self._spread(reader.parquet(path).drop(BATCH), location)
 
     def path_in(self, data_dir: str) -> str:
         """Where this input lies in a folder that holds all of them."""
@@ -66,9 +75,9 @@ class Input:
         """Read this input from a folder that holds all of them."""
         return self.read(spark, self.path_in(data_dir))
 
-    def stream(self, spark: SparkSession, data_dir: str) -> DataFrame:
+    def stream(self, spark: SparkSession, data_dir: str, batch_limit: int | None = None) -> DataFrame:
         """Stream this input from a folder that holds all of them."""
-        return self.read_stream(spark, self.path_in(data_dir))
+        return self.read_stream(spark, self.path_in(data_dir), batch_limit)
 
     def _spread(self, rows: DataFrame, location: str) -> DataFrame:
         spark = rows.sparkSession

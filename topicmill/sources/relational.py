@@ -5,6 +5,7 @@ from dataclasses import dataclass, field
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import IntegralType
 
 FETCH_ROWS = 10_000
 
@@ -20,8 +21,8 @@ class RelationalSource(Protocol):
 class JdbcSource:
     """A database reached over JDBC. `options` are those of Spark's JDBC reader, such as the user.
 
-    A table named in `split_columns` is read over `connections` parallel ranges of that integer column.
-    Any other is read by one task, which suits small tables only.
+    A table is read over `connections` parallel ranges of an integer column: the one that `split_columns`
+    names for it, or else its first. Only a table without any is read by a single task.
     """
 
     url: str
@@ -31,16 +32,19 @@ class JdbcSource:
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         """The table as it is now."""
-        return self._load(spark, dbtable=table, **self._ranges(spark, table))
-
-    def _ranges(self, spark: SparkSession, table: str) -> dict[str, str | int]:
-        column = self.split_columns.get(table)
-        if column is None:
-            return {}
-        low, high = self._load(spark, query=f"SELECT MIN({column}) AS low, MAX({column}) AS high FROM {table}").first()
-        if low is None:
-            return {}
-        return {"partitionColumn": column, "lowerBound": low, "upperBound": high, "numPartitions": self.connections}
+        whole = self._load(spark, dbtable=table)
+        integers = [column.name for column in whole.schema if isinstance(column.dataType, IntegralType)]
+        column = self.split_columns.get(table) or next(iter(integers), None)
+        bounds = column and self._bounds(spark, table, column)
+        if not bounds:
+            return whole
+        return self._load(spark, dbtable=table, partitionColumn=column, numPartitions=self.connections, **bounds)
+
+    def _bounds(self, spark: SparkSession, table: str, column: str) -> dict[str, int] | None:
+        """The column's least and greatest value, found by the database itself; None for an empty table."""
+        quoted = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(column)
+        low, high = self._load(spark, query=f"SELECT MIN({quoted}) AS low, MAX({quoted}) AS high FROM {table}").first()
+        return None if low is None else {"lowerBound": low, "upperBound": high}
 
     def _load(self, spark: SparkSession, **what: str | int) -> DataFrame:
         options = {"url": self.url, "fetchsize": FETCH_ROWS, **self.options, **what}

@@ -6,7 +6,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from topicmill.session import cached
+from topicmill.session import cached, preferred_settings
 from topicmill.streaming.redelivery import SeenPositions
 
 
@@ -41,7 +41,8 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start in the background; `every` is an interval such as "10 seconds"."""
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(self.process)
-        return start_writer(writer, f"{self.folder}/_checkpoint", every)
+        with preferred_settings(self.spark):
+            return start_writer(writer, f"{self.folder}/_checkpoint", every)
 
     def run(self, stream: DataFrame, every: str | None = None) -> Self:
         """Start and wait: until the input is drained or, given `every`, until the job is stopped."""

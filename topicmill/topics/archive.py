@@ -28,7 +28,8 @@ class UserArchive(TopicJob):
         return stream.where(F.col("topic") == self.topic)
 
     def decode(self, records: DataFrame) -> DataFrame:
-        return USER.decode(records).selectExpr(*records.columns, "verdict", "value.name", "value.datetime AS datetime_text")
+        decoded = USER.decode(records)
+        return decoded.selectExpr(*records.columns, "verdict", "value.name", "value.datetime AS datetime_text")
 
     def process_new(self, records: DataFrame, batch_id: int) -> None:
         self.users.append(records.where(IS_VALID), batch_id)
@@ -66,7 +67,8 @@ class RoutedArchive(TopicJob):
     def products(self) -> DataFrame:
         """The archived products: their position and one column per member."""
         schema = f"log_partition int, log_offset bigint, product struct<{PRODUCT_SHAPE}>"
-        return BatchTable(self.spark, self.product_lines.path, schema, file_format="json").read().select(*POSITION, "product.*")
+        as_json = BatchTable(self.spark, self.product_lines.path, schema, file_format="json")
+        return as_json.read().select(*POSITION, "product.*")
 
     def requests(self) -> DataFrame:
         """The archived requests: their position and `term`."""

@@ -38,7 +38,10 @@ def mirror(
 
 
 def send_to_kafka(spark: SparkSession, records: str, brokers: str, checkpoint: str, every: str | None = None) -> None:
-    """Send a folder of topic records to brokers, given as kafka://host:port, or kafka://host:port/topic for one topic."""
+    """Send a folder of topic records to Kafka.
+
+    With --brokers kafka://host:port each record goes to its own topic, with kafka://host:port/topic all to one.
+    """
     start_writer(kafka.writer(TOPIC_RECORDS.read_stream(spark, records), brokers), checkpoint, every).awaitTermination()
 
 

@@ -1,5 +1,7 @@
 """Rewriting an archive of many small files into few large ones."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ TARGET_FILE_BYTES = 512 * 1024 * 1024
 RECORD_OVERHEAD_BYTES = 20
 
 _GROUP = ["topic", "log_day"]
+# Inside a version, where the leading underscore hides it from readers of the records.
+_REPORT = "_compaction/report"
 
 
 class CompactedArchive:
@@ -35,23 +39,25 @@ class CompactedArchive:
         """
         records = self._read(source or self._current_folder())
         before = materialize(_inventory(records))
-
-        def verify(folder: str) -> None:
-            contents = [*_GROUP, "record_count", "checksum"]
-            differing = before.join(_inventory(self._read(folder)).withColumnRenamed("files", "new"), contents, "full")
-            if fault := differing.where("files IS NULL OR new IS NULL").select(*_GROUP).first():
-                raise RuntimeError(f"Compaction changed the records of {fault.topic!r} on {fault.log_day}")
-
-        self.versions.replace(self._in_target_files(records, before), verify)
-        after = _inventory(self._read(self._current_folder())).withColumnRenamed("files", "files_after")
-        return after.join(before.selectExpr(*_GROUP, "files AS files_before"), _GROUP).select(
-            *_GROUP, "record_count", "payload_bytes", "first_time", "last_time", "files_before", "files_after"
-        )
+        self.versions.replace(self._in_target_files(records, before), partial(self._verify, before))
+        return self.versions.spark.read.parquet(f"{self._current_folder()}/{_REPORT}")
 
     def records(self) -> DataFrame:
         """The records of the current version."""
         return self._read(self._current_folder()).drop("file")
 
+    def _verify(self, before: DataFrame, folder: str) -> None:
+        """Read a new version back, store the report on it there, and raise unless it holds the same records."""
+        after = _inventory(self._read(folder)).withColumnRenamed("files", "files_after")
+        contents = [*_GROUP, "record_count", "checksum"]
+        report = after.join(before.selectExpr(*contents, "files AS files_before"), contents, "full").select(
+            *_GROUP, "record_count", "payload_bytes", "first_time", "last_time", "files_before", "files_after"
+        )
+        report.write.parquet(f"{folder}/{_REPORT}")
+        stored = self.versions.spark.read.schema(report.schema).parquet(f"{folder}/{_REPORT}")
+        if fault := stored.where("files_before IS NULL OR files_after IS NULL").first():
+            raise RuntimeError(f"Compaction changed the records of {fault.topic!r} on {fault.log_day}")
+
     def _current_folder(self) -> str:
         return self.versions.folder_of(self.versions.next_batch() - 1)
 
@@ -67,7 +73,8 @@ class CompactedArchive:
         """Deal each topic and day out to as many tasks as it needs files, so a large one is written in parallel."""
         files = f"least(ceil(record_bytes / {self.target_file_bytes}), files)"
         # The window sees one row per topic and day.
-        plan = inventory.selectExpr(*_GROUP, f"{files} AS files", f"sum({files}) OVER (ORDER BY topic, log_day) AS last_task")
+        last_task = f"sum({files}) OVER (ORDER BY topic, log_day)"
+        plan = inventory.selectExpr(*_GROUP, f"{files} AS files", f"{last_task} AS last_task")
         task = F.expr(f"int(last_task - 1 - pmod(xxhash64({', '.join(POSITION)}), files))")
         task_count = inventory.selectExpr(f"coalesce(sum({files}), 1)").first()[0]
         return records.join(plan, _GROUP).repartitionById(task_count, task).sortWithinPartitions(*_GROUP, *POSITION)

@@ -25,7 +25,8 @@ def topic_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
 def schema_tagged_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The schema and JSON text of every record of the tagged topics, or what is wrong with it."""
     records = TOPIC_RECORDS.load(spark, data_dir).where(F.col("topic") != registry.METRICS_TOPIC).distinct()
-    return registry.resolve_schemas(records).select("topic", *POSITION, "status", "schema_id", "schema_name", "json_text")
+    resolved = registry.resolve_schemas(records)
+    return resolved.select("topic", *POSITION, "status", "schema_id", "schema_name", "json_text")
 
 
 def contract_validate(spark: SparkSession, data_dir: str) -> DataFrame:

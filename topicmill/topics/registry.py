@@ -16,6 +16,7 @@ METRICS_TOPIC = "metrics"
 # A rejected record keeps its bytes and gains the reason.
 REJECT_SCHEMA = f"{TOPIC_RECORDS.schema}, verdict string"
 
+# The members of a product document.
 PRODUCT_SHAPE = """
     product_id string, name string, description string, price struct<amount:decimal(18,2), currency:string>,
     category string, brand string, stock struct<available:int, reserved:int>, sku string, tags array<string>,
@@ -56,6 +57,7 @@ class Schema:
         ]
 
 
+# The registered schemas: id, name, topic and contract.
 USER = Schema(1, "user", "user-record", Contract("name string, datetime string", ("name", "datetime"), closed=True))
 PRODUCT = Schema(2, "product", "public-product", Contract(PRODUCT_SHAPE, ("product_id", "name"), closed=True))
 BAN = Schema(3, "ban", "banned-product", Contract("boolean"))
@@ -89,7 +91,8 @@ def resolve_schemas(records: DataFrame, schemas: tuple[Schema, ...] = REGISTERED
                       WHEN CASE schema_id {kinds} END THEN 'ok'
                       ELSE 'wrong_shape' END"""
     split = records.withColumns({"schema_id": tag_id(F.col("payload")), "_body": tag_body(F.col("payload"))})
-    return parse_json(split.withColumn("schema_name", F.expr(f"CASE schema_id {names} END")), "_body", "_json").selectExpr(
+    named = split.withColumn("schema_name", F.expr(f"CASE schema_id {names} END"))
+    return parse_json(named, "_body", "_json").selectExpr(
         *records.columns,
         f"{status} AS status",
         "schema_id",
