@@ -42,8 +42,9 @@ def test_counts_rank_as_numbers_and_ties_go_to_the_greater_id(spark):
 
 
 def test_the_histogram_is_bounded_but_counts_all_senders(spark):
-    record = statistics.histogram_record(frame("user_id string", zip([*"aaabcd", None])), size=2).first()
-    assert record.asDict() == {"message_counts": {"a": 3, "d": 1}, "user_count": 4}
+    senders = statistics.message_counts(frame("user_id string", zip([*"aaabcd", None])))
+    record = statistics.histogram_record(senders, size=2).first()
+    assert record.asDict() == {"message_counts": {"a": 3, "d": 1}, "ranking": ["a", "d"], "user_count": 4}
 
 
 def test_one_load_per_micro_batch_gives_the_same_feed_and_rankings(spark, tmp_path, odd_data):

@@ -26,9 +26,11 @@ def test_a_later_bundle_replaces_one_metric_and_keeps_the_other(spark, tmp_path)
 
     for offset, text in enumerate([bundle(Used=24293912, Free=7740977152), bundle(Used=12)]):
         inbox = deliver(tmp_path / "inbox", TOPIC_RECORDS, [bundle_record(offset, text)])
-        bundles.MetricsExposition(spark, str(tmp_path / "out")).run(TOPIC_RECORDS.read_stream(spark, inbox))
+        job = bundles.MetricsExposition(spark, str(tmp_path / "out"), comment="Site 1")
+        job.run(TOPIC_RECORDS.read_stream(spark, inbox))
     page = "".join(file.read_text() for file in sorted((tmp_path / "out/page/batch=1").glob("part-*")))
     assert page.splitlines() == [
+        "# Site 1",
         *["# HELP Free Bytes", "# TYPE Free gauge", "Free 7740977152.000000"],
         *["# HELP Used Bytes", "# TYPE Used gauge", "Used 12.000000"],
     ]

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from topicmill.chat import live, loads, sketches, statistics
 from topicmill.chat.events import EventIngest, chat_events, decode_lines
-from topicmill.session import work_folder
+from topicmill.session import materialize, work_folder
 from topicmill.sources.inputs import CHAT_LINES, WHOLE_BACKLOG
 from topicmill.sources.tables import replace_table
 
@@ -40,7 +40,7 @@ def top_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sender_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries of the published record that maps the most active senders to their counts."""
-    record = statistics.histogram_record(_events(spark, data_dir))
+    record = statistics.histogram_record(materialize(statistics.message_counts(_events(spark, data_dir))))
     return replace_table(record, work_folder(spark, "sender-histogram")).selectExpr(
         "explode(message_counts) AS (user_id, message_count)", "size(message_counts) AS map_size", "user_count"
     )

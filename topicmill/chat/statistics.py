@@ -56,13 +56,21 @@ def most_active(senders: DataFrame, count: int = TOP_COUNT) -> DataFrame:
     return top_ranked(senders, ACTIVITY_ORDER, count, "user_rank")
 
 
-def histogram_record(events: DataFrame, size: int = HISTOGRAM_SIZE) -> DataFrame:
-    """One record: a map of the `size` most active senders to their counts, and the number of all senders."""
-    by_sender = events.where("user_id IS NOT NULL").groupBy("user_id")
-    counts = materialize(by_sender.agg(F.count("*").alias("message_count")))
-    return most_active(counts, size).agg(
-        F.expr("map_from_entries(collect_list((user_id, message_count))) AS message_counts"),
-        F.lit(counts.count()).cast("bigint").alias("user_count"),
+def message_counts(events: DataFrame) -> DataFrame:
+    """Each sender's number of messages."""
+    return events.where("user_id IS NOT NULL").groupBy("user_id").agg(F.count("*").alias("message_count"))
+
+
+def histogram_record(senders: DataFrame, size: int = HISTOGRAM_SIZE) -> DataFrame:
+    """One record on a stored table of senders, which is read twice.
+
+    It has the `size` most active as a map of `message_counts` and as the array `ranking`, and the
+    `user_count` of all.
+    """
+    return most_active(senders, size).selectExpr(
+        "map_from_entries(collect_list((user_id, message_count))) AS message_counts",
+        "sort_array(collect_list((user_rank, user_id))).user_id AS ranking",
+        f"{senders.count()}L AS user_count",
     )
 
 

@@ -9,9 +9,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from topicmill.functions.json import read_members
 from topicmill.functions.time import utc_date
 from topicmill.moderation.blocklists import block_list_table, malformed_lists, usable_lists, with_list_in_force
-from topicmill.moderation.messages import IS_READABLE, MESSAGE_TOPIC_SCHEMA, decode_messages, encode_messages
+from topicmill.moderation.messages import IS_READABLE, MESSAGE, MESSAGE_TOPIC_SCHEMA, decode_messages, encode_messages
 from topicmill.moderation.words import DEFAULT_MASK, always_in_force, masked_message, with_hits, word_table
 from topicmill.operators.joins import join_groups
 from topicmill.session import cached
@@ -72,10 +73,9 @@ class _Delivery(TopicJob):
 
     def messages(self) -> DataFrame:
         """What the recipients got, decoded from the delivered topic."""
-        records = self.delivered.read().selectExpr(
-            *POSITION, "string(record_key) AS recipient", "string(payload) AS payload"
-        )
-        return decode_messages(records).select(*POSITION, "recipient", "from_user", "message")
+        members = read_members(F.expr("string(payload)"), MESSAGE.shape)
+        records = self.delivered.read().select(*POSITION, "record_key", members)
+        return records.selectExpr(*POSITION, "string(record_key) AS recipient", "fromUser AS from_user", "message")
 
 
 def merge_topics(*streams: DataFrame) -> DataFrame:

@@ -55,11 +55,15 @@ def _exposition_lines() -> Column:
 
 
 class MetricsExposition(TopicJob):
-    """Keeps the last entry of every metric name and the page of all of them. A metric never expires."""
+    """Keeps the last entry of every metric name and the page of all of them. A metric never expires.
 
-    def __init__(self, spark: SparkSession, folder: str, topic: str = METRICS_TOPIC):
+    The page is its files in name order. It lists the metrics by name, after an optional comment.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, topic: str = METRICS_TOPIC, comment: str | None = None):
         super().__init__(spark, folder)
         self.topic = topic
+        self.comment = comment
         self.latest = KeyedTable(
             spark,
             f"{folder}/latest",
@@ -80,8 +84,10 @@ class MetricsExposition(TopicJob):
     def process_new(self, records: DataFrame, batch_id: int) -> None:
         self.rejects.append(records.where(IS_INVALID), batch_id)
         self.latest.upsert(bundle_entries(records), batch_id)
-        by_name = self.latest.read(before=batch_id + 1).orderBy("metric_name")
-        self.page.append(by_name.select(_exposition_lines().alias("lines")), batch_id)
+        sections = self.latest.read(before=batch_id + 1).select("metric_name", _exposition_lines().alias("lines"))
+        if self.comment:
+            sections = sections.union(self.spark.range(1).select(F.lit(""), F.lit(f"# {self.comment}")))
+        self.page.append(sections.orderBy("metric_name"), batch_id)
 
     def metrics(self) -> DataFrame:
         """The current metrics, each with its part of the page as `exposition`."""

@@ -9,13 +9,21 @@ from pyspark.sql import SparkSession
 from topicmill.monitoring import alerting, bundles, dashboards, exporter, rollup
 from topicmill.monitoring.alerts import SERVICE_DOWN
 from topicmill.sources.inputs import BEAN_READINGS, EXPORTER_RULES, METRIC_SAMPLES, TOPIC_RECORDS
+from topicmill.topics.registry import METRICS_TOPIC
 
 
 def expose_metrics(
-    spark: SparkSession, records: str, output: str, every: str | None = None, batch_limit: int | None = None
+    spark: SparkSession,
+    records: str,
+    output: str,
+    topic: str = METRICS_TOPIC,
+    comment: str | None = None,
+    every: str | None = None,
+    batch_limit: int | None = None,
 ) -> None:
     """Keep the text page of current metric values from the stream of JSON bundles."""
-    bundles.MetricsExposition(spark, output).run(TOPIC_RECORDS.read_stream(spark, records, batch_limit), every)
+    job = bundles.MetricsExposition(spark, output, topic, comment)
+    job.run(TOPIC_RECORDS.read_stream(spark, records, batch_limit), every)
 
 
 def export_metrics(spark: SparkSession, readings: str, rules: str, output: str) -> None:
