@@ -53,7 +53,7 @@ RUNS = [
         "proposals",
     ),
     ([f"scan-topics {RECORDS} --output {{out}} --topics metrics"], "partitions/changes"),
-    ([f"validate-records {RECORDS} --output {{out}}"], "rejects"),
+    ([f"validate-records {RECORDS} --output {{out}}"], "batch=0/outcome=rejected"),
     ([f"archive-users {RECORDS} --archive {{out}}"], "users"),
     (["compact-archive --source {data}/topic_records.parquet --archive {out}", "list-superseded --table {out}"], ""),
     (["capture-changes --feed {data}/user_changes.parquet --output {out} --topic-prefix db."], "records"),

@@ -7,6 +7,7 @@ built anew for each, and the second delivery first crashes it after some of its
 from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import count
+from shutil import copytree, ignore_patterns
 
 import pyarrow.parquet as pq
 import pytest
@@ -145,3 +146,11 @@ def test_result_survives_batching_restarts_and_a_crash(spark, set_conf, monkeypa
     result = case.result(job)
     expected = f"SELECT {', '.join(result.columns)} FROM ({crosscheck_sql(name)})"
     assert_matches_sql(result, duckdb_over(odd_data), expected)
+
+
+def test_a_job_does_not_start_on_its_tables_without_their_checkpoint(spark, tmp_path, odd_data):
+    updates = inputs.BLOCKED_WORD_UPDATES.stream(spark, odd_data)
+    WordDictionary(spark, str(tmp_path / "job")).run(updates)
+    copytree(tmp_path / "job", tmp_path / "copy", ignore=ignore_patterns("_checkpoint"))
+    with pytest.raises(RuntimeError, match="_checkpoint is gone"):
+        WordDictionary(spark, str(tmp_path / "copy")).run(updates)

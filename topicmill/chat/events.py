@@ -48,6 +48,7 @@ class EventIngest(StreamJob):
         self.rejects = BatchTable(spark, f"{folder}/rejects", REJECT_SCHEMA)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Append the events and the rejects, which together are all the lines."""
         with cached(decode_lines(batch)) as lines:
             self.events.append(lines.where(IS_VALID), batch_id)
             self.rejects.append(lines.where(IS_INVALID), batch_id)

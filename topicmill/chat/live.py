@@ -35,6 +35,7 @@ class ChatStatistics(StatefulJob):
         return lines.unionByName(first_sightings(contacts, contacts.columns), allowMissingColumns=True)
 
     def process_changes(self, changes: DataFrame, batch_id: int) -> None:
+        """Add the batch to the stored counts. The ranking is written last and so marks a whole batch."""
         gains = changes.where("user_id IS NOT NULL").selectExpr(
             "user_id", "bigint(new_to IS NULL) AS message_count", "bigint(new_to IS NOT NULL) AS recipient_count"
         )
@@ -91,8 +92,10 @@ class HourlyActivity(StatefulJob):
         return messages.unionByName(first_sightings(parties, parties.columns).drop("party"))
 
     def condense(self, batch: DataFrame) -> DataFrame:
+        """What each hour gained."""
         gains = [F.expr(f"count_if(counted = '{what}') AS {what}_count") for what in ("message", "sender", "recipient")]
         return batch.groupBy("hour_start").agg(*gains)
 
     def process_changes(self, changes: DataFrame, batch_id: int) -> None:
+        """Add the gains to the stored hours."""
         self.hours.upsert(changes, batch_id)

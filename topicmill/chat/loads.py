@@ -44,11 +44,13 @@ class StatisticsFeed(StatefulJob):
         )
 
     def condense(self, batch: DataFrame) -> DataFrame:
+        """What each sender gained in each load."""
         return batch.groupBy("batch_no", "user_id").agg(
             F.expr("count_if(NOT is_contact) AS new_messages"), F.count_if("is_contact").alias("new_recipients")
         )
 
     def process_changes(self, changes: DataFrame, batch_id: int) -> None:
+        """Append each load's changed rows to the feed, and keep every sender's last."""
         statistics = _counts_after_each_load(
             changes, self.senders, batch_id, message_count="new_messages", recipient_count="new_recipients"
         )
@@ -86,6 +88,7 @@ class TopSendersByLoad(StreamJob):
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Update the counts, and rank after each load of the batch."""
         # Lines without a sender stay in as one row, so that a load of nothing else still gets its ranking.
         with cached(decode_lines(batch).groupBy("batch_no", "user_id").count()) as gains:
             counts = _counts_after_each_load(gains, self.senders, batch_id, message_count="count")

@@ -55,4 +55,5 @@ class EstimatedSenderStatistics(StatefulJob):
         return senders.agg(F.count("*").alias("message_count"), estimate.alias("recipient_estimate"))
 
     def process_changes(self, changes: DataFrame, batch_id: int) -> None:
+        """Replace those senders' stored rows."""
         self.senders.upsert(changes, batch_id)

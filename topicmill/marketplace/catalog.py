@@ -12,6 +12,7 @@ from topicmill.marketplace.products import PRICE_AMOUNT, decode_files
 from topicmill.marketplace.publishing import IS_PUBLISHED, with_stage
 from topicmill.operators.changelog import latest_per_key
 from topicmill.operators.contracts import IS_INVALID, IS_VALID, decode_json
+from topicmill.operators.joins import with_keys_in
 from topicmill.session import cached
 from topicmill.sources.tables import BatchTable, KeyedTable
 from topicmill.streaming.jobs import StreamJob, TopicJob
@@ -22,17 +23,16 @@ class CatalogExport(TopicJob):
     """Appends every published product to a text catalogue, as one line of JSON with all its fields."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, [PRODUCT.topic])
         self.lines = BatchTable(spark, f"{folder}/lines", "line string", file_format="text")
         self.rejects = BatchTable(spark, f"{folder}/rejects", REJECT_SCHEMA)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return PRODUCT.own_records(stream)
-
     def decode(self, records: DataFrame) -> DataFrame:
+        """Add the verdict of the product contract."""
         return PRODUCT.decode(records).select(*records.columns, "verdict")
 
     def process_new(self, records: DataFrame, batch_id: int) -> None:
+        """Append a line for each valid product and set the other records aside."""
         line = json_on_one_line(tag_body(F.col("payload")))
         self.lines.append(records.where(IS_VALID).withColumn("line", line), batch_id)
         self.rejects.append(records.where(IS_INVALID), batch_id)
@@ -56,11 +56,12 @@ class CatalogTable(StreamJob):
         self.products = KeyedTable(spark, f"{folder}/products", self.SCHEMA, ["product_id"], _latest_version)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Upsert the batch's products that are not banned when they are loaded."""
         members = [f"value.{member}" for member in ("product_id", "name", "category", "stock.available")]
         versions = decode_files(batch).where(IS_VALID)
         versions = versions.selectExpr("file_id", "loaded_at", "verdict", *members, PRICE_AMOUNT, "1L AS version_count")
         with cached(versions):
-            screened = with_stage(versions, self.bans.updates(self.spark))
+            screened = with_stage(versions, with_keys_in(self.bans.updates(self.spark), versions, ["name"]))
             self.products.upsert(screened.where(IS_PUBLISHED), batch_id)
 
 

@@ -9,7 +9,7 @@ from topicmill.functions.json import json_on_one_line
 from topicmill.functions.tags import tag_body
 from topicmill.operators.contracts import IS_VALID, JSON_NULL, decode_json
 from topicmill.operators.ordered import with_row_number
-from topicmill.session import cached, materialize
+from topicmill.session import materialize
 from topicmill.sources.documents import read_documents
 from topicmill.sources.inputs import PRODUCT_FILES, TOPIC_RECORDS
 from topicmill.sources.tables import BatchTable
@@ -77,11 +77,10 @@ class ProductIngest:
             *[f"value.{member}" for member in ("price.currency", "stock.available", "stock.reserved")],
             *COLLECTION_SIZES,
         )
-        with cached(described):
-            self.topic.append_missing(product_records(described.where(IS_VALID), SUBMITTED_TOPIC), ["log_offset"])
-            self.rejects.append_missing(described.where("status = 'rejected'"), ["file_id"])
-            report = described.drop("file_path", "loaded_at", "file_text", "verdict")
-            return materialize(report.withColumnRenamed("name", "record_key"))
+        stored = materialize(described)
+        self.topic.append_missing(product_records(stored.where(IS_VALID), SUBMITTED_TOPIC), ["log_offset"])
+        self.rejects.append_missing(stored.where("status = 'rejected'"), ["file_id"])
+        return stored.drop("file_path", "loaded_at", "file_text", "verdict").withColumnRenamed("name", "record_key")
 
     def load_paths(self, paths: Sequence[str]) -> DataFrame:
         """Load files and the files directly inside folders. Each call is a new load, even of the same files."""

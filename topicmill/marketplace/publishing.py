@@ -8,6 +8,7 @@ from topicmill.marketplace.bans import BAN_ORDER, BanHistory, bans_in_force
 from topicmill.marketplace.products import REJECTED_FILE_SCHEMA, decode_files, product_records
 from topicmill.operators.changelog import asof_join
 from topicmill.operators.contracts import IS_INVALID
+from topicmill.operators.joins import with_keys_in
 from topicmill.session import cached, materialize
 from topicmill.sources.inputs import TOPIC_RECORDS
 from topicmill.sources.tables import BatchTable, VersionedTable
@@ -51,7 +52,8 @@ class BanFilter(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Publish the batch's valid, unbanned products and set the other files aside."""
         decoded = decode_files(batch).select(*batch.columns, "verdict", "value.name")
-        with cached(decoded), cached(with_stage(decoded, self.bans.updates(self.spark))) as files:
+        concerned = with_keys_in(self.bans.updates(self.spark), decoded, ["name"])
+        with cached(decoded), cached(with_stage(decoded, concerned)) as files:
             self.published.append(product_records(files.where(IS_PUBLISHED)), batch_id)
             self.removed.append(files.where(f"NOT {IS_PUBLISHED}"), batch_id)
 

@@ -1,12 +1,11 @@
 """Keeping the recommendation candidates current while products and searches arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from topicmill.operators.joins import join_groups
 from topicmill.session import cached
 from topicmill.sources.tables import KEEP_LEAST, KeyedTable
-from topicmill.streaming.jobs import StreamJob
+from topicmill.streaming.jobs import StreamJob, subscribed
 from topicmill.topics.registry import PRODUCT, REQUEST
 
 
@@ -31,9 +30,11 @@ class CandidateRefresh(StreamJob):
         return KeyedTable(self.spark, f"{self.folder}/{table}", schema, keys, KEEP_LEAST)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.where(F.col("topic").isin(PRODUCT.topic, REQUEST.topic))
+        """Products and requests, as one stream."""
+        return subscribed(stream, [PRODUCT.topic, REQUEST.topic])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Store what the records say, then the categories and candidates that follow from it."""
         records = batch.distinct()
         listings = PRODUCT.values(records).selectExpr("value.name", "value.category", "log_time AS since")
         _upsert_earlier(self.listings, listings, batch_id)
@@ -44,7 +45,7 @@ class CandidateRefresh(StreamJob):
     def _newly_derived(self, facts: KeyedTable, batch_id: int) -> DataFrame:
         """The listings that meet one of `facts`, where this batch changed the listing or the fact."""
         new_listings, new_facts = self.listings.changed_in(batch_id), facts.changed_in(batch_id)
-        all_facts = facts.read(before=batch_id + 1, among=new_listings.select(*facts.keys).distinct())
+        all_facts = facts.read(before=batch_id + 1, among=new_listings.select(*facts.keys))
         old_listings = self.listings.read(before=batch_id, among=new_facts.select(*facts.keys))
 
         def meet(listings: DataFrame, others: DataFrame) -> DataFrame:

@@ -101,12 +101,15 @@ class CurrentBlockLists(TopicJob):
         self.rejects = BatchTable(spark, f"{folder}/rejects", BLOCK_LIST_UPDATES.schema)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
+        """Name the one topic that the updates come from."""
         return stream.withColumn("topic", F.lit(BLOCK_LIST_UPDATES.name))
 
     def decode(self, records: DataFrame) -> DataFrame:
+        """Add the status and the senders of each update."""
         return decode_block_lists(records, self.strict)
 
     def process_new(self, records: DataFrame, batch_id: int) -> None:
+        """Upsert the lists and deletes, and set malformed updates aside."""
         self.lists.upsert(_usable(records), batch_id)
         self.rejects.append(records.where("status = 'malformed'"), batch_id)
 

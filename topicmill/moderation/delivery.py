@@ -14,7 +14,7 @@ from topicmill.functions.time import utc_date
 from topicmill.moderation.blocklists import block_list_table, malformed_lists, usable_lists, with_list_in_force
 from topicmill.moderation.messages import IS_READABLE, MESSAGE, MESSAGE_TOPIC_SCHEMA, decode_messages, encode_messages
 from topicmill.moderation.words import DEFAULT_MASK, always_in_force, masked_message, with_hits, word_table
-from topicmill.operators.joins import join_groups
+from topicmill.operators.joins import with_keys_in
 from topicmill.session import cached
 from topicmill.sources.inputs import (
     BLOCK_LIST_UPDATES,
@@ -30,12 +30,12 @@ from topicmill.streaming.jobs import TopicJob
 
 TOPICS = (DIRECT_MESSAGES, BLOCK_LIST_UPDATES, BLOCKED_WORD_UPDATES)
 
+# How far a record gets.
+STAGES = ("unreadable", "blocked", "delivered")
 IS_DELIVERED = "stage = 'delivered'"
 IS_BLOCKED = "stage = 'blocked'"
 IS_MESSAGE = "stage != 'unreadable'"
 
-REMOVED_SCHEMA = f"{DIRECT_MESSAGES.schema}, stage string"
-
 
 def screen(records: DataFrame, lists: DataFrame) -> DataFrame:
     """Decode distinct message records and add the `stage` each reaches: unreadable, blocked or delivered.
@@ -61,7 +61,7 @@ class _Delivery(TopicJob):
         super().__init__(spark, folder)
         self.mask = mask
         self.delivered = BatchTable(spark, f"{folder}/delivered", MESSAGE_TOPIC_SCHEMA)
-        self.removed = BatchTable(spark, f"{folder}/removed", REMOVED_SCHEMA)
+        self.removed = BatchTable(spark, f"{folder}/removed", f"{DIRECT_MESSAGES.schema}, stage string")
         self.malformed_lists = BatchTable(spark, f"{folder}/malformed_lists", BLOCK_LIST_UPDATES.schema)
 
     def deliver(self, records: DataFrame, lists: DataFrame, word_updates: DataFrame, batch_id: int) -> None:
@@ -106,9 +106,9 @@ class ModerationStream(_Delivery):
         return merge_topics(stream, BLOCK_LIST_UPDATES.read_stream(self.spark, self.block_lists))
 
     def process_new(self, records: DataFrame, batch_id: int) -> None:
+        """Deliver the messages by the histories as they are now, and set malformed lists aside."""
         messages = _records_of(DIRECT_MESSAGES, records)
-        history = BLOCK_LIST_UPDATES.read(self.spark, self.block_lists)
-        concerned = join_groups(history, messages.select("recipient").distinct(), ["recipient"], "left_semi")
+        concerned = with_keys_in(BLOCK_LIST_UPDATES.read(self.spark, self.block_lists), messages, ["recipient"])
         self.deliver(messages, usable_lists(concerned), BLOCKED_WORD_UPDATES.read(self.spark, self.words), batch_id)
         self.malformed_lists.append(malformed_lists(_records_of(BLOCK_LIST_UPDATES, records)), batch_id)
 
@@ -126,12 +126,13 @@ class ArrivalOrderModeration(_Delivery):
         self.words = word_table(spark, f"{folder}/words")
 
     def process_new(self, records: DataFrame, batch_id: int) -> None:
+        """Deliver the messages, then fold the batch's rule updates into the current rules."""
         messages = _records_of(DIRECT_MESSAGES, records)
         list_updates = _records_of(BLOCK_LIST_UPDATES, records)
         new_lists = usable_lists(list_updates)
         new_words = _records_of(BLOCKED_WORD_UPDATES, records).where("word IS NOT NULL")
 
-        known_lists = self.lists.read(before=batch_id, among=messages.select("recipient").distinct())
+        known_lists = self.lists.read(before=batch_id, among=messages.select("recipient"))
         lists = _arrived_rules(known_lists, new_lists, "recipient")
         words = _arrived_rules(self.words.read(before=batch_id), new_words, "word")
         self.deliver(messages, lists, words, batch_id)

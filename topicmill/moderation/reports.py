@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from topicmill.functions.time import utc_date
 from topicmill.moderation.blocklists import current_blocks
-from topicmill.moderation.delivery import IS_BLOCKED, IS_DELIVERED, IS_MESSAGE, REMOVED_SCHEMA
+from topicmill.moderation.delivery import IS_BLOCKED, IS_DELIVERED, IS_MESSAGE, STAGES
 from topicmill.moderation.words import current_words, with_hits
-from topicmill.session import cached
-from topicmill.sources.inputs import LOG_ORDER, POSITION
-from topicmill.sources.tables import VersionedTable, replace_table
+from topicmill.session import materialize
+from topicmill.sources.inputs import DIRECT_MESSAGES, POSITION
+from topicmill.sources.tables import replace_table
 
 _IS_MASKED = f"{IS_DELIVERED} AND size(hits) > 0"
 
@@ -42,22 +42,21 @@ def word_usage(messages: DataFrame, word_updates: DataFrame) -> DataFrame:
     )
 
 
-def audit_stages(screened: DataFrame, word_updates: DataFrame, folder: str) -> DataFrame:
-    """Store the removed records with their stage, and the daily flow through the stages, which is returned."""
-    outcomes = with_hits(screened, word_updates).selectExpr(
-        *LOG_ORDER, "recipient", "stage", f"if({IS_DELIVERED}, NULL, payload) AS payload", f"{_IS_MASKED} AS is_masked"
+def audit_stages(screened: DataFrame, word_updates: DataFrame, removed_path: str) -> DataFrame:
+    """The daily flow through the stages. The removed records are stored with the stage that removed them."""
+    # Delivered messages have no `removed_record`, so they collapse into one row per day before anything is kept.
+    removed_record = F.when(~F.expr(IS_DELIVERED), F.struct(*DIRECT_MESSAGES.columns)).alias("removed_record")
+    outcomes = materialize(
+        with_hits(screened, word_updates)
+        .groupBy(utc_date("log_time").alias("sent_day"), "stage", removed_record)
+        .agg(F.count("*").alias("records"), F.expr(f"count_if({_IS_MASKED}) AS masked"))
+    )
+    replace_table(outcomes.where(f"NOT {IS_DELIVERED}").select("removed_record.*", "stage"), removed_path)
+
+    stages = [F.expr(f"sum(if(stage = '{stage}', records, 0)) AS {stage}") for stage in STAGES]
+    return outcomes.groupBy("sent_day").agg(
+        F.sum("records").alias("received"), *stages, F.sum("masked").alias("masked")
     )
-    with cached(outcomes):
-        removed = VersionedTable(screened.sparkSession, f"{folder}/removed", REMOVED_SCHEMA)
-        removed.replace(outcomes.where(f"NOT {IS_DELIVERED}"))
-        daily = outcomes.groupBy(utc_date("log_time").alias("sent_day")).agg(
-            F.count("*").alias("received"),
-            F.expr(f"count_if(NOT {IS_MESSAGE}) AS unreadable"),
-            F.expr(f"count_if({IS_BLOCKED}) AS blocked"),
-            F.expr(f"count_if({IS_DELIVERED}) AS delivered"),
-            F.count_if("is_masked").alias("masked"),
-        )
-        return replace_table(daily, f"{folder}/daily")
 
 
 def sender_report(screened: DataFrame, word_updates: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from topicmill.operators.changelog import asof_join, latest_per_key
+from topicmill.operators.joins import with_keys_in
 from topicmill.session import materialize
 from topicmill.settings import INLINE_WORD_UPDATES
 from topicmill.sources.inputs import BLOCKED_WORD_UPDATES, LOG_ORDER, POSITION
@@ -52,7 +53,7 @@ def _inline_hits(history: list[Row]) -> Column:
 
 def _joined_hits(messages: DataFrame, history: DataFrame, into: str) -> DataFrame:
     words = messages.selectExpr(*LOG_ORDER, f"explode({_WORDS}) AS word")
-    listed = materialize(words.join(history.where("blocks").select("word").distinct(), "word", "left_semi"))
+    listed = materialize(with_keys_in(words, history.where("blocks"), ["word"]))
     hits = (
         asof_join(listed, history, on=["word"], event_order=LOG_ORDER, update_order=LOG_ORDER, into="update")
         .where("update.blocks")
@@ -94,6 +95,7 @@ class WordDictionary(StreamJob):
         self.words = word_table(spark, f"{folder}/words")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Upsert the updates. A redelivered one changes nothing."""
         self.words.upsert(batch.where("word IS NOT NULL"), batch_id)
 
     def entries(self) -> DataFrame:

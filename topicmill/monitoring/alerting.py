@@ -42,6 +42,7 @@ class AlertWatch(StreamJob):
         self.notice_table = KeyedTable(spark, f"{folder}/notices", f"{_AT_TICK_SCHEMA}, notice string", _AT_TICK)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Advance the clock, store the new observations and evaluate the ticks that are open."""
         previous_clock = self.clock.read(before=batch_id)
         times = previous_clock.union(batch.select(F.unix_micros("sampled_at")))
         self.clock.append(times.agg(F.max("epoch_micros").alias("epoch_micros")), batch_id)

@@ -61,8 +61,7 @@ class MetricsExposition(TopicJob):
     """
 
     def __init__(self, spark: SparkSession, folder: str, topic: str = METRICS_TOPIC, comment: str | None = None):
-        super().__init__(spark, folder)
-        self.topic = topic
+        super().__init__(spark, folder, [topic])
         self.comment = comment
         self.latest = KeyedTable(
             spark,
@@ -75,13 +74,12 @@ class MetricsExposition(TopicJob):
         self.page = VersionedTable(spark, f"{folder}/page", "lines string", file_format="text")
         self.rejects = BatchTable(spark, f"{folder}/rejects", REJECT_SCHEMA)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.where(F.col("topic") == self.topic)
-
     def decode(self, records: DataFrame) -> DataFrame:
+        """Add the verdict on each bundle."""
         return check_bundles(records)
 
     def process_new(self, records: DataFrame, batch_id: int) -> None:
+        """Set malformed bundles aside, upsert the entries of the others and write the page anew."""
         self.rejects.append(records.where(IS_INVALID), batch_id)
         self.latest.upsert(bundle_entries(records), batch_id)
         sections = self.latest.read(before=batch_id + 1).select("metric_name", _exposition_lines().alias("lines"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from topicmill.functions.time import HOUR, floor_time
 from topicmill.monitoring.series import SERIES, clean_samples, one_per_time
-from topicmill.operators.joins import join_groups
+from topicmill.operators.joins import with_keys_in
 from topicmill.sources.tables import BatchTable, KeyedTable
 from topicmill.streaming.jobs import StreamJob
 
@@ -36,6 +36,7 @@ class HourlyRollup(StreamJob):
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Store the batch's samples and upsert the hours that they fall in."""
         epoch_hour = F.floor(F.unix_seconds("sampled_at") / HOUR.seconds)
         self.samples.append(clean_samples(batch).withColumn("epoch_hour", epoch_hour), batch_id)
         hours = (
@@ -59,5 +60,4 @@ class HourlyRollup(StreamJob):
         # One number per folder just written; as literals they keep Spark out of all other folders.
         touched_hours = new.agg(F.collect_set("epoch_hour")).first()[0]
         earlier = self.samples.read(before=batch_id).where(F.col("epoch_hour").isin(touched_hours))
-        touched = new.select(*SERIES, "epoch_hour").distinct()
-        return one_per_time(new.union(join_groups(earlier, touched, touched.columns, "left_semi")))
+        return one_per_time(new.union(with_keys_in(earlier, new, [*SERIES, "epoch_hour"])))

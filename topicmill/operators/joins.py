@@ -16,3 +16,8 @@ def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: st
     aliases = {key: f"_group_{key}" for key in keys}
     same_group = F.expr(" AND ".join(f"`{key}` <=> `{alias}`" for key, alias in aliases.items()))
     return rows.join(groups.withColumnsRenamed(aliases), same_group, how).drop(*aliases.values())
+
+
+def with_keys_in(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys occur in `others`, which may repeat a key any number of times."""
+    return join_groups(rows, others.select(*keys).distinct(), keys, "left_semi")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicmill.functions.text import utf8_text
+from topicmill.session import no_rows
 from topicmill.sources.filesystem import Location, escape_glob
 
 DOCUMENT_SCHEMA = "file_path string, file_text string"
@@ -22,7 +23,7 @@ def read_documents(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     Extensions mean nothing. A missing path is logged and skipped. A file that is not UTF-8 has null
     text. Names that start with `_` or `.` are hidden, as everywhere in Spark.
     """
-    files, parts = [], [spark.createDataFrame([], DOCUMENT_SCHEMA).limit(0)]
+    files, parts = [], [no_rows(spark, DOCUMENT_SCHEMA)]
     for path in paths:
         location = Location(spark, path)
         if not location.exists():

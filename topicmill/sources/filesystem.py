@@ -38,8 +38,8 @@ class Location:
         self._files.mkdirs(self._path)
 
     def touch(self) -> None:
-        """Create an empty file."""
-        self._files.create(self._path, False).close()
+        """Create an empty file unless it exists."""
+        self._files.createNewFile(self._path)
 
     def rename_to(self, path: str) -> None:
         """Give this folder a name that is still free."""

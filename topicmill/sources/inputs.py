@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 from topicmill.settings import BATCH_GIGABYTES
 from topicmill.sources import kafka
 from topicmill.sources.filesystem import Location
-from topicmill.sources.tables import BATCH
+from topicmill.sources.tables import BATCH, current_folder
 
 LOG_COLUMNS = "log_offset bigint, log_partition int, log_time timestamp"
 # A record's place in its topic. Rows with the same position are copies.
@@ -48,7 +48,8 @@ class Input:
         """Everything that is at `location` now."""
         if kafka.is_address(location):
             return kafka.load(spark.read, location, self.schema)
-        return self._spread(spark.read.schema(self.schema).parquet(location).drop(BATCH), location)
+        rows = spark.read.schema(self.schema).parquet(current_folder(spark, location))
+        return self._spread(rows.select(*self.columns), location)
 
     def read_stream(self, spark: SparkSession, location: str, batch_limit: int | None = None) -> DataFrame:
         """The same as a stream, from its start.
@@ -65,7 +66,7 @@ class Input:
         # A file stream takes a folder or a pattern, so a single file is named by a pattern.
         folder, slash, name = location.rpartition("/")
         path = location if Location(spark, location).file_size() is None else f"{folder}{slash}{{{name}}}"
-        return self._spread(reader.parquet(path).drop(BATCH), location)
+        return self._spread(reader.parquet(path).select(*self.columns), location)
 
     def path_in(self, data_dir: str) -> str:
         """Where this input lies in a folder that holds all of them."""

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from topicmill.operators.changelog import latest_per_key, reduce_per_key
-from topicmill.operators.joins import join_groups
+from topicmill.operators.joins import with_keys_in
+from topicmill.session import no_rows
 from topicmill.settings import BATCHES_PER_SNAPSHOT
 from topicmill.sources.filesystem import Location
 
@@ -106,7 +107,7 @@ class BatchTable:
         schema = self._schema_with_batch()
         folders = [self.folder_of(batch_id) for batch_id in batch_ids]
         if not folders:
-            return self.spark.createDataFrame([], schema).limit(0)
+            return no_rows(self.spark, schema)
         return self.spark.read.load(folders, self.file_format, schema, basePath=self.path).select(*schema.names)
 
     def read_stream(self) -> DataFrame:
@@ -132,9 +133,7 @@ class VersionedTable(BatchTable):
 
     def append(self, rows: DataFrame, batch_id: int, before_commit: Callable[[str], None] | None = None) -> None:
         """Commit `rows` as the version with this id, unless it is already there."""
-        mark = Location(self.spark, f"{self.path}/{VERSIONED_MARK}")
-        if not mark.exists():
-            mark.touch()
+        Location(self.spark, f"{self.path}/{VERSIONED_MARK}").touch()
         super().append(rows, batch_id, before_commit)
 
     def replace(self, rows: DataFrame, before_commit: Callable[[str], None] | None = None) -> DataFrame:
@@ -219,7 +218,7 @@ class KeyedTable:
         if snapshot:
             rows = rows.unionByName(self._snapshots.read_batches(snapshot))
         if among is not None:
-            rows = join_groups(rows, among, among.columns, "left_semi")
+            rows = with_keys_in(rows, among, among.columns)
         if len(snapshot) + len(unmerged) > 1:
             rows = self._merge(rows.drop(BATCH), self.keys) if self._merge else latest_per_key(rows, self.keys, [BATCH])
         return rows.select(*self.changes.schema.names)
@@ -230,6 +229,13 @@ class KeyedTable:
         return snapshot, [change for change in self.changes.batches(before) if not snapshot or change > snapshot[0]]
 
 
+def current_folder(spark: SparkSession, path: str) -> str:
+    """The newest version if `path` is a versioned table, else `path` itself."""
+    if not Location(spark, f"{path}/{VERSIONED_MARK}").exists():
+        return path
+    return f"{path}/{BATCH}={max(_batch_ids(spark, path), default=0)}"
+
+
 def superseded_folders(spark: SparkSession, path: str) -> list[str]:
     """The folders of a versioned or keyed table that its last two versions or snapshots make unnecessary.
 

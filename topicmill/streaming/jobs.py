@@ -1,12 +1,15 @@
 """Base classes of the streaming jobs."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from topicmill.session import cached, preferred_settings
+from topicmill.session import cached, no_rows, preferred_settings
+from topicmill.sources.filesystem import Location
 from topicmill.streaming.redelivery import SeenPositions
 
 
@@ -16,6 +19,11 @@ def start_writer(writer: DataStreamWriter, checkpoint: str, every: str | None =
     return triggered.option("checkpointLocation", checkpoint).start()
 
 
+def subscribed(records: DataFrame, topics: Sequence[str] | None) -> DataFrame:
+    """The records of some topics, or of all if `topics` is None."""
+    return records if topics is None else records.where(F.col("topic").isin(list(topics)))
+
+
 class StreamJob(ABC):
     """A job that keeps its tables and its checkpoint in one folder.
 
@@ -40,9 +48,15 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start in the background; `every` is an interval such as "10 seconds"."""
+        checkpoint, started = f"{self.folder}/_checkpoint", Location(self.spark, f"{self.folder}/_STARTED")
+        if started.exists() and not Location(self.spark, checkpoint).exists():
+            # Batches would be numbered from 0 again, and taken for ones that are already written.
+            raise RuntimeError(f"{checkpoint} is gone; restore it or start again in a new folder")
         writer = self.prepare(stream).writeStream.outputMode(self.output_mode).foreachBatch(self.process)
         with preferred_settings(self.spark):
-            return start_writer(writer, f"{self.folder}/_checkpoint", every)
+            running = start_writer(writer, checkpoint, every)
+        started.touch()
+        return running
 
     def run(self, stream: DataFrame, every: str | None = None) -> Self:
         """Start and wait: until the input is drained or, given `every`, until the job is stopped."""
@@ -64,7 +78,10 @@ class StatefulJob(StreamJob):
         """Write the outputs for one condensed batch."""
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(self.condense(batch)) as changes:
+        """Advance the state by the batch, and hand what it emits to `process_changes`."""
+        # A stateful stream's own session has adaptive execution off, which would make every output as many
+        # files as there are state partitions. The union moves the batch into the job's session.
+        with cached(self.condense(no_rows(self.spark, batch.schema).union(batch))) as changes:
             # State advances only as the batch is computed. That must happen even in a retry that finds
             # all its outputs already written.
             changes.write.format("noop").mode("append").save()
@@ -72,12 +89,17 @@ class StatefulJob(StreamJob):
 
 
 class TopicJob(StreamJob):
-    """A job that handles each record of its topics once, however often it is delivered."""
+    """A job that handles each record of its `topics` once, however often it is delivered."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, topics: Sequence[str] | None = None):
         super().__init__(spark, folder)
+        self.topics = topics
         self.seen = SeenPositions(spark, f"{folder}/_positions")
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """The records of the job's topics. An override must also leave a `topic` column."""
+        return subscribed(stream, self.topics)
+
     def decode(self, records: DataFrame) -> DataFrame:
         """Add whatever columns several outputs need. The result is cached and must keep every record."""
         return records
@@ -87,6 +109,7 @@ class TopicJob(StreamJob):
         """Write the outputs for distinct, decoded records that no earlier batch held."""
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Hand the records that were not seen before to `process_new`, and remember them."""
         with cached(self.decode(self.seen.unseen(batch, batch_id))) as records:
             self.process_new(records, batch_id)
             self.seen.remember(records, batch_id)

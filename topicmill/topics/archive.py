@@ -19,19 +19,17 @@ class UserArchive(TopicJob):
     """Archives valid user records. The date-time stays text, since a timestamp would cut its nanoseconds."""
 
     def __init__(self, spark: SparkSession, folder: str, topic: str = USER.topic):
-        super().__init__(spark, folder)
-        self.topic = topic
+        super().__init__(spark, folder, [topic])
         self.users = BatchTable(spark, f"{folder}/users", f"{LOG_COLUMNS}, name string, datetime_text string")
         self.rejects = BatchTable(spark, f"{folder}/rejects", REJECT_SCHEMA)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.where(F.col("topic") == self.topic)
-
     def decode(self, records: DataFrame) -> DataFrame:
+        """Add the verdict on tag and contract, and the two members."""
         decoded = USER.decode(records)
         return decoded.selectExpr(*records.columns, "verdict", "value.name", "value.datetime AS datetime_text")
 
     def process_new(self, records: DataFrame, batch_id: int) -> None:
+        """Append the valid records to the archive and the others to the rejects."""
         self.users.append(records.where(IS_VALID), batch_id)
         self.rejects.append(records.where(IS_INVALID), batch_id)
 
@@ -44,15 +42,13 @@ class RoutedArchive(TopicJob):
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, [PRODUCT.topic, REQUEST.topic])
         self.product_lines = BatchTable(spark, f"{folder}/products", "line string", file_format="text")
         self.request_lines = BatchTable(spark, f"{folder}/requests", "line string", file_format="text")
         self.rejects = BatchTable(spark, f"{folder}/rejects", REJECT_SCHEMA)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.where(F.col("topic").isin(PRODUCT.topic, REQUEST.topic))
-
     def decode(self, records: DataFrame) -> DataFrame:
+        """Add each record's verdict under its own topic's schema, and the `line` to archive."""
         product_line = F.format_string(PRODUCT_LINE, *POSITION, json_on_one_line("json_text"))
         request_line = F.concat_ws("\t", *POSITION, escape_line(F.col("value")))
         products = PRODUCT.decode(PRODUCT.own_records(records)).withColumn("line", product_line)
@@ -60,6 +56,7 @@ class RoutedArchive(TopicJob):
         return products.drop("json_text", "value").union(requests.drop("json_text", "value"))
 
     def process_new(self, records: DataFrame, batch_id: int) -> None:
+        """Append each kind to its own folder, and the invalid records to the rejects."""
         self.product_lines.append(PRODUCT.own_records(records).where(IS_VALID), batch_id)
         self.request_lines.append(REQUEST.own_records(records).where(IS_VALID), batch_id)
         self.rejects.append(records.where(IS_INVALID), batch_id)

@@ -17,7 +17,7 @@ from topicmill.topics.validation import split_by_contract
 
 
 def scan_topics(
-    spark: SparkSession, records: str, output: str, topics: Sequence[str] = (), batch_limit: int | None = None
+    spark: SparkSession, records: str, output: str, topics: Sequence[str] | None = None, batch_limit: int | None = None
 ) -> DataFrame:
     """Consume topics from where the last scan stopped, and report on every partition."""
     return TopicScan(spark, output, topics).run(TOPIC_RECORDS.read_stream(spark, records, batch_limit)).report()

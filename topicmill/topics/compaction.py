@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from topicmill.functions.time import utc_date
 from topicmill.session import materialize
 from topicmill.sources.inputs import POSITION, TOPIC_RECORDS
-from topicmill.sources.tables import VersionedTable
+from topicmill.sources.tables import VersionedTable, current_folder
 
 TARGET_FILE_BYTES = 512 * 1024 * 1024
 # What a record's position and time take, before compression.
@@ -27,6 +27,7 @@ class CompactedArchive:
     """
 
     def __init__(self, spark: SparkSession, path: str, target_file_bytes: int = TARGET_FILE_BYTES):
+        self.spark = spark
         self.target_file_bytes = target_file_bytes
         schema = f"{TOPIC_RECORDS.schema}, log_day date"
         self.versions = VersionedTable(spark, path, schema, partition_by=_GROUP, rebalance=False)
@@ -40,7 +41,7 @@ class CompactedArchive:
         records = self._read(source or self._current_folder())
         before = materialize(_inventory(records))
         self.versions.replace(self._in_target_files(records, before), partial(self._verify, before))
-        return self.versions.spark.read.parquet(f"{self._current_folder()}/{_REPORT}")
+        return self.spark.read.parquet(f"{self._current_folder()}/{_REPORT}")
 
     def records(self) -> DataFrame:
         """The records of the current version."""
@@ -54,15 +55,15 @@ class CompactedArchive:
             *_GROUP, "record_count", "payload_bytes", "first_time", "last_time", "files_before", "files_after"
         )
         report.write.parquet(f"{folder}/{_REPORT}")
-        stored = self.versions.spark.read.schema(report.schema).parquet(f"{folder}/{_REPORT}")
+        stored = self.spark.read.schema(report.schema).parquet(f"{folder}/{_REPORT}")
         if fault := stored.where("files_before IS NULL OR files_after IS NULL").first():
             raise RuntimeError(f"Compaction changed the records of {fault.topic!r} on {fault.log_day}")
 
     def _current_folder(self) -> str:
-        return self.versions.folder_of(self.versions.next_batch() - 1)
+        return current_folder(self.spark, self.versions.path)
 
     def _read(self, folder: str) -> DataFrame:
-        records = self.versions.spark.read.schema(TOPIC_RECORDS.schema).parquet(folder)
+        records = self.spark.read.schema(TOPIC_RECORDS.schema).parquet(folder)
         # A folder name cannot tell the empty topic from null, and topics are never null.
         restored = {"topic": F.coalesce("topic", F.lit("")), "log_day": utc_date("log_time")}
         return records.withColumns({**restored, "file": F.col("_metadata.file_path")}).select(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from topicmill.session import cached
 from topicmill.sources.inputs import TOPIC_RECORDS
 from topicmill.sources.tables import BatchTable, KeyedTable
-from topicmill.streaming.jobs import StreamJob, TopicJob
+from topicmill.streaming.jobs import StreamJob, TopicJob, subscribed
 from topicmill.streaming.redelivery import SeenPositions
 from topicmill.topics.registry import PRODUCT, REQUEST
 
@@ -19,15 +19,12 @@ class TopicMirror(TopicJob):
     """Copies the allowed topics byte for byte, with their positions and times, under an optional prefix."""
 
     def __init__(self, spark: SparkSession, folder: str, allow: Sequence[str] = MIRRORED_TOPICS, prefix: str = ""):
-        super().__init__(spark, folder)
-        self.allow = allow
+        super().__init__(spark, folder, allow)
         self.prefix = prefix
         self.target = BatchTable(spark, f"{folder}/records", TOPIC_RECORDS.schema)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.where(F.col("topic").isin(*self.allow))
-
     def process_new(self, records: DataFrame, batch_id: int) -> None:
+        """Append the records to the target."""
         self.target.append(records.withColumn("topic", F.concat(F.lit(self.prefix), "topic")), batch_id)
 
 
@@ -39,7 +36,7 @@ class TopicScan(StreamJob):
         "payload_bytes bigint, first_offset bigint, last_offset bigint, last_time timestamp"
     )
 
-    def __init__(self, spark: SparkSession, folder: str, topics: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, folder: str, topics: Sequence[str] | None = None):
         super().__init__(spark, folder)
         self.topics = topics
         self.seen = SeenPositions(spark, f"{folder}/_positions")
@@ -47,10 +44,11 @@ class TopicScan(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The subscribed records without their bytes, which need not be shuffled to be counted."""
-        subscribed = stream.where(F.col("topic").isin(*self.topics)) if self.topics else stream
-        return subscribed.withColumn("payload_bytes", F.length("payload")).drop("record_key", "payload")
+        records = subscribed(stream, self.topics)
+        return records.withColumn("payload_bytes", F.length("payload")).drop("record_key", "payload")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Add all deliveries, and the records that are new, to the tallies."""
         with cached(self.seen.unseen(batch, batch_id)) as records:
             new_records = records.selectExpr(
                 "topic",

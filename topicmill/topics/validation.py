@@ -5,9 +5,8 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
-from topicmill.operators.contracts import IS_INVALID, IS_VALID, JSON_NULL, WRONG_SHAPE
-from topicmill.session import cached
-from topicmill.sources.tables import replace_table
+from topicmill.operators.contracts import IS_VALID, JSON_NULL, WRONG_SHAPE
+from topicmill.sources.tables import VersionedTable
 from topicmill.topics.registry import PRODUCT, USER, Schema
 
 NOT_OBJECT = "not_object"
@@ -21,8 +20,12 @@ def check_contracts(records: DataFrame, schemas: Sequence[Schema] = (USER, PRODU
     return reduce(DataFrame.union, checked).replace([JSON_NULL, WRONG_SHAPE], NOT_OBJECT, "verdict")
 
 
-def split_by_contract(records: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Store the valid user and product records and the rejects apart, and return the two tables."""
-    with cached(check_contracts(records)) as checked:
-        valid = replace_table(checked.where(IS_VALID), f"{folder}/valid")
-        return valid, replace_table(checked.where(IS_INVALID), f"{folder}/rejects")
+def split_by_contract(records: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Store the valid user and product records apart from the rejects, and return the two.
+
+    One pass writes both, with their bytes and verdicts, to the folders `outcome=valid` and `outcome=rejected`.
+    """
+    checked = check_contracts(records).selectExpr("*", f"if({IS_VALID}, 'valid', 'rejected') AS outcome")
+    table = VersionedTable(records.sparkSession, path, checked.schema, partition_by=["outcome"], rebalance=False)
+    stored = table.replace(checked)
+    return stored.where("outcome = 'valid'").drop("outcome"), stored.where("outcome = 'rejected'").drop("outcome")
