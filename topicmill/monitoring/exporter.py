@@ -2,47 +2,28 @@
 
 An object name is `domain:key=value,...`. Allow and deny rules select objects by such names. Rename rules
 are regular expressions over a reading's subject, `domain<key=value, ...><>attribute`, and the first that
-matches names the sample. Rules are compiled into the plan, so readings are never shuffled.
+matches names the sample. Every scrape of every host repeats the same subjects, so the rules are applied
+once to each distinct subject and the outcome is joined to the readings.
 """
 
-import re
 import string
-from collections.abc import Callable
-from itertools import batched
 
-from pyspark.errors import IllegalArgumentException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from topicmill.functions.labels import label_text
+from topicmill.monitoring.exporter_rules import unusable_rules, with_first_listing, with_first_renaming
+from topicmill.operators.joins import join_groups
 from topicmill.session import materialize
-from topicmill.settings import RULES_PER_PASS
 from topicmill.sources.tables import BatchTable, replace_table
 
-DEFAULT_METRIC_TYPE = "UNTYPED"
-ANY_OTHER_PROPERTIES = "*"
-GROUP_PLACEHOLDER = re.compile(r"\$([1-9])")
-
-_LISTING = "struct<verdict:string, rule_no:bigint>"
-_LABELS = "array<struct<key:string, value:string>>"
-_RENAMING = f"struct<rule_no:bigint, name:string, labels:{_LABELS}, type:string, value:double>"
-
-
-def with_listing(objects: DataFrame, rules: DataFrame) -> DataFrame:
-    """Add the `verdict` on each `object_name` (malformed, denied, allowed or unlisted) and the `rule_no` behind it."""
-    denials_first = rules.where("rule_kind IN ('allow', 'deny')").orderBy(F.desc("rule_kind"), "rule_no")
-    parsed = _with_name_parts(objects).withColumn("_items", F.expr("array_distinct(split(_properties, ','))"))
-    return _with_first_match(parsed, denials_first, _listing_branch, _LISTING).selectExpr(
-        *objects.columns,
-        "if(_domain != '' AND _properties != '', coalesce(_match.verdict, 'unlisted'), 'malformed') AS verdict",
-        "if(_properties != '', _match.rule_no, NULL) AS rule_no",
-    )
+SUBJECT = ["object_name", "attribute_name", "text_value"]
 
 
 def object_verdicts(readings: DataFrame, rules: DataFrame) -> DataFrame:
     """Every distinct object name with its verdict, the rule that decided it and its number of readings."""
     objects = readings.where("object_name IS NOT NULL").groupBy("object_name").agg(F.count("*").alias("reading_count"))
-    return with_listing(objects, rules).select("object_name", "verdict", "rule_no", "reading_count")
+    return _with_verdict(objects, rules).select("object_name", "verdict", "listing.rule_no", "reading_count")
 
 
 def export_samples(readings: DataFrame, rules: DataFrame) -> DataFrame:
@@ -51,53 +32,33 @@ def export_samples(readings: DataFrame, rules: DataFrame) -> DataFrame:
     `labels` is the text of the rule's labels. `label_map` adds `instance`, as a scraper would, so that
     the samples can go straight to the dashboards and alerts.
     """
-    filled = f"""filter(
-        transform(_match.labels, label -> ({_safe_name("label.key")} AS key, label.value AS value)),
-        label -> label.key != '' AND label.value != '')"""
-    last_of_each_name = """map_from_entries(filter(
-        _filled, (label, place) -> NOT array_contains(slice(_filled.key, place + 2, size(_filled)), label.key)))"""
+    metrics = materialize(_metrics(_subject_outcomes(readings, rules)))
     with_instance = """if(
         map_contains_key(label_map, 'instance'), label_map, map_concat(label_map, map('instance', instance_name)))"""
-    return (
-        _with_renaming(readings, rules)
-        .where("_match.value IS NOT NULL")
-        .withColumn("_filled", F.expr(filled))
-        .withColumn("label_map", F.expr(last_of_each_name))
-        .withColumn("labels", label_text())
-        .selectExpr(
-            "reading_id",
-            "instance_name",
-            "read_at AS sampled_at",
-            f"{_safe_name('_match.name')} AS metric_name",
-            "labels",
-            "_match.type AS metric_type",
-            "_match.value AS sample_value",
-            f"{with_instance} AS label_map",
-        )
+    samples = join_groups(readings, metrics, SUBJECT).selectExpr(
+        "reading_id",
+        "instance_name",
+        "read_at AS sampled_at",
+        "metric_name",
+        "labels",
+        "metric_type",
+        "coalesce(fixed_value, number_value) * value_factor AS sample_value",
+        f"{with_instance} AS label_map",
     )
+    return samples.where("sample_value IS NOT NULL")
 
 
 def rule_usage(readings: DataFrame, rules: DataFrame) -> DataFrame:
     """Every rule with the number of readings for which it is the deciding one. 0 means dead or shadowed."""
-    subjects = materialize(
-        readings.groupBy("object_name", "attribute_name", "text_value").agg(
-            F.count("*").alias("readings"), F.max("number_value").alias("number_value")
-        )
+    usage = (
+        _subject_outcomes(readings, rules)
+        .selectExpr("explode(array(listing.rule_no, renaming.rule_no)) AS rule_no", "reading_count")
+        .groupBy("rule_no")
+        .agg(F.sum("reading_count").alias("reading_count"))
     )
-    listed = with_listing(subjects, rules).select("rule_no", "readings")
-    renamed = _with_renaming(subjects, rules).select("_match.rule_no", "readings")
-    usage = listed.union(renamed).groupBy("rule_no").agg(F.sum("readings").alias("reading_count"))
     return rules.select("rule_no", "rule_kind").join(usage, "rule_no", "left").fillna({"reading_count": 0})
 
 
-def unusable_rules(rules: DataFrame) -> DataFrame:
-    """The rules that can never match: null or invalid regular expressions, and malformed object names."""
-    branch_of = {"allow": _listing_branch, "deny": _listing_branch, "rename": _renaming_branch}
-    known = rules.where(F.col("rule_kind").isin(*branch_of)).toLocalIterator()
-    unusable = [rule.rule_no for rule in known if not branch_of[rule.rule_kind](rule)]
-    return rules.where(F.col("rule_no").isin(unusable)).select("rule_no", "rule_kind", "rule_pattern")
-
-
 def run_export(readings: DataFrame, rules: DataFrame, folder: str) -> DataFrame:
     """Add the samples of new readings to a table, which is returned, and report the unusable rules beside it."""
     replace_table(unusable_rules(rules), f"{folder}/unusable_rules")
@@ -107,99 +68,55 @@ def run_export(readings: DataFrame, rules: DataFrame, folder: str) -> DataFrame:
     return table.read()
 
 
-def _with_renaming(readings: DataFrame, rules: DataFrame) -> DataFrame:
-    """The allowed readings, each with the outcome of its rename rule as `_match`."""
+def _with_verdict(objects: DataFrame, rules: DataFrame) -> DataFrame:
+    """Add the parts of each `object_name`, its `listing` and its `verdict`: malformed, denied, allowed or unlisted."""
+    parts = objects.selectExpr(
+        "*",
+        "substring_index(object_name, ':', 1) AS domain",
+        "nullif(substr(object_name, length(domain) + 2), '') AS properties",
+        "array_distinct(split(properties, ',')) AS items",
+    )
+    verdict = "if(domain != '' AND items IS NOT NULL, coalesce(listing.verdict, 'unlisted'), 'malformed')"
+    return with_first_listing(parts, rules).withColumn("verdict", F.expr(verdict))
+
+
+def _subject_outcomes(readings: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each distinct subject with its `reading_count`, its `listing` and, if that allows it, its `renaming`."""
+
+    def subject(attribute: str) -> str:
+        text = f"domain || '<' || replace(properties, ',', ', ') || '><>' || {attribute}"
+        return f"if(verdict = 'allowed', {text} || coalesce(': ' || text_value, ''), NULL)"
+
     separated = "regexp_replace(attribute_name, '(?<=[a-z0-9])(?=[A-Z])', '_')"
     snake_attribute = f"translate({separated}, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
-    allowed = with_listing(readings, rules).where("verdict = 'allowed'").select(*readings.columns)
-    subjects = _with_name_parts(allowed).selectExpr(
-        "*", f"{_subject('attribute_name')} AS _subject", f"{_subject(snake_attribute)} AS _snake_subject"
+    subjects = _with_verdict(readings.groupBy(*SUBJECT).agg(F.count("*").alias("reading_count")), rules).selectExpr(
+        "*", f"{subject('attribute_name')} AS subject", f"{subject(snake_attribute)} AS snake_subject"
     )
-    renames = rules.where("rule_kind = 'rename'").orderBy("rule_no")
-    return _with_first_match(subjects, renames, _renaming_branch, _RENAMING)
+    return with_first_renaming(subjects, rules)
 
 
-def _with_first_match(
-    rows: DataFrame, ordered_rules: DataFrame, branch_of: Callable[[Row], str | None], outcome_type: str
-) -> DataFrame:
-    """Add `_match`, the outcome of the first rule that applies to each row.
+def _metrics(outcomes: DataFrame) -> DataFrame:
+    """For each renamed subject: its metric's name, labels and type, and how to get the value."""
 
-    A plan holds only as many rules as fit in one pass. Further ones get further passes, each of which
-    is stored before the next is planned.
-    """
-    matched = rows.withColumn("_match", F.lit(None).cast(outcome_type))
-    branches = filter(None, map(branch_of, ordered_rules.toLocalIterator()))
-    for pass_no, some in enumerate(batched(branches, RULES_PER_PASS.of(rows.sparkSession))):
-        # As a generator's output the outcome is computed once, not again for each filter on it.
-        outcome = f"explode(array(coalesce(_match, CASE {' '.join(some)} END))) AS _match"
-        matched = (materialize(matched) if pass_no else matched).selectExpr(*rows.columns, outcome)
-    return matched
-
-
-def _listing_branch(rule: Row) -> str | None:
-    domain, _, properties = (rule.rule_pattern or "").partition(":")
-    if not domain or not properties:
-        return None
-    items = set(properties.split(","))
-    conditions = [f"_domain = {_text(domain)}"]
-    conditions += [f"array_contains(_items, {_text(item)})" for item in sorted(items - {ANY_OTHER_PROPERTIES})]
-    if ANY_OTHER_PROPERTIES not in items:
-        conditions.append(f"size(_items) = {len(items)}")
-    verdict = "denied" if rule.rule_kind == "deny" else "allowed"
-    return f"WHEN {' AND '.join(conditions)} THEN ('{verdict}' AS verdict, {rule.rule_no}L AS rule_no)"
-
-
-def _renaming_branch(rule: Row) -> str | None:
-    group_count = _group_count(rule.rule_pattern)
-    if group_count is None:
-        return None
-    subject, pattern = "_snake_subject" if rule.snake_case else "_subject", _text(rule.rule_pattern)
-
-    def filled(template: str | None) -> str:
-        first, *rest = GROUP_PLACEHOLDER.split(template or "")
-        parts = [_text(first)]
-        for group, literal in batched(rest, 2):
-            if int(group) <= group_count:
-                parts.append(f"regexp_extract({subject}, {pattern}, {group})")
-            parts.append(_text(literal))
-        return f"concat({', '.join(parts)})"
-
-    labels = [f"({filled(name)}, {filled(value)})" for name, value in filter(None, rule.label_templates or [])]
-    metric_type = DEFAULT_METRIC_TYPE if rule.metric_type is None else rule.metric_type
-    value = "number_value" if rule.fixed_value is None else f"double('{rule.fixed_value}')"
-    factor = 1 if rule.value_factor is None else rule.value_factor
-    return f"""WHEN regexp_like({subject}, {pattern}) THEN (
-        {rule.rule_no}L AS rule_no,
-        {filled(rule.name_template)} AS name,
-        CAST(array({", ".join(labels)}) AS {_LABELS}) AS labels,
-        {_text(metric_type)} AS type,
-        {value} * double('{factor}') AS value)"""
-
-
-def _group_count(pattern: str | None) -> int | None:
-    """The number of groups in a pattern as the JVM reads it; None if it is null or invalid."""
-    if pattern is None:
-        return None
-    try:
-        return SparkSession.active()._jvm.java.util.regex.Pattern.compile(pattern).matcher("").groupCount()
-    except IllegalArgumentException:
-        return None
-
-
-def _with_name_parts(objects: DataFrame) -> DataFrame:
-    domain = "substring_index(object_name, ':', 1)"
-    return objects.selectExpr("*", f"{domain} AS _domain", f"substr(object_name, length({domain}) + 2) AS _properties")
-
-
-def _subject(attribute: str) -> str:
-    text = "coalesce(': ' || text_value, '')"
-    return f"concat(_domain, '<', replace(_properties, ',', ', '), '><>', {attribute}, {text})"
-
-
-def _safe_name(name: str) -> str:
-    return f"lower(regexp_replace({name}, '[^A-Za-z0-9]', '_'))"
-
-
-def _text(value: str) -> str:
-    """Any text as a SQL constant. Given as bytes, nothing in a rule can be taken for SQL."""
-    return f"string(X'{value.encode().hex()}')"
+    def safe(name: str) -> str:
+        return f"lower(regexp_replace({name}, '[^A-Za-z0-9]', '_'))"
+
+    filled = f"""filter(
+        transform(renaming.labels, label -> ({safe("label.key")} AS key, label.value AS value)),
+        label -> label.key != '' AND label.value != '')"""
+    last_of_each_name = """map_from_entries(filter(
+        filled, (label, place) -> NOT array_contains(slice(filled.key, place + 2, size(filled)), label.key)))"""
+    return (
+        outcomes.where("renaming IS NOT NULL")
+        .withColumns({"metric_name": F.expr(safe("renaming.name")), "filled": F.expr(filled)})
+        .withColumn("label_map", F.expr(last_of_each_name))
+        .select(
+            *SUBJECT,
+            "metric_name",
+            "label_map",
+            label_text().alias("labels"),
+            "renaming.metric_type",
+            "renaming.fixed_value",
+            "renaming.value_factor",
+        )
+    )

@@ -33,7 +33,7 @@ def prefix_totals(texts: DataFrame, text: str, terms: DataFrame, **totals: Colum
 def substring_totals(texts: DataFrame, text: str, terms: DataFrame, **totals: Column) -> DataFrame:
     """Like `prefix_totals` for texts that contain the term anywhere. A text counts once per term."""
     # A text grows into hundreds of pieces, so its tasks must not be sized by the bytes that go in.
-    spread = texts.repartition(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), text)
+    spread = texts.repartition(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     pieces = (
         _with_term_lengths(spread, text, terms)
         .selectExpr("*", f"explode(sequence(1, length(`{text}`) - _length + 1)) AS _start")

@@ -112,7 +112,6 @@ BEAN_READINGS = Input(
     "bean_readings",
     "reading_id bigint, instance_name string, read_at timestamp, object_name string, attribute_name string, "
     "number_value double, text_value string",
-    costly=True,
 )
 EXPORTER_RULES = Input(
     "exporter_rules",
