@@ -90,6 +90,11 @@ def test_command_writes_its_output(spark, run, tmp_path, lines, folder):
     assert not spark.read.parquet(str(tmp_path / folder)).isEmpty()
 
 
+def test_a_mistyped_model_path_is_an_error_and_not_an_empty_model(run):
+    with pytest.raises(FileNotFoundError):
+        run(f"score-messages {MESSAGES} --model {{out}}/typo --output {{out}}/scores")
+
+
 def test_ingested_events_can_be_queried_and_polled_by_name(spark, run, tmp_path):
     run(f"ingest-chat {LINES} --output {{out}}/typed --table typed_events")
     run(f"chat-statistics {LINES} --output {{out}}/statistics")

@@ -83,14 +83,14 @@ def test_matching_equals_comparing_every_pair(spark):
     assert_same_rows(totals, [(w, sum(w in n for n in names)) for w in words])
 
 
-def test_components_of_a_long_chain_a_star_and_a_pair(spark, set_conf, monkeypatch):
+def test_components_of_a_long_chain_a_star_and_pairs(spark, set_conf, monkeypatch):
     set_conf("spark.sql.execution.arrow.maxRecordsPerBatch", 5)
     monkeypatch.setattr(graph, "EDGES_PER_CHUNK", 5)
     chain, star = [f"c{n}" for n in range(300)], [f"s{n}" for n in range(100)]
-    edges = [*pairwise(chain), *[(leaf, star[0]) for leaf in star[1:]], ("", "🙂"), ("🙂", "")]
+    edges = [*pairwise(chain), *[(leaf, star[0]) for leaf in star[1:]], ("", "🙂"), ("\0a", "\0b")]
     labelled = graph.connected_components(frame("a string, b string", Random(4).sample(edges, len(edges))))
     groups = labelled.groupBy("component").agg(F.sort_array(F.collect_list("node"))).drop("component")
-    assert_same_rows(groups, [(sorted(chain),), (sorted(star),), (["", "🙂"],)])
+    assert_same_rows(groups, [(sorted(chain),), (sorted(star),), (["", "🙂"],), (["\0a", "\0b"],)])
 
 
 def test_hops_have_no_limit_and_null_is_a_group(spark):

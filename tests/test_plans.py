@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import frame
 from topicmill.cli import public_functions
+from topicmill.operators import ordered
 from topicmill.operators.changelog import asof_join
 from topicmill.operators.joins import join_groups
 from topicmill.plans.inspection import hazards, plan_text, pushed_filters, shuffle_count
@@ -43,6 +44,13 @@ def test_filters_reach_the_scan(spark, small_data, name, condition):
     assert any(condition in filters for filters in pushed_filters(QUERIES[name](spark, small_data)))
 
 
+def test_the_search_for_hot_recipients_reads_no_message_payloads(spark, small_data, monkeypatch):
+    searched = []
+    monkeypatch.setattr(ordered, "_sample_cuts", lambda rows, keys, order: searched.append(rows.select(*keys, *order)))
+    QUERIES["blocked_messages"](spark, small_data)
+    assert "log_time:timestamp,recipient:string>" in plan_text(searched[0])
+
+
 def test_a_key_with_all_events_at_one_instant_is_spread_over_the_tasks(spark, set_conf):
     set_conf(SLICE_ROWS.name, 500)
     set_conf("spark.sql.adaptive.coalescePartitions.enabled", "false")
@@ -63,13 +71,14 @@ def test_a_join_to_an_aggregate_can_be_split_at_a_hot_key(spark, set_conf):
     assert "skew=true" in plan_text(joined)
 
 
-def test_the_redelivery_check_reads_only_nearby_offsets(spark, tmp_path):
+def test_the_redelivery_check_reads_only_nearby_offsets_and_only_in_doubt(spark, tmp_path):
     seen = SeenPositions(spark, str(tmp_path))
     schema = "topic string, log_partition int, log_offset bigint"
     seen.remember(frame(schema, [("a", 0, offset) for offset in range(100)]), 0)
     unseen = seen.unseen(frame(schema, [("a", 0, 99), ("a", 0, 100)]), 1)
     assert "GreaterThanOrEqual(log_offset,99)" in pushed_filters(unseen)[0]
     assert unseen.count() == 1
+    assert pushed_filters(seen.unseen(frame(schema, [("a", 0, 100), ("a", 1, 5)]), 1)) == []
 
 
 def test_a_cross_join_is_reported_as_a_hazard(spark):

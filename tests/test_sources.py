@@ -70,6 +70,7 @@ def test_documents_come_from_files_and_folders_but_not_subfolders(spark, tmp_pat
         "shop [1]/a+b %20.gz": b"one\r\ntwo",
         "shop [1]/empty +é": b"",
         "shop [1]/k=v/deep": b"x",
+        "shop [1]/_draft": b"x",
         "solo": b"\xff",
     }
     for name, content in contents.items():
@@ -78,7 +79,7 @@ def test_documents_come_from_files_and_folders_but_not_subfolders(spark, tmp_pat
     documents = read_documents(spark, [str(tmp_path / name) for name in ("shop [1]", "missing", "solo")])
     expected = {"shop [1]/a+b %20.gz": "one\r\ntwo", "shop [1]/empty +é": "", "solo": None}
     assert_same_rows(documents, [(f"file:{tmp_path / name}", text) for name, text in expected.items()])
-    assert "missing" in caplog.text
+    assert "missing" in caplog.text and "_draft" in caplog.text
 
 
 def test_kafka_addresses_and_columns(spark):

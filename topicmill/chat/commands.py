@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from topicmill.chat import events, live, loads, sketches
+from topicmill.sources.filesystem import existing
 from topicmill.sources.inputs import CHAT_LINES
 
 
@@ -36,7 +37,7 @@ def chat_statistics(
 
 def ask_chat_statistics(spark: SparkSession, statistics: str, sql: str) -> DataFrame:
     """Run SQL over the output of chat-statistics, whose tables are senders, totals, totals_feed and top."""
-    for name, table in live.ChatStatistics(spark, statistics).tables().items():
+    for name, table in live.ChatStatistics(spark, existing(spark, statistics)).tables().items():
         table.createOrReplaceTempView(name)
     return spark.sql(sql)
 

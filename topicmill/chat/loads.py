@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from topicmill.chat.events import chat_events, decode_lines
 from topicmill.chat.live import SENDER_SCHEMA
 from topicmill.chat.statistics import ACTIVITY_ORDER, TOP_COUNT
-from topicmill.operators.changelog import latest_per_key
+from topicmill.operators.changelog import latest_per_key, reduce_per_key
 from topicmill.session import cached
 from topicmill.sources.tables import BatchTable, KeyedTable, keep_latest
 from topicmill.streaming.distinct import first_sightings
@@ -103,17 +103,22 @@ class TopSendersByLoad(StreamJob):
         Counts only grow. So whoever is in the top after some load was among the best of the senders of
         the load in which they last wrote, or was in the top before this micro-batch.
         """
-        last_load = earlier_rankings.agg(F.max("batch_no")).scalar()
-        standing = earlier_rankings.where(F.col("batch_no") == last_load).drop("batch_no")
-        leaders = self._best(counts).unionByName(standing, True).unionByName(loads, True)
+        is_last = F.col("batch_no") == earlier_rankings.agg(F.max("batch_no")).scalar()
+        # Without a load number the standing top sorts before all loads; without a sender a load is just present.
+        standing = earlier_rankings.where(is_last).drop("batch_no")
+        entries = self._best(counts).unionByName(standing, allowMissingColumns=True)
+        entries = entries.unionByName(loads, allowMissingColumns=True)
+
+        own_best = F.expr("collect_list((user_id, message_count)) FILTER (WHERE user_id IS NOT NULL) AS own_best")
+        best_so_far = "flatten(collect_list(own_best) OVER (ORDER BY batch_no NULLS FIRST))"
         contenders = (
-            leaders.groupBy("batch_no")
-            .agg(F.expr("collect_list((user_id, message_count)) FILTER (WHERE user_id IS NOT NULL) AS leaders"))
-            .selectExpr("batch_no", "flatten(collect_list(leaders) OVER (ORDER BY batch_no NULLS FIRST)) AS leaders")
+            entries.groupBy("batch_no")
+            .agg(own_best)
+            .withColumn("contenders", F.expr(best_so_far))
             .where("batch_no IS NOT NULL")
-            .selectExpr("batch_no", "inline(leaders)")
+            .selectExpr("batch_no", "inline(contenders)")
         )
-        return self._best(contenders.groupBy("batch_no", "user_id").agg(F.max("message_count").alias("message_count")))
+        return self._best(reduce_per_key(contenders, ["batch_no", "user_id"], F.max))
 
     def _best(self, counts: DataFrame) -> DataFrame:
         by_activity = Window.partitionBy("batch_no").orderBy(*map(F.desc, ACTIVITY_ORDER))

@@ -9,11 +9,9 @@ from topicmill.functions.json import json_on_one_line
 from topicmill.functions.tags import tag_body
 from topicmill.marketplace.bans import BanHistory
 from topicmill.marketplace.products import PRICE_AMOUNT, decode_files
-from topicmill.marketplace.publishing import IS_PUBLISHED, with_stage
+from topicmill.marketplace.publishing import IS_PUBLISHED, staged_batch
 from topicmill.operators.changelog import latest_per_key
 from topicmill.operators.contracts import IS_INVALID, IS_VALID, decode_json
-from topicmill.operators.joins import with_keys_in
-from topicmill.session import cached
 from topicmill.sources.tables import BatchTable, KeyedTable
 from topicmill.streaming.jobs import StreamJob, TopicJob
 from topicmill.topics.registry import PRODUCT, REJECT_SCHEMA
@@ -60,9 +58,8 @@ class CatalogTable(StreamJob):
         members = [f"value.{member}" for member in ("product_id", "name", "category", "stock.available")]
         versions = decode_files(batch).where(IS_VALID)
         versions = versions.selectExpr("file_id", "loaded_at", "verdict", *members, PRICE_AMOUNT, "1L AS version_count")
-        with cached(versions):
-            screened = with_stage(versions, with_keys_in(self.bans.updates(self.spark), versions, ["name"]))
-            self.products.upsert(screened.where(IS_PUBLISHED), batch_id)
+        with staged_batch(versions, self.bans) as staged:
+            self.products.upsert(staged.where(IS_PUBLISHED), batch_id)
 
 
 def _latest_version(versions: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -13,6 +13,7 @@ from topicmill.marketplace.recommendations import DEFAULT_SEED, PICK_COUNT, Reco
 from topicmill.marketplace.refresh import CandidateRefresh
 from topicmill.marketplace.search import answer_requests
 from topicmill.plans.marketplace_flow import MarketplaceFlow
+from topicmill.sources.filesystem import existing
 from topicmill.sources.inputs import BAN_COMMANDS, PRODUCT_FILES, SEARCH_REQUESTS, TOPIC_RECORDS
 from topicmill.sources.tables import replace_table
 from topicmill.topics.archive import FilePerRecordArchive, RoutedArchive
@@ -74,7 +75,7 @@ def keep_product_table(
 
 def search(spark: SparkSession, catalog: str, requests: str, results: str, request_log: str) -> DataFrame:
     """Answer search requests from the text catalogue, and log every one of them."""
-    lines = CatalogExport(spark, catalog).products().select("value.product_id", "value.name", "line")
+    lines = CatalogExport(spark, existing(spark, catalog)).products().select("value.product_id", "value.name", "line")
     return answer_requests(lines, SEARCH_REQUESTS.read(spark, requests), results, request_log)
 
 
@@ -87,7 +88,8 @@ def recommend(
     file_per_record: bool = False,
 ) -> DataFrame:
     """Draw and publish recommendations from an archive of products and requests."""
-    source = FilePerRecordArchive(spark, archive) if file_per_record else RoutedArchive(spark, archive)
+    layout = FilePerRecordArchive if file_per_record else RoutedArchive
+    source = layout(spark, existing(spark, archive))
     drawn = Recommender(spark, output).recommend(source.products(), source.requests(), picks, seed)
     return drawn.with_counts(drawn.picks)
 
@@ -126,4 +128,4 @@ def train_category_model(spark: SparkSession, files: str, output: str) -> DataFr
 def predict_categories(spark: SparkSession, files: str, model: str, output: str) -> DataFrame:
     """Propose a category for each product with a stored model."""
     products = with_words(valid_products(PRODUCT_FILES.read(spark, files)))
-    return replace_table(CategoryModel(spark, model).predict(products), output)
+    return replace_table(CategoryModel(spark, existing(spark, model)).predict(products), output)

@@ -1,5 +1,8 @@
 """Deciding which products are published: those whose name is not banned at the moment they are loaded."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,6 +40,13 @@ def screen_files(files: DataFrame, ban_updates: DataFrame) -> DataFrame:
     return with_stage(materialize(facts), ban_updates)
 
 
+@contextmanager
+def staged_batch(files: DataFrame, bans: BanHistory) -> Iterator[DataFrame]:
+    """`with_stage` for one micro-batch. The history is scanned once, and only its names' updates are kept."""
+    with cached(files), cached(with_keys_in(bans.updates(files.sparkSession), files, ["name"])) as concerned:
+        yield with_stage(files, concerned)
+
+
 class BanFilter(StreamJob):
     """Publishes a stream of product files as a topic, and keeps those that it removes with the reason.
 
@@ -52,8 +62,7 @@ class BanFilter(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Publish the batch's valid, unbanned products and set the other files aside."""
         decoded = decode_files(batch).select(*batch.columns, "verdict", "value.name")
-        concerned = with_keys_in(self.bans.updates(self.spark), decoded, ["name"])
-        with cached(decoded), cached(with_stage(decoded, concerned)) as files:
+        with staged_batch(decoded, self.bans) as staged, cached(staged) as files:
             self.published.append(product_records(files.where(IS_PUBLISHED)), batch_id)
             self.removed.append(files.where(f"NOT {IS_PUBLISHED}"), batch_id)
 

@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 from topicmill.moderation import blocklists, delivery, prediction
 from topicmill.moderation.messages import readable_messages, republish
 from topicmill.moderation.words import DEFAULT_MASK, WordDictionary
+from topicmill.sources.filesystem import existing
 from topicmill.sources.inputs import BLOCK_LIST_UPDATES, BLOCKED_WORD_UPDATES, DIRECT_MESSAGES
 from topicmill.sources.tables import replace_table
 
@@ -84,4 +85,4 @@ def train_message_model(spark: SparkSession, messages: str, block_lists: str, mo
 def score_messages(spark: SparkSession, messages: str, model: str, output: str) -> None:
     """Score messages with a stored model of unwanted texts."""
     readable = readable_messages(DIRECT_MESSAGES.read(spark, messages))
-    replace_table(prediction.UnwantedTextModel(spark, model).score(readable), output)
+    replace_table(prediction.UnwantedTextModel(spark, existing(spark, model)).score(readable), output)

@@ -51,7 +51,9 @@ def screen(records: DataFrame, lists: DataFrame) -> DataFrame:
 
 def screen_history(records: DataFrame, list_updates: DataFrame) -> DataFrame:
     """`screen` for the two topics as they are stored, redeliveries and malformed lists included."""
-    return screen(records.distinct(), usable_lists(list_updates))
+    # Unlike `distinct`, this lets the search for hot recipients leave the payloads unread.
+    once = records.dropDuplicates([column for column in records.columns if column != "payload"])
+    return screen(once, usable_lists(list_updates))
 
 
 class _Delivery(TopicJob):
@@ -66,7 +68,7 @@ class _Delivery(TopicJob):
 
     def deliver(self, records: DataFrame, lists: DataFrame, word_updates: DataFrame, batch_id: int) -> None:
         """Judge one batch of records by the given rules and write the outcome."""
-        with cached(screen(records, lists).drop("block_list")) as screened:
+        with cached(lists), cached(screen(records, lists).drop("block_list")) as screened:
             passed = with_hits(screened.where(IS_DELIVERED), word_updates)
             self.delivered.append(encode_messages(passed.withColumn("message", masked_message(self.mask))), batch_id)
             self.removed.append(screened.where(f"NOT {IS_DELIVERED}"), batch_id)

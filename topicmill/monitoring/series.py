@@ -20,7 +20,7 @@ SERIES = ["metric_name", "labels"]
 LOOKBACK = 5 * MINUTE
 RATE_STEP = timedelta(seconds=15)
 # A counter is cut into stretches of this many ranges, each handled on its own.
-RANGES_PER_STRETCH = 30
+RANGES_PER_STRETCH = 10
 
 # NaN sorts above infinity, so this leaves it out too.
 IS_FINITE = "abs(sample_value) < double('Infinity')"

@@ -5,7 +5,7 @@ from functools import reduce
 from itertools import count
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +28,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         prioritized = edges.selectExpr(
             "a", "b", f"xxhash64({pass_no}, a) AS a_priority", f"xxhash64({pass_no}, b) AS b_priority"
         )
-        stars = materialize(prioritized.mapInPandas(_star_maker(EDGES_PER_CHUNK), "a string, b string, priority long"))
+        stars = materialize(prioritized.mapInArrow(_star_maker(EDGES_PER_CHUNK), "a string, b string, priority long"))
         merge = stars.groupBy(F.col("a").alias("node")).agg(F.expr("min(struct(priority, b)).b AS component"))
         merges.append(merge)
         merged = _relabel(_relabel(stars, "a", merge), "b", merge)
@@ -48,39 +48,40 @@ def _follow(later: DataFrame, earlier: DataFrame) -> DataFrame:
     )
 
 
-def _star_maker(chunk_size: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """A task function that joins each node to the least-priority node it can reach within a chunk.
+def _star_maker(chunk_size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A task function that joins each node to the least-priority node it can reach within a chunk of edges.
 
     It is a closure so that Spark ships it by value and executors need not have this package.
     """
 
-    def stars(edges: pd.DataFrame) -> pd.DataFrame:
-        priorities = np.concatenate([edges["a_priority"], edges["b_priority"]])
-        by_priority = np.argsort(priorities)
-        ends = np.empty(len(priorities), dtype=np.int64)
-        ends[by_priority], nodes = pd.factorize(np.concatenate([edges["a"], edges["b"]])[by_priority])
-        node_priority = np.empty(len(nodes), dtype=np.int64)
-        node_priority[ends] = priorities
+    def stars(edges: pa.Table) -> pa.RecordBatch:
+        ends = pa.concat_arrays(edges["a"].chunks + edges["b"].chunks).dictionary_encode()
+        priority = np.empty(len(ends.dictionary), dtype=np.int64)
+        priority[ends.indices] = np.concatenate([edges["a_priority"], edges["b_priority"]])
+        # Number the nodes by priority, so that the least number in a component is its root.
+        by_priority = np.argsort(priority)
+        nodes, priority = ends.dictionary.take(by_priority), priority[by_priority]
+        a, b = np.split(np.argsort(by_priority)[ends.indices], 2)
 
+        # Hang each root under a lesser one that it touches, flatten the trees, and repeat.
         root = np.arange(len(nodes))
-        a, b = np.split(ends, 2)
         while (a != b).any():
             np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
             while (root[root] != root).any():
                 root = root[root]
             a, b = root[a], root[b]
-        return pd.DataFrame({"a": nodes, "b": nodes[root], "priority": node_priority[root]})
+        return pa.record_batch({"a": nodes, "b": nodes.take(root), "priority": priority[root]})
 
-    def contract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunk, size = [], 0
         for batch in batches:
             chunk.append(batch)
             size += len(batch)
             if size >= chunk_size:
-                yield stars(pd.concat(chunk))
+                yield stars(pa.Table.from_batches(chunk))
                 chunk, size = [], 0
         if size:
-            yield stars(pd.concat(chunk))
+            yield stars(pa.Table.from_batches(chunk))
 
     return contract
 

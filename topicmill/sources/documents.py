@@ -20,8 +20,8 @@ log = logging.getLogger(__name__)
 def read_documents(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     """The whole text of each named file and of each file directly inside a named folder.
 
-    Extensions mean nothing. A missing path is logged and skipped. A file that is not UTF-8 has null
-    text. Names that start with `_` or `.` are hidden, as everywhere in Spark.
+    Extensions mean nothing. A file that is not UTF-8 has null text. A missing path is logged and
+    skipped, and so is a name that starts with `_` or `.`, which Spark cannot read.
     """
     files, parts = [], [no_rows(spark, DOCUMENT_SCHEMA)]
     for path in paths:
@@ -29,8 +29,10 @@ def read_documents(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
         if not location.exists():
             log.warning("Skipping %s: no such file or folder", path)
         elif location.file_size() is not None:
+            _report_hidden(path, [path.rpartition("/")[2]])
             files.append(path)
         else:
+            _report_hidden(path, location.children())
             depth = len([step for step in location.qualified().split("/") if step]) + 1
             parts.append(_read_all(spark, [path]).where(F.size(F.split("file_path", "/+")) == depth))
     if files:
@@ -43,6 +45,11 @@ def read_matching_documents(spark: SparkSession, folder: str, name_pattern: str)
     return _read_all(spark, [folder], name_pattern)
 
 
+def _report_hidden(path: str, names: Sequence[str]) -> None:
+    if hidden := [name for name in names if name.startswith(("_", "."))]:
+        log.warning("Skipping %d hidden name(s) at %s, such as %s", len(hidden), path, hidden[0])
+
+
 def _read_all(spark: SparkSession, paths: Sequence[str], name_pattern: str = "*") -> DataFrame:
     reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=name_pattern)
     files = reader.load([escape_glob(path) for path in paths])

@@ -48,6 +48,13 @@ class Location:
             raise FileExistsError(f"Cannot commit {path}; is another writer using this table?")
 
 
+def existing(spark: SparkSession, path: str) -> str:
+    """Return `path`, or raise if nothing is there. A table that was never written would just read as empty."""
+    if not Location(spark, path).exists():
+        raise FileNotFoundError(path)
+    return path
+
+
 def escape_glob(path: str) -> str:
     """Keep Spark from reading the characters of a literal path as a pattern."""
     return "".join(f"\\{character}" if character in "\\*?[]{}" else character for character in path)

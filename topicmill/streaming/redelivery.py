@@ -1,40 +1,54 @@
 """Recognising redelivered records exactly, without state that grows in the executors.
 
 `dropDuplicates` would keep every position in the state store for ever, and with a watermark it would
-lose late records. Positions are kept in a narrow Parquet table instead. Offsets rise with time, so
-the offset range of a new batch lets Spark skip nearly all of that table by its row-group statistics.
+lose late records. Positions are kept in a narrow Parquet table instead, beside the greatest offset of
+each partition. A record past that offset is new, so most batches never open the table. For the others,
+their offset ranges let Spark skip nearly all of it by its row-group statistics.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicmill.sources.inputs import POSITION
-from topicmill.sources.tables import BatchTable
+from topicmill.sources.tables import KEEP_GREATEST, BatchTable, KeyedTable
 
 # Topic partitions are folded into this many groups, each of which contributes one offset range.
 MAX_RANGES = 256
 
+_PARTITION = ["topic", "log_partition"]
+_SCHEMA = "topic string, log_partition int, log_offset bigint"
+
 
 class SeenPositions:
-    """The positions that a job has handled, by the batch that handled them."""
+    """The positions that a job has handled. Every batch must call `unseen` and then `remember`."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.table = BatchTable(spark, path, "topic string, log_partition int, log_offset bigint")
+    def __init__(self, spark: SparkSession, folder: str):
+        self.positions = BatchTable(spark, f"{folder}/all", _SCHEMA)
+        self.greatest = KeyedTable(spark, f"{folder}/greatest", _SCHEMA, _PARTITION, KEEP_GREATEST)
 
     def unseen(self, records: DataFrame, batch_id: int) -> DataFrame:
         """One copy of each record that no batch before `batch_id` held."""
-        if self.table.batches(before=batch_id):
-            nearby = self.table.read(before=batch_id).where(_offset_ranges(records))
-            return records.distinct().join(nearby, ["topic", *POSITION], "left_anti")
-        return records.distinct()
+        ranges = self._doubtful_ranges(records, batch_id) if batch_id else []
+        if not ranges:
+            return records.distinct()
+        nearby = " OR ".join(f"log_offset BETWEEN {first} AND {last}" for first, last in ranges)
+        seen = self.positions.read(before=batch_id).where(nearby)
+        return records.distinct().join(seen, seen.columns, "left_anti")
 
     def remember(self, records: DataFrame, batch_id: int) -> None:
         """Note the records of a batch as handled."""
-        self.table.append(records.select("topic", *POSITION).hint("rebalance"), batch_id)
-
-
-def _offset_ranges(records: DataFrame) -> str:
-    """A condition that holds for every offset among `records`, and for few others."""
-    group = F.pmod(F.hash("topic", "log_partition"), MAX_RANGES)
-    ranges = records.groupBy(group).agg(F.min("log_offset"), F.max("log_offset")).collect()
-    return " OR ".join(f"log_offset BETWEEN {first} AND {last}" for _, first, last in ranges) or "false"
+        self.positions.append(records.select(*_PARTITION, "log_offset").hint("rebalance"), batch_id)
+
+    def _doubtful_ranges(self, records: DataFrame, batch_id: int) -> list[tuple[int, int]]:
+        """Offset ranges that cover all records which are not past their partition's greatest offset so far."""
+        self.greatest.upsert(self.positions.read_batch(batch_id - 1), batch_id - 1)
+        greatest = self.greatest.read(before=batch_id).withColumnRenamed("log_offset", "greatest")
+        return (
+            records.groupBy(*_PARTITION)
+            .agg(F.min("log_offset").alias("first"), F.max("log_offset").alias("last"))
+            .join(greatest, _PARTITION)
+            .where("first <= greatest")
+            .groupBy(F.pmod(F.hash(*_PARTITION), MAX_RANGES).alias("range_no"))
+            .agg(F.min("first"), F.max(F.least("last", "greatest")))
+            .drop("range_no")
+            .collect()
+        )
