@@ -89,3 +89,11 @@ def test_estimates_per_sender_are_close(spark, tmp_path, medium_data):
     exact = rows_of(queries.user_statistics(spark, str(tmp_path)))
     assert [row[:2] for row in estimated] == [row[:2] for row in exact]
     assert all(abs(got[2] - wanted[2]) <= max(2, 0.05 * wanted[2]) for got, wanted in zip(estimated, exact))
+
+
+def test_few_recipients_are_estimated_exactly(spark, odd_data):
+    per_load = "SELECT batch_no, count(*) AS message_count, count(DISTINCT recipient_id) AS batch_recipients"
+    exact = f"""SELECT * EXCLUDE (total_messages)
+                FROM ({per_load} FROM ({crosscheck_sql("line_events")}) GROUP BY batch_no)
+                JOIN ({crosscheck_sql("chat_totals_by_batch")}) USING (batch_no)"""
+    assert_matches_sql(queries.unique_recipients_approx(spark, odd_data), duckdb_over(odd_data), exact)

@@ -124,6 +124,7 @@ def test_from_shop_files_over_a_ban_and_a_search_to_a_recommendation(spark, run,
     deliver(tmp_path / "asked", SEARCH_REQUESTS, [(1, at(), "Watch")])
     run("search --catalog {out}/catalog --requests {out}/asked --results {out}/found --request-log {out}/requests")
     assert spark.read.parquet(str(tmp_path / "found")).count() == 2
+    assert run("""search-text --lines {out}/catalog/lines --marker '"name": "' --terms Pot""").count("| Pot|") == 2
 
     run("mirror --source {out}/filtered/published {out}/requests --target {out}/mirror")
     run("archive-marketplace --records {out}/mirror/records --archive {out}/archive")

@@ -7,8 +7,8 @@ from random import Random
 from tests.builders import at, deliver, frame, product, tag
 from tests.compare import assert_same_rows, duckdb_over, rows_of
 from topicmill.crosscheck import crosscheck_sql
-from topicmill.marketplace import bans, categories, queries, recommendations, search
-from topicmill.marketplace.products import ProductIngest, valid_products
+from topicmill.marketplace import bans, categories, publishing, queries, recommendations, search
+from topicmill.marketplace.products import ProductIngest, as_product_files, valid_products
 from topicmill.marketplace.refresh import CandidateRefresh
 from topicmill.operators.evaluation import accuracy
 from topicmill.plans.marketplace_flow import MarketplaceFlow
@@ -30,6 +30,12 @@ def test_ingest_publishes_whole_products_once_and_quarantines_with_a_reason(spar
     assert_same_rows(job.rejects.read().select("file_path", "verdict"), [("shop/2.json", "extra_member")])
 
 
+def test_equal_offsets_of_different_partitions_are_different_files(spark):
+    records = [(7, partition, at(), "product", None, tag(2 + partition, "{}")) for partition in (0, 1)]
+    as_files = as_product_files(frame(TOPIC_RECORDS, records))
+    assert_same_rows(as_files.select("file_id", "file_text"), [(700_000, "{}"), (700_001, None)])
+
+
 def test_reruns_add_no_ban_updates_and_no_requests(spark, tmp_path):
     commands = frame(BAN_COMMANDS, [(1, at(), ["a", None], ["a"])])
     requests = frame(SEARCH_REQUESTS, [(1, at(), "a"), (1, at(), "a"), (2, at(), "a"), (3, at(), None)])
@@ -130,6 +136,28 @@ def test_frequent_terms_stay_within_their_bounds_when_the_sketch_overflows(spark
     assert all(0 <= estimate - counts[term] <= 60 for term, estimate, _ in reported)
 
 
+def test_few_terms_are_counted_exactly(spark, odd_data):
+    counts = Counter(term for _, _, term in set(rows_of(SEARCH_REQUESTS.load(spark, odd_data))) if term is not None)
+    expected = [(term, count, counts.total()) for term, count in counts.items()]
+    assert_same_rows(queries.frequent_search_terms_approx(spark, odd_data), expected)
+
+
+def test_the_audit_stores_each_removed_file_with_its_stage(spark, tmp_path):
+    loaded = files(product("Lamp"), product("Sofa"), "null")
+    updates = bans.updates_of_commands(frame(BAN_COMMANDS, [(1, at(), ["Lamp"], None)]))
+    publishing.audit_stages(frame(PRODUCT_FILES, loaded), updates, str(tmp_path))
+    expected = [(*loaded[0], "valid", "withheld"), (*loaded[2], "json_null", "unusable")]
+    assert_same_rows(spark.read.parquet(str(tmp_path)).drop("batch"), expected)
+
+
+def test_the_category_of_a_held_out_name_never_reaches_the_model(spark, tmp_path):
+    # The MD5 of "a" starts with 0, so that name is held out; that of "b" starts with 9.
+    loaded = files(product("a", "held out", brand="x"), product("b", "trained", brand="y"))
+    predictions = categories.train_and_predict(valid_products(frame(PRODUCT_FILES, loaded)), str(tmp_path))
+    assert_same_rows(predictions, [(0, "a", "held out", "trained")])
+    assert_same_rows(spark.read.parquet(str(tmp_path / "quality")).drop("batch"), [(1, 0.0)])
+
+
 def test_categories_of_held_out_names_are_predicted(spark, medium_data):
     predictions = queries.product_category_prediction(spark, medium_data)
     assert accuracy(predictions, "category", "predicted_category").first().accuracy > 0.45

@@ -12,8 +12,9 @@ from pyspark.errors import SparkRuntimeException
 from tests.builders import at, deliver, frame, message
 from tests.compare import assert_matches_sql, assert_same_rows, duckdb_over, rows_of
 from topicmill.crosscheck import crosscheck_sql
-from topicmill.moderation import delivery, prediction, queries
+from topicmill.moderation import delivery, prediction, queries, reports
 from topicmill.moderation.blocklists import decode_block_lists
+from topicmill.moderation.messages import quarantine_malformed
 from topicmill.moderation.words import masked_message, with_hits
 from topicmill.operators.evaluation import area_under_roc
 from topicmill.sources.inputs import BLOCK_LIST_UPDATES as LISTS
@@ -84,6 +85,17 @@ def test_strict_decoding_names_the_malformed_list(spark):
         decode_block_lists(updates, strict=True).collect()
 
 
+def test_quarantine_and_audit_keep_records_as_they_came(spark, tmp_path):
+    blocked, malformed, empty = record(1, "B", message("A", "x")), record(2, "B", "{"), record(3, "B", None)
+    records = frame(MESSAGES, [blocked, malformed, malformed, empty, record(4, "C", message("A", "x"))])
+    assert_same_rows(quarantine_malformed(records, str(tmp_path / "malformed")), [malformed])
+
+    screened = delivery.screen_history(records, frame(LISTS, [record(0, "B", '["A"]')]))
+    reports.audit_stages(screened, frame(WORDS, []), str(tmp_path / "removed"))
+    expected = [(*blocked, "blocked"), (*malformed, "unreadable"), (*empty, "unreadable")]
+    assert_same_rows(spark.read.parquet(str(tmp_path / "removed")).drop("batch"), expected)
+
+
 def test_a_backfill_replaces_only_the_days_that_it_covers(spark, tmp_path):
     messages = frame(MESSAGES, [(day, 0, at(days=day, hours=23), "B", message("A", "x")) for day in range(3)])
     job = delivery.ModerationBackfill(spark, str(tmp_path))

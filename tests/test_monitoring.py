@@ -1,12 +1,13 @@
-"""Metric bundles, time series, dashboards and alerts."""
+"""Metric bundles, time series, dashboards and alerts. All bundles and samples are made up for the tests."""
 
 import json
 from dataclasses import replace
 from datetime import timedelta
 
 from tests.builders import at, deliver, frame
-from tests.compare import assert_same_rows, rows_of
-from topicmill.monitoring import alerts, bundles, capacity, dashboards, series
+from tests.compare import assert_matches_sql, assert_same_rows, duckdb_over, rows_of
+from topicmill.crosscheck import crosscheck_sql
+from topicmill.monitoring import alerts, bundles, capacity, dashboards, queries, series
 from topicmill.monitoring.alerting import AlertWatch
 from topicmill.sources.inputs import METRIC_SAMPLES, TOPIC_RECORDS
 
@@ -43,6 +44,12 @@ def test_entries_keep_their_written_place_and_of_a_repeated_key_the_last_counts(
     assert_same_rows(entries.select("entry_no", "metric_name", "metric_value"), expected)
 
 
+def test_one_bad_entry_sets_the_whole_bundle_aside(spark, tmp_path):
+    bad = bundle_record(0, '{"a": {"Name": "fine"}, "b": {"Value": "n/a"}}')
+    assert bundles.flatten_bundles(frame(TOPIC_RECORDS, [bad, bad]), str(tmp_path)).isEmpty()
+    assert_same_rows(spark.read.parquet(str(tmp_path)).drop("batch"), [(*bad, "wrong_type")])
+
+
 def test_a_counter_that_drops_has_restarted_from_zero(spark):
     samples = frame(METRIC_SAMPLES, [("n_total", [], at(15 * n), float(v)) for n, v in enumerate([0, 30, 60, 15])])
     rates = {row[2]: row[3:] for row in rows_of(series.counter_rates(samples))}
@@ -111,3 +118,10 @@ def test_lag_percentiles_are_values_near_their_rank(spark):
     ((topic, count, greatest, *estimates),) = rows_of(capacity.lag_percentiles(samples))
     assert (topic, count, greatest) == ("t", 50_000, 50_000)
     assert all(abs(estimate - exact) <= 50 for estimate, exact in zip(estimates, [25_000, 37_500, 49_500], strict=True))
+
+
+def test_few_lags_give_exact_percentiles(spark, odd_data):
+    percentiles = ", ".join(f"quantile_disc(sample_value, 0.{rank}) AS lag_p{rank}" for rank in (50, 75, 99))
+    exact = f"""SELECT topic, count(*) AS sample_count, max(sample_value) AS max_lag, {percentiles}
+                FROM ({crosscheck_sql("finite_samples")}) WHERE metric_name = 'consumer_records_lag' GROUP BY topic"""
+    assert_matches_sql(queries.consumer_lag_percentiles_approx(spark, odd_data), duckdb_over(odd_data), exact)

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from topicmill.marketplace.bans import BanHistory, BanTopic, issue_command
 from topicmill.marketplace.catalog import CatalogExport, CatalogTable
@@ -11,7 +12,7 @@ from topicmill.marketplace.products import ProductIngest, as_product_files, vali
 from topicmill.marketplace.publishing import BanFilter
 from topicmill.marketplace.recommendations import DEFAULT_SEED, PICK_COUNT, Recommender, newest_list
 from topicmill.marketplace.refresh import CandidateRefresh
-from topicmill.marketplace.search import answer_requests
+from topicmill.marketplace.search import answer_requests, search_raw_lines
 from topicmill.plans.marketplace_flow import MarketplaceFlow
 from topicmill.sources.filesystem import existing
 from topicmill.sources.inputs import BAN_COMMANDS, PRODUCT_FILES, SEARCH_REQUESTS, TOPIC_RECORDS
@@ -79,6 +80,12 @@ def search(spark: SparkSession, catalog: str, requests: str, results: str, reque
     return answer_requests(lines, SEARCH_REQUESTS.read(spark, requests), results, request_log)
 
 
+def search_text(spark: SparkSession, lines: str, marker: str, terms: Sequence[str]) -> DataFrame:
+    """Find the lines of any text catalogue in which a marker, such as name=, is followed by one of the terms."""
+    requests = spark.range(1).select(F.explode(F.lit(list(terms))).alias("term"))
+    return search_raw_lines(spark.read.text(lines).selectExpr("value AS line"), requests, marker)
+
+
 def recommend(
     spark: SparkSession,
     archive: str,

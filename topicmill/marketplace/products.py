@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicmill.functions.json import json_on_one_line
-from topicmill.functions.tags import tag_body
 from topicmill.operators.contracts import IS_VALID, JSON_NULL, decode_json
 from topicmill.operators.ordered import with_row_number
 from topicmill.session import materialize
@@ -17,6 +16,7 @@ from topicmill.topics.registry import PRODUCT, log_columns
 
 # Products before the ban filter; those that pass it go to the product schema's own topic.
 SUBMITTED_TOPIC = "product"
+MAX_TOPIC_PARTITIONS = 100_000
 
 REJECTED_FILE_SCHEMA = f"{PRODUCT_FILES.schema}, verdict string"
 
@@ -45,9 +45,12 @@ def product_records(files: DataFrame, topic: str = PRODUCT.topic) -> DataFrame:
 
 
 def as_product_files(records: DataFrame) -> DataFrame:
-    """The inverse of `product_records`, so that the topic of submitted products can feed the later jobs."""
-    return records.select("log_offset", "topic", "log_time", tag_body(F.col("payload"))).toDF(
-        "file_id", "file_path", "loaded_at", "file_text"
+    """A topic of submitted products in the form of product files. A record's position becomes its `file_id`."""
+    return records.select(
+        F.expr(f"log_offset * {MAX_TOPIC_PARTITIONS} + log_partition AS file_id"),
+        F.col("topic").alias("file_path"),
+        F.col("log_time").alias("loaded_at"),
+        PRODUCT.json_text().alias("file_text"),
     )
 
 

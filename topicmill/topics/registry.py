@@ -38,11 +38,14 @@ class Schema:
         """The records of this schema's topic."""
         return records.where(F.col("topic") == self.topic)
 
+    def json_text(self) -> Column:
+        """The text in a record's `payload`, or null unless that has this schema's tag and is valid UTF-8."""
+        payload = F.col("payload")
+        return F.when(tag_id(payload) == self.id, tag_body(payload))
+
     def decode(self, records: DataFrame) -> DataFrame:
         """Add `json_text`, `verdict` and `value`. A payload without this schema's tag is undecodable."""
-        payload = F.col("payload")
-        untagged = records.withColumn("json_text", F.when(tag_id(payload) == self.id, tag_body(payload)))
-        return decode_json(untagged, "json_text", self.contract)
+        return decode_json(records.withColumn("json_text", self.json_text()), "json_text", self.contract)
 
     def values(self, records: DataFrame) -> DataFrame:
         """The valid records of this schema's topic, decoded."""
