@@ -9,6 +9,7 @@ from tests.compare import assert_matches_sql, assert_same_rows, duckdb_over, row
 from topicmill.crosscheck import crosscheck_sql
 from topicmill.monitoring import alerts, bundles, capacity, dashboards, queries, series
 from topicmill.monitoring.alerting import AlertWatch
+from topicmill.plans.inspection import plan_text
 from topicmill.sources.inputs import METRIC_SAMPLES, TOPIC_RECORDS
 
 
@@ -104,8 +105,9 @@ def test_publishing_a_dashboard_again_replaces_its_values(spark, tmp_path):
         return dashboards.publish(dashboards.replication(samples), str(tmp_path))
 
     publish("old")
-    assert_same_rows(publish("new").select("env").distinct(), [("new",)])
-    assert (tmp_path / "batch=1" / "env=new").is_dir()
+    stored = publish("new")
+    assert_same_rows(stored.select("env").distinct(), [("new",)])
+    assert "PartitionFilters" in plan_text(stored.where("env = 'new'"))
 
 
 def test_lag_percentiles_are_values_near_their_rank(spark):

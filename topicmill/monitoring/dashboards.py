@@ -108,6 +108,9 @@ DASHBOARDS = {
 
 
 def publish(panels: DataFrame, path: str) -> DataFrame:
-    """Replace a dashboard's stored values, one folder per `env`, and read them back."""
+    """Replace a dashboard's stored values, one folder per `env`, and read them back.
+
+    A filter on `env` opens only that cluster's folder.
+    """
     # A folder name cannot tell the empty label from null, and labels are never null.
     return replace_table(panels, path, partition_by=["env"]).fillna({"env": ""})
