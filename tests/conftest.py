@@ -56,7 +56,7 @@ def small_data() -> str:
 
 @pytest.fixture(scope="session")
 def medium_data() -> str:
-    """A supplied data set that is large enough to judge estimates and models by."""
+    """A supplied data set that is large enough to measure estimates and models by."""
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 

@@ -8,7 +8,8 @@ from tests.builders import at, deliver, product
 from topicmill import cli
 from topicmill.sources.inputs import SEARCH_REQUESTS
 
-RULES = "--block-lists {data}/block_list_updates.parquet --words {data}/blocked_word_updates.parquet"
+LISTS = "--block-lists {data}/block_list_updates.parquet"
+RULES = LISTS + " --words {data}/blocked_word_updates.parquet"
 MESSAGES = "--messages {data}/direct_messages.parquet"
 LINES = "--lines {data}/chat_lines.parquet"
 RECORDS = "--records {data}/topic_records.parquet"
@@ -22,12 +23,13 @@ RUNS = [
     ([f"moderate {MESSAGES} {RULES} --output {{out}} --mask '#'"], "delivered"),
     ([f"moderate-on-arrival {MESSAGES} {RULES} --output {{out}}"], "delivered"),
     ([f"backfill-moderation {MESSAGES} {RULES} --output {{out}} --first-day 2026-03-14"], "messages"),
+    ([f"audit-moderation {MESSAGES} {RULES} --removed {{out}}"], ""),
     ([f"republish-messages {MESSAGES} --output {{out}}"], ""),
     (["keep-block-lists --updates {data}/block_list_updates.parquet --output {out}"], "lists/changes"),
     (["keep-dictionary --updates {data}/blocked_word_updates.parquet --output {out}"], "words/changes"),
     (
         [
-            f"train-message-model {MESSAGES} --block-lists {{data}}/block_list_updates.parquet --model {{out}}/model",
+            f"train-message-model {MESSAGES} {LISTS} --output {{out}} --test-from 2026-03-12",
             f"score-messages {MESSAGES} --model {{out}}/model --output {{out}}/scores",
         ],
         "scores",
@@ -39,6 +41,7 @@ RUNS = [
     ([f"summarize-loads {LINES} --summaries {{out}}"], "changes"),
     (["load-products --table {data}/product_files.parquet --output {out}"], "products"),
     (["publish-bans --commands {data}/ban_commands.parquet --output {out}"], ""),
+    ([f"audit-products {FILES} {BANS} --removed {{out}}"], ""),
     ([f"keep-product-table {FILES} {BANS} --output {{out}}"], "products/changes"),
     ([f"keep-candidates {RECORDS} --output {{out}}"], "listings/changes"),
     (
@@ -58,6 +61,7 @@ RUNS = [
     (["compact-archive --source {data}/topic_records.parquet --archive {out}", "list-superseded --table {out}"], ""),
     (["capture-changes --feed {data}/user_changes.parquet --output {out} --topic-prefix db."], "records"),
     (["replicate-users --feed {data}/user_changes.parquet --table {out}"], "users/changes"),
+    (["write-user-history --feed {data}/user_changes.parquet --output {out}"], ""),
     ([f"expose-metrics {RECORDS} --output {{out}}"], "latest/changes"),
     (
         [
@@ -68,6 +72,7 @@ RUNS = [
     ),
     ([f"build-dashboards {SAMPLES} --output {{out}} --names disk_usage"], "disk_usage"),
     ([f"watch-brokers {SAMPLES} --output {{out}} --interval-seconds 30 --hold-seconds 0"], "states"),
+    ([f"write-alert-digests {SAMPLES} --output {{out}}"], "digests"),
     (["query --name top_users --data-dir {data} --output {out} --explain"], ""),
 ]
 

@@ -1,6 +1,7 @@
 """Scanning, mirroring, archiving and compacting topics. Damaged payloads are made up for the tests."""
 
 import json
+import os
 from random import Random
 
 import pytest
@@ -27,6 +28,15 @@ def test_a_scan_resumes_and_tells_redeliveries_from_new_records(spark, tmp_path)
     assert_same_rows(scan.report(), [("a", 0, 3, 2, 1, 3, 2, 9, at(9)), ("A", 0, 1, 1, 0, 1, 5, 5, at(5))])
 
 
+def test_a_file_that_arrives_with_an_old_date_is_still_read(spark, tmp_path):
+    for offset in (0, 1):
+        inbox = deliver(tmp_path / "inbox", TOPIC_RECORDS, [record(offset, "a", None)])
+        if offset:
+            os.utime(tmp_path / "inbox" / "part-1.parquet", (1e9, 1e9))
+        mirror = TopicMirror(spark, str(tmp_path / "mirror"), ["a"]).run(TOPIC_RECORDS.read_stream(spark, inbox))
+    assert mirror.target.read().count() == 2
+
+
 def test_the_mirror_changes_nothing_but_the_topic_prefix(spark, tmp_path, odd_data):
     mirror = TopicMirror(spark, str(tmp_path), ["metrics"], "site1.").run(TOPIC_RECORDS.stream(spark, odd_data))
     source = TOPIC_RECORDS.load(spark, odd_data).where("topic = 'metrics'").distinct()

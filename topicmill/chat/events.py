@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from topicmill.functions.time import from_epoch_millis
 from topicmill.operators.contracts import IS_INVALID, IS_VALID, Contract, decode_json
 from topicmill.session import cached
-from topicmill.sources.inputs import CHAT_LINES
+from topicmill.sources.inputs import CHAT_LINES, file_stream_reader
 from topicmill.sources.tables import BatchTable
 from topicmill.streaming.jobs import StreamJob
 
@@ -35,8 +35,8 @@ def chat_events(lines: DataFrame) -> DataFrame:
 
 def stream_text_files(spark: SparkSession, folder: str, batch_limit: int | None = None) -> DataFrame:
     """A folder of JSON-lines files as a stream of chat lines. Files carry no line or load numbers."""
-    reader = spark.readStream.option("maxFilesPerTrigger", batch_limit) if batch_limit else spark.readStream
-    return reader.text(folder).selectExpr("bigint(NULL) AS line_id", "int(NULL) AS batch_no", "value AS line_text")
+    lines = file_stream_reader(spark, batch_limit).text(folder)
+    return lines.selectExpr("bigint(NULL) AS line_id", "int(NULL) AS batch_no", "value AS line_text")
 
 
 class EventIngest(StreamJob):

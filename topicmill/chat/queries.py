@@ -12,7 +12,7 @@ EVENT_VIEW = "chat_events"
 
 
 def chat_line_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed table of events made from the stream of lines, which SQL can query as `EVENT_VIEW`."""
+    """The typed table of events made from the stream of lines, which SQL can query as `chat_events`."""
     job = EventIngest(spark, work_folder(spark, "chat-events")).run(CHAT_LINES.stream(spark, data_dir))
     job.events.read().createOrReplaceTempView(EVENT_VIEW)
     return spark.table(EVENT_VIEW)

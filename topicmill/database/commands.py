@@ -4,9 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from topicmill.database import capture, snapshots
+from topicmill.database import capture, changes, snapshots
 from topicmill.sources.inputs import USER_CHANGES
 from topicmill.sources.relational import CatalogSource, JdbcSource
+from topicmill.sources.tables import replace_table
 
 
 def poll_tables(
@@ -48,3 +49,8 @@ def replicate_users(
     """Keep a replica of the users table from its change feed."""
     job = capture.TableReplica(spark, table).take_snapshot(USER_CHANGES.read(spark, feed))
     job.run(USER_CHANGES.read_stream(spark, feed, batch_limit), every)
+
+
+def write_user_history(spark: SparkSession, feed: str, output: str) -> None:
+    """Replace the table of all versions of every user row."""
+    replace_table(changes.version_history(USER_CHANGES.read(spark, feed)), output)

@@ -9,10 +9,11 @@ from topicmill.marketplace.bans import BanHistory, BanTopic, issue_command
 from topicmill.marketplace.catalog import CatalogExport, CatalogTable
 from topicmill.marketplace.categories import CategoryModel, train_and_predict, with_words
 from topicmill.marketplace.products import ProductIngest, as_product_files, valid_products
-from topicmill.marketplace.publishing import BanFilter
+from topicmill.marketplace.publishing import BanFilter, audit_stages
 from topicmill.marketplace.recommendations import DEFAULT_SEED, PICK_COUNT, Recommender, newest_list
 from topicmill.marketplace.refresh import CandidateRefresh
 from topicmill.marketplace.search import answer_requests, search_raw_lines
+from topicmill.operators.evaluation import accuracy
 from topicmill.plans.marketplace_flow import MarketplaceFlow
 from topicmill.sources.filesystem import existing
 from topicmill.sources.inputs import BAN_COMMANDS, PRODUCT_FILES, SEARCH_REQUESTS, TOPIC_RECORDS
@@ -60,6 +61,11 @@ def filter_products(
     BanFilter(spark, output, BanHistory(bans, from_topics)).run(files, every)
 
 
+def audit_products(spark: SparkSession, files: str, bans: str, removed: str) -> DataFrame:
+    """Show the daily flow of product files through validation and bans, and store those that are removed."""
+    return audit_stages(PRODUCT_FILES.read(spark, files), BanHistory(bans).updates(spark), removed).orderBy("load_day")
+
+
 def export_catalog(
     spark: SparkSession, records: str, catalog: str, every: str | None = None, batch_limit: int | None = None
 ) -> None:
@@ -128,8 +134,9 @@ def run_marketplace(
 
 
 def train_category_model(spark: SparkSession, files: str, output: str) -> DataFrame:
-    """Learn categories from product texts. The model is stored under OUTPUT/model, its accuracy beside it."""
-    return train_and_predict(valid_products(PRODUCT_FILES.read(spark, files)), output)
+    """Learn categories from product texts. The model is stored under OUTPUT/model, and its held-out accuracy shown."""
+    predictions = train_and_predict(valid_products(PRODUCT_FILES.read(spark, files)), output)
+    return accuracy(predictions, "category", "predicted_category")
 
 
 def predict_categories(spark: SparkSession, files: str, model: str, output: str) -> DataFrame:

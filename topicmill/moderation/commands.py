@@ -2,11 +2,12 @@
 
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from topicmill.moderation import blocklists, delivery, prediction
+from topicmill.moderation import blocklists, delivery, prediction, reports
 from topicmill.moderation.messages import readable_messages, republish
 from topicmill.moderation.words import DEFAULT_MASK, WordDictionary
+from topicmill.operators.evaluation import area_under_roc
 from topicmill.sources.filesystem import existing
 from topicmill.sources.inputs import BLOCK_LIST_UPDATES, BLOCKED_WORD_UPDATES, DIRECT_MESSAGES
 from topicmill.sources.tables import replace_table
@@ -75,14 +76,28 @@ def keep_dictionary(spark: SparkSession, updates: str, output: str, every: str |
     WordDictionary(spark, output).run(BLOCKED_WORD_UPDATES.read_stream(spark, updates), every)
 
 
-def train_message_model(spark: SparkSession, messages: str, block_lists: str, model: str) -> None:
-    """Learn from the block lists which texts come from unwanted senders."""
-    records, list_updates = DIRECT_MESSAGES.read(spark, messages), BLOCK_LIST_UPDATES.read(spark, block_lists)
-    screened = delivery.screen_history(records, list_updates)
-    prediction.UnwantedTextModel(spark, model).train(prediction.labelled_messages(screened))
+def audit_moderation(spark: SparkSession, messages: str, block_lists: str, words: str, removed: str) -> DataFrame:
+    """Show the daily flow through the stages of moderation, and store the records that they remove."""
+    screened = _screened(spark, messages, block_lists)
+    return reports.audit_stages(screened, BLOCKED_WORD_UPDATES.read(spark, words), removed).orderBy("sent_day")
+
+
+def train_message_model(
+    spark: SparkSession, messages: str, block_lists: str, output: str, test_from: date
+) -> DataFrame:
+    """Learn which texts come from unwanted senders, and show how well that works from a UTC day on.
+
+    The earlier days are the training data. The model is stored under OUTPUT/model.
+    """
+    labelled = prediction.labelled_messages(_screened(spark, messages, block_lists))
+    return area_under_roc(prediction.train_and_score(labelled, test_from, output), "blocked", "score")
 
 
 def score_messages(spark: SparkSession, messages: str, model: str, output: str) -> None:
     """Score messages with a stored model of unwanted texts."""
     readable = readable_messages(DIRECT_MESSAGES.read(spark, messages))
     replace_table(prediction.UnwantedTextModel(spark, existing(spark, model)).score(readable), output)
+
+
+def _screened(spark: SparkSession, messages: str, block_lists: str) -> DataFrame:
+    return delivery.screen_history(DIRECT_MESSAGES.read(spark, messages), BLOCK_LIST_UPDATES.read(spark, block_lists))

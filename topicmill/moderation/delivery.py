@@ -67,7 +67,7 @@ class _Delivery(TopicJob):
         self.malformed_lists = BatchTable(spark, f"{folder}/malformed_lists", BLOCK_LIST_UPDATES.schema)
 
     def deliver(self, records: DataFrame, lists: DataFrame, word_updates: DataFrame, batch_id: int) -> None:
-        """Judge one batch of records by the given rules and write the outcome."""
+        """Moderate one batch of records by the given rules and write the outcome."""
         with cached(lists), cached(screen(records, lists).drop("block_list")) as screened:
             passed = with_hits(screened.where(IS_DELIVERED), word_updates)
             self.delivered.append(encode_messages(passed.withColumn("message", masked_message(self.mask))), batch_id)

@@ -6,11 +6,13 @@ scoring needs no shuffle and works on streams.
 """
 
 import json
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicmill.functions.text import distinct_words
+from topicmill.functions.time import utc_date
 from topicmill.moderation.delivery import IS_BLOCKED, IS_MESSAGE
 from topicmill.operators.evaluation import area_under_roc
 from topicmill.session import materialize
@@ -64,8 +66,9 @@ def _buckets() -> Column:
     return F.array_append(hashed, BIAS_BUCKET)
 
 
-def train_and_score(labelled: DataFrame, is_training: Column, folder: str) -> DataFrame:
-    """Train on some messages and score the others. The model, the scores and their quality are stored."""
+def train_and_score(labelled: DataFrame, test_from: date, folder: str) -> DataFrame:
+    """Train on the messages before a UTC day and score the others. Stores the model, scores and their quality."""
+    is_training = utc_date("log_time") < test_from
     labelled = materialize(labelled)
     model = UnwantedTextModel(labelled.sparkSession, f"{folder}/model")
     model.train(labelled.where(is_training))

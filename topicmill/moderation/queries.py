@@ -1,6 +1,6 @@
 """The moderation jobs run over a folder of input tables. Outputs go to the session's shared folder."""
 
-from datetime import UTC, datetime
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +9,8 @@ from topicmill.moderation import blocklists, delivery, messages, prediction, rep
 from topicmill.session import work_folder
 from topicmill.sources.inputs import BLOCK_LIST_UPDATES, BLOCKED_WORD_UPDATES, DIRECT_MESSAGES, POSITION
 
-TRAIN_BEFORE = datetime(2026, 3, 12, tzinfo=UTC)
+# The first UTC day whose messages are scored instead of trained on.
+TEST_FROM = date(2026, 3, 12)
 
 
 def chat_moderation_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,9 +111,9 @@ def moderation_rule_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def blocked_message_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scores for the messages from `TRAIN_BEFORE` on, by a model of the earlier ones."""
+    """Scores for the newer messages, by a model of which older ones were blocked."""
     labelled = prediction.labelled_messages(_screened(spark, data_dir))
-    return prediction.train_and_score(labelled, F.col("log_time") < TRAIN_BEFORE, work_folder(spark, "unwanted-texts"))
+    return prediction.train_and_score(labelled, TEST_FROM, work_folder(spark, "unwanted-texts"))
 
 
 def _screened(spark: SparkSession, data_dir: str) -> DataFrame:

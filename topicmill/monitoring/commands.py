@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import SparkSession
 
 from topicmill.monitoring import alerting, bundles, dashboards, exporter, rollup
-from topicmill.monitoring.alerts import SERVICE_DOWN
+from topicmill.monitoring.alerts import SERVICE_DOWN, replay, write_digests
 from topicmill.sources.inputs import BEAN_READINGS, EXPORTER_RULES, METRIC_SAMPLES, TOPIC_RECORDS
 from topicmill.topics.registry import METRICS_TOPIC
 
@@ -58,3 +58,8 @@ def watch_brokers(
     """Store a notice when a broker has been down or silent for the hold time, and one when it recovers."""
     rule = replace(SERVICE_DOWN, interval=timedelta(seconds=interval_seconds), hold=timedelta(seconds=hold_seconds))
     alerting.AlertWatch(spark, output, rule).run(METRIC_SAMPLES.read_stream(spark, samples, batch_limit), every)
+
+
+def write_alert_digests(spark: SparkSession, samples: str, output: str) -> None:
+    """Replay the service-down rule and store one digest for each minute in which alerts changed."""
+    write_digests(replay(METRIC_SAMPLES.read(spark, samples)), output)

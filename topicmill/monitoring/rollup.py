@@ -27,6 +27,10 @@ class HourlyRollup(StreamJob):
             f"{_SERIES_SCHEMA}, sampled_at timestamp, sample_value double, epoch_hour bigint",
             partition_by=["epoch_hour"],
         )
+        # Which batches hold samples of which hour.
+        self.holdings = KeyedTable(
+            spark, f"{folder}/holdings", "epoch_hour bigint, holder bigint", ["epoch_hour", "holder"]
+        )
         self.hours = KeyedTable(
             spark,
             f"{folder}/hours",
@@ -55,9 +59,12 @@ class HourlyRollup(StreamJob):
     def _touched_samples(self, batch_id: int) -> DataFrame:
         """All samples so far of the series and hours in which this batch has any."""
         new = self.samples.read_batch(batch_id)
-        if not self.samples.batches(before=batch_id):
+        if batch_id == 0:
             return new
-        # One number per folder just written; as literals they keep Spark out of all other folders.
-        touched_hours = new.agg(F.collect_set("epoch_hour")).first()[0]
-        earlier = self.samples.read(before=batch_id).where(F.col("epoch_hour").isin(touched_hours))
+        previous = self.samples.read_batch(batch_id - 1).select("epoch_hour").distinct()
+        self.holdings.upsert(previous.selectExpr("epoch_hour", f"{batch_id - 1}L AS holder"), batch_id - 1)
+        # Each number stands for at least one folder. As literals they keep Spark out of all other folders.
+        held = self.holdings.read(before=batch_id, among=new.select("epoch_hour"))
+        holders, hours = held.agg(F.collect_set("holder"), F.collect_set("epoch_hour")).first()
+        earlier = self.samples.read_batches(holders).where(F.col("epoch_hour").isin(hours)).select(*new.columns)
         return one_per_time(new.union(with_keys_in(earlier, new, [*SERIES, "epoch_hour"])))

@@ -128,10 +128,10 @@ def _has_kind(opened: str, shape: T.DataType) -> str:
 
 def _conforms(variant: str, shape: T.DataType, depth: int) -> str:
     if not isinstance(shape, _CONTAINERS):
-        return f"({_is_absent(variant)} OR {_has_kind(variant, shape)})"
+        return f"({_has_kind(variant, shape)} OR {_is_absent(variant)})"
     inner = f"inner{depth}"
     fits = f"{inner} IS NOT NULL AND {_contents_conform(inner, shape, depth + 1)}"
-    return f"({_is_absent(variant)} OR forall(array({_opened(variant, shape)}), {inner} -> {fits}))"
+    return f"(forall(array({_opened(variant, shape)}), {inner} -> {fits}) OR {_is_absent(variant)})"
 
 
 def _contents_conform(opened: str, shape: T.DataType, depth: int) -> str:

@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from topicmill.settings import BATCH_GIGABYTES
@@ -27,6 +28,17 @@ BYTES_PER_PARSING_TASK = 128 * 1024
 SMALL_FILE_BYTES = 128 * 1024 * 1024
 
 
+def file_stream_reader(spark: SparkSession, batch_limit: int | None = None) -> DataStreamReader:
+    """A reader whose micro-batches are limited to `batch_limit` files, or else by size.
+
+    It takes files of any age. Spark would skip one that is copied in with a date over a week old.
+    """
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    if batch_limit:
+        return reader.option("maxFilesPerTrigger", batch_limit)
+    return reader.option("maxBytesPerTrigger", BATCH_GIGABYTES.of(spark) * 1024**3)
+
+
 @dataclass(frozen=True)
 class Input:
     """One kind of input. It can lie in a Parquet file, in a folder of them, or in a Kafka topic.
@@ -58,11 +70,7 @@ class Input:
         """
         if kafka.is_address(location):
             return kafka.load(spark.readStream, location, self.schema, batch_limit)
-        reader = spark.readStream.schema(f"{self.schema}, {BATCH} bigint")
-        if batch_limit:
-            reader = reader.option("maxFilesPerTrigger", batch_limit)
-        else:
-            reader = reader.option("maxBytesPerTrigger", BATCH_GIGABYTES.of(spark) * 1024**3)
+        reader = file_stream_reader(spark, batch_limit).schema(f"{self.schema}, {BATCH} bigint")
         # A file stream takes a folder or a pattern, so a single file is named by a pattern.
         folder, slash, name = location.rpartition("/")
         path = location if Location(spark, location).file_size() is None else f"{folder}{slash}{{{name}}}"
