@@ -39,7 +39,7 @@ def test_a_later_bundle_replaces_one_metric_and_keeps_the_other(spark, tmp_path)
 
 
 def test_entries_keep_their_written_place_and_of_a_repeated_key_the_last_counts(spark):
-    text = '{"z": {"Name": "first"}, "k": 7, "a": null, "k": {"Name": "old", "Name": "last", "Value": 1e2}}'
+    text = '{"z": {"Name": "first"}, "k": 7, "a": null, "k": {"Value": "old", "Name": "last", "Value": 1e2}}'
     entries = bundles.bundle_entries(bundles.check_bundles(frame(TOPIC_RECORDS, [bundle_record(0, text)])))
     expected = [(1, "first", None), (4, "last", 100.0)]
     assert_same_rows(entries.select("entry_no", "metric_name", "metric_value"), expected)

@@ -15,6 +15,7 @@ from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 
+from topicmill.plans.inspection import hazards, plan_text, shuffle_count
 from topicmill.session import build_session
 from topicmill.sources.tables import replace_table
 
@@ -39,7 +40,7 @@ def query(spark: SparkSession, name: str, data_dir: str, output: str | None = No
         raise SystemExit(f"There is no query {name!r}. Choose from: {', '.join(queries)}")
     result = queries[name](spark, data_dir)
     if explain:
-        result.explain("formatted")
+        print(plan_text(result), f"Shuffles: {shuffle_count(result)}", *hazards(result), sep="\n")
     return replace_table(result, output) if output else result
 
 

@@ -29,14 +29,14 @@ def withheld_messages(screened: DataFrame) -> DataFrame:
 
 def word_usage(messages: DataFrame, word_updates: DataFrame) -> DataFrame:
     """How often, in how many messages and by how many senders each word was used while it was blocked."""
-    occurrences = with_hits(messages, word_updates).selectExpr(
-        "from_user",
-        "log_time",
-        "inline(transform(hits, (word, place) -> (word, array_position(hits, word) = place + 1))) AS (word, is_first)",
-    )
-    return occurrences.groupBy("word").agg(
-        F.count("*").alias("hit_count"),
-        F.count_if("is_first").alias("message_count"),
+    # Every occurrence, and after them each of the message's words once more to count the message by.
+    words = """inline(concat(
+        transform(hits, word -> (word, true AS is_hit)),
+        transform(array_distinct(hits), word -> (word, false AS is_hit)))) AS (word, is_hit)"""
+    uses = with_hits(messages, word_updates).selectExpr("from_user", "log_time", words)
+    return uses.groupBy("word").agg(
+        F.expr("count_if(is_hit) AS hit_count"),
+        F.expr("count_if(NOT is_hit) AS message_count"),
         F.count_distinct("from_user").alias("sender_count"),
         F.max("log_time").alias("last_hit"),
     )

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from topicmill.functions.json import read_members
 from topicmill.functions.text import has_content, six_decimals, utf8_text
 from topicmill.operators.contracts import IS_INVALID, IS_VALID, Contract, decode_json
 from topicmill.sources.inputs import POSITION
@@ -27,7 +28,7 @@ def bundle_entries(checked: DataFrame) -> DataFrame:
     """One row per entry with a name. `entry_no` is its place in the bundle as written; its key means nothing."""
     # A variant sorts its members, so their written order comes from reading the text as a map.
     as_written = checked.where(IS_VALID).selectExpr(
-        *POSITION, "explode(array(map_entries(from_json(json_text, 'map<string, variant>')))) AS written"
+        *POSITION, "explode(array(map_entries(from_json(json_text, 'map<string, string>')))) AS written"
     )
     is_overridden = "array_contains(slice(written.key, place + 2, size(written)), entry.key)"
     last_of_each_key = f"""if(
@@ -35,8 +36,8 @@ def bundle_entries(checked: DataFrame) -> DataFrame:
         written.value,
         transform(written, (entry, place) -> if({is_overridden}, NULL, entry.value)))"""
     return (
-        as_written.selectExpr(*POSITION, f"posexplode(try_cast({last_of_each_key} AS array<{ENTRY_SHAPE}>))")
-        .selectExpr(*POSITION, "pos + 1", "col.*")
+        as_written.selectExpr(*POSITION, f"posexplode({last_of_each_key}) AS (place, entry)")
+        .select(*POSITION, F.col("place") + 1, read_members(F.col("entry"), ENTRY_SHAPE))
         .toDF(*POSITION, "entry_no", *METRIC_COLUMNS)
         .where(has_content(F.col("metric_name")))
     )

@@ -114,8 +114,10 @@ def count_values(samples: DataFrame, labels: Sequence[str]) -> DataFrame:
 def label_values(samples: DataFrame) -> DataFrame:
     """Every value of every label of every metric, with its number of series and when it was last seen."""
     series = samples.groupBy("metric_name", label_entries().alias("entries")).agg(F.max("sampled_at").alias("seen"))
+    # From a plain `inline` Spark infers a filter that would sort the labels of every sample twice more.
     return (
-        series.selectExpr("metric_name", "inline(entries) AS (label_name, label_value)", "seen")
+        series.selectExpr("metric_name", "inline_outer(entries) AS (label_name, label_value)", "seen")
+        .where("label_name IS NOT NULL")
         .groupBy("metric_name", "label_name", "label_value")
         .agg(F.count("*").alias("series_count"), F.max("seen").alias("last_seen"))
     )
