@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -37,14 +37,19 @@ PREFERRED_SETTINGS = {
 def build_session(app_name: str = "topicmill", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session with the settings that the jobs are tuned for. `settings` beat them all."""
     spark = SparkSession.builder.appName(app_name).config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
-    _set_preferred(spark)
+    _set_unless_chosen(spark, PREFERRED_SETTINGS)
     return spark
 
 
-@contextmanager
-def preferred_settings(spark: SparkSession) -> Iterator[None]:
+def preferred_settings(spark: SparkSession) -> AbstractContextManager[None]:
     """Lend `PREFERRED_SETTINGS` to a session that was built elsewhere. Streams and caches begun inside keep them."""
-    lent = _set_preferred(spark)
+    return lent_settings(spark, PREFERRED_SETTINGS)
+
+
+@contextmanager
+def lent_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Put those `settings` in force for a `with` block that the deployment has not chosen itself."""
+    lent = _set_unless_chosen(spark, settings)
     try:
         yield
     finally:
@@ -52,10 +57,10 @@ def preferred_settings(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(name)
 
 
-def _set_preferred(spark: SparkSession) -> list[str]:
-    unset = [name for name in PREFERRED_SETTINGS if spark.conf.get(name, None) is None]
+def _set_unless_chosen(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, PREFERRED_SETTINGS[name])
+        spark.conf.set(name, settings[name])
     return unset
 
 
@@ -74,9 +79,14 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def run_folder(spark: SparkSession) -> str:
+    """The folder with all intermediate results of this application. It is disposable once the application has ended."""
+    return f"{shared_folder(spark)}/run-{spark.sparkContext.applicationId}"
+
+
 def work_folder(spark: SparkSession, purpose: str) -> str:
-    """A path under the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """A path under the run's folder that nothing else uses."""
+    return f"{run_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def no_rows(spark: SparkSession, schema: str | StructType) -> DataFrame:
