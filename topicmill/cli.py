@@ -7,32 +7,38 @@ first rows are printed.
 import argparse
 import inspect
 import logging
+import sys
 from collections.abc import Callable, Sequence
 from datetime import date
 from importlib import import_module
-from types import NoneType, UnionType
+from types import ModuleType, NoneType, UnionType
 from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 
 from topicmill.plans.inspection import hazards, plan_text, shuffle_count
-from topicmill.session import build_session
+from topicmill.session import build_session, has_shared_folder, run_folder
+from topicmill.sources.filesystem import Location
 from topicmill.sources.tables import replace_table
 
 PACKAGES = ("moderation", "chat", "marketplace", "topics", "database", "monitoring")
 
 
-def public_functions(module_name: str) -> dict[str, Callable]:
-    """The functions that the modules of this name define in all packages, such as all `queries`."""
-    modules = [import_module(f"topicmill.{package}.{module_name}") for package in PACKAGES]
+def functions_of(module: ModuleType) -> dict[str, Callable]:
+    """The public functions that a module itself defines."""
     return {
         name: function
-        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }
 
 
+def public_functions(module_name: str) -> dict[str, Callable]:
+    """The functions that the modules of this name define in all packages, such as all `queries`."""
+    modules = [import_module(f"topicmill.{package}.{module_name}") for package in PACKAGES]
+    return {name: function for module in modules for name, function in functions_of(module).items()}
+
+
 def query(spark: SparkSession, name: str, data_dir: str, output: str | None = None, explain: bool = False) -> DataFrame:
     """Run one of the ready-made queries over a folder of input tables, optionally storing its result."""
     queries = public_functions("queries")
@@ -46,10 +52,16 @@ def query(spark: SparkSession, name: str, data_dir: str, output: str | None = No
 
 def build_parser() -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
-    parser = argparse.ArgumentParser(prog="topicmill", description="Spark jobs for keyed event streams.")
+    commands = {**public_functions("commands"), "query": query}
+    return parser_for(commands, "topicmill", "Spark jobs for keyed event streams.")
+
+
+def parser_for(commands: dict[str, Callable], program: str, description: str) -> argparse.ArgumentParser:
+    """A parser with one subcommand for each of `commands`."""
+    parser = argparse.ArgumentParser(prog=program, description=description)
     parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows of a result to print")
     subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for name, command in {**public_functions("commands"), "query": query}.items():
+    for name, command in commands.items():
         about = inspect.getdoc(command)
         options = subcommands.add_parser(name.replace("_", "-"), help=about.splitlines()[0], description=about)
         options.set_defaults(command=command)
@@ -71,11 +83,19 @@ def _option_settings(parameter: inspect.Parameter) -> dict:
     return {**settings, "default": parameter.default, "help": "default: %(default)r"}
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the command that the arguments name."""
+def run(parser: argparse.ArgumentParser, arguments: Sequence[str] | None) -> None:
+    """Run the command of `parser` that the arguments name, and say where it left intermediate results."""
     logging.basicConfig(level=logging.WARNING, format="%(levelname)s %(name)s: %(message)s")
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(parser.parse_args(arguments))
     command, shown_rows = options.pop("command"), options.pop("show")
-    result = command(build_session(f"topicmill {command.__name__}"), **options)
+    spark = build_session(f"topicmill {command.__name__}")
+    result = command(spark, **options)
     if result is not None:
         result.show(shown_rows, truncate=80)
+    if has_shared_folder(spark) and Location(spark, run_folder(spark)).children():
+        print(f"Intermediate results, which may now be deleted: {run_folder(spark)}", file=sys.stderr)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the command that the arguments name."""
+    run(build_parser(), arguments)

@@ -64,6 +64,11 @@ def _set_unless_chosen(spark: SparkSession, settings: Mapping[str, str]) -> list
     return unset
 
 
+def has_shared_folder(spark: SparkSession) -> bool:
+    """Whether a shared folder was named or has been made."""
+    return bool(spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir())
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`, which every executor can reach.
 
