@@ -142,10 +142,9 @@ def _block_sampler(seeds: list[int]) -> Callable[[pa.Table], pa.Table]:
         by_size = [("size", "descending"), ("key.doc_id", "ascending"), ("key.text_hash", "ascending")]
         block = block.take(pc.sort_indices(block.flatten(), by_size))
         random = np.random.default_rng([*seeds, *(abs(part or 0) for part in block["key"][0].as_py().values())])
-        rows, chances = block["rows"].to_numpy(), block["chance"].to_pylist()
+        rows, chances = np.array(block["rows"], float), block["chance"].to_numpy().copy()
         words = block["size"].to_numpy() * rows
-        undecided = _fly(chances, words.tolist(), rows.tolist(), random)
-        chances = np.array(chances)
+        undecided = _fly(chances, words, rows, random)
         if block["blocks"][0].as_py() == 1:
             chances[undecided] = _land(chances[undecided], words[undecided], rows[undecided])
         return block.drop_columns("chance").append_column("chance", pa.array(chances))
@@ -153,30 +152,40 @@ def _block_sampler(seeds: list[int]) -> Callable[[pa.Table], pa.Table]:
     return sample
 
 
-def _fly(chances: list[float], words: list[int], rows: list[int], random: np.random.Generator) -> list[int]:
+def _fly(chances: np.ndarray, words: np.ndarray, rows: np.ndarray, random: np.random.Generator) -> np.ndarray:
     """Move `chances` to 0 or 1 in place, keeping their expectations and both totals. Returns the undecided units.
 
-    Each step takes the two largest undecided units and the smallest, so that few large ones are left for the landing.
+    The units come largest first, and each step aims at the first undecided one, so that small ones are left to land.
     """
-    undecided = [unit for unit, chance in enumerate(chances) if 0 < chance < 1]
+    undecided = np.flatnonzero((chances > 0) & (chances < 1))
     while len(undecided) > LANDING_DOCUMENTS:
-        a, b, c = undecided[0], undecided[1], undecided[-1]
-        # The cross product of the two constraints spans their null space.
-        slopes = [words[left] * rows[right] - words[right] * rows[left] for left, right in ((b, c), (c, a), (a, b))]
-        moves = [(unit, slope) for unit, slope in zip((a, b, c), slopes) if slope] or [(a, rows[b]), (b, -rows[a])]
-        forward = min((1 - chances[unit] if slope > 0 else chances[unit]) / abs(slope) for unit, slope in moves)
-        backward = min((chances[unit] if slope > 0 else 1 - chances[unit]) / abs(slope) for unit, slope in moves)
-        step = forward if random.random() * (forward + backward) < backward else -backward
-        for unit, slope in moves:
-            chances[unit] += step * slope
-        for place in (-1, 1, 0):
-            unit = undecided[place]
-            if not DECIDED_WITHIN < chances[unit] < 1 - DECIDED_WITHIN:
-                chances[unit] = float(round(chances[unit]))
-                del undecided[place]
+        now = chances[undecided]
+        slopes = _null_direction(now * (1 - now), words[undecided], rows[undecided])
+        to_one, to_zero = slopes / (1 - now), slopes / now
+        forward, backward = 1 / max(to_one.max(), -to_zero.min()), 1 / max(to_zero.max(), -to_one.min())
+        now += slopes * (forward if random.random() * (forward + backward) < backward else -backward)
+        still_open = np.abs(now - 0.5) < 0.5 - DECIDED_WITHIN
+        chances[undecided] = np.where(still_open, now, now > 0.5)
+        undecided = undecided[still_open]
     return undecided
 
 
+def _null_direction(room: np.ndarray, words: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """Slopes that change neither total: the first unit moves, and the others make up for it as they have `room`."""
+    room[0] = 0
+    by_rows = room * rows / (room @ rows**2)
+    excess = words - (by_rows @ words) * rows
+    spread = room @ excess**2
+    if spread > DECIDED_WITHIN * (room @ words**2):
+        slopes = -rows[0] * by_rows - excess[0] / spread * room * excess
+        slopes[0] = 1
+    else:
+        # The others all have the same size, so any two of them can trade chances.
+        slopes = np.zeros(len(rows))
+        slopes[1:3] = rows[2], -rows[1]
+    return slopes
+
+
 def _land(chances: np.ndarray, words: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """The rounding of `chances` that comes nearest to their words, and among those to their documents."""
     roundings = np.arange(2 ** len(chances))[:, None] >> np.arange(len(chances)) & 1
