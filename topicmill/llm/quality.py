@@ -22,6 +22,8 @@ from topicmill.llm.words import Words, ngram_hashes, scramble, split_words
 WORD_NGRAMS, WORD_FEATURES = (1, 2), 1 << 19
 SHAPE_NGRAMS, SHAPE_FEATURES = (1, 2, 3, 4), 1 << 17
 FEATURES = WORD_FEATURES + SHAPE_FEATURES
+# The length that a family's vector approaches, and the damping that keeps a few n-grams from weighing as much as many.
+WORD_SCALE, SHAPE_SCALE = (1, 400), (2, 10)
 
 # A word's shape says which of these kinds of bytes it holds. All other ASCII characters are one further kind.
 NON_ASCII = bytes(range(128, 256))
@@ -146,10 +148,10 @@ def _shapes(words: Words) -> np.ndarray:
 
 
 def _scaled(features: np.ndarray, ratios: np.ndarray) -> np.ndarray:
-    """A text's indicators times their ratios. Words and shapes each get unit length, however long the text is."""
+    """A text's indicators times their ratios. Words and shapes each have a bounded length, however long the text."""
     values, first_shape = ratios[features], np.searchsorted(features, WORD_FEATURES)
-    for family in (values[:first_shape], values[first_shape:]):
-        family /= np.sqrt(family @ family) or 1
+    for family, (length, damping) in zip((values[:first_shape], values[first_shape:]), (WORD_SCALE, SHAPE_SCALE)):
+        family *= length / np.sqrt(family @ family + damping)
     return values
 
 
