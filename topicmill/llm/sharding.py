@@ -38,7 +38,9 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 0, bucket_byte
 
     drawn, bucket, arrival, plan = (unused_name(docs, name) for name in ("drawn", "bucket", "arrival", "plan"))
     places = fisher_yates_places(F.col("total").cast("int"), F.xxhash64(F.lit(seed), "part"))
-    plans = layout.select(F.col("part").alias(bucket), F.struct("before", places.alias("places")).alias(plan))
+    plans = layout.repartition("part").select(
+        F.col("part").alias(bucket), F.struct("before", places.alias("places")).alias(plan)
+    )
     position = F.col(plan).before + F.element_at(F.col(plan).places, F.col(arrival))
     shard = F.call_function("div", position * shards, F.lit(max(rows, 1)))
     shard_start = F.call_function("div", shard * rows + (shards - 1), F.lit(shards))
@@ -88,11 +90,13 @@ def fisher_yates_places(size: Column, seed: Column) -> Column:
             F.slice(moves, 1, size),
             lambda targets, _: F.transform(targets, lambda target: F.get(targets, target)),
         )
-        # An item that no later step displaces stays at its drawn place, which is not after its own step.
-        return F.transform(
-            F.slice(moves, size + 1, size),
-            lambda target, step: F.when(target > step, F.get(resting, target)).otherwise(target),
-        )
+        first_moves = F.slice(moves, size + 1, size)
+
+        def final_places(rests: Column) -> Column:
+            # An item that no later step displaces stays at its drawn place, which is not after its own step.
+            return F.transform(first_moves, lambda to, step: F.when(to > step, F.get(rests, to)).otherwise(to))
+
+        return let(resting, final_places)
 
     by_place = F.sort_array(F.flatten(F.transform(F.sequence(F.lit(0), size - 1), visits)))
     return let(let(by_place, next_places), follow)
