@@ -179,17 +179,18 @@ def _fit(texts: Sequence[np.ndarray], good: np.ndarray, cost: float) -> QualityM
     ratios = good_counts - bad_counts
 
     values, signs = [_scaled(features, ratios) for features in texts], np.where(good, 1.0, -1.0).tolist()
-    weights, bias, duals = np.zeros(FEATURES), 0.0, [0.0] * len(texts)
+    # The bias stays at the mean label, so that a text with little evidence is judged by the shares of the classes.
+    weights, bias, duals = np.zeros(FEATURES), float(np.mean(signs)), [0.0] * len(texts)
     random = np.random.default_rng(0)
     for _ in range(MAX_EPOCHS):
         violation = 0.0
         for row in random.permutation(len(texts)).tolist():
             gradient = signs[row] * (weights.take(texts[row]) @ values[row] + bias) - 1
             if (gradient < 0 and duals[row] < cost) or (gradient > 0 and duals[row] > 0):
-                dual = min(max(duals[row] - gradient / (values[row] @ values[row] + 1), 0.0), cost)
+                dual = min(max(duals[row] - gradient / (values[row] @ values[row] or 1), 0.0), cost)
                 change, duals[row] = (dual - duals[row]) * signs[row], dual
                 weights[texts[row]] += change * values[row]
-                bias, violation = bias + change, max(violation, abs(gradient))
+                violation = max(violation, abs(gradient))
         if violation < TOLERANCE:
             break
     return QualityModel(ratios, weights, bias)
