@@ -17,10 +17,8 @@ from pyspark.sql import functions as F
 
 from topicmill.functions.keys import sort_key
 from topicmill.operators.joins import join_groups
-from topicmill.settings import SLICE_ROWS
+from topicmill.settings import MAX_CUTS, SLICE_ROWS
 
-# Bounds what is collected and what is broadcast, whatever the size of the input.
-MAX_CUTS = 8_192
 # Sampling several rows per slice makes the slices about equally long.
 SAMPLES_PER_SLICE = 8
 
@@ -93,7 +91,7 @@ def _running(
     windowed = valued.withColumn("_slice", F.when(cuts.is_hot(), cuts.slice_number())).withColumn(
         into, within(*keys, "_slice")
     )
-    return join_groups(windowed, F.broadcast(carries), [*keys, "_slice"], "left").select(
+    return join_groups(windowed, carries, [*keys, "_slice"], "left").select(
         *rows.columns, fold.with_carry(F.col(into), F.col("_carry")).alias(into)
     )
 
@@ -133,7 +131,7 @@ def _sample_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
         .where(f"pmod(xxhash64({place}), {slice_rows // per_slice}) = 0")
         .distinct()
         .orderBy(F.expr(f"hash({place})"))
-        .limit(MAX_CUTS * per_slice)
+        .limit(MAX_CUTS.of(rows.sparkSession) * per_slice)
         .groupBy(F.xxhash64(*keys).alias("key_hash"))
         .agg(F.expr(f"filter(sort_array(collect_list(({place}))), (cut, i) -> (i + 1) % {per_slice} = 0) AS cuts"))
         .where("size(cuts) > 1")

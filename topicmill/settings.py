@@ -20,6 +20,9 @@ class Setting:
 # The least average number of rows in one slice of a hot key.
 SLICE_ROWS = Setting("spark.topicmill.hotKeys.sliceRows", 20_000)
 
+# The most cuts through hot keys, which bounds what is collected. A slice has at least this fraction of all rows.
+MAX_CUTS = Setting("spark.topicmill.hotKeys.maxCuts", 32_768)
+
 # The longest word history that is sent to every task; a longer one is joined instead.
 INLINE_WORD_UPDATES = Setting("spark.topicmill.words.inlineUpdates", 5_000)
 

@@ -1,5 +1,6 @@
 """The few file operations that jobs need, on any file system that Spark can reach."""
 
+from py4j.java_gateway import JavaObject, get_java_class
 from pyspark.sql import SparkSession
 
 
@@ -23,6 +24,20 @@ class Location:
         """The size in bytes, or None if this is not a file."""
         return self._files.getFileStatus(self._path).getLen() if self._files.isFile(self._path) else None
 
+    def total_size(self) -> int:
+        """The bytes of all files under this path."""
+        return self._files.getContentSummary(self._path).getLength()
+
+    def files(self) -> JavaObject:
+        """A Java collection with the path of this file, or with those of the files directly inside this folder."""
+        jvm = self._spark._jvm
+        hadoop, guava = jvm.org.apache.hadoop, jvm.com.google.common
+        found = hadoop.util.functional.RemoteIterators.toList(self._files.listFiles(self._path, False))
+        statuses = guava.collect.Iterables.toArray(found, get_java_class(hadoop.fs.FileStatus))
+        paths = jvm.scala.Predef.genericWrapArray(hadoop.fs.FileUtil.stat2Paths(statuses))
+        paths = jvm.scala.jdk.javaapi.CollectionConverters.asJavaCollection(paths)
+        return guava.collect.Collections2.transform(paths, guava.base.Functions.toStringFunction())
+
     def children(self) -> list[str]:
         """The names directly inside this folder; none if it does not exist."""
         if not self.exists():
@@ -41,6 +56,12 @@ class Location:
         """Create an empty file unless it exists."""
         self._files.createNewFile(self._path)
 
+    def copy_to(self, path: str) -> None:
+        """Copy this file to a path that is still free."""
+        target, settings = Location(self._spark, path), self._spark._jsc.hadoopConfiguration()
+        copy = self._spark._jvm.org.apache.hadoop.fs.FileUtil.copy
+        copy(self._files, self._path, target._files, target._path, False, False, settings)
+
     def rename_to(self, path: str) -> None:
         """Give this folder a name that is still free."""
         target = Location(self._spark, path)

@@ -7,7 +7,7 @@ overwritten; `superseded_folders` tells a retention policy which folders no read
 """
 
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date
 from functools import partial
 
@@ -33,6 +33,11 @@ KEEP_LEAST: Merge = partial(reduce_per_key, aggregate=F.min)
 KEEP_GREATEST: Merge = partial(reduce_per_key, aggregate=F.max)
 
 
+def keep_all(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The merge for a table whose readers do not mind a key that occurs more than once."""
+    return rows
+
+
 def keep_latest(*order: str) -> Merge:
     """The merge in which the last row by `order` wins, whenever it arrived."""
     return partial(latest_per_key, order=order)
@@ -74,22 +79,53 @@ class BatchTable:
         """Where a batch lies once it is committed."""
         return f"{self.path}/{BATCH}={batch_id}"
 
-    def append(self, rows: DataFrame, batch_id: int, before_commit: Callable[[str], None] | None = None) -> None:
-        """Commit `rows` as a batch, unless that batch is already there.
+    def has_batch(self, batch_id: int) -> bool:
+        """Whether a batch is committed."""
+        return Location(self.spark, self.folder_of(batch_id)).exists()
+
+    def bytes_of(self, batch_id: int) -> int:
+        """The size of a committed batch."""
+        return Location(self.spark, self.folder_of(batch_id)).total_size()
+
+    def note(self, batch_id: int, name: str) -> int | None:
+        """One of the numbers that a batch was committed with."""
+        files, prefix = Location(self.spark, self.folder_of(batch_id)).children(), f"_{name}_"
+        return next((int(file.removeprefix(prefix)) for file in files if file.startswith(prefix)), None)
+
+    def append(
+        self,
+        rows: DataFrame,
+        batch_id: int,
+        before_commit: Callable[[str], None] | None = None,
+        notes: Mapping[str, int] | None = None,
+    ) -> None:
+        """Commit `rows` as a batch, with some named numbers as `notes`, unless that batch is already there.
 
         `before_commit` is given the folder just written. If it raises, readers never see the batch.
         """
-        if Location(self.spark, self.folder_of(batch_id)).exists():
+        if self.has_batch(batch_id):
             return
         rows = rows.select(*self.schema.names)
         if self.partition_by and self.rebalance:
             rows = rows.hint("rebalance", *self.partition_by)
         pending = f"{self.path}/_pending-{uuid.uuid4().hex}"
         rows.write.format(self.file_format).partitionBy(*self.partition_by).save(pending)
+        for name, number in (notes or {}).items():
+            Location(self.spark, f"{pending}/_{name}_{number}").touch()
         if before_commit:
             before_commit(pending)
         Location(self.spark, pending).rename_to(self.folder_of(batch_id))
 
+    def take_out(self, rows: DataFrame, condition: str, keys: Sequence[str], batch_id: int) -> DataFrame:
+        """Commit the `rows` that meet `condition` as a batch, and return all others.
+
+        The commit is the decision. A retry abides by it even if the condition now holds for other rows.
+        """
+        if self.has_batch(batch_id):
+            return rows.join(self.read_batch(batch_id), list(keys), "left_anti")
+        self.append(rows.where(condition), batch_id)
+        return rows.where(f"({condition}) IS NOT TRUE")
+
     def append_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Append the rows whose keys the table does not hold yet, so that a rerun adds nothing."""
         self.append(rows.join(self.read(), list(keys), "left_anti"), self.next_batch())
@@ -131,10 +167,16 @@ class BatchTable:
 class VersionedTable(BatchTable):
     """A table in which each batch replaces all earlier ones."""
 
-    def append(self, rows: DataFrame, batch_id: int, before_commit: Callable[[str], None] | None = None) -> None:
+    def append(
+        self,
+        rows: DataFrame,
+        batch_id: int,
+        before_commit: Callable[[str], None] | None = None,
+        notes: Mapping[str, int] | None = None,
+    ) -> None:
         """Commit `rows` as the version with this id, unless it is already there."""
+        super().append(rows, batch_id, before_commit, notes)
         Location(self.spark, f"{self.path}/{VERSIONED_MARK}").touch()
-        super().append(rows, batch_id, before_commit)
 
     def replace(self, rows: DataFrame, before_commit: Callable[[str], None] | None = None) -> DataFrame:
         """Switch readers over to `rows`, and return the table as they now see it."""
@@ -183,9 +225,10 @@ class DailyTable(BatchTable):
 class KeyedTable:
     """A table with one row per key, kept current by upserts.
 
-    An upsert writes only the changed rows, under `changes/`, which is also the table's change feed.
-    Reading merges them into the newest folder under `snapshots/`, and a new snapshot is written every
-    so many batches to keep that cheap.
+    An upsert writes only the changed rows, under `changes/`, which is also the table's change feed. Every so many
+    batches they are merged into a snapshot, sorted by key so that a filter on the first key skips most of it. A
+    snapshot takes in earlier ones only if they are not much larger and otherwise builds on them, so a row is
+    rewritten a logarithmic number of times, however long the job runs.
 
     Without a `merge` the row of the newest batch wins, and each batch must hold a key only once.
     """
@@ -193,16 +236,20 @@ class KeyedTable:
     def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], merge: Merge | None = None):
         self.keys = keys
         self.changes = BatchTable(spark, f"{path}/changes", schema)
-        self._snapshots = VersionedTable(spark, f"{path}/snapshots", self.changes.schema)
+        self._snapshots = BatchTable(spark, f"{path}/snapshots", self.changes.schema)
         self._merge = merge
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Merge `rows` into the table. Repeating a batch changes nothing."""
         rows = rows.select(*self.changes.schema.names)
         self.changes.append(self._merge(rows, self.keys) if self._merge else rows, batch_id)
-        _, unmerged = self._parts(before=batch_id + 1)
+        snapshots, unmerged = self._parts(before=batch_id + 1)
         if len(unmerged) >= BATCHES_PER_SNAPSHOT.of(self.changes.spark):
-            self._snapshots.append(self.read(before=batch_id + 1), batch_id)
+            taken, size = [], sum(map(self.changes.bytes_of, unmerged))
+            while snapshots and (older := self._snapshots.bytes_of(snapshots[-1])) <= 2 * size:
+                taken, size = [*taken, snapshots.pop()], size + older
+            merged = self._merged(taken, unmerged).sortWithinPartitions(*self.keys)
+            self._snapshots.append(merged, batch_id, notes={"base": snapshots[-1]} if snapshots else None)
 
     def changed_in(self, batch_id: int) -> DataFrame:
         """The rows that one batch upserted."""
@@ -213,20 +260,27 @@ class KeyedTable:
 
         `among` holds some or all of the key columns. Only rows that match it are merged and returned.
         """
-        snapshot, unmerged = self._parts(before)
+        return self._merged(*self._parts(before), among)
+
+    def _merged(self, snapshots: list[int], unmerged: list[int], among: DataFrame | None = None) -> DataFrame:
         rows = self.changes.read_batches(unmerged)
-        if snapshot:
-            rows = rows.unionByName(self._snapshots.read_batches(snapshot))
+        if snapshots:
+            rows = rows.unionByName(self._snapshots.read_batches(snapshots))
         if among is not None:
             rows = with_keys_in(rows, among, among.columns)
-        if len(snapshot) + len(unmerged) > 1:
+        if len(snapshots) + len(unmerged) > 1:
             rows = self._merge(rows.drop(BATCH), self.keys) if self._merge else latest_per_key(rows, self.keys, [BATCH])
         return rows.select(*self.changes.schema.names)
 
     def _parts(self, before: int | None) -> tuple[list[int], list[int]]:
-        """The newest snapshot, if any, and the change batches after it."""
-        snapshot = self._snapshots.batches(before)[-1:]
-        return snapshot, [change for change in self.changes.batches(before) if not snapshot or change > snapshot[0]]
+        """The newest snapshot, if any, after those that it builds on, and the change batches after it."""
+        newest = max(self._snapshots.batches(before), default=None)
+        unmerged = [change for change in self.changes.batches(before) if newest is None or change > newest]
+        return _with_bases(self._snapshots, newest), unmerged
+
+
+def _with_bases(snapshots: BatchTable, newest: int | None) -> list[int]:
+    return [] if newest is None else [*_with_bases(snapshots, snapshots.note(newest, "base")), newest]
 
 
 def current_folder(spark: SparkSession, path: str) -> str:
@@ -244,11 +298,14 @@ def superseded_folders(spark: SparkSession, path: str) -> list[str]:
     names = Location(spark, path).children()
     if VERSIONED_MARK in names:
         return [f"{path}/{BATCH}={batch_id}" for batch_id in _batch_ids(spark, path)[:-2]]
-    snapshots = _batch_ids(spark, f"{path}/snapshots")
+    table = BatchTable(spark, f"{path}/snapshots", StructType())
+    snapshots = table.batches()
     if len(snapshots) < 2:
         return []
+    needed = _with_bases(table, snapshots[-2]) + _with_bases(table, snapshots[-1])
     merged = [batch_id for batch_id in _batch_ids(spark, f"{path}/changes") if batch_id <= snapshots[-2]]
-    return superseded_folders(spark, f"{path}/snapshots") + [f"{path}/changes/{BATCH}={batch}" for batch in merged]
+    replaced = [table.folder_of(batch) for batch in snapshots if batch not in needed]
+    return replaced + [f"{path}/changes/{BATCH}={batch}" for batch in merged]
 
 
 def _batch_ids(spark: SparkSession, path: str) -> list[int]:

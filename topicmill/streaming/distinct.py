@@ -1,25 +1,21 @@
-"""Exact distinct counting on a stream."""
+"""Exact running and distinct counts on a stream."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def first_sightings(stream: DataFrame, keys: Sequence[str], **details: Column) -> DataFrame:
-    """Emit each combination of `keys` once, in the micro-batch in which it first occurs. Needs update mode.
+def running_totals(stream: DataFrame, keys: Sequence[str], amount: str) -> DataFrame:
+    """For each combination of `keys` in a micro-batch: its `total` amount so far, and whether it `is_new`.
 
-    Adding up these rows gives an exact distinct count while the state store holds one small entry per
-    combination, never a set per group. Unlike `dropDuplicates` this aggregates before the shuffle, so
-    a very frequent combination does not flood one task. `details` are aggregates to emit with it.
+    Needs update mode. Counting the new combinations gives an exact distinct count while the state store holds
+    one small entry for each, never a set per group. Unlike `dropDuplicates` this aggregates before the shuffle,
+    so a very frequent combination does not flood one task.
     """
     # On a stream the current timestamp is the micro-batch's own, and a retried batch keeps it.
-    sightings = (
+    return (
         stream.withColumn("_batch_time", F.current_timestamp())
         .groupBy(*keys)
-        .agg(
-            F.expr("min(_batch_time) = max(_batch_time) AS _is_first"),
-            *[detail.alias(name) for name, detail in details.items()],
-        )
+        .agg(F.sum(amount).alias("total"), F.expr("min(_batch_time) = max(_batch_time) AS is_new"))
     )
-    return sightings.where("_is_first").drop("_is_first")

@@ -1,7 +1,8 @@
 """Base classes of the streaming jobs."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from topicmill.session import cached, no_rows, preferred_settings
 from topicmill.sources.filesystem import Location
+from topicmill.sources.tables import BatchTable
 from topicmill.streaming.redelivery import SeenPositions
 
 
@@ -64,6 +66,33 @@ class StreamJob(ABC):
         return self
 
 
+def run_chained(steps: Sequence[tuple[StreamJob, DataFrame]], every: str | None = None) -> None:
+    """Run jobs of which each reads what the one before writes: in turn, or given `every` together until one ends."""
+    if not every:
+        for job, stream in steps:
+            job.run(stream)
+        return
+    with ExitStack() as stack:
+        running = []
+        for job, stream in steps:
+            running.append(job.start(stream, every))
+            stack.callback(running[-1].stop)
+        while not any(query.awaitTermination(1) for query in running):
+            pass
+
+
+class Landing(StreamJob):
+    """Appends what `convert` makes of each micro-batch to a table."""
+
+    def __init__(self, folder: str, table: BatchTable, convert: Callable[[DataFrame], DataFrame]):
+        super().__init__(table.spark, folder)
+        self._table, self._convert = table, convert
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Append the converted rows."""
+        self._table.append(self._convert(batch), batch_id)
+
+
 class StatefulJob(StreamJob):
     """A job whose `prepare` aggregates the stream in Spark's state store."""
 

@@ -9,7 +9,7 @@ their offset ranges let Spark skip nearly all of it by its row-group statistics.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicmill.sources.tables import KEEP_GREATEST, BatchTable, KeyedTable
+from topicmill.sources.tables import KEEP_GREATEST, KeyedTable, keep_all
 
 # Topic partitions are folded into this many groups, each of which contributes one offset range.
 MAX_RANGES = 256
@@ -22,7 +22,7 @@ class SeenPositions:
     """The positions that a job has handled. Every batch must call `unseen` and then `remember`."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.positions = BatchTable(spark, f"{folder}/all", _SCHEMA)
+        self.positions = KeyedTable(spark, f"{folder}/all", _SCHEMA, ["log_offset", *_PARTITION], keep_all)
         self.greatest = KeyedTable(spark, f"{folder}/greatest", _SCHEMA, _PARTITION, KEEP_GREATEST)
 
     def unseen(self, records: DataFrame, batch_id: int) -> DataFrame:
@@ -36,11 +36,11 @@ class SeenPositions:
 
     def remember(self, records: DataFrame, batch_id: int) -> None:
         """Note the records of a batch as handled."""
-        self.positions.append(records.select(*_PARTITION, "log_offset").hint("rebalance"), batch_id)
+        self.positions.upsert(records.select(*_PARTITION, "log_offset").hint("rebalance"), batch_id)
 
     def _doubtful_ranges(self, records: DataFrame, batch_id: int) -> list[tuple[int, int]]:
         """Offset ranges that cover all records which are not past their partition's greatest offset so far."""
-        self.greatest.upsert(self.positions.read_batch(batch_id - 1), batch_id - 1)
+        self.greatest.upsert(self.positions.changed_in(batch_id - 1), batch_id - 1)
         greatest = self.greatest.read(before=batch_id).withColumnRenamed("log_offset", "greatest")
         return (
             records.groupBy(*_PARTITION)
