@@ -27,17 +27,18 @@ def test_six_decimals_rounds_the_shortest_form_half_away_from_zero(spark):
 
 
 def test_no_break_spaces_are_content(spark):
-    check("string", text.has_content, {None: False, "": False, " \t\n ": False, "\xa0": True, " a": True})
+    check("string", text.has_content, {None: False, "": False, " \t\n\u2003": False, "\xa0": True, " a": True})
+    check("string", text.has_content, {"\x85": False, "\x1f": True, "\u2007": True, "\u202f": True})
 
 
 def test_line_escapes_round_trip(spark):
-    texts = ["", "a\r\nb\n", "%0A", "%250D%", "tab\t "]
+    texts = ["", "a\r\nb\n", "%0A", "%250D%", "tab\t\u2028"]
     check("string", lambda x: text.unescape_line(text.escape_line(x)), {original: original for original in texts})
     check("string", text.escape_line, {"5%\r\n": "5%25%0D%0A", "plain текст": "plain текст"})
 
 
 def test_json_strings_escape_only_what_they_must(spark):
-    plain = 'é🙂/\x7f []"\\\b\f\n\r\t'
+    plain = 'é🙂/\x7f\u2028[]"\\\b\f\n\r\t'
     check("string", json_value, {plain: json.dumps(plain, ensure_ascii=False), "\x1f": '"\\u001F"', None: None})
 
 

@@ -8,8 +8,8 @@ LINE_ESCAPES = (("%", "%25"), ("\n", "%0A"), ("\r", "%0D"))
 
 
 def has_content(text: Column) -> Column:
-    """Whether a text holds more than white space. No-break spaces are content; null is not."""
-    return text.isNotNull() & text.rlike(r"\P{javaWhitespace}")
+    """Whether a text holds more than Unicode white space. No-break spaces are content; null is not."""
+    return text.isNotNull() & text.rlike(r"[\P{IsWhite_Space}\u00a0\u2007\u202f]")
 
 
 def distinct_words(*texts: Column | str) -> Column:

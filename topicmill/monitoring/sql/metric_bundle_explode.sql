@@ -11,4 +11,4 @@ SELECT log_partition, log_offset, entry_no::INTEGER AS entry_no, entry ->> '$.Na
        entry ->> '$.Type' AS metric_type, entry ->> '$.Description' AS description,
        (entry ->> '$.Value')::DOUBLE AS metric_value
 FROM (SELECT *, unnest(entries) AS entry, generate_subscripts(entries, 1) AS entry_no FROM bundles)
-WHERE regexp_matches(metric_name, '[^\t-\r\x1C-\x1F\p{Z}]|[\x{A0}\x{2007}\x{202F}]')
+WHERE regexp_matches(metric_name, '[^\t-\r\x85\p{Z}]|[\x{A0}\x{2007}\x{202F}]')

@@ -7,9 +7,11 @@ JSON type of every value, and the contract becomes one Spark expression over tha
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import types as T
 
+from topicmill.session import forced_setting
+
 # Verdicts, in the order in which they are tried.
 UNDECODABLE = "undecodable"
 JSON_NULL = "json_null"
@@ -31,7 +33,8 @@ class Contract:
     """What a JSON value must look like. Values are never converted: a number is no string.
 
     Attributes:
-        shape: the value's Spark type in DDL. Members may be null or absent unless required.
+        shape: the value's Spark type in DDL. Members may be null or absent unless required, and a variant may
+            be any value.
         required: top-level members that must be present and not null.
         closed: whether top-level members outside the shape are forbidden instead of ignored.
         null_elements: whether a top-level array may hold nulls.
@@ -76,10 +79,17 @@ def _with_sealed_json(rows: DataFrame, text: str) -> DataFrame:
     """Parse the text as the first element of an array whose second element, the seal, is the text's hash.
 
     Spark's parser stops after the first value, but this way anything trailing breaks the array or
-    displaces the seal. Of a repeated member name the last counts, which takes a session setting.
+    displaces the seal. Of a repeated member name the last counts.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    return rows.selectExpr("*", f"try_parse_json(concat('[', `{text}`, ',', xxhash64(`{text}`), ']')) AS _sealed")
+    spark = rows.sparkSession
+    sealed = spark._jsparkSession.sessionState().sqlParser().parseExpression(
+        f"concat('[', `{text}`, ',', xxhash64(`{text}`), ']')"
+    )
+    # `try_parse_json` reads this setting when a plan is optimized. Expanding the call here fixes the choice in
+    # the plan, so the caller's session can keep its own.
+    with forced_setting(spark, "spark.sql.variant.allowDuplicateKeys", "true"):
+        parsed = spark._jvm.org.apache.spark.sql.catalyst.expressions.variant.ParseJson(sealed, False).replacement()
+    return rows.withColumn("_sealed", Column(spark._jvm.org.apache.spark.sql.classic.ExpressionUtils.column(parsed)))
 
 
 def _is_seal_intact(text: str) -> str:
@@ -116,6 +126,8 @@ def _opened(variant: str, shape: T.DataType, path: str = "$") -> str:
 def _has_kind(opened: str, shape: T.DataType) -> str:
     if isinstance(shape, _CONTAINERS):
         return f"{opened} IS NOT NULL"
+    if isinstance(shape, T.VariantType):
+        return "true"
     kind = f"schema_of_variant({opened})"
     if isinstance(shape, T.IntegralType):
         return f"{kind} = 'BIGINT' AND {_typed(opened, shape)} IS NOT NULL"

@@ -33,6 +33,9 @@ PREFERRED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# The sessions behind `forced_setting`, which take a while to make.
+_SIDE_SESSIONS = {}
+
 
 def build_session(app_name: str = "topicmill", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session with the settings that the jobs are tuned for. `settings` beat them all."""
@@ -57,6 +60,25 @@ def lent_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[
             spark.conf.unset(name)
 
 
+@contextmanager
+def forced_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give expressions that are built inside a `with` block one setting of their own. No session is changed."""
+    sessions = spark._jvm.org.apache.spark.sql.classic.SparkSession
+    if (key := (spark.sparkContext, name, value)) not in _SIDE_SESSIONS:
+        side = spark._jsparkSession.newSession()
+        side.conf().set(name, value)
+        _SIDE_SESSIONS[key] = side
+    active = sessions.getActiveSession()
+    sessions.setActiveSession(_SIDE_SESSIONS[key])
+    try:
+        yield
+    finally:
+        if active.isDefined():
+            sessions.setActiveSession(active.get())
+        else:
+            sessions.clearActiveSession()
+
+
 def _set_unless_chosen(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
     unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:
