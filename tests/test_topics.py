@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tests.builders import at, deliver, product, tag
 from tests.compare import assert_same_rows, duckdb_over, rows_of
+from topicmill.sources.filesystem import Location
 from topicmill.sources.inputs import TOPIC_RECORDS
-from topicmill.topics.archive import RoutedArchive
+from topicmill.topics.archive import RoutedArchive, UserArchive
 from topicmill.topics.compaction import CompactedArchive
 from topicmill.topics.transport import TopicMirror, TopicScan
 
@@ -74,7 +75,9 @@ def test_compaction_keeps_every_record_and_can_be_repeated(spark, tmp_path, odd_
     assert_same_rows(report.drop("files_before"), expected.fetchall())
     assert report.agg(F.max("files_before")).first()[0] > 1
     archive.compact()
-    assert_same_rows(archive.records().drop("log_day"), records)
+    archive.compact(str(tmp_path / "fragments"))
+    assert archive.generations().batches() == [0]
+    assert_same_rows(archive.records(), records)
 
 
 def test_a_large_day_gets_several_files_and_a_faulty_rewrite_is_never_shown(spark, tmp_path, monkeypatch):
@@ -84,7 +87,45 @@ def test_a_large_day_gets_several_files_and_a_faulty_rewrite_is_never_shown(spar
     archive = CompactedArchive(spark, str(tmp_path / "archive"), target_file_bytes=25_000)
     assert rows_of(archive.compact(fragments).select("record_count", "files_before", "files_after")) == [(1000, 10, 4)]
 
+    deliver(tmp_path / "fragments", TOPIC_RECORDS, [record(1000, "a", None)])
     monkeypatch.setattr(archive, "_in_target_files", lambda records, inventory: records.where("log_offset > 0"))
-    with pytest.raises(RuntimeError, match="changed the records of 'a'"):
-        archive.compact()
+    with pytest.raises(RuntimeError, match="changed the records of a on 2026-03-02"):
+        archive.compact(fragments)
     assert archive.records().count() == 1000
+
+
+def test_compacting_in_place_survives_an_interruption_and_a_resumed_stream(spark, tmp_path, monkeypatch):
+    target, sent = str(tmp_path / "mirror/records"), []
+
+    def mirror(*records: tuple) -> None:
+        sent.extend(records)
+        stream = TOPIC_RECORDS.read_stream(spark, deliver(tmp_path / "inbox", TOPIC_RECORDS, records))
+        job = TopicMirror(spark, str(tmp_path / "mirror"), ["007", "b"]).run(stream)
+        assert_same_rows(job.target.read(), sent)
+        assert_same_rows(TOPIC_RECORDS.read(spark, target), sent)
+
+    mirror(record(0, "007", b"x"), record(0, "b", b"y"))
+    mirror(record(1, "007", None))
+    archive = CompactedArchive(spark, target)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Location, "rename_to", lambda folder, path: 1 / 0)
+        archive.compact()
+    assert_same_rows(TOPIC_RECORDS.read(spark, target), sent)
+
+    archive.compact()
+    mirror(record(1, "b", b"z"))
+    report = archive.compact().select("topic", "record_count", "files_before", "files_after")
+    assert_same_rows(report, [("007", 2, 2, 1), ("b", 2, 2, 1)])
+    assert [folder.name for folder in tmp_path.glob("mirror/records/_compacted/batch=1/topic=*")] == ["topic=b"]
+    assert_same_rows(TOPIC_RECORDS.read(spark, target), sent)
+    assert all("/_compacted/" in file for file in TOPIC_RECORDS.read(spark, target).inputFiles())
+
+
+def test_compaction_keeps_the_columns_of_any_archive(spark, tmp_path, odd_data):
+    users = UserArchive(spark, str(tmp_path)).run(TOPIC_RECORDS.stream(spark, odd_data)).users
+    archive = CompactedArchive(spark, users.path)
+    assert "topic" not in archive.compact().columns
+    assert archive.records().dtypes == users.read().dtypes
+    assert_same_rows(archive.records(), users.read())
+    with pytest.raises(ValueError, match="log_time"):
+        archive.compact(f"{odd_data}/chat_lines.parquet")

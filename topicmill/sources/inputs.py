@@ -3,11 +3,13 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from topicmill.settings import BATCH_GIGABYTES
 from topicmill.sources import kafka
+from topicmill.sources.compacted import Archive
 from topicmill.sources.filesystem import Location
 from topicmill.sources.tables import BATCH, current_folder
 
@@ -19,14 +21,6 @@ LOG_ORDER = ["log_time", *POSITION]
 
 USER_ROW = "struct<id:bigint, name:string, private_info:string>"
 
-# The batch limit for a backlog whose files are in no particular order, when a job needs rows in order.
-WHOLE_BACKLOG = 2**31 - 1
-
-# About as many compressed bytes as are worth a task of their own when each row is costly.
-BYTES_PER_PARSING_TASK = 128 * 1024
-# A Parquet file up to this size may well be a single row group, which only one task can read.
-SMALL_FILE_BYTES = 128 * 1024 * 1024
-
 
 def file_stream_reader(spark: SparkSession, batch_limit: int | None = None) -> DataStreamReader:
     """A reader whose micro-batches are limited to `batch_limit` files, or else by size.
@@ -41,15 +35,10 @@ def file_stream_reader(spark: SparkSession, batch_limit: int | None = None) -> D
 
 @dataclass(frozen=True)
 class Input:
-    """One kind of input. It can lie in a Parquet file, in a folder of them, or in a Kafka topic.
-
-    `costly` marks rows that take far longer to decode than to shuffle. If they come as one small
-    file, they are first spread over the cores.
-    """
+    """One kind of input. It can lie in a Parquet file, in a folder of them, or in a Kafka topic."""
 
     name: str
     schema: str
-    costly: bool = False
 
     @property
     def columns(self) -> list[str]:
@@ -60,8 +49,10 @@ class Input:
         """Everything that is at `location` now."""
         if kafka.is_address(location):
             return kafka.load(spark.read, location, self.schema)
-        rows = spark.read.schema(self.schema).parquet(current_folder(spark, location))
-        return self._spread(rows.select(*self.columns), location)
+        archive = Archive(spark, location)
+        if archive.generations().batches():
+            return archive.records().select(*self.columns)
+        return spark.read.schema(self.schema).parquet(current_folder(spark, location)).select(*self.columns)
 
     def read_stream(self, spark: SparkSession, location: str, batch_limit: int | None = None) -> DataFrame:
         """The same as a stream, from its start.
@@ -74,7 +65,7 @@ class Input:
         # A file stream takes a folder or a pattern, so a single file is named by a pattern.
         folder, slash, name = location.rpartition("/")
         path = location if Location(spark, location).file_size() is None else f"{folder}{slash}{{{name}}}"
-        return self._spread(reader.parquet(path).select(*self.columns), location)
+        return reader.parquet(path).select(*self.columns)
 
     def path_in(self, data_dir: str) -> str:
         """Where this input lies in a folder that holds all of them."""
@@ -88,22 +79,17 @@ class Input:
         """Stream this input from a folder that holds all of them."""
         return self.read_stream(spark, self.path_in(data_dir), batch_limit)
 
-    def _spread(self, rows: DataFrame, location: str) -> DataFrame:
-        spark = rows.sparkSession
-        size = Location(spark, location).file_size() if self.costly else None
-        if size is None or not 2 * BYTES_PER_PARSING_TASK <= size <= SMALL_FILE_BYTES:
-            return rows
-        return rows.repartition(min(size // BYTES_PER_PARSING_TASK, spark.sparkContext.defaultParallelism))
-
 
 DIRECT_MESSAGES = Input("direct_messages", f"{LOG_COLUMNS}, recipient string, payload string")
 BLOCK_LIST_UPDATES = Input("block_list_updates", f"{LOG_COLUMNS}, recipient string, payload string")
 BLOCKED_WORD_UPDATES = Input("blocked_word_updates", f"{LOG_COLUMNS}, word string, marker string")
 TOPIC_RECORDS = Input("topic_records", f"{LOG_COLUMNS}, topic string, record_key binary, payload binary")
-CHAT_LINES = Input("chat_lines", "line_id bigint, batch_no int, line_text string", costly=True)
-PRODUCT_FILES = Input(
-    "product_files", "file_id bigint, file_path string, loaded_at timestamp, file_text string", costly=True
+CHAT_ARRIVALS = Input(
+    "chat_arrivals",
+    f"arrival_id bigint, arrived_at timestamp, topic string, {LOG_COLUMNS}, record_key string, payload string",
 )
+CHAT_LINES = Input("chat_lines", "line_id bigint, batch_no int, line_text string")
+PRODUCT_FILES = Input("product_files", "file_id bigint, file_path string, loaded_at timestamp, file_text string")
 BAN_COMMANDS = Input(
     "ban_commands", "command_id bigint, issued_at timestamp, ban_names array<string>, unban_names array<string>"
 )
@@ -127,3 +113,10 @@ EXPORTER_RULES = Input(
     "label_templates array<struct<label_name:string, label_value:string>>, metric_type string, "
     "fixed_value double, value_factor double, snake_case boolean",
 )
+
+
+def as_topic_records(records: DataFrame, topic: str) -> DataFrame:
+    """The records of one `topic`, whose last two columns are the key and the value, in the form of `TOPIC_RECORDS`."""
+    contents = [F.col(column).cast("binary") for column in records.columns[-2:]]
+    described = records.select("log_offset", "log_partition", "log_time", F.lit(topic), *contents)
+    return described.toDF(*TOPIC_RECORDS.columns)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from topicmill.functions.json import json_on_one_line
 from topicmill.functions.text import escape_line, unescape_line
@@ -61,9 +62,11 @@ class RoutedArchive(TopicJob):
         self.request_lines.append(REQUEST.own_records(records).where(IS_VALID), batch_id)
         self.rejects.append(records.where(IS_INVALID), batch_id)
 
-    def products(self) -> DataFrame:
-        """The archived products: their position and one column per member."""
-        schema = f"log_partition int, log_offset bigint, product struct<{PRODUCT_SHAPE}>"
+    def products(self, *members: str) -> DataFrame:
+        """The archived products: their position and a column for each of `members`, by default for all."""
+        whole = StructType.fromDDL(PRODUCT_SHAPE)
+        shape = StructType([whole[member] for member in members or whole.names])
+        schema = StructType.fromDDL("log_partition int, log_offset bigint").add("product", shape)
         as_json = BatchTable(self.spark, self.product_lines.path, schema, file_format="json")
         return as_json.read().select(*POSITION, "product.*")
 
@@ -84,10 +87,11 @@ class FilePerRecordArchive:
         self.spark = spark
         self.folder = folder
 
-    def products(self) -> DataFrame:
-        """The valid products, with one column per member."""
+    def products(self, *members: str) -> DataFrame:
+        """The valid products, with a column for each of `members`, by default for all."""
         files = read_matching_documents(self.spark, self.folder, "product-*")
-        return decode_json(files, "file_text", PRODUCT.contract).where(IS_VALID).select("value.*")
+        valid = decode_json(files, "file_text", PRODUCT.contract).where(IS_VALID)
+        return valid.select([f"value.{member}" for member in members or "*"])
 
     def requests(self) -> DataFrame:
         """The requests, as `term`."""

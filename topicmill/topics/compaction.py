@@ -1,94 +1,103 @@
 """Rewriting an archive of many small files into few large ones."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicmill.functions.time import utc_date
-from topicmill.session import materialize
-from topicmill.sources.inputs import POSITION, TOPIC_RECORDS
-from topicmill.sources.tables import VersionedTable, current_folder
+from topicmill.session import materialize, no_rows
+from topicmill.sources.compacted import COLUMNS, INVENTORY, TAKEN, Archive, divisions
+from topicmill.sources.filesystem import Location
+from topicmill.sources.inputs import POSITION
+from topicmill.sources.tables import BATCH, current_folder
 
 TARGET_FILE_BYTES = 512 * 1024 * 1024
 # What a record's position and time take, before compression.
 RECORD_OVERHEAD_BYTES = 20
 
-_GROUP = ["topic", "log_day"]
-# Inside a version, where the leading underscore hides it from readers of the records.
-_REPORT = "_compaction/report"
-
 
-class CompactedArchive:
-    """An archive of topic records divided by topic and UTC day.
+class CompactedArchive(Archive):
+    """Compacts records of any columns by topic, if they have one, and UTC day.
 
-    Each compaction writes a new version beside the old files and checks it before readers switch to
-    it, so an interrupted or faulty run leaves the archive as it was.
+    A run takes in only the files that are new, and rewrites only the topics and days that they touch. It checks its
+    generation before one rename shows it to readers, so an interrupted or faulty run changes nothing. The original
+    files stay as they are, and a job may go on appending to them.
     """
 
     def __init__(self, spark: SparkSession, path: str, target_file_bytes: int = TARGET_FILE_BYTES):
-        self.spark = spark
+        super().__init__(spark, path)
         self.target_file_bytes = target_file_bytes
-        schema = f"{TOPIC_RECORDS.schema}, log_day date"
-        self.versions = VersionedTable(spark, path, schema, partition_by=_GROUP, rebalance=False)
 
     def compact(self, source: str | None = None) -> DataFrame:
-        """Make the records under `source`, by default the current version, the new version.
+        """Take in the new records under `source`, by default the archive's own folder.
 
-        Files aim at `target_file_bytes` of uncompressed records, and no topic and day gets more files
-        than it had. Returns what each topic and day now holds, with its file counts before and after.
+        Files aim at `target_file_bytes` of uncompressed records, and no topic and day gets more files than it had.
+        Returns what each topic and day now holds, with its file counts before and after its last rewrite.
         """
-        records = self._read(source or self._current_folder())
-        before = materialize(_inventory(records))
-        self.versions.replace(self._in_target_files(records, before), partial(self._verify, before))
-        return self.spark.read.parquet(f"{self._current_folder()}/{_REPORT}")
-
-    def records(self) -> DataFrame:
-        """The records of the current version."""
-        return self._read(self._current_folder()).drop("file")
-
-    def _verify(self, before: DataFrame, folder: str) -> None:
-        """Read a new version back, store the report on it there, and raise unless it holds the same records."""
-        after = _inventory(self._read(folder)).withColumnRenamed("files", "files_after")
-        contents = [*_GROUP, "record_count", "checksum"]
-        report = after.join(before.selectExpr(*contents, "files AS files_before"), contents, "full").select(
-            *_GROUP, "record_count", "payload_bytes", "first_time", "last_time", "files_before", "files_after"
-        )
-        report.write.parquet(f"{folder}/{_REPORT}")
-        stored = self.spark.read.schema(report.schema).parquet(f"{folder}/{_REPORT}")
-        if fault := stored.where("files_before IS NULL OR files_after IS NULL").first():
-            raise RuntimeError(f"Compaction changed the records of {fault.topic!r} on {fault.log_day}")
-
-    def _current_folder(self) -> str:
-        return current_folder(self.spark, self.versions.path)
-
-    def _read(self, folder: str) -> DataFrame:
-        records = self.spark.read.schema(TOPIC_RECORDS.schema).parquet(folder)
-        # A folder name cannot tell the empty topic from null, and topics are never null.
-        restored = {"topic": F.coalesce("topic", F.lit("")), "log_day": utc_date("log_time")}
-        return records.withColumns({**restored, "file": F.col("_metadata.file_path")}).select(
-            *self.versions.schema.names, "file"
-        )
+        source = source or self.path
+        if current_folder(self.spark, source) != source:
+            raise ValueError(f"{source} is no archive: each of its versions replaces the one before")
+        new = self.uncompacted(source)
+        if self.notes(INVENTORY) is None or (new is not None and not new.isEmpty()):
+            self._add_generation(new, source)
+        return self.notes(INVENTORY).drop(BATCH)
+
+    def _add_generation(self, new: DataFrame | None, source: str) -> None:
+        records = self.with_compacted(new, among=new and new.select(*divisions(new.columns)))
+        before, earlier = materialize(_inventory(records)), self.notes(INVENTORY)
+        generations = self.generations(records.drop("_file").schema)
+        generation, group = generations.next_batch(), generations.partition_by
+
+        def verify(folder: str) -> None:
+            written = self.spark.read.schema(generations.schema).parquet(folder)
+            after = _inventory(written.withColumn("_file", F.col("_metadata.file_path")).fillna("", group))
+            contents = [*group, "record_count", "checksum"]
+            report = after.join(before.selectExpr(*contents, "files AS files_before"), contents, "full").selectExpr(
+                *group,
+                *("record_count", "payload_bytes", "first_time", "last_time", "files_before", "files AS files_after"),
+                f"{generation}L AS {BATCH}",
+            )
+            report = report if earlier is None else report.union(earlier.join(before, group, "left_anti"))
+            report.write.parquet(f"{folder}/{INVENTORY}")
+            stored = self.spark.read.schema(report.schema).parquet(f"{folder}/{INVENTORY}")
+            if fault := stored.where("files_before IS NULL OR files_after IS NULL").select(*group).first():
+                raise RuntimeError(f"Compaction changed the records of {' on '.join(map(str, fault))}")
+            self._taken(new, source).write.parquet(f"{folder}/{TAKEN}")
+            no_rows(self.spark, generations.schema).write.parquet(f"{folder}/{COLUMNS}")
+
+        generations.append(self._in_target_files(records, before), generation, verify)
+
+    def _taken(self, new: DataFrame, source: str) -> DataFrame:
+        name = F.lit(Location(self.spark, source).qualified()).alias("source")
+        if "_batch" in new.columns:
+            return new.select(name, F.expr("max(bigint(_batch)) AS last_batch"), F.expr("string(NULL) AS _file"))
+        return new.select(name, F.expr("bigint(NULL) AS last_batch"), "_file").distinct()
 
     def _in_target_files(self, records: DataFrame, inventory: DataFrame) -> DataFrame:
         """Deal each topic and day out to as many tasks as it needs files, so a large one is written in parallel."""
+        group = divisions(records.columns)
+        order = [column for column in (*POSITION, "log_time") if column in records.columns]
         files = f"least(ceil(record_bytes / {self.target_file_bytes}), files)"
         # The window sees one row per topic and day.
-        last_task = f"sum({files}) OVER (ORDER BY topic, log_day)"
-        plan = inventory.selectExpr(*_GROUP, f"{files} AS files", f"{last_task} AS last_task")
-        task = F.expr(f"int(last_task - 1 - pmod(xxhash64({', '.join(POSITION)}), files))")
+        last_task = f"sum({files}) OVER (ORDER BY {', '.join(group)})"
+        plan = inventory.selectExpr(*group, f"{files} AS _files", f"{last_task} AS _last_task")
+        task = F.expr(f"int(_last_task - 1 - pmod(xxhash64({', '.join(order)}), _files))")
         task_count = inventory.selectExpr(f"coalesce(sum({files}), 1)").first()[0]
-        return records.join(plan, _GROUP).repartitionById(task_count, task).sortWithinPartitions(*_GROUP, *POSITION)
+        return records.join(plan, group).repartitionById(task_count, task).sortWithinPartitions(*group, *order)
 
 
 def _inventory(records: DataFrame) -> DataFrame:
-    payload_bytes = "coalesce(length(payload), 0)"
-    return records.groupBy(*_GROUP).agg(
+    group = divisions(records.columns)
+    kinds = {f"`{name}`": kind for name, kind in sorted(records.dtypes) if name not in (*group, "_file")}
+    # Maps cannot be hashed, so nested values count as their JSON text.
+    values = [F.to_json(name) if "<" in kind else F.col(name) for name, kind in kinds.items()]
+    sized = [value for value, kind in zip(values, kinds.values()) if kind in ("string", "binary") or "<" in kind]
+    size = sum((F.coalesce(F.octet_length(value), F.lit(0)) for value in sized), F.lit(RECORD_OVERHEAD_BYTES))
+    payload_bytes = "coalesce(octet_length(payload), 0)" if "payload" in records.columns else "0"
+    return records.groupBy(*group).agg(
         F.count("*").alias("record_count"),
         F.expr(f"sum({payload_bytes}) AS payload_bytes"),
-        F.expr(f"sum({payload_bytes} + coalesce(length(record_key), 0) + {RECORD_OVERHEAD_BYTES}) AS record_bytes"),
+        F.sum(size).alias("record_bytes"),
         F.min("log_time").alias("first_time"),
         F.max("log_time").alias("last_time"),
-        F.bit_xor(F.xxhash64(*POSITION, "log_time", "record_key", "payload")).alias("checksum"),
-        F.count_distinct("file").alias("files"),
+        F.bit_xor(F.xxhash64(*values)).alias("checksum"),
+        F.count_distinct("_file").alias("files"),
     )
