@@ -1,14 +1,18 @@
 """Chat statistics. All lines and names are made up for the tests."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
+
+import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import chat_line, deliver, frame
+from tests.builders import at, chat_line, deliver, frame
 from tests.compare import assert_matches_sql, assert_same_rows, duckdb_over, rows_of
-from topicmill.chat import loads, queries, sketches, statistics
-from topicmill.chat.events import chat_events, stream_text_files
+from topicmill.chat import queries, sketches, statistics
+from topicmill.chat.events import MessageLayout, chat_events, stream_text_files
 from topicmill.chat.live import ChatStatistics
 from topicmill.crosscheck import crosscheck_sql
-from topicmill.sources.inputs import CHAT_LINES
+from topicmill.sources.inputs import CHAT_LINES, TOPIC_RECORDS
 
 
 def writes(user_no: int, messages: int) -> list[str]:
@@ -47,19 +51,34 @@ def test_the_histogram_is_bounded_but_counts_all_senders(spark):
     assert record.asDict() == {"message_counts": {"a": 3, "d": 1}, "ranking": ["a", "d"], "user_count": 4}
 
 
-def test_one_load_per_micro_batch_gives_the_same_feed_and_rankings(spark, tmp_path, odd_data):
-    lines = rows_of(CHAT_LINES.load(spark, odd_data))
-    load_numbers = sorted({line[1] for line in lines})
-    for batch_no in load_numbers:
-        inbox = deliver(tmp_path / "inbox", CHAT_LINES, [line for line in lines if line[1] == batch_no])
-    feed = loads.StatisticsFeed(spark, str(tmp_path / "feed")).run(CHAT_LINES.read_stream(spark, inbox, batch_limit=1))
-    top = loads.TopSendersByLoad(spark, str(tmp_path / "top")).run(CHAT_LINES.read_stream(spark, inbox, batch_limit=1))
-
-    assert len(feed.feed.batches()) == len(load_numbers)
-    expected = duckdb_over(odd_data)
-    assert_matches_sql(feed.changes(), expected, crosscheck_sql("user_statistics_change_feed"))
-    assert_matches_sql(loads.table_from_feed(feed.changes()), expected, crosscheck_sql("user_statistics"))
-    assert_matches_sql(top.rankings.read(), expected, crosscheck_sql("top_users_by_batch"))
+@pytest.mark.parametrize("users", [0, 3, 40])
+def test_the_ranking_agrees_with_sorting_zero_padded_counts_as_text(spark, users):
+    senders = spark.range(users).selectExpr("concat('user-', id) AS user_id", "1 + id * id % 7 * 166 AS message_count")
+    counts = "map_from_arrays(collect_list(user_id), collect_list(message_count))"
+    padded = f"sort_array(map_values(transform_values({counts}, (id, n) -> lpad(string(n), 3, '0') || id)), false)"
+    first_five = f"slice({padded}, 1, least(5, int(count(*))))"
+    by_text = senders.selectExpr(f"transform({first_five}, entry -> substring(entry, 4))").first()[0]
+    assert statistics.histogram_record(senders, size=5).first().ranking == by_text
+
+
+def test_topic_statistics_count_a_position_once_while_both_streams_run(spark, tmp_path):
+    def record(offset: int, line: str) -> tuple:
+        return offset, 0, at(), "messages", b"any key", line.encode()
+
+    job = ChatStatistics(spark, str(tmp_path / "out"), layout=MessageLayout())
+    first = [record(0, chat_line("a", "b")), record(1, chat_line("a", "b")), record(2, "{")]
+    stream = TOPIC_RECORDS.read_stream(spark, deliver(tmp_path / "in", TOPIC_RECORDS, first))
+    job.run(stream)
+    deliver(tmp_path / "in", TOPIC_RECORDS, [*first, record(3, chat_line(None, "c"))])
+    with ThreadPoolExecutor() as background:
+        running = background.submit(job.run, stream, "0 seconds")
+        while not (tmp_path / "out/top/batch=1").exists() and not running.done():
+            time.sleep(0.1)
+        spark.streams.active[0].stop()
+    running.result()
+    assert spark.streams.active == []
+    assert_same_rows(job.overview(), [("a", 2, 1, 1, 3, 2)])
+    assert_same_rows(job.rejects.read(), [(*first[2], "undecodable")])
 
 
 def many_recipients(spark, batch_no: int, first: int, count: int):

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from topicmill.chat import events, live, loads, sketches
 from topicmill.sources.filesystem import existing
-from topicmill.sources.inputs import CHAT_LINES
+from topicmill.sources.inputs import CHAT_LINES, TOPIC_RECORDS
+from topicmill.streaming.jobs import subscribed
 
 
 def ingest_chat(
@@ -35,6 +36,26 @@ def chat_statistics(
     live.ChatStatistics(spark, output).run(_stream(spark, lines, text_files, batch_limit), every)
 
 
+def topic_statistics(
+    spark: SparkSession,
+    source: str,
+    topic: str,
+    output: str,
+    members: str = events.EVENT.shape,
+    sender: str = "user_id",
+    recipient: str = "recipient_id",
+    every: str | None = None,
+    batch_limit: int | None = None,
+) -> None:
+    """Keep the tables of chat-statistics from the records of a message topic.
+
+    --members gives the payload's members and types. --sender and --recipient each name one of them or, if
+    empty, stand for the record's key.
+    """
+    job = live.ChatStatistics(spark, output, layout=events.MessageLayout(members, sender or None, recipient or None))
+    job.run(subscribed(TOPIC_RECORDS.read_stream(spark, source, batch_limit), [topic]), every)
+
+
 def ask_chat_statistics(spark: SparkSession, statistics: str, sql: str) -> DataFrame:
     """Run SQL over the output of chat-statistics, whose tables are senders, totals, totals_feed and top."""
     for name, table in live.ChatStatistics(spark, existing(spark, statistics)).tables().items():
@@ -66,14 +87,18 @@ def hourly_chat_activity(
     live.HourlyActivity(spark, output).run(_stream(spark, lines, text_files, batch_limit), every)
 
 
-def sender_feed(spark: SparkSession, lines: str, output: str, every: str | None = None) -> None:
+def sender_feed(
+    spark: SparkSession, lines: str, output: str, every: str | None = None, batch_limit: int | None = None
+) -> None:
     """Emit what each numbered load changes in the statistics per sender."""
-    loads.StatisticsFeed(spark, output).run(CHAT_LINES.read_stream(spark, lines), every)
+    loads.StatisticsFeed(spark, output).run(CHAT_LINES.read_stream(spark, lines, batch_limit), every)
 
 
-def top_senders(spark: SparkSession, lines: str, output: str, every: str | None = None) -> None:
+def top_senders(
+    spark: SparkSession, lines: str, output: str, every: str | None = None, batch_limit: int | None = None
+) -> None:
     """Store the five most active senders after each numbered load."""
-    loads.TopSendersByLoad(spark, output).run(CHAT_LINES.read_stream(spark, lines), every)
+    loads.TopSendersByLoad(spark, output).run(CHAT_LINES.read_stream(spark, lines, batch_limit), every)
 
 
 def summarize_loads(spark: SparkSession, lines: str, summaries: str) -> DataFrame:

@@ -1,19 +1,35 @@
-"""Chat events: one JSON object per line, delivered in numbered loads."""
+"""Chat events: JSON objects that come as lines, in numbered loads, or as the records of a topic."""
+
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from topicmill.functions.text import utf8_text
 from topicmill.functions.time import from_epoch_millis
 from topicmill.operators.contracts import IS_INVALID, IS_VALID, Contract, decode_json
 from topicmill.session import cached
-from topicmill.sources.inputs import CHAT_LINES, file_stream_reader
+from topicmill.sources.inputs import CHAT_LINES, TOPIC_RECORDS, file_stream_reader
 from topicmill.sources.tables import BatchTable
-from topicmill.streaming.jobs import StreamJob
+from topicmill.streaming.jobs import StreamJob, TopicJob
 
 EVENT = Contract("user_id string, recipient_id string, message string, timestamp bigint")
 
 EVENT_SCHEMA = "line_id bigint, batch_no int, user_id string, recipient_id string, message string, sent_at timestamp"
 REJECT_SCHEMA = f"{CHAT_LINES.schema}, verdict string"
+CONTACT_SCHEMA = "user_id string, recipient_id string, messages bigint"
+
+
+@dataclass(frozen=True)
+class MessageLayout:
+    """How a topic carries messages: the payload's `members` in DDL, and which of them name the two parties.
+
+    None stands for the record's key. The default is a payload like a chat line, under any key.
+    """
+
+    members: str = EVENT.shape
+    sender: str | None = "user_id"
+    recipient: str | None = "recipient_id"
 
 
 def decode_lines(lines: DataFrame) -> DataFrame:
@@ -33,6 +49,11 @@ def chat_events(lines: DataFrame) -> DataFrame:
     return decode_lines(lines).where(IS_VALID).drop("verdict", "line_text")
 
 
+def contact_counts(events: DataFrame, *more: str) -> DataFrame:
+    """The number of `messages` per sender, recipient and `more` columns. A null party counts like any other."""
+    return events.groupBy("user_id", "recipient_id", *more).agg(F.count("*").alias("messages"))
+
+
 def stream_text_files(spark: SparkSession, folder: str, batch_limit: int | None = None) -> DataFrame:
     """A folder of JSON-lines files as a stream of chat lines. Files carry no line or load numbers."""
     lines = file_stream_reader(spark, batch_limit).text(folder)
@@ -52,3 +73,44 @@ class EventIngest(StreamJob):
         with cached(decode_lines(batch)) as lines:
             self.events.append(lines.where(IS_VALID), batch_id)
             self.rejects.append(lines.where(IS_INVALID), batch_id)
+
+
+class LineIntake(StreamJob):
+    """Reduces the stream of lines to a table of `contacts`, and quarantines the lines that hold no event."""
+
+    def __init__(self, folder: str, contacts: BatchTable):
+        super().__init__(contacts.spark, folder)
+        self.contacts = contacts
+        self.rejects = BatchTable(self.spark, f"{folder}/rejects", REJECT_SCHEMA)
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Append the contacts and the rejects. Only the texts of the rejects are cached."""
+        lines = decode_lines(batch).drop("message", "sent_at")
+        with cached(lines.withColumn("line_text", F.expr(f"if({IS_INVALID}, line_text, NULL)"))) as lines:
+            self.contacts.append(contact_counts(lines.where(IS_VALID)), batch_id)
+            self.rejects.append(lines.where(IS_INVALID), batch_id)
+
+
+class TopicIntake(TopicJob):
+    """Like `LineIntake` for topic records. A position counts once, however late it comes again."""
+
+    def __init__(self, folder: str, contacts: BatchTable, layout: MessageLayout):
+        super().__init__(contacts.spark, folder)
+        self.contacts, self.layout = contacts, layout
+        self.rejects = BatchTable(self.spark, f"{folder}/rejects", f"{TOPIC_RECORDS.schema}, verdict string")
+
+    def decode(self, records: DataFrame) -> DataFrame:
+        """Add the verdict and the two parties, and let go of the payloads that were understood."""
+        with_text = records.withColumn("text", utf8_text(F.col("payload")))
+        places = {"user_id": self.layout.sender, "recipient_id": self.layout.recipient}
+        parties = {
+            party: F.col("value")[member].cast("string") if member else utf8_text(F.col("record_key"))
+            for party, member in places.items()
+        }
+        decoded = decode_json(with_text, "text", Contract(self.layout.members)).withColumns(parties)
+        return decoded.withColumn("payload", F.expr(f"if({IS_INVALID}, payload, NULL)")).drop("text", "value")
+
+    def process_new(self, records: DataFrame, batch_id: int) -> None:
+        """Append the contacts and the rejects."""
+        self.contacts.append(contact_counts(records.where(IS_VALID)), batch_id)
+        self.rejects.append(records.where(IS_INVALID), batch_id)

@@ -1,68 +1,50 @@
-"""Exact statistics kept current from the stream of lines. No event is ever too late to count."""
+"""Exact statistics kept current from a stream of lines or of topic records. No event is ever too late to count."""
+
+from collections.abc import Sequence
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicmill.chat.events import REJECT_SCHEMA, chat_events, decode_lines
-from topicmill.chat.statistics import TOP_COUNT, most_active
+from topicmill.chat.events import CONTACT_SCHEMA, LineIntake, MessageLayout, TopicIntake, chat_events
+from topicmill.chat.statistics import ACTIVITY_ORDER, TOP_COUNT, most_active
 from topicmill.functions.time import HOUR, floor_time
-from topicmill.operators.contracts import IS_INVALID, IS_VALID
-from topicmill.sources.tables import ADD_UP, BatchTable, KeyedTable, VersionedTable
-from topicmill.streaming.distinct import first_sightings
-from topicmill.streaming.jobs import StatefulJob
+from topicmill.sources.tables import BatchTable, KeyedTable, VersionedTable
+from topicmill.streaming.distinct import running_totals
+from topicmill.streaming.jobs import StatefulJob, run_chained
 
 SENDER_SCHEMA = "user_id string, message_count bigint, recipient_count bigint"
 
 
-class ChatStatistics(StatefulJob):
-    """Keeps the totals, the statistics of every sender and the most active senders."""
+class ChatStatistics:
+    """Keeps the totals, the statistics of every sender and the most active senders.
 
-    def __init__(self, spark: SparkSession, folder: str, top_count: int = TOP_COUNT):
-        super().__init__(spark, folder)
-        self.top_count = top_count
-        self.senders = KeyedTable(spark, f"{folder}/senders", SENDER_SCHEMA, ["user_id"], ADD_UP)
-        self.totals = VersionedTable(spark, f"{folder}/totals", "total_messages bigint, total_recipients bigint")
-        self.top = VersionedTable(spark, f"{folder}/top", f"user_rank int, {SENDER_SCHEMA}")
-        self.rejects = BatchTable(spark, f"{folder}/rejects", REJECT_SCHEMA)
+    It reads chat lines or, given their `layout`, topic records. One stream parses each once and leaves only who wrote
+    to whom how often; a second keeps the running counts of that in Spark's state store.
+    """
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        """The lines, and a row for each recipient who is `new_to` a sender or to the whole chat."""
-        lines = decode_lines(stream).drop("message", "sent_at")
-        lines = lines.withColumn("line_text", F.expr(f"if({IS_INVALID}, line_text, NULL)"))
-        contacts = lines.where("recipient_id IS NOT NULL").selectExpr(
-            "stack(2, 'sender', user_id, 'chat', NULL) AS (new_to, user_id)", "recipient_id"
-        )
-        return lines.unionByName(first_sightings(contacts, contacts.columns), allowMissingColumns=True)
+    def __init__(
+        self, spark: SparkSession, folder: str, top_count: int = TOP_COUNT, layout: MessageLayout | None = None
+    ):
+        contacts = BatchTable(spark, f"{folder}/contacts", CONTACT_SCHEMA)
+        self._intake = TopicIntake(folder, contacts, layout) if layout else LineIntake(folder, contacts)
+        self._counts = _SenderCounts(spark, folder, top_count)
+        self.rejects = self._intake.rejects
 
-    def process_changes(self, changes: DataFrame, batch_id: int) -> None:
-        """Add the batch to the stored counts. The ranking is written last and so marks a whole batch."""
-        gains = changes.where("user_id IS NOT NULL").selectExpr(
-            "user_id", "bigint(new_to IS NULL) AS message_count", "bigint(new_to IS NOT NULL) AS recipient_count"
-        )
-        self.senders.upsert(gains, batch_id)
-        self.totals.append(self._totals_after(changes, batch_id), batch_id)
-        self.rejects.append(changes.where(IS_INVALID), batch_id)
-        self.top.append(self._top_after(batch_id), batch_id)
-
-    def _totals_after(self, changes: DataFrame, batch_id: int) -> DataFrame:
-        gains = changes.selectExpr(f"if({IS_VALID}, 1L, 0L)", "if(new_to = 'chat', 1L, 0L)")
-        totals = self.totals.read(before=batch_id).union(gains)
-        return totals.selectExpr(*[f"coalesce(sum({total}), 0) AS {total}" for total in totals.columns])
-
-    def _top_after(self, batch_id: int) -> DataFrame:
-        # Counts only grow, so nobody enters the top without having written in this batch.
-        leaders = self.top.read(before=batch_id).select("user_id")
-        contenders = leaders.union(self.senders.changed_in(batch_id).select("user_id"))
-        return most_active(self.senders.read(before=batch_id + 1, among=contenders), self.top_count)
+    def run(self, stream: DataFrame, every: str | None = None) -> Self:
+        """Run until the input is drained or, given `every`, until a stream is stopped."""
+        run_chained([(self._intake, stream), (self._counts, self._intake.contacts.read_stream())], every)
+        return self
 
     def tables(self) -> dict[str, DataFrame]:
         """The stored tables by name, all as of the last whole batch. `totals_feed` has the totals after each batch."""
-        upcoming = self.top.next_batch()
+        counts = self._counts
+        upcoming = counts.top.next_batch()
         return {
-            "senders": self.senders.read(upcoming),
-            "totals": self.totals.read(upcoming),
-            "totals_feed": self.totals.read_batches(self.totals.batches(upcoming)),
-            "top": self.top.read(upcoming),
+            "senders": counts.senders.read(upcoming),
+            "totals": counts.totals.read(upcoming),
+            "totals_feed": counts.totals.read_batches(counts.totals.batches(upcoming)),
+            "top": counts.top.read(upcoming),
         }
 
     def overview(self) -> DataFrame:
@@ -73,29 +55,73 @@ class ChatStatistics(StatefulJob):
         return tables["senders"].join(ranks, "user_id", "left").withColumns(totals)
 
 
+class _SenderCounts(StatefulJob):
+    def __init__(self, spark: SparkSession, folder: str, top_count: int):
+        super().__init__(spark, f"{folder}/_counting")
+        self.top_count = top_count
+        self.senders = KeyedTable(spark, f"{folder}/senders", SENDER_SCHEMA, ["user_id"], _merge_counts)
+        self.totals = VersionedTable(spark, f"{folder}/totals", "total_messages bigint, total_recipients bigint")
+        self.top = VersionedTable(spark, f"{folder}/top", f"user_rank int, {SENDER_SCHEMA}")
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """Running totals for each pair, sender and recipient and for the whole chat; null stands for everyone."""
+        parties = """stack(4,
+            user_id, recipient_id, user_id IS NOT NULL AND recipient_id IS NOT NULL,
+            user_id, NULL, user_id IS NOT NULL,
+            NULL, recipient_id, recipient_id IS NOT NULL,
+            NULL, NULL, true) AS (user_id, recipient_id, counts)"""
+        counted = stream.selectExpr("messages", parties).where("counts")
+        return running_totals(counted, ["user_id", "recipient_id"], "messages")
+
+    def condense(self, batch: DataFrame) -> DataFrame:
+        """The messages so far and the new recipients of each sender in the batch, and under null of the whole chat."""
+        return batch.groupBy("user_id").agg(
+            F.max("total").alias("message_count"),
+            F.expr("count_if(is_new AND recipient_id IS NOT NULL) AS recipient_count"),
+        )
+
+    def process_changes(self, changes: DataFrame, batch_id: int) -> None:
+        """Store the batch's counts. The ranking is written last and so marks a whole batch."""
+        self.senders.upsert(changes.where("user_id IS NOT NULL"), batch_id)
+        totals = self.totals.read(before=batch_id).union(changes.where("user_id IS NULL").drop("user_id"))
+        so_far = "nvl(max(total_messages), 0) AS total_messages", "nvl(sum(total_recipients), 0) AS total_recipients"
+        self.totals.append(totals.selectExpr(*so_far), batch_id)
+
+        # Counts only grow, so nobody enters the top without having written in this batch. A sender is listed twice
+        # at most, and the few ids let the table skip all other rows.
+        contenders = self.top.read(before=batch_id).drop("user_rank").union(changes.where("user_id IS NOT NULL"))
+        best = [row.user_id for row in contenders.orderBy(*map(F.desc, ACTIVITY_ORDER)).take(2 * self.top_count)]
+        stored = self.senders.read(before=batch_id + 1).where(F.col("user_id").isin(best))
+        self.top.append(most_active(stored, self.top_count), batch_id)
+
+
 class HourlyActivity(StatefulJob):
     """Keeps messages, senders and recipients per UTC hour of sending, from 1970 on."""
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schema = "hour_start timestamp, message_count bigint, sender_count bigint, recipient_count bigint"
-        self.hours = KeyedTable(spark, f"{folder}/hours", schema, ["hour_start"], ADD_UP)
+        self.hours = KeyedTable(spark, f"{folder}/hours", schema, ["hour_start"], _merge_counts)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """A row for each message, and one for each sender and recipient who is new to an hour."""
+        """Running totals for each hour, and for each sender and recipient in it."""
+        parties = "stack(3, 'message', '', 'sender', user_id, 'recipient', recipient_id) AS (counted, party)"
         events = chat_events(stream).where("unix_millis(sent_at) >= 0")
-        events = events.withColumn("hour_start", floor_time("sent_at", HOUR))
-        parties = events.selectExpr(
-            "hour_start", "stack(2, 'sender', user_id, 'recipient', recipient_id) AS (counted, party)"
-        ).where("party IS NOT NULL")
-        messages = events.selectExpr("hour_start", "'message' AS counted")
-        return messages.unionByName(first_sightings(parties, parties.columns).drop("party"))
+        counted = events.select(floor_time("sent_at", HOUR).alias("hour_start"), F.expr(parties)).dropna()
+        return running_totals(counted.withColumn("messages", F.lit(1)), counted.columns, "messages")
 
     def condense(self, batch: DataFrame) -> DataFrame:
-        """What each hour gained."""
-        gains = [F.expr(f"count_if(counted = '{what}') AS {what}_count") for what in ("message", "sender", "recipient")]
-        return batch.groupBy("hour_start").agg(*gains)
+        """Each hour's messages so far, and the senders and recipients that it gained."""
+        gains = [F.expr(f"count_if(is_new AND counted = '{what}') AS {what}_count") for what in ("sender", "recipient")]
+        return batch.groupBy("hour_start").agg(F.max("total").alias("message_count"), *gains)
 
     def process_changes(self, changes: DataFrame, batch_id: int) -> None:
-        """Add the gains to the stored hours."""
+        """Merge the changes into the stored hours."""
         self.hours.upsert(changes, batch_id)
+
+
+def _merge_counts(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`message_count` is a running total, so the greatest holds. The other counts are gains, which add up."""
+    counts = [column for column in rows.columns if column not in keys]
+    merged = [(F.max if name == "message_count" else F.sum)(name).alias(name) for name in counts]
+    return rows.groupBy(*keys).agg(*merged)

@@ -1,64 +1,81 @@
-"""What each numbered load of chat lines changed.
+"""What each numbered load of chat lines changed. Every load is a batch of its own, in ascending order of `batch_no`."""
 
-Loads must arrive in ascending order. A micro-batch normally holds one, but after an outage it may hold
-many; these jobs then report each load as if it had come alone, without separate writes for each.
-"""
+from abc import abstractmethod
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicmill.chat.events import chat_events, decode_lines
+from topicmill.chat.events import CONTACT_SCHEMA, contact_counts, decode_lines
 from topicmill.chat.live import SENDER_SCHEMA
-from topicmill.chat.statistics import ACTIVITY_ORDER, TOP_COUNT
-from topicmill.operators.changelog import latest_per_key, reduce_per_key
-from topicmill.session import cached
-from topicmill.sources.tables import BatchTable, KeyedTable, keep_latest
-from topicmill.streaming.distinct import first_sightings
-from topicmill.streaming.jobs import StatefulJob, StreamJob
+from topicmill.chat.statistics import TOP_COUNT, most_active
+from topicmill.operators.changelog import latest_per_key
+from topicmill.sources.tables import KEEP_GREATEST, KeyedTable, VersionedTable, keep_all
+from topicmill.streaming.ordering import OrderedJob
 
+# Load numbers have 32 bits, so this many batch ids are enough for the loads of one release.
+IDS_PER_RELEASE = 2**32
 
-def _counts_after_each_load(gains: DataFrame, senders: KeyedTable, batch_id: int, **gain_of: str) -> DataFrame:
-    """Add to `gains`, one row per load and sender, what each stored count stands at after that load."""
-    so_far = Window.partitionBy("user_id").orderBy("batch_no")
-    stored = senders.read(before=batch_id, among=gains.select("user_id"))
-    return gains.join(stored, "user_id", "left").withColumns(
-        {count: F.coalesce(count, F.lit(0)) + F.sum(gain).over(so_far) for count, gain in gain_of.items()}
-    )
 
+class LoadJob(OrderedJob):
+    """Takes the loads in order, however their lines are spread over files and micro-batches.
 
-class StatisticsFeed(StatefulJob):
-    """Emits a sender's statistics after every load in which they wrote."""
+    Further lines of the last load are added to it. Those of an earlier one are set aside, and the run fails once.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
-        self.feed = BatchTable(spark, f"{folder}/feed", f"batch_no int, new_messages bigint, {SENDER_SCHEMA}")
-        self.senders = KeyedTable(spark, f"{folder}/senders", SENDER_SCHEMA, ["user_id"], keep_latest("message_count"))
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        """A row for each message, and one for each first contact in the load in which it happened."""
-        events = chat_events(stream).where("user_id IS NOT NULL")
-        addressed = events.where("recipient_id IS NOT NULL")
-        contacts = first_sightings(addressed, ["user_id", "recipient_id"], batch_no=F.min("batch_no"))
-        return events.selectExpr("batch_no", "user_id", "false AS is_contact").union(
-            contacts.selectExpr("batch_no", "user_id", "true")
-        )
+        super().__init__(spark, folder, f"{CONTACT_SCHEMA}, batch_no int", partition_by=("batch_no",))
+        self._last_load = VersionedTable(spark, f"{folder}/_last_load", "batch_no int")
 
     def condense(self, batch: DataFrame) -> DataFrame:
-        """What each sender gained in each load."""
-        return batch.groupBy("batch_no", "user_id").agg(
-            F.expr("count_if(NOT is_contact) AS new_messages"), F.count_if("is_contact").alias("new_recipients")
-        )
+        """Lines without a sender stay in as one row, so that a load of nothing else is still a load."""
+        return contact_counts(decode_lines(batch), "batch_no")
+
+    @abstractmethod
+    def process_load(self, contacts: DataFrame, batch_no: int, batch_id: int) -> None:
+        """Write the outputs for one load's `messages` per non-null sender and recipient."""
+
+    def release(self, rows: DataFrame, number: int) -> None:
+        """Process the release's loads one after the other."""
+        loads = sorted(rows.agg(F.collect_set("batch_no")).first()[0])
+        if last := self._last_load.read(before=number).first():
+            self.set_aside(rows.where(F.col("batch_no") < last.batch_no), number)
+            loads = [batch_no for batch_no in loads if batch_no >= last.batch_no]
+        for batch_id, batch_no in enumerate(loads, number * IDS_PER_RELEASE):
+            self.process_load(rows.where(f"batch_no = {batch_no} AND user_id IS NOT NULL"), batch_no, batch_id)
+        if loads:
+            self._last_load.append(self.spark.sql(f"SELECT int({loads[-1]}) AS batch_no"), number)
+
+
+class StatisticsFeed(LoadJob):
+    """Emits a sender's statistics after every load in which they wrote."""
 
-    def process_changes(self, changes: DataFrame, batch_id: int) -> None:
-        """Append each load's changed rows to the feed, and keep every sender's last."""
-        statistics = _counts_after_each_load(
-            changes, self.senders, batch_id, message_count="new_messages", recipient_count="new_recipients"
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        schema = f"batch_no int, new_messages bigint, {SENDER_SCHEMA}"
+        self.senders = KeyedTable(spark, f"{folder}/senders", schema, ["user_id"])
+        self.feed = self.senders.changes
+        pair = ["user_id", "recipient_id"]
+        self._contacts = KeyedTable(spark, f"{folder}/_contacts", "user_id string, recipient_id string", pair, keep_all)
+
+    def process_load(self, contacts: DataFrame, batch_no: int, batch_id: int) -> None:
+        """Note the load's first contacts, and upsert its senders. The upserted rows are the feed."""
+        pairs = contacts.select(*self._contacts.keys).dropna().distinct()
+        self._contacts.upsert(pairs.join(self._contacts.read(before=batch_id), pairs.columns, "left_anti"), batch_id)
+        counts = ["user_id", "new_messages", "message_count", "recipient_count"]
+        stored = self.senders.read(before=batch_id, among=contacts.select("user_id"))
+        statistics = (
+            contacts.selectExpr("user_id", "messages", "messages", "0L")
+            .union(self._contacts.changed_in(batch_id).selectExpr("user_id", "0L", "0L", "1L"))
+            .union(stored.selectExpr("user_id", "0L", "message_count", "recipient_count"))
+            .toDF(*counts)
+            .groupBy("user_id")
+            .sum()
+            .toDF(*counts)
         )
-        self.feed.append(statistics, batch_id)
-        self.senders.upsert(self.feed.read_batch(batch_id), batch_id)
+        self.senders.upsert(statistics.withColumn("batch_no", F.lit(batch_no)), batch_id)
 
     def changes(self) -> DataFrame:
-        """The whole feed. A load that came in several micro-batches is reported as one."""
+        """The whole feed. A load that was continued in a later run is reported as one."""
         return (
             self.feed.read()
             .groupBy("batch_no", "user_id")
@@ -75,52 +92,24 @@ def table_from_feed(changes: DataFrame) -> DataFrame:
     return latest_per_key(changes.drop("batch_no", "new_messages"), ["user_id"], ["message_count"])
 
 
-class TopSendersByLoad(StreamJob):
-    """Keeps every sender's message count, and the ranking as it stood after each load."""
+class TopSendersByLoad(LoadJob):
+    """Keeps every sender's message count, and the ranking taken from that table after each load."""
 
     def __init__(self, spark: SparkSession, folder: str, top_count: int = TOP_COUNT):
         super().__init__(spark, folder)
         self.top_count = top_count
         counts = "user_id string, message_count bigint"
-        self.senders = KeyedTable(spark, f"{folder}/senders", counts, ["user_id"], keep_latest("message_count"))
+        self.senders = KeyedTable(spark, f"{folder}/senders", counts, ["user_id"], KEEP_GREATEST)
         self.rankings = KeyedTable(
             spark, f"{folder}/rankings", f"batch_no int, user_rank int, {counts}", ["batch_no", "user_rank"]
         )
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Update the counts, and rank after each load of the batch."""
-        # Lines without a sender stay in as one row, so that a load of nothing else still gets its ranking.
-        with cached(decode_lines(batch).groupBy("batch_no", "user_id").count()) as gains:
-            counts = _counts_after_each_load(gains, self.senders, batch_id, message_count="count")
-            counts = counts.where("user_id IS NOT NULL")
-            self.senders.upsert(counts, batch_id)
-            loads = gains.select("batch_no").distinct()
-            self.rankings.upsert(self._rankings(loads, counts, self.rankings.read(before=batch_id)), batch_id)
-
-    def _rankings(self, loads: DataFrame, counts: DataFrame, earlier_rankings: DataFrame) -> DataFrame:
-        """Rank all senders after each load while looking at only `top_count` senders per load.
-
-        Counts only grow. So whoever is in the top after some load was among the best of the senders of
-        the load in which they last wrote, or was in the top before this micro-batch.
-        """
-        is_last = F.col("batch_no") == earlier_rankings.agg(F.max("batch_no")).scalar()
-        # Without a load number the standing top sorts before all loads; without a sender a load is just present.
-        standing = earlier_rankings.where(is_last).drop("batch_no")
-        entries = self._best(counts).unionByName(standing, allowMissingColumns=True)
-        entries = entries.unionByName(loads, allowMissingColumns=True)
-
-        own_best = F.expr("collect_list((user_id, message_count)) FILTER (WHERE user_id IS NOT NULL) AS own_best")
-        best_so_far = "flatten(collect_list(own_best) OVER (ORDER BY batch_no NULLS FIRST))"
-        contenders = (
-            entries.groupBy("batch_no")
-            .agg(own_best)
-            .withColumn("contenders", F.expr(best_so_far))
-            .where("batch_no IS NOT NULL")
-            .selectExpr("batch_no", "inline(contenders)")
-        )
-        return self._best(reduce_per_key(contenders, ["batch_no", "user_id"], F.max))
+    def process_load(self, contacts: DataFrame, batch_no: int, batch_id: int) -> None:
+        """Update the stored counts and rank them. They only grow, so the old top and the changed rows decide."""
+        gains = contacts.selectExpr("user_id", "messages AS message_count")
+        stored = self.senders.read(before=batch_id, among=gains.select("user_id"))
+        self.senders.upsert(gains.union(stored).groupBy("user_id").sum().toDF(*gains.columns), batch_id)
 
-    def _best(self, counts: DataFrame) -> DataFrame:
-        by_activity = Window.partitionBy("batch_no").orderBy(*map(F.desc, ACTIVITY_ORDER))
-        ranked = counts.select("batch_no", F.row_number().over(by_activity).alias("user_rank"), *ACTIVITY_ORDER)
-        return ranked.where(F.col("user_rank") <= self.top_count)
+        leaders = self.rankings.changes.read_batches(self.rankings.changes.batches(before=batch_id)[-1:])
+        contenders = KEEP_GREATEST(self.senders.changed_in(batch_id).union(leaders.select(*gains.columns)), ["user_id"])
+        self.rankings.upsert(most_active(contenders, self.top_count).withColumn("batch_no", F.lit(batch_no)), batch_id)

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from topicmill.chat import live, loads, sketches, statistics
-from topicmill.chat.events import EventIngest, chat_events, decode_lines
+from topicmill.chat.events import EventIngest, MessageLayout, chat_events, decode_lines
 from topicmill.session import materialize, work_folder
-from topicmill.sources.inputs import CHAT_LINES, WHOLE_BACKLOG
+from topicmill.sources.inputs import CHAT_LINES, DIRECT_MESSAGES, as_topic_records
 from topicmill.sources.tables import replace_table
 
 EVENT_VIEW = "chat_events"
@@ -57,6 +57,13 @@ def chat_statistics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.run(CHAT_LINES.stream(spark, data_dir)).overview()
 
 
+def chat_topic_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same live statistics from the topic of direct messages, whose key is the recipient."""
+    layout = MessageLayout("message string, fromUser string", sender="fromUser", recipient=None)
+    job = live.ChatStatistics(spark, work_folder(spark, "topic-statistics"), layout=layout)
+    return job.run(as_topic_records(DIRECT_MESSAGES.stream(spark, data_dir), DIRECT_MESSAGES.name)).overview()
+
+
 def chat_hourly_activity_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live statistics per hour of sending once the stream is drained."""
     job = live.HourlyActivity(spark, work_folder(spark, "chat-hours"))
@@ -66,13 +73,13 @@ def chat_hourly_activity_stream(spark: SparkSession, data_dir: str) -> DataFrame
 def user_statistics_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every change that a load made to a sender's statistics."""
     job = loads.StatisticsFeed(spark, work_folder(spark, "statistics-feed"))
-    return job.run(CHAT_LINES.stream(spark, data_dir, WHOLE_BACKLOG)).changes()
+    return job.run(CHAT_LINES.stream(spark, data_dir)).changes()
 
 
 def top_users_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most active senders after each load."""
     job = loads.TopSendersByLoad(spark, work_folder(spark, "top-senders"))
-    return job.run(CHAT_LINES.stream(spark, data_dir, WHOLE_BACKLOG)).rankings.read()
+    return job.run(CHAT_LINES.stream(spark, data_dir)).rankings.read()
 
 
 def unique_recipients_approx(spark: SparkSession, data_dir: str) -> DataFrame:
