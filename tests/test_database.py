@@ -1,6 +1,7 @@
 """Bulk snapshots and change capture. All user rows are made up for the tests."""
 
 import json
+from datetime import date
 from types import SimpleNamespace
 
 import pytest
@@ -10,7 +11,8 @@ from tests.builders import at, deliver, frame
 from tests.compare import assert_same_rows, rows_of
 from topicmill.database.capture import ChangeCapture, TableReplica
 from topicmill.database.snapshots import BulkSnapshot
-from topicmill.sources.inputs import USER_CHANGES
+from topicmill.database.unwrap import ChangedTable, ChangeUnwrap
+from topicmill.sources.inputs import TOPIC_RECORDS, USER_CHANGES
 from topicmill.sources.relational import JdbcSource
 
 
@@ -37,6 +39,11 @@ def test_a_jdbc_table_is_read_whole_in_parallel_ranges(spark, tmp_path):
     assert [job.poll(), job.poll(), job.poll(2)] == [1, 2, 2]
     expected = [(poll_no, "db-users", *user) for poll_no in (1, 2) for user in users]
     assert_same_rows(job.published_rows("users", schema), expected)
+    positions = TOPIC_RECORDS.read(spark, str(tmp_path)).select("log_partition", "log_offset")
+    assert positions.dropna().distinct().count() == len(expected)
+
+    by_hand = JdbcSource(url, predicates={"users": ["ID < 0", "ID >= 0 OR ID IS NULL"]}).read(spark, "users")
+    assert (by_hand.rdd.getNumPartitions(), by_hand.count()) == (2, len(users))
 
 
 def test_a_poll_that_fails_on_one_table_publishes_nothing(spark, tmp_path):
@@ -73,3 +80,37 @@ def test_changes_are_not_followed_before_the_snapshot_is_taken(spark, tmp_path):
     feed = deliver(tmp_path / "feed", USER_CHANGES, [change(1, "c", 1)])
     with pytest.raises(StreamingQueryException, match="Take the snapshot"):
         TableReplica(spark, str(tmp_path / "out")).run(USER_CHANGES.read_stream(spark, feed))
+
+
+def test_events_of_any_table_are_unwrapped_once_and_bad_ones_set_aside(spark, tmp_path):
+    def event(op: str, **images: dict) -> bytes:
+        return json.dumps({"op": op, "source": {"lsn": 7}, **images}).encode()
+
+    tables = [
+        ChangedTable("stock", "db.stock", ["shop", "sku"], "shop string, sku int, counted date, tags array<string>"),
+        ChangedTable("notes", "db.notes", ["id"], "id bigint"),
+    ]
+    key, row = b'{"shop": "a", "sku": 1}', {"shop": "a", "sku": 1, "counted": "2026-03-02", "tags": ["x"]}
+    contents = [
+        ("db.stock", key, event("c", after=row)),
+        ("db.stock", key, event("d", before={"sku": 1}, after=row)),
+        ("db.stock", key, None),
+        ("db.notes", b"5", event("u")),
+        ("db.stock", key, event("t")),
+        ("db.stock", key, event("c", after={"sku": "one"})),
+        ("db.stock", key, event("c", after={"counted": "soon"})),
+        ("db.stock", key, b"\xff"),
+        ("db.stock", b'{"shop": "a"}', None),
+        ("other", key, None),
+    ]
+    for _ in range(2):
+        inbox = deliver(tmp_path / "in", TOPIC_RECORDS, [(n, 0, at(), *own) for n, own in enumerate(contents)])
+        job = ChangeUnwrap(spark, str(tmp_path / "out"), tables).run(TOPIC_RECORDS.read_stream(spark, inbox))
+
+    assert_same_rows(
+        job.rows("stock").selectExpr("key.*", "lsn", "deleted", "row.sku", "row.counted", "row.tags[0]"),
+        [("a", 1, 7, False, 1, date(2026, 3, 2), "x"), ("a", 1, 7, True, 1, None, None), ("a", 1, *[None] * 5)],
+    )
+    assert_same_rows(job.rows("notes").select("key.id", "deleted", "row.id"), [(5, False, None)])
+    verdicts = ["unknown_operation", "wrong_type", "wrong_type", "undecodable", "unreadable_key"]
+    assert_same_rows(job.rejects.read().select("log_offset", "verdict"), enumerate(verdicts, 4))

@@ -1,6 +1,6 @@
 """Jobs that take the initial snapshot once and then follow the change feed."""
 
-from abc import abstractmethod
+from abc import ABC, abstractmethod
 from typing import Self
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from topicmill.database.changes import IS_SNAPSHOT, ROW_COLUMNS, is_change_after, without_replays
 from topicmill.functions.json import json_object
 from topicmill.session import cached
-from topicmill.sources.inputs import TOPIC_RECORDS
+from topicmill.sources.inputs import TOPIC_RECORDS, USER_CHANGES
 from topicmill.sources.tables import BatchTable, KeyedTable, VersionedTable, keep_latest
 from topicmill.streaming.jobs import StreamJob
+from topicmill.streaming.ordering import OrderedJob
 from topicmill.topics.registry import log_columns
 
 # Put before the table's name to name its topic.
@@ -20,11 +21,10 @@ DEFAULT_TOPIC_PREFIX = "customers."
 SNAPSHOT_BATCH = -1
 
 
-class FeedFollower(StreamJob):
+class FeedFollower(ABC):
     """Keeps the log position of the snapshot, and the position reached, beside a job's output."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
         self.positions = VersionedTable(spark, f"{folder}/position", "snapshot_lsn bigint, reached_lsn bigint")
 
     @abstractmethod
@@ -47,33 +47,41 @@ class FeedFollower(StreamJob):
             raise RuntimeError("Take the snapshot before following the changes")
         return position
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
+    def follow(self, feed: DataFrame, batch_id: int) -> None:
         """Store the changes that the snapshot does not reflect, and then the position reached."""
         position = self.position(before=batch_id)
-        with cached(batch.where(is_change_after(position.snapshot_lsn))) as changes:
-            self.store(changes, batch_id, position.reached_lsn)
-            reached = changes.select(
-                F.lit(position.snapshot_lsn).cast("bigint").alias("snapshot_lsn"),
-                F.greatest(F.max("lsn"), F.lit(position.reached_lsn)).alias("reached_lsn"),
-            )
-            self.positions.append(reached, batch_id)
+        changes = feed.where(is_change_after(position.snapshot_lsn))
+        self.store(changes, batch_id, position.reached_lsn)
+        reached = changes.select(
+            F.lit(position.snapshot_lsn).cast("bigint").alias("snapshot_lsn"),
+            F.greatest(F.max("lsn"), F.lit(position.reached_lsn)).alias("reached_lsn"),
+        )
+        self.positions.append(reached, batch_id)
 
 
-class ChangeCapture(FeedFollower):
+class ChangeCapture(FeedFollower, OrderedJob):
     """Publishes the snapshot and every change, once, as a flat record keyed by user.
 
-    A delete carries its before-image and `__deleted` true; the tombstone after it has a null value.
+    A delete carries its before-image and `__deleted` true; the tombstone after it has a null value. Of the copies
+    of an event the one with the lowest change id counts, in whatever order the files of a backlog are read. One that
+    comes only after its replay was published is set aside, and the run fails once.
     """
 
     VALUE_SCHEMA = "id bigint, name string, private_info string, __deleted boolean"
 
     def __init__(self, spark: SparkSession, folder: str, topic_prefix: str = DEFAULT_TOPIC_PREFIX):
-        super().__init__(spark, folder)
+        FeedFollower.__init__(self, spark, folder)
+        OrderedJob.__init__(self, spark, folder, USER_CHANGES.schema)
         self.topic_name = f"{topic_prefix}users"
         self.topic = BatchTable(spark, f"{folder}/records", f"{TOPIC_RECORDS.schema}, lsn bigint")
 
+    def release(self, rows: DataFrame, number: int) -> None:
+        """Follow the changes that have landed."""
+        self.follow(rows, number)
+
     def store(self, events: DataFrame, batch_id: int, reached_lsn: int | None) -> None:
-        """Publish the first arrival of each event."""
+        """Publish the first arrival of each event, with its change id as its offset."""
+        events = self._unpublished(events, batch_id, reached_lsn)
         flat = events.withColumn("image", F.expr("if(op = 'd', before_row, after_row)")).select(
             "change_id",
             "user_id",
@@ -82,14 +90,14 @@ class ChangeCapture(FeedFollower):
             F.coalesce("changed_at", F.current_timestamp()).alias("changed_at"),
             F.when(F.isnotnull("op"), json_object("image.*", F.expr("op = 'd' AS __deleted"))).alias("value"),
         )
-        records = self._unpublished(without_replays(flat), batch_id, reached_lsn).select(
+        records = without_replays(flat).select(
             *log_columns("change_id", "changed_at"),
             F.lit(self.topic_name).alias("topic"),
             F.expr("binary(string(user_id)) AS record_key"),
             F.expr("binary(value) AS payload"),
             "lsn",
         )
-        self.topic.append(records, batch_id)
+        self.topic.append(records.sortWithinPartitions("log_offset"), batch_id)
 
     def rows(self, before: int | None = None) -> DataFrame:
         """The published records, decoded."""
@@ -111,18 +119,29 @@ class ChangeCapture(FeedFollower):
         oldest = events.where(F.col("lsn") <= reached_lsn).agg(F.min("lsn")).first()[0]
         if oldest is None:
             return events
+        identity = ["user_id", "lsn", "tombstone"]
         published = self.rows(before=batch_id).where(F.col("lsn") >= oldest)
-        return events.join(published, ["user_id", "lsn", "tombstone"], "left_anti")
+        compared = events.withColumn("tombstone", F.isnull("op")).join(
+            published.selectExpr(*identity, "change_id AS published_id"), identity, "left"
+        )
+        self.set_aside(compared.where("change_id < published_id"), batch_id)
+        return compared.where("published_id IS NULL")
 
 
-class TableReplica(FeedFollower):
+class TableReplica(FeedFollower, StreamJob):
     """Keeps a copy of the table. A deleted row stays as a marker, so that a late older change cannot revive it."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        super().__init__(spark, folder)
+        FeedFollower.__init__(self, spark, folder)
+        StreamJob.__init__(self, spark, folder)
         schema = "user_id bigint, name string, private_info string, lsn bigint, seniority bigint, op string"
         self.table = KeyedTable(spark, f"{folder}/users", schema, ["user_id"], keep_latest("lsn", "seniority"))
 
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Follow the batch's changes. Their order makes no difference."""
+        with cached(batch):
+            self.follow(batch, batch_id)
+
     def store(self, events: DataFrame, batch_id: int, reached_lsn: int | None) -> None:
         """Merge the events by log position. At the same position the lowest change id wins, so a replay never does."""
         rows = events.where("op IS NOT NULL").selectExpr("*", "after_row.*", "~change_id AS seniority")

@@ -1,11 +1,13 @@
 """Entry points of the database jobs. Streams drain their input and stop unless `every` gives an interval."""
 
+import json
 from collections.abc import Sequence
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from topicmill.database import capture, changes, snapshots
-from topicmill.sources.inputs import USER_CHANGES
+from topicmill.database import capture, changes, snapshots, unwrap
+from topicmill.sources.inputs import TOPIC_RECORDS, USER_CHANGES
 from topicmill.sources.relational import CatalogSource, JdbcSource
 from topicmill.sources.tables import replace_table
 
@@ -43,6 +45,23 @@ def capture_changes(
     job.run(USER_CHANGES.read_stream(spark, feed, batch_limit), every)
 
 
+def unwrap_changes(
+    spark: SparkSession,
+    records: str,
+    tables: str,
+    output: str,
+    every: str | None = None,
+    batch_limit: int | None = None,
+) -> None:
+    """Flatten the JSON change events of any tables from their topics.
+
+    --tables is a JSON file with a list such as
+    [{"name": "users", "topic": "db.users", "key": ["id"], "row_type": "id bigint, name string"}].
+    """
+    described = [unwrap.ChangedTable(**table) for table in json.loads(Path(tables).read_bytes())]
+    unwrap.ChangeUnwrap(spark, output, described).run(TOPIC_RECORDS.read_stream(spark, records, batch_limit), every)
+
+
 def replicate_users(
     spark: SparkSession, feed: str, table: str, every: str | None = None, batch_limit: int | None = None
 ) -> None:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from topicmill.database import capture, changes
 from topicmill.session import work_folder
-from topicmill.sources.inputs import USER_CHANGES, WHOLE_BACKLOG
+from topicmill.sources.inputs import USER_CHANGES
 from topicmill.sources.tables import replace_table
 
 
@@ -12,7 +12,7 @@ def user_change_capture(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flat records published for the snapshot and for every later change and tombstone."""
     job = capture.ChangeCapture(spark, work_folder(spark, "change-capture"))
     job.take_snapshot(USER_CHANGES.load(spark, data_dir))
-    return job.run(USER_CHANGES.stream(spark, data_dir, WHOLE_BACKLOG)).rows()
+    return job.run(USER_CHANGES.stream(spark, data_dir)).rows()
 
 
 def user_table_merge(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,15 +7,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicmill.functions.json import json_object, read_members
+from topicmill.sources.inputs import TOPIC_RECORDS
 from topicmill.sources.relational import RelationalSource
 from topicmill.sources.tables import BatchTable
 
 # Put before a table's name to name its topic.
 DEFAULT_TOPIC_PREFIX = "postgresql-jdbc-bulk-"
+# As many as `monotonically_increasing_id` numbers within one task.
+OFFSETS_PER_POLL = 2**33
 
 
 class BulkSnapshot:
-    """Publishes every row of the allowed tables on each poll, changed or not, to the topic prefix + table."""
+    """Publishes every row of the allowed tables on each poll, changed or not, to the topic prefix + table.
+
+    Each task that reads a table is a partition of its topic, and each poll has a range of offsets of its own.
+    """
 
     def __init__(
         self,
@@ -28,7 +34,7 @@ class BulkSnapshot:
         self.source = source
         self.allow = allow
         self.prefix = prefix
-        schema = "poll_no int, log_time timestamp, record_key binary, payload binary, topic string"
+        schema = f"{TOPIC_RECORDS.schema}, poll_no int"
         self.records = BatchTable(spark, path, schema, partition_by=["topic"], rebalance=False)
 
     def poll(self, poll_no: int | None = None) -> int:
@@ -37,12 +43,14 @@ class BulkSnapshot:
         All tables of a poll appear together or not at all, and repeating a finished poll does nothing.
         """
         poll_no = max(self.records.next_batch(), 1) if poll_no is None else poll_no
-        records = reduce(DataFrame.union, map(self._records_of, self.allow))
+        records = reduce(DataFrame.union, (self._records_of(table, poll_no) for table in self.allow))
         self.records.append(records.withColumn("poll_no", F.lit(poll_no)), poll_no)
         return poll_no
 
-    def _records_of(self, table: str) -> DataFrame:
+    def _records_of(self, table: str, poll_no: int) -> DataFrame:
         return self.source.read(self.records.spark, table).select(
+            (F.monotonically_increasing_id() % OFFSETS_PER_POLL + poll_no * OFFSETS_PER_POLL).alias("log_offset"),
+            F.spark_partition_id().alias("log_partition"),
             F.current_timestamp().alias("log_time"),
             F.lit(self.prefix + table).alias("topic"),
             F.lit(None).cast("binary").alias("record_key"),

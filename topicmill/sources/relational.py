@@ -1,6 +1,7 @@
 """Relational sources whose tables are read whole."""
 
-from collections.abc import Mapping
+import logging
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Protocol
 
@@ -9,6 +10,8 @@ from pyspark.sql.types import IntegralType
 
 FETCH_ROWS = 10_000
 
+log = logging.getLogger(__name__)
+
 
 class RelationalSource(Protocol):
     """Anything that can return one of its tables by name."""
@@ -22,19 +25,26 @@ class JdbcSource:
     """A database reached over JDBC. `options` are those of Spark's JDBC reader, such as the user.
 
     A table is read over `connections` parallel ranges of an integer column: the one that `split_columns`
-    names for it, or else its first. Only a table without any is read by a single task.
+    names for it, or else its first. A table without any is read by one task for each of its `predicates`,
+    SQL conditions that must hold each row exactly once; without those, by a single task and with a warning.
     """
 
     url: str
     split_columns: Mapping[str, str] = field(default_factory=dict)
     connections: int = 16
     options: Mapping[str, str] = field(default_factory=dict)
+    predicates: Mapping[str, Sequence[str]] = field(default_factory=dict)
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         """The table as it is now."""
+        if table in self.predicates:
+            properties = {"fetchsize": str(FETCH_ROWS), **self.options}
+            return spark.read.jdbc(self.url, table, predicates=list(self.predicates[table]), properties=properties)
         whole = self._load(spark, dbtable=table)
         integers = [column.name for column in whole.schema if isinstance(column.dataType, IntegralType)]
         column = self.split_columns.get(table) or next(iter(integers), None)
+        if not column:
+            log.warning("Reading %s in a single task: it has no integer column and no predicates", table)
         bounds = column and self._bounds(spark, table, column)
         if not bounds:
             return whole
