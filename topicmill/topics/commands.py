@@ -1,19 +1,21 @@
 """Entry points of the topic jobs. Streams drain their input and stop unless `every` gives an interval."""
 
+import json
 from collections.abc import Sequence
 from functools import reduce
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from topicmill.sources import kafka
 from topicmill.sources.inputs import TOPIC_RECORDS
-from topicmill.sources.tables import superseded_folders
-from topicmill.streaming.jobs import start_writer
+from topicmill.sources.tables import replace_table, superseded_folders
 from topicmill.topics.archive import RoutedArchive, UserArchive
 from topicmill.topics.compaction import TARGET_FILE_BYTES, CompactedArchive
+from topicmill.topics.profile import profile_schemas
+from topicmill.topics.publishing import TopicPublisher, target_at
 from topicmill.topics.registry import USER
 from topicmill.topics.transport import MIRRORED_TOPICS, TopicMirror, TopicScan
-from topicmill.topics.validation import split_by_contract
+from topicmill.topics.validation import split_by_contract, split_by_documents
 
 
 def scan_topics(
@@ -37,12 +39,22 @@ def mirror(
     TopicMirror(spark, target, allow, prefix).run(reduce(DataFrame.union, streams), every)
 
 
-def send_to_kafka(spark: SparkSession, records: str, brokers: str, checkpoint: str, every: str | None = None) -> None:
-    """Send a folder of topic records to Kafka.
+def publish(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    state: str,
+    topic: str | None = None,
+    every: str | None = None,
+    batch_limit: int | None = None,
+) -> None:
+    """Publish topic records, each key in order, to kafka://host:port or to a folder that stands in for a broker.
 
-    With --brokers kafka://host:port each record goes to its own topic, with kafka://host:port/topic all to one.
+    Each record goes to its own topic unless --topic names one. The job remembers how far it got in the folder
+    STATE, and lists under STATE/late the records that came too late to keep their order.
     """
-    start_writer(kafka.writer(TOPIC_RECORDS.read_stream(spark, records), brokers), checkpoint, every).awaitTermination()
+    job = TopicPublisher(spark, state, target_at(spark, target), topic)
+    job.run(TOPIC_RECORDS.read_stream(spark, source, batch_limit), every)
 
 
 def validate_records(spark: SparkSession, records: str, output: str) -> DataFrame:
@@ -51,6 +63,19 @@ def validate_records(spark: SparkSession, records: str, output: str) -> DataFram
     return rejects.groupBy("topic", "verdict").count()
 
 
+def enforce_schemas(spark: SparkSession, records: str, documents: Sequence[str], output: str) -> DataFrame:
+    """Split records by JSON Schema documents, given as TOPIC=FILE, and count the violations by place."""
+    files = dict(pair.split("=", 1) for pair in documents)
+    by_topic = {topic: json.loads(Path(file).read_bytes()) for topic, file in files.items()}
+    _, rejects = split_by_documents(TOPIC_RECORDS.read(spark, records), by_topic, output)
+    return rejects.selectExpr("topic", "inline(violations)").groupBy("topic", "path", "keyword").count()
+
+
+def profile_topics(spark: SparkSession, records: str, output: str) -> DataFrame:
+    """Store which members and types the records of each topic and schema id have, and since when."""
+    return replace_table(profile_schemas(TOPIC_RECORDS.read(spark, records)), output)
+
+
 def archive_users(
     spark: SparkSession,
     records: str,
@@ -73,7 +98,7 @@ def archive_marketplace(
 def compact_archive(
     spark: SparkSession, archive: str, source: str | None = None, target_file_bytes: int = TARGET_FILE_BYTES
 ) -> DataFrame:
-    """Rewrite a folder of topic records, by default the archive itself, into few large files."""
+    """Rewrite the new records of a folder, by default of the archive itself, into few large files."""
     return CompactedArchive(spark, archive, target_file_bytes).compact(source)
 
 

@@ -1,12 +1,15 @@
 """The topic jobs run over a folder of input tables. Outputs go to the session's shared folder."""
 
+import json
+from importlib.resources import files
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicmill.functions.text import lower_hex
 from topicmill.session import work_folder
-from topicmill.sources.inputs import POSITION, TOPIC_RECORDS
-from topicmill.topics import archive, registry, transport, validation
+from topicmill.sources.inputs import DIRECT_MESSAGES, POSITION, TOPIC_RECORDS, as_topic_records
+from topicmill.topics import archive, profile, publishing, registry, transport, validation
 
 
 def topic_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,6 +25,17 @@ def topic_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def topic_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The direct messages as a stand-in for a broker received them, each with its place among those of its key."""
+    folder = work_folder(spark, "publish")
+    target = publishing.FileTarget(spark, f"{folder}/broker")
+    stream = as_topic_records(DIRECT_MESSAGES.stream(spark, data_dir), DIRECT_MESSAGES.name)
+    publishing.TopicPublisher(spark, f"{folder}/state", target, topic="messages").run(stream)
+    return target.published().selectExpr(
+        "source_partition", "source_offset", "string(key) AS record_key", "string(value) AS payload", "key_seq"
+    )
+
+
 def schema_tagged_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The schema and JSON text of every record of the tagged topics, or what is wrong with it."""
     records = TOPIC_RECORDS.load(spark, data_dir).where(F.col("topic") != registry.METRICS_TOPIC).distinct()
@@ -35,6 +49,20 @@ def contract_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid.union(rejects).select("topic", *POSITION, "verdict")
 
 
+def schema_document_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every place at which a record breaks its topic's JSON Schema, of those in this package's `schemas` folder."""
+    shipped = files(__package__).joinpath("schemas").iterdir()
+    documents = {file.name.removesuffix(".json"): json.loads(file.read_bytes()) for file in shipped}
+    records, folder = TOPIC_RECORDS.load(spark, data_dir), work_folder(spark, "violations")
+    _, rejects = validation.split_by_documents(records, documents, folder)
+    return rejects.select("topic", *POSITION, F.inline("violations"))
+
+
+def topic_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The members and types that producers send under each topic and schema id, and since when."""
+    return profile.profile_schemas(TOPIC_RECORDS.load(spark, data_dir))
+
+
 def user_record_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive of user records once the stream is drained."""
     job = archive.UserArchive(spark, work_folder(spark, "user-archive")).run(TOPIC_RECORDS.stream(spark, data_dir))
@@ -44,6 +72,6 @@ def user_record_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 def routed_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both kinds of record in the archive of products and requests once the stream is drained."""
     job = archive.RoutedArchive(spark, work_folder(spark, "routed-archive")).run(TOPIC_RECORDS.stream(spark, data_dir))
-    products = job.products().selectExpr("'product' AS kind", *POSITION, "product_id", "name", "category")
+    products = job.products("product_id", "name", "category").selectExpr("'product' AS kind", "*")
     requests = job.requests().selectExpr("'request' AS kind", *POSITION, "term AS request_text")
     return products.unionByName(requests, allowMissingColumns=True)

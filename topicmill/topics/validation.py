@@ -1,11 +1,14 @@
 """Checking the records of several topics against their contracts."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from topicmill.operators.contracts import IS_VALID, JSON_NULL, WRONG_SHAPE
+from topicmill.functions.tags import tag_body, tag_id
+from topicmill.operators.contracts import IS_VALID, JSON_NULL, UNDECODABLE, WRONG_SHAPE, parse_json
+from topicmill.operators.json_schema import Document, violation, violations
 from topicmill.sources.tables import VersionedTable
 from topicmill.topics.registry import PRODUCT, USER, Schema
 
@@ -25,7 +28,30 @@ def split_by_contract(records: DataFrame, path: str) -> tuple[DataFrame, DataFra
 
     One pass writes both, with their bytes and verdicts, to the folders `outcome=valid` and `outcome=rejected`.
     """
-    checked = check_contracts(records).selectExpr("*", f"if({IS_VALID}, 'valid', 'rejected') AS outcome")
-    table = VersionedTable(records.sparkSession, path, checked.schema, partition_by=["outcome"], rebalance=False)
+    return _split(check_contracts(records), IS_VALID, path)
+
+
+def check_documents(records: DataFrame, documents: Mapping[str, Document]) -> DataFrame:
+    """The distinct records of the topics that `documents` has a JSON Schema for, each with all its `violations`.
+
+    A payload may have any schema id. One without a tag or without strict JSON is undecodable, at the root.
+    """
+    own = records.where(F.col("topic").isin(list(documents))).distinct()
+    text = F.when(tag_id(F.col("payload")).isNotNull(), tag_body(F.col("payload")))
+    found = F.when(F.isnull("_json"), violation(F.lit(""), UNDECODABLE))
+    for topic, document in documents.items():
+        found = found.when(F.col("topic") == topic, violations(document, F.col("_json")))
+    parsed = parse_json(own.withColumn("_text", text), "_text", "_json")
+    return parsed.select(*records.columns, found.alias("violations"))
+
+
+def split_by_documents(records: DataFrame, documents: Mapping[str, Document], path: str) -> tuple[DataFrame, DataFrame]:
+    """Like `split_by_contract` for JSON Schema documents by topic. The rejects keep their bytes and `violations`."""
+    return _split(check_documents(records, documents), "size(violations) = 0", path)
+
+
+def _split(checked: DataFrame, is_valid: str, path: str) -> tuple[DataFrame, DataFrame]:
+    checked = checked.selectExpr("*", f"if({is_valid}, 'valid', 'rejected') AS outcome")
+    table = VersionedTable(checked.sparkSession, path, checked.schema, partition_by=["outcome"], rebalance=False)
     stored = table.replace(checked)
     return stored.where("outcome = 'valid'").drop("outcome"), stored.where("outcome = 'rejected'").drop("outcome")
