@@ -11,9 +11,11 @@ from random import Random
 import pyarrow.parquet as pq
 
 from tests.builders import arrow_table, at, chat_line, message, product, tag
+from topicmill.moderation.delivery import TOPICS
+from topicmill.moderation.replay import LOGGED_TOPICS
 from topicmill.sources import inputs
 
-USERS = ["hot", "hot", "hot", "ann", "Ann", "ann ", "", "юля", "￿", "🙂", None]
+USERS = ["hot", "hot", "hot", "ann", "Ann", "ann ", "", "юля", "\uffff", "🙂", None]
 WORDS = ["bad", "Bad", "bad_x", "caf", "x1", "плохо", "two words", "", None]
 TEXT_PIECES = ["bad", "Bad", "bad_x", "badly", "café", "x1", "плохо", " ", " ", "\n", "!", '"', "\\", "$1", "\x01", "🙂"]
 NAMES = ["Lamp", "Lamp", "Lamp", "Lamp mini", "lamp", "Чайник", "Чайник 🙂", "a%b", "abab", "line\nbreak", "", "Sofa"]
@@ -72,10 +74,16 @@ def write_odd_tables(folder: Path, seed: int = 1) -> None:
         inputs.BEAN_READINGS: [(n, "host", at(n), *_reading(random)) for n in range(250)],
         inputs.EXPORTER_RULES: random.sample(RULES, len(RULES)),
     }
+    tables[inputs.CHAT_ARRIVALS] = _arrivals(random, tables)
     for table, rows in tables.items():
         pq.write_table(arrow_table(table, rows), table.path_in(str(folder)))
 
 
+def _arrivals(random: Random, tables: dict[inputs.Input, list[tuple]]) -> list[tuple]:
+    records = [(name, *record) for name, topic in zip(LOGGED_TOPICS, TOPICS) for record in tables[topic]]
+    return [(number, _time(random), *record) for number, record in enumerate(random.sample(records, len(records)))]
+
+
 def _picks(random: Random, *choices: list) -> tuple:
     return tuple(random.choice(values) for values in choices)
 
@@ -119,7 +127,7 @@ def _line(random: Random) -> str | None:
 def _product_text(random: Random) -> str | None:
     members = {
         "product_id": random.choice("ppppqrstu"),
-        "description": random.choice(["two\r\n  lines  ", None]),
+        "description": random.choice(["two\r\n  lines \u2028", None]),
         "price": {"amount": random.choice([1, 2.005, -2.005, 1e17, None]), "currency": "EUR"},
         "stock": random.choice([{"available": 3, "reserved": None, "note": []}, None]),
         "tags": random.choice([["a", None], [], None]),
@@ -138,7 +146,7 @@ def _names(random: Random) -> list[str | None] | None:
 
 def _bundle(random: Random) -> str:
     def entry() -> dict | None:
-        names = ["load", "load", "Load", "free ", "\xa0", "", " \t", " ", None]
+        names = ["load", "load", "Load", "free ", "\xa0", "", " \t", "\u2003", None]
         name, kind, value = _picks(random, names, ["gauge", None], [12, 0.0078125, 3.2e-8, 1.5e17, -2.5, None])
         usual = {"Name": name, "Type": kind, "Value": value, "Description": "50%\n"}
         return _mostly(random, usual, [None, {"name": 1}])

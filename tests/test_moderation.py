@@ -19,8 +19,8 @@ from topicmill.moderation.words import masked_message, with_hits
 from topicmill.operators.evaluation import area_under_roc
 from topicmill.sources.inputs import BLOCK_LIST_UPDATES as LISTS
 from topicmill.sources.inputs import BLOCKED_WORD_UPDATES as WORDS
+from topicmill.sources.inputs import CHAT_ARRIVALS, LOG_COLUMNS
 from topicmill.sources.inputs import DIRECT_MESSAGES as MESSAGES
-from topicmill.sources.inputs import LOG_COLUMNS
 
 
 def record(second: int, key: str | None, value: str | None) -> tuple:
@@ -69,6 +69,31 @@ def test_arrival_order_equals_send_order_when_everything_arrives_together(spark,
     assert_matches_sql(result, duckdb_over(odd_data), crosscheck_sql("chat_moderation_stream"))
 
 
+@pytest.mark.parametrize("data", ["small_data", "odd_data"])
+def test_replaying_the_arrivals_equals_taking_them_one_by_one(spark, request, data):
+    data_dir, seen, lists, words, expected = request.getfixturevalue(data), set(), {}, {}, []
+    arrivals = sorted(rows_of(CHAT_ARRIVALS.load(spark, data_dir)), key=lambda row: (row[1], row[0]))
+    for _, _, topic, offset, partition, _, key, payload in arrivals:
+        if (topic, partition, offset) in seen:
+            continue
+        seen.add((topic, partition, offset))
+        try:
+            value = json.loads("null" if payload is None else payload)
+        except ValueError:
+            value = False
+        if topic == "blocked_words":
+            words[key] = payload is not None
+        elif topic == "blocked_users" and key is not None:
+            if value is None or (isinstance(value, list) and all(isinstance(name, str) for name in value)):
+                lists[key] = value or []
+        elif topic == "messages" and isinstance(value, dict):
+            sender, text = value.get("fromUser"), value.get("message")
+            if isinstance(sender, str | None) and isinstance(text, str | None) and sender not in lists.get(key, []):
+                text = text and re.sub(r"(?a)\w+", lambda word: "****" if words.get(word[0]) else word[0], text)
+                expected.append((partition, offset, key, sender, text))
+    assert_same_rows(queries.chat_arrival_replay(spark, data_dir), expected)
+
+
 @settings(max_examples=5, deadline=None, database=None, derandomize=True)
 @given(texts=st.lists(st.text("abB_1é я\n!🙂", max_size=12), min_size=30, max_size=40))
 def test_masking_agrees_with_a_plain_substitution(spark, texts):

@@ -14,8 +14,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
-from tests.builders import deliver
-from tests.compare import assert_matches_sql, duckdb_over
+from tests.builders import at, deliver, message, product
+from tests.compare import assert_matches_sql, assert_same_rows, duckdb_over
 from topicmill import settings
 from topicmill.chat.events import EventIngest
 from topicmill.chat.live import ChatStatistics, HourlyActivity
@@ -39,6 +39,9 @@ from topicmill.streaming.jobs import StreamJob
 from topicmill.topics.archive import RoutedArchive, UserArchive
 from topicmill.topics.transport import TopicMirror
 
+# A crash inside a micro-batch reaches the caller as a failed query.
+CRASHES = (StreamingQueryException, OSError)
+
 
 @dataclass(frozen=True)
 class Case:
@@ -73,10 +76,14 @@ CASES = {
         lambda job: job.senders.read().withColumnRenamed("recipient_estimate", "recipient_count"),
     ),
     "user_statistics_change_feed": Case(
-        StatisticsFeed, inputs.CHAT_LINES, StatisticsFeed.changes, arrival_order="line_id"
+        StatisticsFeed, inputs.CHAT_LINES, StatisticsFeed.changes, arrival_order="line_id", commits_before_crash=4
     ),
     "top_users_by_batch": Case(
-        TopSendersByLoad, inputs.CHAT_LINES, lambda job: job.rankings.read(), arrival_order="line_id"
+        TopSendersByLoad,
+        inputs.CHAT_LINES,
+        lambda job: job.rankings.read(),
+        arrival_order="line_id",
+        commits_before_crash=4,
     ),
     "topic_mirror": Case(
         TopicMirror,
@@ -102,7 +109,9 @@ CASES = {
         lambda job: job.candidates.read().toDF("name", "candidate_since"),
         commits_before_crash=3,
     ),
-    "user_change_capture": Case(ChangeCapture, inputs.USER_CHANGES, ChangeCapture.rows, arrival_order="change_id"),
+    "user_change_capture": Case(
+        ChangeCapture, inputs.USER_CHANGES, ChangeCapture.rows, arrival_order="change_id", commits_before_crash=2
+    ),
     "user_table_merge": Case(TableReplica, inputs.USER_CHANGES, TableReplica.users, arrival_order="op"),
     "metrics_exposition": Case(MetricsExposition, inputs.TOPIC_RECORDS, MetricsExposition.metrics),
     "metric_hourly_rollup_stream": Case(HourlyRollup, inputs.METRIC_SAMPLES, lambda job: job.hours.read()),
@@ -110,12 +119,13 @@ CASES = {
 }
 
 
-def crash_after(patch: pytest.MonkeyPatch, commits: int) -> None:
+def crash_after(patch: pytest.MonkeyPatch, commits: int, path_part: str = "") -> None:
+    """Fail right after so many commits to folders with `path_part` in their path."""
     commit, numbers = Location.rename_to, count(1)
 
     def commit_then_crash(folder: Location, path: str) -> None:
         commit(folder, path)
-        if next(numbers) == commits:
+        if path_part in path and next(numbers) == commits:
             raise OSError("simulated crash")
 
     patch.setattr(Location, "rename_to", commit_then_crash)
@@ -138,7 +148,7 @@ def test_result_survives_batching_restarts_and_a_crash(spark, set_conf, monkeypa
     for delivery_no in range(3):
         inbox = deliver(tmp_path / "inbox", case.source, table.slice(delivery_no * third, third))
         if delivery_no == 1:
-            with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="simulated crash"):
+            with monkeypatch.context() as patch, pytest.raises(CRASHES, match="simulated crash"):
                 crash_after(patch, case.commits_before_crash)
                 run(inbox)
         job = run(inbox)
@@ -148,6 +158,41 @@ def test_result_survives_batching_restarts_and_a_crash(spark, set_conf, monkeypa
     assert_matches_sql(result, duckdb_over(odd_data), expected)
 
 
+@pytest.mark.parametrize("last_commit", ["removed", "delivered"])
+def test_a_message_has_one_outcome_even_if_the_rules_change_before_the_retry(spark, monkeypatch, tmp_path, last_commit):
+    words = deliver(tmp_path / "words", inputs.BLOCKED_WORD_UPDATES, [])
+    sent = [(offset, 0, at(9), "R", message(sender, "hi")) for offset, sender in enumerate("AB")]
+    stream = inputs.DIRECT_MESSAGES.read_stream(spark, deliver(tmp_path / "in", inputs.DIRECT_MESSAGES, sent))
+
+    def run(second: int, blocked: str) -> ModerationStream:
+        lists = deliver(tmp_path / "lists", inputs.BLOCK_LIST_UPDATES, [(second, 0, at(second), "R", f'["{blocked}"]')])
+        return ModerationStream(spark, str(tmp_path / "out"), lists, words).run(stream)
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="simulated crash"):
+        crash_after(patch, 1, f"/{last_commit}/")
+        run(1, "A")
+    job = run(2, "B")
+    assert_same_rows(job.removed.read().select("log_offset"), [(0,)])
+    assert_same_rows(job.messages().select("log_offset", "from_user"), [(1, "B")])
+
+
+@pytest.mark.parametrize("last_commit", ["removed", "published"])
+def test_a_product_has_one_outcome_even_if_the_bans_change_before_the_retry(spark, monkeypatch, tmp_path, last_commit):
+    files = [(file_id, "", at(9), product(name)) for file_id, name in enumerate("AB")]
+    stream = inputs.PRODUCT_FILES.read_stream(spark, deliver(tmp_path / "in", inputs.PRODUCT_FILES, files))
+
+    def run(second: int, banned: str, unbanned: str) -> BanFilter:
+        commands = deliver(tmp_path / "bans", inputs.BAN_COMMANDS, [(second, at(second), [banned], [unbanned])])
+        return BanFilter(spark, str(tmp_path / "out"), BanHistory(commands)).run(stream)
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="simulated crash"):
+        crash_after(patch, 1, f"/{last_commit}/")
+        run(1, "A", "B")
+    job = run(2, "B", "A")
+    assert_same_rows(job.removed.read().select("file_id"), [(0,)])
+    assert_same_rows(job.published.read().select("log_offset"), [(1,)])
+
+
 def test_a_job_does_not_start_on_its_tables_without_their_checkpoint(spark, tmp_path, odd_data):
     updates = inputs.BLOCKED_WORD_UPDATES.stream(spark, odd_data)
     WordDictionary(spark, str(tmp_path / "job")).run(updates)

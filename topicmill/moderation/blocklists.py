@@ -12,6 +12,7 @@ from topicmill.sources.tables import BatchTable, KeyedTable, keep_latest
 from topicmill.streaming.jobs import TopicJob
 
 BLOCK_LIST = Contract("array<string>", null_elements=False)
+LIST_SCHEMA = f"recipient string, {LOG_COLUMNS}, senders array<string>"
 
 
 def decode_block_lists(updates: DataFrame, strict: bool = False) -> DataFrame:
@@ -87,8 +88,7 @@ def block_periods(lists: DataFrame) -> DataFrame:
 
 def block_list_table(spark: SparkSession, path: str) -> KeyedTable:
     """Each recipient's last list. An emptied list stays as a row, so a late older update cannot revive it."""
-    schema = f"recipient string, {LOG_COLUMNS}, senders array<string>"
-    return KeyedTable(spark, path, schema, ["recipient"], keep_latest(*LOG_ORDER))
+    return KeyedTable(spark, path, LIST_SCHEMA, ["recipient"], keep_latest(*LOG_ORDER))
 
 
 class CurrentBlockLists(TopicJob):

@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 
 from topicmill.functions.json import read_members
 from topicmill.functions.time import utc_date
-from topicmill.moderation.blocklists import block_list_table, malformed_lists, usable_lists, with_list_in_force
+from topicmill.moderation.blocklists import (
+    LIST_SCHEMA,
+    block_list_table,
+    malformed_lists,
+    usable_lists,
+    with_list_in_force,
+)
 from topicmill.moderation.messages import IS_READABLE, MESSAGE, MESSAGE_TOPIC_SCHEMA, decode_messages, encode_messages
 from topicmill.moderation.words import DEFAULT_MASK, always_in_force, masked_message, with_hits, word_table
 from topicmill.operators.joins import with_keys_in
@@ -26,6 +32,7 @@ from topicmill.sources.inputs import (
     Input,
 )
 from topicmill.sources.tables import BatchTable, DailyTable, VersionedTable
+from topicmill.streaming.history import RuleHistory
 from topicmill.streaming.jobs import TopicJob
 
 TOPICS = (DIRECT_MESSAGES, BLOCK_LIST_UPDATES, BLOCKED_WORD_UPDATES)
@@ -67,11 +74,10 @@ class _Delivery(TopicJob):
         self.malformed_lists = BatchTable(spark, f"{folder}/malformed_lists", BLOCK_LIST_UPDATES.schema)
 
     def deliver(self, records: DataFrame, lists: DataFrame, word_updates: DataFrame, batch_id: int) -> None:
-        """Moderate one batch of records by the given rules and write the outcome."""
-        with cached(lists), cached(screen(records, lists).drop("block_list")) as screened:
-            passed = with_hits(screened.where(IS_DELIVERED), word_updates)
+        """Moderate one batch of records by the given rules. Whatever is not committed as removed is delivered."""
+        with cached(screen(records, lists).drop("block_list")) as screened:
+            passed = with_hits(self.removed.take_out(screened, f"NOT {IS_DELIVERED}", POSITION, batch_id), word_updates)
             self.delivered.append(encode_messages(passed.withColumn("message", masked_message(self.mask))), batch_id)
-            self.removed.append(screened.where(f"NOT {IS_DELIVERED}"), batch_id)
 
     def messages(self) -> DataFrame:
         """What the recipients got, decoded from the delivered topic."""
@@ -94,14 +100,16 @@ def _records_of(topic: Input, merged: DataFrame) -> DataFrame:
 class ModerationStream(_Delivery):
     """Moderates the message stream by the rules in force when each message was sent.
 
-    `block_lists` and `words` are the locations of the two rule histories. They are read again for every
-    batch, so updates are picked up while the job runs; only the lists of the batch's recipients are decoded.
+    `block_lists` and `words` are the locations of the two rule histories. Each batch first takes in the
+    updates that have come since the one before, so they are picked up while the job runs.
     """
 
     def __init__(self, spark: SparkSession, folder: str, block_lists: str, words: str, mask: str = DEFAULT_MASK):
         super().__init__(spark, folder, mask)
         self.block_lists = block_lists
         self.words = words
+        self._lists = RuleHistory(spark, f"{folder}/_lists", LIST_SCHEMA, "recipient", LOG_ORDER)
+        self._words = RuleHistory(spark, f"{folder}/_words", BLOCKED_WORD_UPDATES.schema, "word", LOG_ORDER)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """List updates are streamed in as well, so that each is checked for quarantine just once."""
@@ -110,8 +118,14 @@ class ModerationStream(_Delivery):
     def process_new(self, records: DataFrame, batch_id: int) -> None:
         """Deliver the messages by the histories as they are now, and set malformed lists aside."""
         messages = _records_of(DIRECT_MESSAGES, records)
-        concerned = with_keys_in(BLOCK_LIST_UPDATES.read(self.spark, self.block_lists), messages, ["recipient"])
-        self.deliver(messages, usable_lists(concerned), BLOCKED_WORD_UPDATES.read(self.spark, self.words), batch_id)
+        arriving = [
+            self._lists.catch_up(BLOCK_LIST_UPDATES.read_stream(self.spark, self.block_lists), usable_lists),
+            self._words.catch_up(BLOCKED_WORD_UPDATES.read_stream(self.spark, self.words), lambda updates: updates),
+        ]
+        for updates in arriving:
+            updates.awaitTermination()
+        lists, words = (history.for_events(messages, "log_time", batch_id) for history in (self._lists, self._words))
+        self.deliver(messages, with_keys_in(lists, messages, ["recipient"]), words, batch_id)
         self.malformed_lists.append(malformed_lists(_records_of(BLOCK_LIST_UPDATES, records)), batch_id)
 
 
@@ -137,7 +151,8 @@ class ArrivalOrderModeration(_Delivery):
         known_lists = self.lists.read(before=batch_id, among=messages.select("recipient"))
         lists = _arrived_rules(known_lists, new_lists, "recipient")
         words = _arrived_rules(self.words.read(before=batch_id), new_words, "word")
-        self.deliver(messages, lists, words, batch_id)
+        with cached(lists):
+            self.deliver(messages, lists, words, batch_id)
         self.lists.upsert(new_lists, batch_id)
         self.words.upsert(new_words, batch_id)
         self.malformed_lists.append(malformed_lists(list_updates), batch_id)

@@ -5,9 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicmill.moderation import blocklists, delivery, messages, prediction, reports, words
+from topicmill.moderation import blocklists, delivery, messages, prediction, replay, reports, words
 from topicmill.session import work_folder
-from topicmill.sources.inputs import BLOCK_LIST_UPDATES, BLOCKED_WORD_UPDATES, DIRECT_MESSAGES, POSITION
+from topicmill.sources.inputs import BLOCK_LIST_UPDATES, BLOCKED_WORD_UPDATES, CHAT_ARRIVALS, DIRECT_MESSAGES, POSITION
 
 # The first UTC day whose messages are scored instead of trained on.
 TEST_FROM = date(2026, 3, 12)
@@ -27,6 +27,11 @@ def chat_moderation_arrival_order(spark: SparkSession, data_dir: str) -> DataFra
     return job.run(delivery.merge_topics(*streams)).messages()
 
 
+def chat_arrival_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The messages delivered when a log of arrivals is moderated record by record, in the order in which they came."""
+    return replay.deliveries_on_arrival(CHAT_ARRIVALS.load(spark, data_dir))
+
+
 def chat_moderation_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table of delivered messages, rebuilt from the whole history in one batch."""
     job = delivery.ModerationBackfill(spark, work_folder(spark, "moderation-backfill"))

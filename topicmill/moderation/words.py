@@ -5,12 +5,12 @@ non-null marker blocks a word; a null marker unblocks it.
 """
 
 import json
-import re
 from collections import defaultdict
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from topicmill.functions.arrays import let
 from topicmill.operators.changelog import asof_join, latest_per_key
 from topicmill.operators.joins import with_keys_in
 from topicmill.session import materialize
@@ -65,11 +65,13 @@ def _joined_hits(messages: DataFrame, history: DataFrame, into: str) -> DataFram
 
 def masked_message(mask: str = DEFAULT_MASK) -> Column:
     """`message` with each of its `hits` replaced by the literal mask, and everything else as it was."""
-    pattern = f"concat('(?<!{WORD_CHARACTER})(?:', array_join(array_distinct(hits), '|'), ')(?!{WORD_CHARACTER})')"
-    replacement = re.sub(r"[\\$]", r"\\\g<0>", mask)
-    return F.when(F.size("hits") > 0, F.regexp_replace("message", F.expr(pattern), replacement)).otherwise(
-        F.col("message")
-    )
+    pieces = F.regexp_extract_all("message", F.lit(f"{WORD_CHARACTER}+|[^{WORD_CHARACTER[1:]}+"), 0)
+
+    def masked(blocked: Column) -> Column:
+        return F.transform(pieces, lambda piece: F.when(F.array_contains(blocked, piece), mask).otherwise(piece))
+
+    censored = F.array_join(let(F.array_distinct("hits"), masked), "")
+    return F.when(F.size("hits") > 0, censored).otherwise(F.col("message"))
 
 
 def always_in_force(updates: DataFrame) -> DataFrame:
