@@ -33,7 +33,20 @@ def test_ingest_publishes_whole_products_once_and_quarantines_with_a_reason(spar
 def test_equal_offsets_of_different_partitions_are_different_files(spark):
     records = [(7, partition, at(), "product", None, tag(2 + partition, "{}")) for partition in (0, 1)]
     as_files = as_product_files(frame(TOPIC_RECORDS, records))
-    assert_same_rows(as_files.select("file_id", "file_text"), [(700_000, "{}"), (700_001, None)])
+    assert_same_rows(as_files.select("log_partition", "file_id", "file_text"), [(0, 7, "{}"), (1, 7, None)])
+
+
+def test_every_loaded_product_passes_the_filter_after_mixed_path_and_table_loads(spark, tmp_path):
+    (tmp_path / "shop").mkdir()
+    (tmp_path / "shop" / "_b.json").write_text(product("From a path"))
+    job = ProductIngest(spark, str(tmp_path / "loaded"))
+    assert_same_rows(job.load_paths([str(tmp_path / "shop")]).select("file_id", "status"), [(1, "loaded")])
+    job.load_table(frame(PRODUCT_FILES, [(1, "", at(), product("Same id")), (10**15, "", at(), product("Huge id"))]))
+
+    no_bans = bans.BanHistory(deliver(tmp_path / "bans", BAN_COMMANDS, []))
+    passed = publishing.BanFilter(spark, str(tmp_path / "out"), no_bans).run(as_product_files(job.topic.read_stream()))
+    expected = [(1, 1, b"From a path"), (0, 1, b"Same id"), (0, 10**15, b"Huge id")]
+    assert_same_rows(passed.published.read().select("log_partition", "log_offset", "record_key"), expected)
 
 
 def test_reruns_add_no_ban_updates_and_no_requests(spark, tmp_path):

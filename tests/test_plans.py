@@ -1,5 +1,7 @@
 """Properties of the plans that matter on large inputs."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,8 +9,11 @@ from tests.builders import frame
 from topicmill.cli import public_functions
 from topicmill.operators import ordered
 from topicmill.operators.changelog import asof_join
+from topicmill.operators.contracts import Contract, decode_json
 from topicmill.operators.joins import join_groups
+from topicmill.operators.matching import prefix_join
 from topicmill.plans.inspection import hazards, plan_text, pushed_filters, shuffle_count
+from topicmill.session import materialize
 from topicmill.settings import SLICE_ROWS
 from topicmill.streaming.redelivery import SeenPositions
 
@@ -83,3 +88,19 @@ def test_the_redelivery_check_reads_only_nearby_offsets_and_only_in_doubt(spark,
 
 def test_a_cross_join_is_reported_as_a_hazard(spark):
     assert hazards(spark.sql("SELECT * FROM range(2) a JOIN range(2) b ON a.id < b.id"))
+
+
+def test_only_names_pass_through_the_prefix_shuffle_of_a_search(spark, set_conf):
+    set_conf("spark.sql.autoBroadcastJoinThreshold", -1)
+    catalog = materialize(frame("name string, document string", [("Lamp", "{}")] * 2))
+    found = prefix_join(catalog, "name", frame("term string", zip(["", "La", "x"])))
+    shuffled = re.findall(r"^\(\d+\) Exchange\nInput (.*)$", plan_text(found), re.MULTILINE)
+    assert not any("document" in columns and "term" in columns for columns in shuffled)
+    assert found.count() == 4
+
+
+def test_decoding_json_leaves_the_session_as_it_was(spark):
+    before = spark.conf.getAll
+    decoded = decode_json(frame("text string", [('{"a": 1, "a": 2}',)]), "text", Contract("a int"))
+    assert (decoded.first().value.a, spark.conf.getAll) == (2, before)
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"

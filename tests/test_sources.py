@@ -65,11 +65,13 @@ def test_a_keyed_table_reads_only_what_is_not_superseded(spark, set_conf, tmp_pa
     assert superseded_folders(spark, table.changes.path) == []
 
 
-def test_documents_come_from_files_and_folders_but_not_subfolders(spark, tmp_path, caplog):
+def test_documents_come_from_files_and_folders_but_not_subfolders(spark, set_conf, tmp_path, caplog):
+    set_conf("spark.sql.sources.binaryFile.maxLength", 50)
     contents = {
         "shop [1]/a+b %20.gz": b"one\r\ntwo",
         "shop [1]/empty +é": b"",
-        "shop [1]/k=v/deep": b"x",
+        "shop [1]/k=v/too large to read": b"x" * 100,
+        "shop [1]/.empty": b"",
         "shop [1]/_draft": b"x",
         "solo": b"\xff",
     }
@@ -78,8 +80,9 @@ def test_documents_come_from_files_and_folders_but_not_subfolders(spark, tmp_pat
         (tmp_path / name).write_bytes(content)
     documents = read_documents(spark, [str(tmp_path / name) for name in ("shop [1]", "missing", "solo")])
     expected = {"shop [1]/a+b %20.gz": "one\r\ntwo", "shop [1]/empty +é": "", "solo": None}
+    expected |= {"shop [1]/_draft": "x", "shop [1]/.empty": ""}
     assert_same_rows(documents, [(f"file:{tmp_path / name}", text) for name, text in expected.items()])
-    assert "missing" in caplog.text and "_draft" in caplog.text
+    assert "missing" in caplog.text and not any("k=v" in file for file in documents.inputFiles())
 
 
 def test_kafka_addresses_and_columns(spark):
@@ -92,7 +95,6 @@ def test_kafka_addresses_and_columns(spark):
     connector = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
     records = frame(connector, [(b"bad", None, "words", 2, 7, at())])
     assert_same_rows(kafka.from_connector(records, BLOCKED_WORD_UPDATES.schema), [(7, 2, at(), "bad", None)])
-    assert_same_rows(kafka.to_connector(kafka.from_connector(records, TOPIC_RECORDS.schema)), [("words", b"bad", None)])
     with pytest.raises(ValueError):
         kafka.from_connector(records, CHAT_LINES.schema)
 

@@ -10,6 +10,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from topicmill.functions.json import json_value
 from topicmill.operators.changelog import latest_per_key
@@ -20,6 +21,7 @@ from topicmill.sources.tables import BatchTable
 from topicmill.topics.registry import BAN
 
 BAN_ORDER = ["issued_at", "command_id", "update_no"]
+BAN_UPDATE_SCHEMA = "issued_at timestamp, command_id bigint, update_no bigint, name string, banned boolean"
 
 
 def issue_command(spark: SparkSession, path: str, ban_names: Sequence[str], unban_names: Sequence[str]) -> None:
@@ -62,9 +64,16 @@ class BanHistory:
 
     def updates(self, spark: SparkSession) -> DataFrame:
         """All updates that are there now."""
-        if self.is_topic:
-            return updates_of_topic(TOPIC_RECORDS.read(spark, self.location))
-        return updates_of_commands(BAN_COMMANDS.read(spark, self.location))
+        return self.decode((TOPIC_RECORDS if self.is_topic else BAN_COMMANDS).read(spark, self.location))
+
+    def stream(self, spark: SparkSession) -> DataFrame:
+        """The commands or records as a stream, from its start."""
+        return (TOPIC_RECORDS if self.is_topic else BAN_COMMANDS).read_stream(spark, self.location)
+
+    def decode(self, rows: DataFrame) -> DataFrame:
+        """The updates in some of the commands or records."""
+        updates = updates_of_topic(rows) if self.is_topic else updates_of_commands(rows)
+        return updates.to(StructType.fromDDL(BAN_UPDATE_SCHEMA))
 
 
 def bans_in_force(updates: DataFrame) -> DataFrame:

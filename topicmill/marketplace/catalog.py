@@ -9,11 +9,11 @@ from topicmill.functions.json import json_on_one_line
 from topicmill.functions.tags import tag_body
 from topicmill.marketplace.bans import BanHistory
 from topicmill.marketplace.products import PRICE_AMOUNT, decode_files
-from topicmill.marketplace.publishing import IS_PUBLISHED, staged_batch
+from topicmill.marketplace.publishing import IS_PUBLISHED, BanAwareJob
 from topicmill.operators.changelog import latest_per_key
 from topicmill.operators.contracts import IS_INVALID, IS_VALID, decode_json
 from topicmill.sources.tables import BatchTable, KeyedTable
-from topicmill.streaming.jobs import StreamJob, TopicJob
+from topicmill.streaming.jobs import TopicJob
 from topicmill.topics.registry import PRODUCT, REJECT_SCHEMA
 
 
@@ -40,7 +40,7 @@ class CatalogExport(TopicJob):
         return decode_json(self.lines.read(), "line", PRODUCT.contract).drop("verdict")
 
 
-class CatalogTable(StreamJob):
+class CatalogTable(BanAwareJob):
     """Keeps the latest published version of every product id, in whatever order the files arrive."""
 
     SCHEMA = (
@@ -49,8 +49,7 @@ class CatalogTable(StreamJob):
     )
 
     def __init__(self, spark: SparkSession, folder: str, bans: BanHistory):
-        super().__init__(spark, folder)
-        self.bans = bans
+        super().__init__(spark, folder, bans)
         self.products = KeyedTable(spark, f"{folder}/products", self.SCHEMA, ["product_id"], _latest_version)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
@@ -58,7 +57,7 @@ class CatalogTable(StreamJob):
         members = [f"value.{member}" for member in ("product_id", "name", "category", "stock.available")]
         versions = decode_files(batch).where(IS_VALID)
         versions = versions.selectExpr("file_id", "loaded_at", "verdict", *members, PRICE_AMOUNT, "1L AS version_count")
-        with staged_batch(versions, self.bans) as staged:
+        with self.staged(versions, batch_id) as staged:
             self.products.upsert(staged.where(IS_PUBLISHED), batch_id)
 
 

@@ -103,7 +103,7 @@ def recommend(
     """Draw and publish recommendations from an archive of products and requests."""
     layout = FilePerRecordArchive if file_per_record else RoutedArchive
     source = layout(spark, existing(spark, archive))
-    drawn = Recommender(spark, output).recommend(source.products(), source.requests(), picks, seed)
+    drawn = Recommender(spark, output).recommend(source.products("name", "category"), source.requests(), picks, seed)
     return drawn.with_counts(drawn.picks)
 
 

@@ -10,13 +10,16 @@ from topicmill.operators.contracts import IS_VALID, JSON_NULL, decode_json
 from topicmill.operators.ordered import with_row_number
 from topicmill.session import materialize
 from topicmill.sources.documents import read_documents
-from topicmill.sources.inputs import PRODUCT_FILES, TOPIC_RECORDS
+from topicmill.sources.inputs import POSITION, PRODUCT_FILES, TOPIC_RECORDS
 from topicmill.sources.tables import BatchTable
-from topicmill.topics.registry import PRODUCT, log_columns
+from topicmill.topics.registry import PRODUCT
 
 # Products before the ban filter; those that pass it go to the product schema's own topic.
 SUBMITTED_TOPIC = "product"
-MAX_TOPIC_PARTITIONS = 100_000
+# A file's position in a topic is its `log_partition` and its `file_id`. Ids that come with a table of files and those
+# that the loader makes up for paths have a partition each, so that they never collide.
+TABLE_PARTITION, PATH_PARTITION = 0, 1
+FILE_POSITION = ["log_partition", "file_id"]
 
 REJECTED_FILE_SCHEMA = f"{PRODUCT_FILES.schema}, verdict string"
 
@@ -38,16 +41,23 @@ def valid_products(files: DataFrame) -> DataFrame:
     return decode_files(files).where(IS_VALID).select("file_id", "loaded_at", "value.*")
 
 
+def with_partition(files: DataFrame) -> DataFrame:
+    """Add the `log_partition` of a table of files, unless the files have their own."""
+    return files if "log_partition" in files.columns else files.withColumn("log_partition", F.lit(TABLE_PARTITION))
+
+
 def product_records(files: DataFrame, topic: str = PRODUCT.topic) -> DataFrame:
     """Valid product files, with their `name`, as topic records that hold the whole document."""
     columns = PRODUCT.record_columns(json_on_one_line("file_text"), key="name")
-    return files.select(*log_columns("file_id", "loaded_at"), *columns).withColumn("topic", F.lit(topic))
+    records = with_partition(files).select("file_id", "log_partition", "loaded_at", *columns)
+    return records.toDF(*TOPIC_RECORDS.columns).withColumn("topic", F.lit(topic))
 
 
 def as_product_files(records: DataFrame) -> DataFrame:
-    """A topic of submitted products in the form of product files. A record's position becomes its `file_id`."""
+    """A topic of submitted products in the form of product files. A record's offset becomes its `file_id`."""
     return records.select(
-        F.expr(f"log_offset * {MAX_TOPIC_PARTITIONS} + log_partition AS file_id"),
+        "log_partition",
+        F.col("log_offset").alias("file_id"),
         F.col("topic").alias("file_path"),
         F.col("log_time").alias("loaded_at"),
         PRODUCT.json_text().alias("file_text"),
@@ -66,10 +76,11 @@ class ProductIngest:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.topic = BatchTable(spark, f"{folder}/products", TOPIC_RECORDS.schema)
-        self.rejects = BatchTable(spark, f"{folder}/rejects", REJECTED_FILE_SCHEMA)
+        self.rejects = BatchTable(spark, f"{folder}/rejects", f"{REJECTED_FILE_SCHEMA}, log_partition int")
 
     def load_table(self, files: DataFrame) -> DataFrame:
         """Load a table of file texts and report on each file. A `file_id` is never published twice."""
+        files = with_partition(files)
         status = f"CASE WHEN {IS_VALID} THEN 'loaded' WHEN verdict = '{JSON_NULL}' THEN 'skipped' ELSE 'rejected' END"
         described = decode_files(files).selectExpr(
             *files.columns,
@@ -81,14 +92,16 @@ class ProductIngest:
             *COLLECTION_SIZES,
         )
         stored = materialize(described)
-        self.topic.append_missing(product_records(stored.where(IS_VALID), SUBMITTED_TOPIC), ["log_offset"])
-        self.rejects.append_missing(stored.where("status = 'rejected'"), ["file_id"])
-        return stored.drop("file_path", "loaded_at", "file_text", "verdict").withColumnRenamed("name", "record_key")
+        self.topic.append_missing(product_records(stored.where(IS_VALID), SUBMITTED_TOPIC), POSITION)
+        self.rejects.append_missing(stored.where("status = 'rejected'"), FILE_POSITION)
+        report = stored.drop("log_partition", "file_path", "loaded_at", "file_text", "verdict")
+        return report.withColumnRenamed("name", "record_key")
 
     def load_paths(self, paths: Sequence[str]) -> DataFrame:
         """Load files and the files directly inside folders. Each call is a new load, even of the same files."""
-        used_ids = self.topic.read().select("log_offset").union(self.rejects.read().select("file_id"))
-        last_id = used_ids.selectExpr("coalesce(max(log_offset), 0)").first()[0]
+        used = self.topic.read().select(*POSITION).union(self.rejects.read().select(*FILE_POSITION))
+        last_id = used.where(f"log_partition = {PATH_PARTITION}").selectExpr("coalesce(max(log_offset), 0)").first()[0]
         documents = materialize(read_documents(self.topic.spark, paths).withColumn("loaded_at", F.current_timestamp()))
         numbered = with_row_number(documents, ["loaded_at"], ["file_path"], "file_id")
-        return self.load_table(numbered.withColumn("file_id", F.col("file_id") + last_id))
+        position = {"log_partition": F.lit(PATH_PARTITION), "file_id": F.col("file_id") + last_id}
+        return self.load_table(numbered.withColumns(position))

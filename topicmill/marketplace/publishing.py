@@ -7,14 +7,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicmill.functions.time import utc_date
-from topicmill.marketplace.bans import BAN_ORDER, BanHistory, bans_in_force
-from topicmill.marketplace.products import REJECTED_FILE_SCHEMA, decode_files, product_records
+from topicmill.marketplace.bans import BAN_ORDER, BAN_UPDATE_SCHEMA, BanHistory, bans_in_force
+from topicmill.marketplace.products import (
+    FILE_POSITION,
+    REJECTED_FILE_SCHEMA,
+    decode_files,
+    product_records,
+    with_partition,
+)
 from topicmill.operators.changelog import asof_join
 from topicmill.operators.contracts import IS_INVALID
 from topicmill.operators.joins import with_keys_in
 from topicmill.session import cached, materialize
 from topicmill.sources.inputs import TOPIC_RECORDS
 from topicmill.sources.tables import BatchTable, VersionedTable
+from topicmill.streaming.history import RuleHistory
 from topicmill.streaming.jobs import StreamJob
 
 REMOVED_FILE_SCHEMA = f"{REJECTED_FILE_SCHEMA}, stage string"
@@ -40,31 +47,38 @@ def screen_files(files: DataFrame, ban_updates: DataFrame) -> DataFrame:
     return with_stage(materialize(facts), ban_updates)
 
 
-@contextmanager
-def staged_batch(files: DataFrame, bans: BanHistory) -> Iterator[DataFrame]:
-    """`with_stage` for one micro-batch. The history is scanned once, and only its names' updates are kept."""
-    with cached(files), cached(with_keys_in(bans.updates(files.sparkSession), files, ["name"])) as concerned:
-        yield with_stage(files, concerned)
+class BanAwareJob(StreamJob):
+    """A job on a stream of product files. Each batch first takes in the bans that have come since the one before."""
 
+    def __init__(self, spark: SparkSession, folder: str, bans: BanHistory):
+        super().__init__(spark, folder)
+        self.bans = bans
+        self._history = RuleHistory(spark, f"{folder}/_bans", BAN_UPDATE_SCHEMA, "name", BAN_ORDER)
 
-class BanFilter(StreamJob):
-    """Publishes a stream of product files as a topic, and keeps those that it removes with the reason.
+    @contextmanager
+    def staged(self, files: DataFrame, batch_id: int) -> Iterator[DataFrame]:
+        """`with_stage` for one micro-batch."""
+        self._history.catch_up(self.bans.stream(self.spark), self.bans.decode).awaitTermination()
+        with cached(files):
+            updates = self._history.for_events(files, "loaded_at", batch_id)
+            yield with_stage(files, with_keys_in(updates, files, ["name"]))
 
-    The bans are read again for every batch, so new ones are picked up while the job runs.
-    """
+
+class BanFilter(BanAwareJob):
+    """Publishes a stream of product files as a topic, and keeps those that it removes with the reason."""
 
     def __init__(self, spark: SparkSession, folder: str, bans: BanHistory):
-        super().__init__(spark, folder)
-        self.bans = bans
+        super().__init__(spark, folder, bans)
         self.published = BatchTable(spark, f"{folder}/published", TOPIC_RECORDS.schema)
-        self.removed = BatchTable(spark, f"{folder}/removed", REMOVED_FILE_SCHEMA)
+        self.removed = BatchTable(spark, f"{folder}/removed", f"{REMOVED_FILE_SCHEMA}, log_partition int")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Publish the batch's valid, unbanned products and set the other files aside."""
+        """Set the batch's unusable and banned files aside, and publish exactly the others."""
+        batch = with_partition(batch)
         decoded = decode_files(batch).select(*batch.columns, "verdict", "value.name")
-        with staged_batch(decoded, self.bans) as staged, cached(staged) as files:
-            self.published.append(product_records(files.where(IS_PUBLISHED)), batch_id)
-            self.removed.append(files.where(f"NOT {IS_PUBLISHED}"), batch_id)
+        with self.staged(decoded, batch_id) as staged, cached(staged) as files:
+            passed = self.removed.take_out(files, f"NOT {IS_PUBLISHED}", FILE_POSITION, batch_id)
+            self.published.append(product_records(passed), batch_id)
 
 
 def listed_despite_ban(screened: DataFrame, ban_updates: DataFrame) -> DataFrame:

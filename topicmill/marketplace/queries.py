@@ -8,7 +8,7 @@ from topicmill.functions.tags import tag_body
 from topicmill.functions.text import lower_hex
 from topicmill.marketplace import bans, catalog, categories, products, publishing, recommendations, refresh, search
 from topicmill.plans.marketplace_flow import MarketplaceFlow
-from topicmill.session import work_folder
+from topicmill.session import materialize, work_folder
 from topicmill.sources.inputs import BAN_COMMANDS, POSITION, PRODUCT_FILES, SEARCH_REQUESTS, TOPIC_RECORDS
 from topicmill.topics.registry import REQUEST
 
@@ -84,7 +84,7 @@ def catalog_text_search(spark: SparkSession, data_dir: str) -> DataFrame:
     job = catalog.CatalogExport(spark, work_folder(spark, "catalogue")).run(TOPIC_RECORDS.stream(spark, data_dir))
     logged = REQUEST.values(TOPIC_RECORDS.load(spark, data_dir))
     requests = logged.select(F.struct(*POSITION), "log_time", "value").toDF(*SEARCH_REQUESTS.columns)
-    return search.search(job.products().select("value.product_id", "value.name"), requests)
+    return search.search(materialize(job.products().select("value.product_id", "value.name")), requests)
 
 
 def search_request_log(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Product search. A term finds the products whose name starts with it, exactly; nothing is a wildcard."""
 
+from math import isqrt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,7 +44,10 @@ def term_demand(requests: DataFrame) -> DataFrame:
 
 
 def search(catalog: DataFrame, requests: DataFrame) -> DataFrame:
-    """Every row of `catalog` that each distinct term finds, with the term's `request_count`."""
+    """Every row of `catalog` that each distinct term finds, with the term's `request_count`.
+
+    The catalogue is read twice, the first time only for its names, so it should be stored.
+    """
     demand = materialize(term_demand(requests).drop("last_requested"))
     return prefix_join(catalog, "name", demand).select("term", *catalog.columns, "request_count")
 
@@ -50,7 +55,7 @@ def search(catalog: DataFrame, requests: DataFrame) -> DataFrame:
 def answer_requests(catalog: DataFrame, requests: DataFrame, results_path: str, log_path: str) -> DataFrame:
     """Log every request, store the results of all their terms, and return those."""
     log_requests(requests, log_path)
-    return replace_table(search(catalog, requests), results_path)
+    return replace_table(search(materialize(catalog), requests), results_path)
 
 
 def search_raw_lines(lines: DataFrame, requests: DataFrame, marker: str) -> DataFrame:
@@ -85,7 +90,7 @@ def hits_as_of_request(published: DataFrame, requests: DataFrame) -> DataFrame:
     Requests are never paired with products. Each term gets a timeline of the moments at which it gained
     results, its requests are merged into that timeline, and a running sum is read off at each of them.
     """
-    arrivals = published.groupBy("name", F.col("loaded_at").alias("moment")).count()
+    arrivals = materialize(published.groupBy("name", F.col("loaded_at").alias("moment")).count())
     gains = prefix_join(arrivals, "name", materialize(distinct_terms(requests)))
     gains = gains.groupBy("term", "moment").agg(F.sum("count").alias("gained"))
     asked = requests.selectExpr("request_id", "term", "requested_at AS moment").distinct()
@@ -116,11 +121,17 @@ def unmet_demand(screened: DataFrame, requests: DataFrame) -> DataFrame:
 def frequent_terms(requests: DataFrame, share: float = FREQUENT_SHARE, tracked: int = TRACKED_TERMS) -> DataFrame:
     """The terms with at least `share` of all requests, by a mergeable frequent-items sketch of bounded size.
 
-    Estimates never fall short of the true count, so no frequent term is missed.
+    Estimates never fall short of the true count, so no frequent term is missed. The partitions' sketches are
+    merged in two levels, so that a task merges about the square root of their number.
     """
     asked = requests.where("term IS NOT NULL").select("request_id", "term").distinct()
-    sketch = asked.selectExpr(
-        f"approx_top_k(term, {min(int(2 / share), tracked)}, {tracked}) AS leaders", "count(*) AS total_requests"
+    groups = isqrt(int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    partial = asked.groupBy(F.spark_partition_id() % groups).agg(
+        F.expr(f"approx_top_k_accumulate(term, {tracked}) AS sketch"), F.count("*").alias("requests")
+    )
+    leaders = f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {min(int(2 / share), tracked)})"
+    sketch = partial.groupBy(F.lit("all")).agg(
+        F.expr(f"{leaders} AS leaders"), F.sum("requests").alias("total_requests")
     )
     return sketch.selectExpr("inline(leaders) AS (term, request_estimate)", "total_requests").where(
         f"request_estimate >= {share}BD * total_requests"

@@ -10,10 +10,19 @@ pair is a true match, and neither side has to be small.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from topicmill.operators.joins import join_groups
+
+# A substring is tried against the terms only if its first characters, this many, start one.
+LEAD_LENGTH = 3
+
 
 def prefix_join(texts: DataFrame, text: str, terms: DataFrame) -> DataFrame:
-    """Pair the rows of `texts` with the rows of `terms` whose term starts column `text`."""
-    return _prefixes(texts, text, terms).join(terms, "term")
+    """Pair the rows of `texts` with the rows of `terms` whose term starts column `text`.
+
+    Only the different texts are cut up, and their matches are joined back. So `texts` is read twice.
+    """
+    matches = _prefixes(texts.select(text).distinct(), text, terms).join(terms, "term")
+    return join_groups(texts, matches, [text]).select("term", *texts.columns, *terms.drop("term").columns)
 
 
 def marked_prefix_join(texts: DataFrame, text: str, marker: str, terms: DataFrame) -> DataFrame:
@@ -32,12 +41,18 @@ def prefix_totals(texts: DataFrame, text: str, terms: DataFrame, **totals: Colum
 
 def substring_totals(texts: DataFrame, text: str, terms: DataFrame, **totals: Column) -> DataFrame:
     """Like `prefix_totals` for texts that contain the term anywhere. A text counts once per term."""
-    # A text grows into hundreds of pieces, so its tasks must not be sized by the bytes that go in.
+    leads = terms.groupBy(F.left("term", F.lit(LEAD_LENGTH)).alias("_lead")).agg(
+        F.collect_set(F.length("term")).alias("_lengths")
+    )
+    # A text grows into dozens of pieces, so its tasks must not be sized by the bytes that go in.
     spread = texts.repartition(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     pieces = (
-        _with_term_lengths(spread, text, terms)
+        _with_term_lengths(spread, text, leads.selectExpr("_lead AS term"))
         .selectExpr("*", f"explode(sequence(1, length(`{text}`) - _length + 1)) AS _start")
-        .selectExpr("*", f"substring(`{text}`, _start, _length) AS term")
+        .selectExpr("*", f"substring(`{text}`, _start, _length) AS _lead")
+        .transform(join_groups, leads, ["_lead"])
+        .selectExpr("*", f"explode(filter(_lengths, size -> _start + size - 1 <= length(`{text}`))) AS _size")
+        .selectExpr("*", f"substring(`{text}`, _start, _size) AS term")
         .where(f"instr(`{text}`, term) = _start")
     )
     return _totals(pieces, terms, totals)

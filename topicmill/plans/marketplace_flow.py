@@ -31,7 +31,8 @@ class MarketplaceFlow:
         searches = log_requests(requests, self.request_log)
         self.mirror.run(products.read_stream().union(searches.read_stream()))
         self.archive.run(self.mirror.target.read_stream())
-        drawn = self.recommender.recommend(self.archive.products(), self.archive.requests(), count, seed)
+        listed = self.archive.products("name", "category")
+        drawn = self.recommender.recommend(listed, self.archive.requests(), count, seed)
 
         served = newest_list(self.recommender.topic.read())
         published_count = f"{products.read().count()}L AS published_count"

@@ -1,61 +1,77 @@
-"""Files that hold one document each."""
+"""Files that hold one document each. Their names stay in the JVM, where Spark keeps its own listing."""
 
 import logging
 from collections.abc import Sequence
 from functools import reduce
 
-import pandas as pd
+from py4j.java_gateway import JavaObject, get_java_class
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicmill.functions.text import utf8_text
-from topicmill.session import no_rows
+from topicmill.session import no_rows, work_folder
 from topicmill.sources.filesystem import Location, escape_glob
 
 DOCUMENT_SCHEMA = "file_path string, file_text string"
+# The paths that Spark's readers pass over.
+HIDDEN_PATH = r"/[_.][^/]*\z|\._COPYING_\z"
 
 log = logging.getLogger(__name__)
 
 
 def read_documents(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The whole text of each named file and of each file directly inside a named folder.
+    """The whole text of each named file and of each file directly inside a named folder, whatever its name.
 
-    Extensions mean nothing. A file that is not UTF-8 has null text. A missing path is logged and
-    skipped, and so is a name that starts with `_` or `.`, which Spark cannot read.
+    Subfolders are not opened. A file that is not UTF-8 has null text. A missing path is logged and skipped.
     """
-    files, parts = [], [no_rows(spark, DOCUMENT_SCHEMA)]
+    files = spark._jvm.java.util.LinkedHashSet()
     for path in paths:
         location = Location(spark, path)
-        if not location.exists():
-            log.warning("Skipping %s: no such file or folder", path)
-        elif location.file_size() is not None:
-            _report_hidden(path, [path.rpartition("/")[2]])
-            files.append(path)
+        if location.exists():
+            files.addAll(location.files())
         else:
-            _report_hidden(path, location.children())
-            depth = len([step for step in location.qualified().split("/") if step]) + 1
-            parts.append(_read_all(spark, [path]).where(F.size(F.split("file_path", "/+")) == depth))
-    if files:
-        parts.append(_read_all(spark, files))
+            log.warning("Skipping %s: no such file or folder", path)
+    guava = spark._jvm.com.google.common
+    is_hidden = guava.base.Predicates.containsPattern(HIDDEN_PATH)
+    hidden = list(spark._jvm.java.util.ArrayList(guava.collect.Collections2.filter(files, is_hidden)))
+    guava.collect.Iterables.removeIf(files, is_hidden)
+
+    parts = [no_rows(spark, DOCUMENT_SCHEMA)]
+    if len(files):
+        parts.append(_read_visible(spark, files))
+    if hidden:
+        parts.append(_read_hidden(spark, hidden))
     return reduce(DataFrame.union, parts)
 
 
 def read_matching_documents(spark: SparkSession, folder: str, name_pattern: str) -> DataFrame:
     """The whole text of each file under `folder` whose name matches a pattern such as `request-*`."""
-    return _read_all(spark, [folder], name_pattern)
+    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=name_pattern)
+    return _texts(reader.load(escape_glob(folder)))
 
 
-def _report_hidden(path: str, names: Sequence[str]) -> None:
-    if hidden := [name for name in names if name.startswith(("_", "."))]:
-        log.warning("Skipping %d hidden name(s) at %s, such as %s", len(hidden), path, hidden[0])
+def _read_visible(spark: SparkSession, files: JavaObject) -> DataFrame:
+    paths = spark._jvm.com.google.common.collect.Iterables.toArray(files, get_java_class(spark._jvm.String))
+    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, __globPaths__=False)
+    return _texts(DataFrame(reader._jreader.load(paths), spark))
 
 
-def _read_all(spark: SparkSession, paths: Sequence[str], name_pattern: str = "*") -> DataFrame:
-    reader = spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=name_pattern)
-    files = reader.load([escape_glob(path) for path in paths])
+def _read_hidden(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Spark opens no file with a hidden name, so it is given numbered copies in the shared folder."""
+    folder = work_folder(spark, "hidden-files")
+    for number, path in enumerate(paths):
+        Location(spark, path).copy_to(f"{folder}/{number}")
+    number = F.substring_index("file_path", "/", -1).cast("int")
+    return read_matching_documents(spark, folder, "*").withColumn("file_path", F.get(F.lit(list(paths)), number))
+
+
+def _texts(files: DataFrame) -> DataFrame:
+    spark = files.sparkSession
     documents = files.select(F.col("path").alias("file_path"), utf8_text(F.col("content")).alias("file_text"))
     # Spark lists empty files but reads no row from them, so they are added from its listing.
-    listed = spark.createDataFrame(pd.DataFrame({"uri": files.inputFiles()}, dtype=str), "uri string")
-    as_path = "url_decode(replace(regexp_replace(uri, ':///', ':/'), '+', '%2B')) AS path"
+    uris = spark._jvm.scala.Predef.genericWrapArray(files._jdf.inputFiles()).toSeq()
+    as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    listed = DataFrame(spark._jsparkSession.createDataset(uris, as_text).toDF(), spark)
+    as_path = "url_decode(replace(regexp_replace(value, ':///', ':/'), '+', '%2B')) AS path"
     empty = listed.selectExpr(as_path).join(files.select("path"), "path", "left_anti")
     return documents.union(empty.selectExpr("path", "''"))
