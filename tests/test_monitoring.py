@@ -105,9 +105,10 @@ def test_publishing_a_dashboard_again_replaces_its_values(spark, tmp_path):
         return dashboards.publish(dashboards.replication(samples), str(tmp_path))
 
     publish("old")
-    stored = publish("new")
-    assert_same_rows(stored.select("env").distinct(), [("new",)])
-    assert "PartitionFilters" in plan_text(stored.where("env = 'new'"))
+    long_label = "new/é" * 100
+    assert_same_rows(publish(long_label).select("env").distinct(), [(long_label,)])
+    own = dashboards.of_cluster(spark, str(tmp_path), long_label)
+    assert own.count() == 5 and "PartitionFilters" in plan_text(own)
 
 
 def test_lag_percentiles_are_values_near_their_rank(spark):

@@ -11,7 +11,8 @@ from topicmill.session import cached
 from topicmill.sources.tables import KEEP_GREATEST, KEEP_LEAST, KeyedTable, VersionedTable
 from topicmill.streaming.jobs import StreamJob
 
-_AT_TICK = [*WATCHED, "tick"]
+# With the time first, stored rows are in order of time and a batch skips those before the ticks that it judges.
+_AT_TICK = ["tick", *WATCHED]
 _AT_TICK_SCHEMA = "labels string, instance string, tick timestamp"
 
 

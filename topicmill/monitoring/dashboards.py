@@ -1,10 +1,10 @@
 """The panels of the cluster dashboards, minute by minute. The `env` label names the cluster."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from topicmill.monitoring.series import matches, readings, sums_by
-from topicmill.sources.tables import replace_table
+from topicmill.sources.tables import current_folder, replace_table
 
 # Of the averaging periods in which brokers report a rate, the one that the dashboards show.
 SHOWN_AGGREGATE = "OneMinute"
@@ -108,9 +108,17 @@ DASHBOARDS = {
 
 
 def publish(panels: DataFrame, path: str) -> DataFrame:
-    """Replace a dashboard's stored values, one folder per `env`, and read them back.
+    """Replace a dashboard's stored values, one folder per `env`, and read them back."""
+    return replace_table(panels.withColumn("cluster", _folder_name(F.col("env"))), path, ["cluster"]).drop("cluster")
 
-    A filter on `env` opens only that cluster's folder.
-    """
-    # A folder name cannot tell the empty label from null, and labels are never null.
-    return replace_table(panels, path, partition_by=["env"]).fillna({"env": ""})
+
+def of_cluster(spark: SparkSession, path: str, env: str) -> DataFrame:
+    """One cluster's values of the dashboard stored at `path`. Only that cluster's folder is opened."""
+    stored = spark.read.parquet(current_folder(spark, path))
+    own = stored.where(F.col("cluster") == _folder_name(F.lit(env))) if "cluster" in stored.columns else stored
+    return own.where(F.col("env") == env).drop("cluster")
+
+
+def _folder_name(env: Column) -> Column:
+    """A short and harmless name for any label: the start of its letters and digits, and a hash of all of it."""
+    return F.concat_ws("_", F.left(F.regexp_replace(env, "[^A-Za-z0-9]+", "-"), F.lit(40)), F.hex(F.xxhash64(env)))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from topicmill.functions.time import HOUR, floor_time
 from topicmill.monitoring.series import SERIES, clean_samples, one_per_time
 from topicmill.operators.joins import with_keys_in
-from topicmill.sources.tables import BatchTable, KeyedTable
+from topicmill.sources.tables import KeyedTable, keep_all
 from topicmill.streaming.jobs import StreamJob
 
 _SERIES_SCHEMA = "metric_name string, labels string"
@@ -16,33 +16,30 @@ class HourlyRollup(StreamJob):
     """Keeps one row per series and UTC hour. No sample is too late, and none counts twice.
 
     A late sample may repeat or outbid an earlier one, which no running total could tell. So the samples
-    are kept too, in one folder per hour, and a batch recomputes just the series and hours that it touches.
+    are kept too, in order of their hour, and a batch recomputes just the series and hours that it touches.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.samples = BatchTable(
+        self.samples = KeyedTable(
             spark,
             f"{folder}/samples",
             f"{_SERIES_SCHEMA}, sampled_at timestamp, sample_value double, epoch_hour bigint",
-            partition_by=["epoch_hour"],
-        )
-        # Which batches hold samples of which hour.
-        self.holdings = KeyedTable(
-            spark, f"{folder}/holdings", "epoch_hour bigint, holder bigint", ["epoch_hour", "holder"]
+            ["epoch_hour", *SERIES, "sampled_at"],
+            keep_all,
         )
         self.hours = KeyedTable(
             spark,
             f"{folder}/hours",
             f"{_SERIES_SCHEMA}, hour_start timestamp, sample_count bigint, "
             "min_value double, max_value double, mean_value double, latest_value double",
-            [*SERIES, "hour_start"],
+            ["hour_start", *SERIES],
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Store the batch's samples and upsert the hours that they fall in."""
         epoch_hour = F.floor(F.unix_seconds("sampled_at") / HOUR.seconds)
-        self.samples.append(clean_samples(batch).withColumn("epoch_hour", epoch_hour), batch_id)
+        self.samples.upsert(clean_samples(batch).withColumn("epoch_hour", epoch_hour), batch_id)
         hours = (
             self._touched_samples(batch_id)
             .groupBy(*SERIES, floor_time("sampled_at", HOUR).alias("hour_start"))
@@ -58,13 +55,10 @@ class HourlyRollup(StreamJob):
 
     def _touched_samples(self, batch_id: int) -> DataFrame:
         """All samples so far of the series and hours in which this batch has any."""
-        new = self.samples.read_batch(batch_id)
+        new = self.samples.changed_in(batch_id)
         if batch_id == 0:
             return new
-        previous = self.samples.read_batch(batch_id - 1).select("epoch_hour").distinct()
-        self.holdings.upsert(previous.selectExpr("epoch_hour", f"{batch_id - 1}L AS holder"), batch_id - 1)
-        # Each number stands for at least one folder. As literals they keep Spark out of all other folders.
-        held = self.holdings.read(before=batch_id, among=new.select("epoch_hour"))
-        holders, hours = held.agg(F.collect_set("holder"), F.collect_set("epoch_hour")).first()
-        earlier = self.samples.read_batches(holders).where(F.col("epoch_hour").isin(hours)).select(*new.columns)
+        # One number per hour. As literals they let Spark skip all other hours by the files' statistics.
+        hours = new.agg(F.collect_set("epoch_hour")).first()[0]
+        earlier = self.samples.read(before=batch_id).where(F.col("epoch_hour").isin(hours))
         return one_per_time(new.union(with_keys_in(earlier, new, [*SERIES, "epoch_hour"])))
