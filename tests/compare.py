@@ -50,7 +50,9 @@ def assert_matches_sql(result: DataFrame, connection: duckdb.DuckDBPyConnection,
     """Fail unless the statement gives the same columns, types and rows."""
     expected = connection.sql(sql)
     types = [SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
-    assert result.dtypes == list(zip(expected.columns, types)), f"got {result.dtypes}"
+    # The statements give instants in UTC without a zone, so DuckDB has one type for both kinds of timestamp.
+    found = [(name, kind.removesuffix("_ntz")) for name, kind in result.dtypes]
+    assert found == list(zip(expected.columns, types)), f"got {result.dtypes}"
     assert_same_rows(result, expected.fetchall())
 
 

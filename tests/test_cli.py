@@ -4,9 +4,11 @@ import shlex
 
 import pytest
 
-from tests.builders import at, deliver, product
+from tests.builders import at, deliver, product, tag
+from tests.compare import duckdb_over
 from topicmill import cli
-from topicmill.sources.inputs import SEARCH_REQUESTS
+from topicmill.crosscheck import crosscheck_sql
+from topicmill.sources.inputs import SEARCH_REQUESTS, TOPIC_RECORDS
 
 LISTS = "--block-lists {data}/block_list_updates.parquet"
 RULES = LISTS + " --words {data}/blocked_word_updates.parquet"
@@ -36,7 +38,7 @@ RUNS = [
     ),
     ([f"estimated-chat-statistics {LINES} --output {{out}}"], "senders/changes"),
     ([f"hourly-chat-activity {LINES} --output {{out}}"], "hours/changes"),
-    ([f"sender-feed {LINES} --output {{out}}"], "feed"),
+    ([f"sender-feed {LINES} --output {{out}} --batch-limit 1"], "senders/changes"),
     ([f"top-senders {LINES} --output {{out}}"], "rankings/changes"),
     ([f"summarize-loads {LINES} --summaries {{out}}"], "changes"),
     (["load-products --table {data}/product_files.parquet --output {out}"], "products"),
@@ -58,7 +60,12 @@ RUNS = [
     ([f"scan-topics {RECORDS} --output {{out}} --topics metrics"], "partitions/changes"),
     ([f"validate-records {RECORDS} --output {{out}}"], "batch=0/outcome=rejected"),
     ([f"archive-users {RECORDS} --archive {{out}}"], "users"),
-    (["compact-archive --source {data}/topic_records.parquet --archive {out}", "list-superseded --table {out}"], ""),
+    (
+        ["compact-archive --source {data}/topic_records.parquet --archive {out}", "list-superseded --table {out}"],
+        "_compacted/batch=0",
+    ),
+    (["publish --source {data}/topic_records.parquet --target {out}/broker --state {out}/state"], "broker"),
+    ([f"profile-topics {RECORDS} --output {{out}}"], ""),
     (["capture-changes --feed {data}/user_changes.parquet --output {out} --topic-prefix db."], "records"),
     (["replicate-users --feed {data}/user_changes.parquet --table {out}"], "users/changes"),
     (["write-user-history --feed {data}/user_changes.parquet --output {out}"], ""),
@@ -76,6 +83,30 @@ RUNS = [
     (["query --name top_users --data-dir {data} --output {out} --explain"], ""),
 ]
 
+# For the last command of a run, a statement with one row for each that it must leave.
+OUTPUT_SQL = {
+    "moderate": crosscheck_sql("chat_moderation_stream"),
+    "moderate-on-arrival": crosscheck_sql("chat_moderation_stream"),
+    "republish-messages": crosscheck_sql("message_encode"),
+    "estimated-chat-statistics": crosscheck_sql("user_statistics"),
+    "hourly-chat-activity": crosscheck_sql("chat_hourly_activity_stream"),
+    "sender-feed": crosscheck_sql("user_statistics_change_feed"),
+    "top-senders": crosscheck_sql("top_users_by_batch"),
+    "load-products": crosscheck_sql("file_products"),
+    "publish-bans": crosscheck_sql("ban_changelog"),
+    "keep-product-table": crosscheck_sql("catalog_upsert"),
+    "predict-categories": crosscheck_sql("file_products"),
+    "archive-users": crosscheck_sql("user_record_archive"),
+    "list-superseded": "FROM topic_records",
+    "publish": "SELECT DISTINCT * FROM topic_records",
+    "capture-changes": crosscheck_sql("user_change_capture"),
+    "write-user-history": crosscheck_sql("user_history"),
+    "expose-metrics": crosscheck_sql("metrics_exposition"),
+    "build-dashboards": crosscheck_sql("dashboard_disk_usage"),
+    "write-alert-digests": crosscheck_sql("alert_digests"),
+    "query": crosscheck_sql("top_users"),
+}
+
 
 @pytest.fixture
 def run(spark, tmp_path, small_data, capsys):
@@ -89,10 +120,28 @@ def run(spark, tmp_path, small_data, capsys):
 
 
 @pytest.mark.parametrize("lines, folder", RUNS, ids=[lines[0].split()[0] for lines, _ in RUNS])
-def test_command_writes_its_output(spark, run, tmp_path, lines, folder):
+def test_command_writes_its_output(spark, run, tmp_path, small_data, lines, folder):
     for line in lines:
         run(line)
-    assert not spark.read.parquet(str(tmp_path / folder)).isEmpty()
+    rows = spark.read.parquet(str(tmp_path / folder)).count()
+    assert rows > 0
+    if statement := OUTPUT_SQL.get(lines[-1].split()[0]):
+        assert rows == len(duckdb_over(small_data).sql(statement))
+
+
+def test_commands_take_their_descriptions_of_records_as_data(spark, run, tmp_path):
+    contents = [("chat", b"bob", b'{"from": "ann"}'), ("db.t", b"1", b'{"op": "c"}'), ("typed", None, tag(9, "[1]"))]
+    deliver(tmp_path / "in", TOPIC_RECORDS, [(0, 0, at(), *own) for own in contents])
+    (tmp_path / "tables.json").write_text('[{"name": "t", "topic": "db.t", "key": ["id"], "row_type": "id int"}]')
+    (tmp_path / "typed.json").write_text('{"items": {"type": "string"}}')
+
+    layout = "--members '`from` string' --sender from --recipient ''"
+    run(f"topic-statistics --source {{out}}/in --topic chat --output {{out}}/chat {layout}")
+    question = "'SELECT * FROM top WHERE recipient_count = 1'"
+    assert "ann|" in run(f"ask-chat-statistics --statistics {{out}}/chat --sql {question}")
+    run("unwrap-changes --records {out}/in --tables {out}/tables.json --output {out}/flat")
+    assert spark.read.parquet(str(tmp_path / "flat/tables/t")).first().payload == b'{"id":null,"__deleted":false}'
+    assert "/0|" in run("enforce-schemas --records {out}/in --documents typed={out}/typed.json --output {out}/split")
 
 
 def test_a_mistyped_model_path_is_an_error_and_not_an_empty_model(run):
