@@ -48,7 +48,7 @@ ODD_ROWS = [
     (-2, "", None),
     (-3, " \t\r\n\v\f", ""),
     (-4, "word", None),
-    (-5, "no break wide \x00 😀 <|endoftext|> it's\n\n  12345 ", "odd"),
+    (-5, "no\u00a0break\u2003wide \x00 😀 <|endoftext|> it's\n\n  12345 ", "odd"),
     (-6, prose(-6, 30_000), "odd"),
     (-7, prose(7_000, 120), "odd"),
     (-7, prose(7_000, 120), "odd"),

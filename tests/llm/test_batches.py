@@ -21,7 +21,7 @@ def test_whole_groups_keep_all_rows_and_split_no_key(keys, batch_rows, target):
 
 
 @settings(deadline=None)
-@given(st.lists(st.text("aB é\t\n\x0b\x1c "), min_size=1))
+@given(st.lists(st.text("aB é\t\n\x0b\x1c\u00a0"), min_size=1))
 def test_words_never_cross_texts(texts):
     words = split_words(pa.array(["left out", *texts])[1:])
     found = [words.vocabulary[code].decode() for code in words.codes]

@@ -13,7 +13,7 @@ def test_only_the_largest_id_keeps_a_common_line(spark):
         (2, "menu é", "a"),
         (9, "Menu é\nmenu é\n", "a"),
         (None, "\nmenu é", "a"),
-        (3, "menu É\n menu é", "a"),
+        (3, "menu É\n\u00a0menu é", "a"),
         *[(4, "twice only\nshort", "a")] * 2,
         (5, "twice only\ntwice only\nshort", "a"),
         (6, "short", "a"),
@@ -35,4 +35,5 @@ def test_an_empty_table(spark):
 
 
 def test_on_supplied_documents(spark, medium_data):
-    assert_matches_sql(queries.common_lines(spark, medium_data), duckdb_over(medium_data), crosscheck_sql("common_lines"))
+    result = queries.common_lines(spark, medium_data)
+    assert_matches_sql(result, duckdb_over(medium_data), crosscheck_sql("common_lines"))

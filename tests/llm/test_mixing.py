@@ -16,9 +16,9 @@ WEIGHTS = "source string, weight double"
 
 
 def test_weights_rotate_by_code_point_with_null_last(spark):
-    sources = ["b", None, "😀", "￿", "a", "B", "", "a"]
+    sources = ["b", None, "😀", "\uffff", "a", "B", "", "a"]
     weights = rotating_weights(documents([(1, "", source) for source in sources]), [3, 1, 2])
-    assert dict(weights.collect()) == {"": 3, "B": 1, "a": 2, "b": 3, "￿": 1, "😀": 2, None: 3}
+    assert dict(weights.collect()) == {"": 3, "B": 1, "a": 2, "b": 3, "\uffff": 1, "😀": 2, None: 3}
 
 
 def test_the_excess_of_capped_sources_is_shared_again(spark):

@@ -19,7 +19,7 @@ def test_held_out_documents_are_classified_and_their_labels_are_never_used(spark
     kept = dict(held_out.groupBy("quality").avg("predicted").collect())
     assert kept[1] > 0.97 and kept[0] < 0.1
 
-    flipped = labels.withColumn("quality", F.when(queries.is_held_out(), 1 - F.col("quality")).otherwise(F.col("quality")))
+    flipped = labels.withColumn("quality", F.col("quality").bitwiseXOR(queries.is_held_out().cast("int")))
     again = queries.with_quality_scores(docs.drop("lang", "source").repartition(3), flipped)
     assert_same_rows(again.select("doc_id", "score"), scores.select("doc_id", "score"))
 

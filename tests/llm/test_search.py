@@ -32,7 +32,7 @@ def clustered(count: int) -> list[tuple]:
 def brute_force(rows: list[tuple], k: int, convert=float) -> list[tuple]:
     vectors, expected = [(vec_id, list(map(convert, vector))) for vec_id, vector in rows], []
     for query_id, query in {vec_id: vector for vec_id, vector in vectors if vec_id % 10 == 0}.items():
-        scores = [(-sum(map(math.prod, zip(query, vector))), vec_id) for vec_id, vector in vectors if vec_id != query_id]
+        scores = [(-sum(map(math.prod, zip(query, own))), vec_id) for vec_id, own in vectors if vec_id != query_id]
         expected += [(query_id, rank, vec_id, -score) for rank, (score, vec_id) in enumerate(sorted(scores)[:k], 1)]
     return expected
 
@@ -66,7 +66,8 @@ def test_a_tree_skips_most_leaves_and_more_with_a_floor():
 def test_calibrated_visits_reach_the_recall_and_all_visits_are_exact(spark):
     rows = clustered(1_500)
     vectors, expected = table(rows + UNUSABLE + ZEROS), brute_force(rows, 10)
-    asked, index = vectors.where("vec_id % 10 = 0"), TreeIndex(vectors, sample_values=6_000, leaf_rows=8, shard_rows=100)
+    asked = vectors.where("vec_id % 10 = 0")
+    index = TreeIndex(vectors, sample_values=6_000, leaf_rows=8, shard_rows=100)
     visits = index.calibrate(asked, 10, 0.95)
     assert visits < 40
 
@@ -89,7 +90,7 @@ def test_on_supplied_embeddings(spark, medium_data):
     assert_matches_sql(queries.exact_neighbours(spark, medium_data), tables, crosscheck_sql("exact_neighbours"))
     truth = tables.sql(
         """SELECT q.vec_id, c.vec_id FROM embeddings q, embeddings c WHERE q.vec_id % 20 = 0 AND q.vec_id != c.vec_id
-           QUALIFY row_number() OVER (PARTITION BY q.vec_id ORDER BY -list_dot_product(q.embedding, c.embedding)) <= 20"""
+           QUALIFY rank() OVER (PARTITION BY q.vec_id ORDER BY -list_dot_product(q.embedding, c.embedding)) <= 20"""
     ).fetchall()
     found = {(row.query_id, row.vec_id) for row in queries.approximate_neighbours(spark, medium_data).collect()}
     assert len(found) == len(truth) and len(found & set(truth)) >= 0.9 * len(truth)

@@ -39,7 +39,10 @@ def assert_equals_brute_force(rows: list[tuple], size: int):
 
 
 @settings(deadline=None, max_examples=200)
-@given(st.lists(st.lists(st.text("a\0", max_size=30), min_size=1, max_size=3), min_size=1, max_size=4), st.integers(1, 13))
+@given(
+    shards=st.lists(st.lists(st.text("a\0", max_size=30), min_size=1, max_size=3), min_size=1, max_size=4),
+    depth=st.integers(1, 13),
+)
 def test_merged_transforms_order_all_suffixes_and_know_their_common_prefixes(shards, depth):
     merged = bwt.merge([bwt.build(*text_bytes(pa.array(shard)), depth) for shard in shards], depth)
     strings = [string for shard in shards for string in shard]
@@ -74,7 +77,7 @@ def test_odd_rows_copies_and_passages_around_the_least_length(spark):
         *(f"{letter}{prose(8, 150)}" for letter in "é©"),
     ]
     result = assert_equals_brute_force(numbered(texts) + ODD_ROWS, 400)
-    assert result.where(f"doc_id = {len(texts) - 1}").first().text == "�"
+    assert result.where(f"doc_id = {len(texts) - 1}").first().text == "\ufffd"
     assert_keeps_other_columns(result)
 
 

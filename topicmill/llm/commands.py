@@ -75,7 +75,9 @@ def pack(
     packing.assemble_sequences(pieces, pad_id, length).write.parquet(output)
 
 
-def neighbours(spark: SparkSession, vectors: str, queries: str, output: str, k: int, recall: float | None = None) -> None:
+def neighbours(
+    spark: SparkSession, vectors: str, queries: str, output: str, k: int, recall: float | None = None
+) -> None:
     """Find each query's largest inner products: exactly on integer components, or approximately given --recall."""
     tables = spark.read.parquet(vectors), spark.read.parquet(queries)
     (exact_top_k(*tables, k) if recall is None else approximate_top_k(*tables, k, recall)).write.parquet(output)

@@ -5,7 +5,8 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topicmill.llm.rows import let, row_key, whole_text, with_findings
+from topicmill.functions.arrays import let
+from topicmill.llm.rows import row_key, whole_text, with_findings
 from topicmill.llm.scratch import Scratch, store
 from topicmill.llm.words import WHITE_SPACE
 from topicmill.operators.joins import join_groups

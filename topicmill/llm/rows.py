@@ -55,11 +55,6 @@ def with_findings(
     return joined.withColumns(columns(F.col(found))).drop(own, found)
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)`, where `value` is evaluated once even if `body` uses it for every element of an array."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def prefix_sums(totals: DataFrame) -> DataFrame:
     """Add to `totals(part, total)` the sum of the totals of all lesser parts, as `before`."""
     grouped = totals.withColumn("group", F.expr(f"part div {PARTS_PER_GROUP}"))

@@ -9,7 +9,8 @@ from math import ceil
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from topicmill.llm.rows import let, prefix_sums, unused_name, whole_text
+from topicmill.functions.arrays import let
+from topicmill.llm.rows import prefix_sums, unused_name, whole_text
 from topicmill.llm.scratch import Scratch, store
 
 # What a row takes in a bucket besides its text, which also bounds a bucket's rows.

@@ -21,9 +21,10 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from topicmill.functions.arrays import let
 from topicmill.llm import bwt
 from topicmill.llm.batches import bounds_of, distinct, run_starts, small_batches, text_bytes, whole_groups
-from topicmill.llm.rows import keyed_texts, let, whole_text, with_findings
+from topicmill.llm.rows import keyed_texts, whole_text, with_findings
 from topicmill.llm.scratch import Scratch, store
 from topicmill.operators.joins import join_groups
 
