@@ -3,7 +3,16 @@
 import pytest
 
 from tests.compare import assert_same_rows
-from tests.llm.corpora import ODD_ROWS, ascii_lower, assert_keeps_other_columns, documents, edited, numbered, prose, words_of
+from tests.llm.corpora import (
+    ODD_ROWS,
+    ascii_lower,
+    assert_keeps_other_columns,
+    documents,
+    edited,
+    numbered,
+    prose,
+    words_of,
+)
 from topicmill.llm import near_dedup, queries
 from topicmill.llm.minhash import COORDINATES, Threshold
 from topicmill.llm.near_dedup import drop_near_duplicates, group_near_duplicates
@@ -42,6 +51,7 @@ def planted_texts() -> list[str | None]:
 @pytest.mark.parametrize("block_load, join_load", [(500_000, 50_000), (3_000, 1)])
 def test_components_are_those_of_all_pairs_whatever_the_blocks(spark, monkeypatch, block_load, join_load):
     monkeypatch.setattr(near_dedup, "JOIN_LOAD", join_load)
+    monkeypatch.setattr("topicmill.llm.rows.BROADCAST_ROWS", join_load)
     rows = numbered(planted_texts())
     result = group_near_duplicates(documents(rows), 4, block_load=block_load)
     assert_same_rows(result.select("doc_id", "n_shingles", "component_id", "kept"), brute_force(rows, 4))

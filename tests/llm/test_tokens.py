@@ -21,7 +21,7 @@ from topicmill.llm.packing import assemble_sequences, pack
 from topicmill.llm.token_counts import attribute_to_fields, attribute_tokens, line_lengths
 from topicmill.llm.tokenization import DEFAULT_TOKENIZER, Encoder
 
-FRAGMENTS = [*" \n\t\r\x1f\x85  　'.aé日😀1", "  ", "'s", "word", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r\x1f\x85\u00a0\u2003\u3000'.aé日😀1", "  ", "'s", "word", "<|endoftext|>"]
 
 
 def tokenizer_file(name: str = DEFAULT_TOKENIZER) -> Path:
@@ -35,7 +35,9 @@ def tokenizer() -> Tokenizer:
     return plain
 
 
-@pytest.mark.parametrize("name, special", [(DEFAULT_TOKENIZER, False), (DEFAULT_TOKENIZER, True), ("word_bpe_49k.json", False)])
+@pytest.mark.parametrize(
+    "name, special", [(DEFAULT_TOKENIZER, False), (DEFAULT_TOKENIZER, True), ("word_bpe_49k.json", False)]
+)
 def test_the_encoder_gives_the_ids_and_spans_of_whole_texts(monkeypatch, name, special):
     monkeypatch.setattr(tokenization, "MEMORY_BYTES", 5_000)
     encoder, whole = Encoder(tokenizer_file(name).read_text(), special), Tokenizer.from_file(str(tokenizer_file(name)))
@@ -56,7 +58,7 @@ def test_the_encoder_gives_the_ids_and_spans_of_whole_texts(monkeypatch, name, s
 
 @pytest.mark.parametrize("broadcast_parts", [0, 100])
 def test_pieces_fill_the_sequences_and_give_back_every_document(spark, monkeypatch, tokenizer, broadcast_parts):
-    monkeypatch.setattr(row_helpers, "BROADCAST_PARTS", broadcast_parts)
+    monkeypatch.setattr(row_helpers, "BROADCAST_ROWS", broadcast_parts)
     monkeypatch.setattr(row_helpers, "PARTS_PER_GROUP", 2)
     rows = numbered([prose(seed, 7 * seed) for seed in range(30)]) + ODD_ROWS
     pieces = sorted(pack(documents(rows), 1, 500).collect(), key=lambda piece: (piece.sequence_id, piece.offset))

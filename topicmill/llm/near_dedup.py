@@ -5,7 +5,8 @@
    similar to any, and two similar nodes have one of their rarest postings, the prefix, in common.
 3. A node goes to the block of the least node on its prefix lists, where the lists are joined (see `minhash`). A
    crowd too large for one block is dealt over several, which a few of its nodes, sent to all of them, tie together.
-4. Blocks that still share a prefix list across different components are joined in pairs, so that no link is lost.
+4. Nodes that still share a prefix list across blocks and components are put into new blocks, which are joined in
+   pairs, so that no link is lost.
 
 Pairs of documents never leave a task; only labels of components do.
 """
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from topicmill.llm import minhash
 from topicmill.llm.batches import bounds_of, small_batches, to_lists, whole_groups
 from topicmill.llm.minhash import Threshold
-from topicmill.llm.rows import KEY_TYPE, keyed_texts, row_key, unused_name, with_findings
+from topicmill.llm.rows import KEY_TYPE, broadcast_if_few, keyed_texts, row_key, unused_name, with_findings, with_texts
 from topicmill.llm.scratch import Scratch, store
 from topicmill.operators.graph import connected_components
 from topicmill.operators.joins import join_groups
@@ -78,20 +79,25 @@ def _find_groups(docs: DataFrame, shingle_words: int, threshold: Threshold, bloc
                 f"key {KEY_TYPE}, n_shingles long, fingerprint binary, postings array<long>",
             ).withColumn("node", F.monotonically_increasing_id())
         )
-        nodes = scratch.store(signed.where("n_shingles > 0").groupBy("fingerprint").agg(F.min("node").alias("node")))
-        shared = _shared_postings(signed.join(nodes, "node", "left_semi"), threshold)
-        candidates = scratch.store(signed.select("node", "key", "n_shingles").join(shared, "node"))
+        filled = signed.where("n_shingles > 0")
+        firsts = filled.groupBy("fingerprint").agg(F.min("node").alias("first"), F.count("*").alias("copies"))
+        copies = join_groups(filled, firsts.where("copies > 1"), ["fingerprint"]).where("node != first")
+        copies = broadcast_if_few(scratch.store(copies.select("node", "first")))
+
+        shared = _shared_postings(filled.join(copies, "node", "left_anti"), threshold)
+        loaded = signed.select("node", "key", "n_shingles").join(shared, "node")
+        candidates = scratch.store(loaded.withColumn("load", F.col("n_shingles") + F.size("postings")))
         sets = scratch.store(
-            texts.join(candidates, "key")
-            .selectExpr("node", "home", "postings", "n_shingles + size(postings) AS load", "text")
+            with_texts(scratch.store(_with_tasks(candidates, block_load)), texts)
+            .select("node", "block", "tasks", "load", "postings", "text")
             .mapInArrow(
                 partial(_with_shingles, shingle_words=shingle_words),
-                "node long, home long, postings array<long>, load long, shingles array<long>",
+                "node long, block long, tasks array<long>, load long, postings array<long>, shingles array<long>",
             )
         )
-        placed = _link_within_blocks(sets, threshold, block_load, scratch)
-        components = _link_across_blocks(sets, placed, threshold, scratch)
-        return store(_groups(signed, nodes, components))
+        placed = _link_within_blocks(sets, threshold, scratch)
+        components = _link_across_blocks(sets, placed, threshold, block_load, scratch)
+        return store(_groups(signed, copies, components))
 
 
 def _shared_postings(nodes: DataFrame, threshold: Threshold) -> DataFrame:
@@ -115,51 +121,72 @@ def _prefix(rarest_first: Column, threshold: Threshold) -> Column:
     return F.slice(rarest_first, 1, F.size(rarest_first) - (threshold.collisions - 1))
 
 
-def _link_within_blocks(sets: DataFrame, threshold: Threshold, block_load: int, scratch: Scratch) -> DataFrame:
-    """Each node's `block`, and its `component` by the links inside blocks."""
+def _with_tasks(candidates: DataFrame, block_load: int) -> DataFrame:
+    """Add each node's own `block`, and the `tasks` that it goes to: that block or, for a pivot, all of its home's."""
     pivots = [F.min(F.when(F.pmod(F.hash("node"), PIVOTS) == turn, F.col("node"))) for turn in range(PIVOTS)]
-    homes = sets.groupBy("home").agg(
-        F.ceil(F.sum("load") / block_load).alias("parts"), F.array(*pivots).alias("pivots")
-    )
-    own_part = F.pmod(F.xxhash64("node"), "parts")
-    parts = F.when(F.array_contains("pivots", F.col("node")), F.expr("sequence(0L, parts - 1)"))
-    tasks = (
-        join_groups(sets, homes, ["home"])
-        .withColumn("part", F.explode(parts.otherwise(F.array(own_part))))
-        .withColumns(
-            {
-                "task": F.xxhash64("home", "part"),
-                "block": F.xxhash64("home", own_part),
-                "component": F.col("node"),
-                "batch": F.col("node"),
-            }
-        )
+    homes = candidates.groupBy("home").agg(_parts(block_load), F.array(*pivots).alias("pivots"))
+    all_blocks = F.expr("transform(sequence(0L, parts - 1), part -> xxhash64(home, part))")
+    return (
+        join_groups(candidates, homes, ["home"])
+        .withColumn("block", _block("home"))
+        .withColumn("tasks", F.when(F.array_contains("pivots", F.col("node")), all_blocks).otherwise(F.array("block")))
     )
+
+
+def _parts(block_load: int) -> Column:
+    return F.ceil(F.sum("load") / block_load).alias("parts")
+
+
+def _block(*group: str) -> Column:
+    return F.xxhash64(*group, F.pmod(F.xxhash64("node"), "parts"))
+
+
+def _link_within_blocks(sets: DataFrame, threshold: Threshold, scratch: Scratch) -> DataFrame:
+    """Each node's `component` by the links inside blocks."""
+    tasks = sets.selectExpr("*", "explode(tasks) AS task", "node AS component", "node AS batch")
     linked = scratch.store(_link(tasks, threshold))
-    placed = linked.where("task = block").select("node", "block", "component")
+    placed = linked.where("task = block").select("node", "component")
     visits = linked.where("task != block").select("node", F.col("component").alias("other"))
-    return scratch.store(_joined(placed, visits.join(placed, "node").select("component", "other"), scratch))
+    return _joined(placed, visits.join(placed, "node").select("component", "other"), scratch)
 
 
-def _link_across_blocks(sets: DataFrame, placed: DataFrame, threshold: Threshold, scratch: Scratch) -> DataFrame:
+def _link_across_blocks(
+    sets: DataFrame, placed: DataFrame, threshold: Threshold, block_load: int, scratch: Scratch
+) -> DataFrame:
     """`placed`, with the components joined that have a link between two blocks."""
-    posted = sets.join(placed, "node").select(
-        "node", "block", "component", F.explode(_prefix(F.col("postings"), threshold)).alias("posting")
+    posted = (
+        sets.select("node", "block", "load", _prefix(F.col("postings"), threshold).alias("prefix"))
+        .join(placed, "node")
+        .selectExpr("node", "block AS batch", "load", "component", "explode(prefix) AS posting")
+    )
+    is_open = F.expr("min(batch) < max(batch) AND min(component) < max(component) AS is_open")
+    open_lists = posted.groupBy("posting").agg(is_open, F.min("node").alias("least")).where("is_open").drop("is_open")
+    unsettled = scratch.store(
+        join_groups(posted, open_lists, ["posting"])
+        .groupBy("node", "batch", "load", "component")
+        .agg(F.min("least").alias("home"), F.collect_set("posting").alias("open_lists"))
     )
-    is_open = F.expr("min(block) < max(block) AND min(component) < max(component) AS is_open")
-    open_lists = posted.groupBy("posting").agg(is_open).where("is_open").select("posting")
-    unsettled = scratch.store(join_groups(posted, open_lists, ["posting"], "left_semi"))
     if unsettled.isEmpty():
         return placed
 
-    sides = _block_pairs(unsettled).select(F.xxhash64("pair").alias("task"), F.explode("pair").alias("block"))
-    members = sets.join(unsettled.drop("posting").distinct(), "node").withColumn("batch", F.col("block"))
-    linked = _link(members.join(sides, "block"), threshold)
+    members = scratch.store(_with_new_blocks(unsettled, block_load))
+    pairs = _block_pairs(members.selectExpr("block", "component", "explode(open_lists) AS posting"))
+    sides = pairs.select(F.xxhash64("pair").alias("task"), F.explode(F.array_distinct("pair")).alias("block"))
+    labels = broadcast_if_few(members.select("node", "block", "batch", "component"))
+    linked = _link(sets.drop("block").join(labels, "node").join(sides, "block"), threshold)
     return _joined(placed, linked.select("component", "earlier"), scratch)
 
 
+def _with_new_blocks(unsettled: DataFrame, block_load: int) -> DataFrame:
+    """A large component gets blocks of its own, and the small ones around it share as few as they fill."""
+    loads = unsettled.groupBy("home", "component").agg(F.sum("load").alias("load"))
+    loads = loads.withColumn("crowd", F.when(4 * F.col("load") > block_load, F.col("component")).otherwise(-1))
+    layout = join_groups(loads.drop("load"), loads.groupBy("home", "crowd").agg(_parts(block_load)), ["home", "crowd"])
+    return join_groups(unsettled, layout, ["home", "component"]).withColumn("block", _block("home", "crowd"))
+
+
 def _block_pairs(unsettled: DataFrame) -> DataFrame:
-    """The pairs of blocks that have different components on one list.
+    """The pairs of blocks, or of a block with itself, that have different components on one list.
 
     The blocks in which a list holds only its most widespread component are never paired with each other.
     """
@@ -171,7 +198,7 @@ def _block_pairs(unsettled: DataFrame) -> DataFrame:
     outsiders = join_groups(entries, widest, ["posting"], "left").where("(only = widest) IS NOT TRUE")
     return (
         join_groups(outsiders, entries.toDF("posting", "other_block", "other_only"), ["posting"])
-        .where("block != other_block AND (only = other_only) IS NOT TRUE")
+        .where("(only = other_only) IS NOT TRUE")
         .select(F.sort_array(F.array("block", "other_block")).alias("pair"))
         .distinct()
     )
@@ -200,15 +227,14 @@ def _joined(placed: DataFrame, ties: DataFrame, scratch: Scratch) -> DataFrame:
         return placed
     labels = connected_components(edges.selectExpr("string(a) AS a", "string(b) AS b"))
     labels = labels.selectExpr("bigint(node) AS component", "bigint(component) AS label")
-    return join_groups(placed, labels, ["component"], "left").selectExpr(
-        "node", "block", "coalesce(label, component) AS component"
-    )
+    relabelled = join_groups(placed, labels, ["component"], "left")
+    return scratch.store(relabelled.selectExpr("node", "coalesce(label, component) AS component"))
 
 
-def _groups(signed: DataFrame, nodes: DataFrame, components: DataFrame) -> DataFrame:
+def _groups(signed: DataFrame, copies: DataFrame, components: DataFrame) -> DataFrame:
     """For each `key`, its `n_shingles` and the key of the `keeper` of its component."""
-    classes = nodes.join(components, "node", "left").selectExpr("fingerprint", "coalesce(component, node) AS component")
-    members = signed.join(classes, "fingerprint", "left").selectExpr(
+    represented = signed.join(copies, "node", "left").withColumn("node", F.coalesce("first", "node"))
+    members = represented.join(components, "node", "left").selectExpr(
         "key", "n_shingles", "coalesce(component, node) AS component"
     )
     keepers = members.groupBy("component").agg(F.expr("min(struct(isnull(key.doc_id), key)).key AS keeper"))
@@ -230,6 +256,8 @@ def _sign(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[pa.
 
 def _with_shingles(batches: Iterator[pa.RecordBatch], shingle_words: int) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
+        # A repeated row brings its node again.
+        batch = batch.take(np.unique(batch["node"], return_index=True)[1])
         sets = _hash_lists(list(minhash.shingle_sets(batch["text"], shingle_words)))
         yield batch.drop_columns(["text"]).append_column("shingles", sets)
 

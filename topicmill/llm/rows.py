@@ -9,8 +9,8 @@ KEY_TYPE = "struct<doc_id:bigint, text_hash:bigint>"
 
 # Prefix sums take two levels of windows, over this many parts and over their groups.
 PARTS_PER_GROUP = 2048
-# The most rows of three integers that are sent to every executor; more are joined by a shuffle.
-BROADCAST_PARTS = 2_000_000
+# The most rows of a few integers that are sent to every executor; more are joined by a shuffle.
+BROADCAST_ROWS = 2_000_000
 
 
 def whole_text() -> Column:
@@ -51,8 +51,25 @@ def with_findings(
     """
     own, found = unused_name(docs, "key"), unused_name(docs, "found")
     keyed = docs.withColumn(own, row_key() if key is None else key)
-    joined = keyed.join(findings.select(F.col("key").alias(own), F.struct("*").alias(found)), own, "left")
-    return joined.withColumns(columns(F.col(found))).drop(own, found)
+    # Findings grow with the corpus and are many times larger in memory than in files, so they are never broadcast.
+    packed = findings.select(F.col("key").alias(own), F.struct("*").alias(found)).hint("merge")
+    return keyed.join(packed, own, "left").withColumns(columns(F.col(found))).drop(own, found)
+
+
+def with_texts(wanted: DataFrame, texts: DataFrame) -> DataFrame:
+    """Join a stored table that has few of the keys to `texts`, shuffling hardly more texts than it has keys.
+
+    A bitmap of fixed size, with one bit set for each key, holds the others back. It lets more through as it fills.
+    """
+    word, bit = F.pmod(F.xxhash64("key"), F.lit(BROADCAST_ROWS)), F.expr("shiftleft(1L, hash(key))")
+    bitmap = wanted.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits"))
+    is_marked = (word == F.col("word")) & (bit.bitwiseAND(F.col("bits")) != 0)
+    return texts.join(F.broadcast(bitmap), is_marked, "left_semi").join(wanted.hint("merge"), "key")
+
+
+def broadcast_if_few(stored: DataFrame) -> DataFrame:
+    """A stored table of a few integer columns, marked for broadcast if its rows are few enough."""
+    return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored
 
 
 def prefix_sums(totals: DataFrame) -> DataFrame:
@@ -68,4 +85,4 @@ def with_part_offsets(stored: DataFrame, size: Column) -> DataFrame:
     """Add to the rows of a stored table the total `size` of all rows with a lesser `part`, as `before`."""
     offsets = prefix_sums(stored.groupBy("part").agg(F.sum(size).alias("total"))).drop("total")
     last_part = stored.agg(F.max("part")).first()[0] or 0
-    return stored.join(F.broadcast(offsets) if last_part < BROADCAST_PARTS else offsets, "part")
+    return stored.join(F.broadcast(offsets) if last_part < BROADCAST_ROWS else offsets, "part")
