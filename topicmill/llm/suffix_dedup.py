@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from topicmill.functions.arrays import let
 from topicmill.llm import bwt
 from topicmill.llm.batches import bounds_of, distinct, run_starts, small_batches, text_bytes, whole_groups
-from topicmill.llm.rows import keyed_texts, whole_text, with_findings
+from topicmill.llm.rows import keyed_texts, whole_text, with_findings, with_texts
 from topicmill.llm.scratch import Scratch, store
 from topicmill.operators.joins import join_groups
 
@@ -68,7 +68,7 @@ def _repeats(texts: DataFrame, window: int, anchor_sizes: Sequence[int], scratch
     pieces = scratch.store(texts.mapInArrow(cut, schema))
     shared = pieces.groupBy("anchor").agg(F.sum("weight").alias("weight")).where("weight > 1").select("anchor")
     candidates = scratch.store(join_groups(pieces, shared, ["anchor"], "left_semi"))
-    different = scratch.store(_different_pieces(candidates, texts))
+    different = scratch.store(_different_pieces(candidates, texts, scratch))
 
     found = []
     if len(anchor_sizes) > 1:
@@ -90,16 +90,16 @@ def _repeats(texts: DataFrame, window: int, anchor_sizes: Sequence[int], scratch
     )
 
 
-def _different_pieces(candidates: DataFrame, texts: DataFrame) -> DataFrame:
+def _different_pieces(candidates: DataFrame, texts: DataFrame, scratch: Scratch) -> DataFrame:
     """One row for each different piece, with its total `weight` and the `text` of one of its occurrences."""
-    wanted = (
+    wanted = scratch.store(
         candidates.groupBy("fingerprint", "anchor", "size")
         .agg(F.sum("weight").alias("weight"), F.min(F.struct("key", "start")).alias("first"))
         .groupBy("first.key")
         .agg(F.collect_list(F.struct("fingerprint", "anchor", "size", "weight", "first.start")).alias("pieces"))
     )
     return (
-        texts.join(wanted, "key")
+        with_texts(wanted, texts)
         .select("text", "pieces")
         .mapInArrow(_fetch_pieces, "fingerprint binary, anchor long, size int, weight long, text binary")
     )
