@@ -11,7 +11,7 @@ from topicmill.session import shared_folder, work_folder
 from topicmill.settings import BATCHES_PER_SNAPSHOT
 from topicmill.sources import kafka
 from topicmill.sources.documents import read_documents
-from topicmill.sources.inputs import BLOCKED_WORD_UPDATES, CHAT_LINES, TOPIC_RECORDS
+from topicmill.sources.inputs import BLOCKED_WORD_UPDATES, CHAT_LINES
 from topicmill.sources.tables import ADD_UP, BatchTable, DailyTable, KeyedTable, VersionedTable, superseded_folders
 
 SCHEMA = "k string, n bigint"

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from topicmill.session import materialize, no_rows
 from topicmill.sources.compacted import COLUMNS, INVENTORY, TAKEN, Archive, divisions
-from topicmill.sources.filesystem import Location
+from topicmill.sources.filesystem import Location, existing
 from topicmill.sources.inputs import POSITION
 from topicmill.sources.tables import BATCH, current_folder
 
@@ -13,6 +13,11 @@ TARGET_FILE_BYTES = 512 * 1024 * 1024
 # What a record's position and time take, before compression.
 RECORD_OVERHEAD_BYTES = 20
 
+REPORT_SCHEMA = (
+    "topic string, log_day date, record_count bigint, payload_bytes bigint, first_time timestamp, "
+    "last_time timestamp, files_before bigint, files_after bigint"
+)
+
 
 class CompactedArchive(Archive):
     """Compacts records of any columns by topic, if they have one, and UTC day.
@@ -32,16 +37,17 @@ class CompactedArchive(Archive):
         Files aim at `target_file_bytes` of uncompressed records, and no topic and day gets more files than it had.
         Returns what each topic and day now holds, with its file counts before and after its last rewrite.
         """
-        source = source or self.path
+        source = existing(self.spark, source or self.path)
         if current_folder(self.spark, source) != source:
             raise ValueError(f"{source} is no archive: each of its versions replaces the one before")
         new = self.uncompacted(source)
-        if self.notes(INVENTORY) is None or (new is not None and not new.isEmpty()):
+        if new is not None and not new.isEmpty():
             self._add_generation(new, source)
-        return self.notes(INVENTORY).drop(BATCH)
+        inventory = self.notes(INVENTORY)
+        return no_rows(self.spark, REPORT_SCHEMA) if inventory is None else inventory.drop(BATCH)
 
-    def _add_generation(self, new: DataFrame | None, source: str) -> None:
-        records = self.with_compacted(new, among=new and new.select(*divisions(new.columns)))
+    def _add_generation(self, new: DataFrame, source: str) -> None:
+        records = self.with_compacted(new, among=new.select(*divisions(new.columns)))
         before, earlier = materialize(_inventory(records)), self.notes(INVENTORY)
         generations = self.generations(records.drop("_file").schema)
         generation, group = generations.next_batch(), generations.partition_by
