@@ -74,6 +74,8 @@ def test_topic_statistics_count_a_position_once_while_both_streams_run(spark, tm
         running = background.submit(job.run, stream, "0 seconds")
         while not (tmp_path / "out/top/batch=1").exists() and not running.done():
             time.sleep(0.1)
+        for query in spark.streams.active:
+            query.processAllAvailable()
         spark.streams.active[0].stop()
     running.result()
     assert spark.streams.active == []
