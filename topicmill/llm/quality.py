@@ -11,10 +11,10 @@ from string import ascii_lowercase, ascii_uppercase, digits
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from topicmill.llm.batches import bounds_of, distinct, list_values, text_slices, to_lists
+from topicmill.llm.batches import bounds_of, distinct, text_slices, to_lists
 from topicmill.llm.rows import whole_text
 from topicmill.llm.scratch import Scratch
 from topicmill.llm.words import Words, ngram_hashes, scramble, split_words
@@ -33,10 +33,12 @@ SHORT_WORD_BYTES = 4
 CALIBRATION_FOLDS = 3
 MAX_EPOCHS, TOLERANCE = 30, 0.05
 
+MODEL_TYPE = "ratios binary, weights binary, bias double"
+
 
 @dataclass(frozen=True)
 class QualityModel:
-    """A fitted classifier. Its size is fixed: two numbers for each of `FEATURES`."""
+    """A fitted classifier. Its size is fixed: two 32-bit floats for each of `FEATURES`."""
 
     ratios: np.ndarray
     weights: np.ndarray
@@ -44,18 +46,25 @@ class QualityModel:
 
     def margin(self, features: np.ndarray) -> float:
         """The model's linear score for one text."""
-        return self.weights[features] @ _scaled(features, self.ratios) + self.bias
+        return float(self.weights[features] @ _scaled(features, self.ratios).astype(float)) + self.bias
+
+    def as_table(self) -> pa.Table:
+        """The model as one row of `MODEL_TYPE`."""
+        return pa.table({"ratios": [self.ratios.tobytes()], "weights": [self.weights.tobytes()], "bias": [self.bias]})
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model to a new folder."""
-        row = {"ratios": [self.ratios.tobytes()], "weights": [self.weights.tobytes()], "bias": [self.bias]}
-        spark.createDataFrame(pa.table(row)).write.parquet(path)
+        spark.createDataFrame(self.as_table()).write.parquet(path)
+
+    @classmethod
+    def of_row(cls, row: Row) -> "QualityModel":
+        """The reverse of `as_table`."""
+        return cls(np.frombuffer(row.ratios, np.float32), np.frombuffer(row.weights, np.float32), row.bias)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "QualityModel":
         """Read what `save` wrote."""
-        row = spark.read.parquet(path).first()
-        return cls(np.frombuffer(row.ratios), np.frombuffer(row.weights), row.bias)
+        return cls.of_row(spark.read.parquet(path).first())
 
 
 def fit_quality_model(
@@ -64,8 +73,8 @@ def fit_quality_model(
     """Fit a model to the texts of `docs` that `labels(doc_id, label)` marks as good (1) or bad (0).
 
     It learns from a repeatable random sample of whole texts, bounded by `max_rows` and by `max_indicators` n-grams in
-    all. `cost` weighs the hinge loss against the size of the weights. Margins are calibrated on held-out folds of the
-    sample, so that they are log-odds.
+    all, which one task holds. `cost` weighs the hinge loss against the size of the weights. Margins are calibrated on
+    held-out folds of the sample, so that they are log-odds.
 
     Other labels than 0 and 1, null ids and ids with both labels are ignored. Without both classes, every text gets
     the smoothed share of good ones as its score, which is one half without any labels.
@@ -92,14 +101,9 @@ def fit_quality_model(
         fitting = np.searchsorted(np.cumsum(sizes["size"]), max_indicators, "right")
         if fitting < len(sizes):
             sample = sample.where(F.col("draw") < sizes["draw"][fitting].as_py())
-        rows = sample.withColumn("tie", F.xxhash64("features")).toArrow()
-    rows = rows.sort_by([("draw", "ascending"), ("tie", "ascending")])
-    good = rows["label"].to_numpy() == 1
-    if good.all() or not good.any():
-        log_odds = float(np.log((good.sum() + 1) / ((~good).sum() + 1)))
-        return QualityModel(np.zeros(FEATURES), np.zeros(FEATURES), log_odds)
-    features, bounds = list_values(rows["features"].combine_chunks())
-    return _fit_calibrated(np.split(features, bounds[1:-1]), good, cost)
+        whole = sample.withColumn("tie", F.xxhash64("features")).groupBy(F.lit("sample"))
+        fitted = whole.applyInArrow(lambda rows: _fit_sample(rows, cost).as_table(), MODEL_TYPE).collect()
+    return QualityModel.of_row(fitted[0]) if fitted else _by_shares(np.empty(0, bool))
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -155,6 +159,19 @@ def _scaled(features: np.ndarray, ratios: np.ndarray) -> np.ndarray:
     return values
 
 
+def _fit_sample(rows: pa.Table, cost: float) -> QualityModel:
+    texts = [own.values.to_numpy() for own in rows["features"]]
+    order = np.lexsort((rows["tie"], rows["draw"]))
+    good = rows["label"].to_numpy()[order] == 1
+    if good.all() or not good.any():
+        return _by_shares(good)
+    return _fit_calibrated([texts[row] for row in order], good, cost)
+
+
+def _by_shares(good: np.ndarray) -> QualityModel:
+    return QualityModel(*np.zeros((2, FEATURES), np.float32), float(np.log((good.sum() + 1) / ((~good).sum() + 1))))
+
+
 def _fit_calibrated(texts: Sequence[np.ndarray], good: np.ndarray, cost: float) -> QualityModel:
     folds = np.empty(len(good), int)
     folds[np.argsort(good, kind="stable")] = np.arange(len(good)) % CALIBRATION_FOLDS
@@ -163,24 +180,24 @@ def _fit_calibrated(texts: Sequence[np.ndarray], good: np.ndarray, cost: float)
         others, own = np.flatnonzero(folds != fold), np.flatnonzero(folds == fold)
         model = _fit([texts[row] for row in others], good[others], cost)
         margins[own] = [model.margin(texts[row]) for row in own]
-    slope, shift = _platt_scaling(margins, good)
+    slope, shift = _platt_scaling(margins, good).tolist()
     model = _fit(texts, good, cost)
-    return QualityModel(model.ratios, slope * model.weights, float(slope * model.bias + shift))
+    return QualityModel(model.ratios, slope * model.weights, slope * model.bias + shift)
 
 
 def _fit(texts: Sequence[np.ndarray], good: np.ndarray, cost: float) -> QualityModel:
     """Log-count ratios, then dual coordinate descent on the hinge loss (Hsieh and others, 2008)."""
-    counts = np.zeros((2, FEATURES))
+    counts = np.zeros((2, FEATURES), np.float32)
     for features, label in zip(texts, good.astype(int)):
         counts[label, features] += 1
     # Smoothing in proportion to the classes leaves a feature that was never seen with a ratio of zero.
     shares = (np.bincount(good, minlength=2)[:, None] + 1) / (len(good) + 2)
-    bad_counts, good_counts = np.log1p(counts / shares)
+    bad_counts, good_counts = np.log1p(counts / shares.astype(np.float32))
     ratios = good_counts - bad_counts
 
     values, signs = [_scaled(features, ratios) for features in texts], np.where(good, 1.0, -1.0).tolist()
     # The bias stays at the mean label, so that a text with little evidence is judged by the shares of the classes.
-    weights, bias, duals = np.zeros(FEATURES), float(np.mean(signs)), [0.0] * len(texts)
+    weights, bias, duals = np.zeros(FEATURES, np.float32), float(np.mean(signs)), [0.0] * len(texts)
     random = np.random.default_rng(0)
     for _ in range(MAX_EPOCHS):
         violation = 0.0

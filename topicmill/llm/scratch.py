@@ -7,8 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from topicmill.session import lent_settings, work_folder
 
-# A step's shuffle files are of no use once its table is written, and would otherwise stay until a garbage collection.
-RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+STEP_SETTINGS = {
+    # A step's shuffle files are of no use once its table is written, and would stay until a garbage collection.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Task functions work on small slices anyway, and a batch is held several times over outside the heap.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 # Small row groups keep writers and readers of wide rows within a small heap.
 ROW_GROUP_BYTES = 16 * 1024 * 1024
 
@@ -17,7 +21,7 @@ def store(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Compute `rows` once and read them back from a new table, which stays for as long as the shared folder does."""
     spark = rows.sparkSession
     path = path or work_folder(spark, "corpus")
-    with lent_settings(spark, RELEASE_SHUFFLES):
+    with lent_settings(spark, STEP_SETTINGS):
         rows.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 
