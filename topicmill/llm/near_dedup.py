@@ -170,10 +170,16 @@ def _link_across_blocks(
         return placed
 
     members = scratch.store(_with_new_blocks(unsettled, block_load))
-    pairs = _block_pairs(members.selectExpr("block", "component", "explode(open_lists) AS posting"))
-    sides = pairs.select(F.xxhash64("pair").alias("task"), F.explode(F.array_distinct("pair")).alias("block"))
-    labels = broadcast_if_few(members.select("node", "block", "batch", "component"))
-    linked = _link(sets.drop("block").join(labels, "node").join(sides, "block"), threshold)
+    sides = (
+        _block_pairs(members.withColumn("posting", F.explode("open_lists")))
+        .selectExpr("posting", "xxhash64(pair) AS task", "explode(pair) AS block")
+        .groupBy("task", "block")
+        .agg(F.collect_set("posting").alias("shared_lists"))
+    )
+    # Only the nodes on the lists that a pair of blocks shares go to its task.
+    sent = members.join(sides, "block").where(F.arrays_overlap("open_lists", "shared_lists"))
+    sent = broadcast_if_few(scratch.store(sent.select("node", "task", "batch", "component")))
+    linked = _link(sets.join(sent, "node"), threshold)
     return _joined(placed, linked.select("component", "earlier"), scratch)
 
 
@@ -186,7 +192,7 @@ def _with_new_blocks(unsettled: DataFrame, block_load: int) -> DataFrame:
 
 
 def _block_pairs(unsettled: DataFrame) -> DataFrame:
-    """The pairs of blocks, or of a block with itself, that have different components on one list.
+    """For each `posting`, every `pair` of blocks, or single block, that has different components on its list.
 
     The blocks in which a list holds only its most widespread component are never paired with each other.
     """
@@ -198,9 +204,8 @@ def _block_pairs(unsettled: DataFrame) -> DataFrame:
     outsiders = join_groups(entries, widest, ["posting"], "left").where("(only = widest) IS NOT TRUE")
     return (
         join_groups(outsiders, entries.toDF("posting", "other_block", "other_only"), ["posting"])
-        .where("(only = other_only) IS NOT TRUE")
-        .select(F.sort_array(F.array("block", "other_block")).alias("pair"))
-        .distinct()
+        .where("(only = other_only) IS NOT TRUE AND (block <= other_block OR other_only = widest)")
+        .selectExpr("posting", "array_distinct(sort_array(array(block, other_block))) AS pair")
     )
 
 
