@@ -14,14 +14,13 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from topicmill.llm.batches import bounds_of, cut_bytes, ranges, text_bytes
+from topicmill.llm.batches import bounds_of, cut_bytes, list_values, ranges, text_bytes, to_lists
 from topicmill.llm.rows import whole_text
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-# What a worker may spend on remembering the ids of words, and what an entry costs besides its bytes.
-MEMORY_BYTES = 96 * 1024 * 1024
-ENTRY_BYTES = 130
+# What a worker may spend on remembering the ids of words.
+MEMORY_BYTES = 64 * 1024 * 1024
 WORDS_PER_CALL = 1024
 
 
@@ -48,7 +47,7 @@ class Encoder:
         self._tokenizer.no_padding()
         self._tokenizer.encode_special_tokens = not parse_special_tokens
         self._token_bytes = _token_bytes(json.loads(definition))
-        self._known, self._known_bytes = {}, 0
+        self._known = pa.schema({"word": pa.large_binary(), "ids": pa.list_(pa.uint32())}).empty_table()
 
     def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of non-null `texts` end to end, as little-endian 32-bit integers, and the bounds between texts."""
@@ -58,10 +57,9 @@ class Encoder:
         data, text_bounds = text_bytes(texts)
         cuts = _word_cuts(data, text_bounds)
         words = cut_bytes(data, cuts).dictionary_encode()
-        encoded = self._look_up(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        counts, codes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4, words.indices.to_numpy()
-        ids = np.frombuffer(b"".join(encoded), "<u4")[ranges(bounds_of(counts)[codes], counts[codes])]
-        return ids, bounds_of(counts[codes])[np.searchsorted(cuts, text_bounds)]
+        (ids, id_bounds), codes = list_values(self._look_up(words.dictionary)), words.indices.to_numpy()
+        counts = np.diff(id_bounds)[codes]
+        return ids[ranges(id_bounds[codes], counts)], bounds_of(counts)[np.searchsorted(cuts, text_bounds)]
 
     def spans(self, texts: pa.Array) -> Spans:
         """The characters that each token of non-null `texts` covers. A token with part of a character covers it."""
@@ -76,19 +74,23 @@ class Encoder:
         characters_begun = np.cumsum(text_bytes(texts)[0] & 0xC0 != 0x80, dtype=np.int32)
         return Spans(characters_begun[edges[:-1]] - 1, characters_begun[edges[1:] - 1], token_bounds, text_bounds)
 
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
-        if self._known_bytes > MEMORY_BYTES:
-            self._known, self._known_bytes = {}, 0
-        unknown = [word for word in words if word not in self._known]
-        for first in range(0, len(unknown), WORDS_PER_CALL):
-            some = unknown[first : first + WORDS_PER_CALL]
-            texts = [word.decode() for word in some]
-            ids = np.array(self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False).ids, "<u4")
-            word_edges = bounds_of([len(word) for word in some])
-            edges, packed = (4 * np.searchsorted(bounds_of(self._token_bytes[ids]), word_edges)).tolist(), ids.tobytes()
-            self._known.update(zip(some, (packed[start:stop] for start, stop in zip(edges, edges[1:]))))
-            self._known_bytes += word_edges[-1] + len(packed) + ENTRY_BYTES * len(some)
-        return [self._known[word] for word in words]
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of each of some different words. Those that are new are encoded and remembered."""
+        if self._known.nbytes > MEMORY_BYTES:
+            # The words that were met first are on the whole the most frequent.
+            self._known = self._known[: len(self._known) // 2]
+        found = self._known.filter(pc.is_in(self._known["word"], words))
+        unknown = words.filter(pc.invert(pc.is_in(words, found["word"].combine_chunks())))
+        new = pa.table({"word": unknown, "ids": self._encode_words(unknown)})
+        self._known, both = pa.concat_tables([self._known, new]), pa.concat_tables([found, new])
+        return both["ids"].combine_chunks().take(pc.index_in(words, both["word"].combine_chunks()))
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        texts = words.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
+        calls = [texts[first : first + WORDS_PER_CALL] for first in range(0, len(texts), WORDS_PER_CALL)]
+        encoded = (self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False).ids for some in calls)
+        ids = np.fromiter(chain.from_iterable(encoded), "<u4")
+        return to_lists(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), text_bytes(words)[1]))
 
 
 def encodable_text() -> Column:
