@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from topicmill.llm.batches import bounds_of, list_values, ranges, run_starts, runs, to_lists
 from topicmill.llm.kmeans_tree import KMeansTree
 from topicmill.llm.scratch import store
-from topicmill.llm.vectors import as_queries, best_hits, finite_vectors, matrix, ranked
+from topicmill.llm.vectors import as_queries, best_hits, finite_vectors, matrix, ranked, with_draws
 from topicmill.operators.joins import join_groups
 
 HITS_TYPE = "query_id long, vec_id long, score double"
@@ -64,7 +64,7 @@ class TreeIndex:
         def leaf(batch: pa.Array) -> pa.Array:
             return pa.array(KMeansTree(*tree.value).leaves_of(matrix(batch, width)))
 
-        self.rows = store(points.withColumn("leaf", leaf("vector")))
+        self.rows = store(with_draws(points).withColumn("leaf", leaf("vector")))
         counts = self.rows.groupBy("leaf").count().toArrow()
         self._leaf_sizes = np.zeros(len(self._tree.centres), np.int64)
         self._leaf_sizes[counts["leaf"].to_numpy()] = counts["count"].to_numpy()
@@ -122,7 +122,7 @@ class TreeIndex:
         # A shard that many queries visit is searched by as many tasks as they make blocks.
         demand = routes.groupBy("shard").agg(F.ceil(F.count("*") / block_queries).alias("blocks"))
         asked = join_groups(routes, demand, ["shard"]).withColumn("block", F.pmod(F.xxhash64("query_id"), "blocks"))
-        placed = join_groups(self.rows.withColumn("shard", shard("leaf", F.xxhash64("vec_id"))), demand, ["shard"])
+        placed = join_groups(self.rows.withColumn("shard", shard("leaf", "draw")), demand, ["shard"])
         placed = placed.withColumn("block", F.expr("explode(sequence(0L, blocks - 1))")).drop("blocks")
         tiles = placed.groupBy("shard", "block").cogroup(asked.groupBy("shard", "block"))
         return ranked(tiles.applyInArrow(scan, HITS_TYPE), k)

@@ -2,7 +2,7 @@
 
 Shards are searched in waves of growing size. After each wave a query's k-th score so far is passed on, so that the
 next shards skip every box that cannot reach it and return next to nothing. A task holds one shard and one block of
-queries. Shards are dealt by id, so a vector that a third of all rows share is spread like any other.
+queries. Rows are dealt one by one, so an id or a vector that a third of them share is spread like any other.
 """
 
 from math import ceil
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from topicmill.llm.batches import runs
 from topicmill.llm.scratch import Scratch, store
-from topicmill.llm.vectors import as_queries, best_hits, finite_vectors, matrix, ranked
+from topicmill.llm.vectors import as_queries, best_hits, finite_vectors, matrix, ranked, with_draws
 from topicmill.session import no_rows
 
 HITS_TYPE = "query_id long, vec_id long, score long"
@@ -40,11 +40,11 @@ def exact_top_k(
     scores 0. See `vectors` for ties, nulls and repeated rows. The two sizes do not change the result.
     """
     with Scratch(vectors.sparkSession) as scratch:
-        points = scratch.store(_quantized(vectors, scale))
+        points = scratch.store(with_draws(_quantized(vectors, scale)))
         queries = scratch.store(as_queries(_quantized(queries, scale)))
         rows, width = points.agg(F.count("*"), F.max(F.size("vector"))).first()
         shards, blocks = ceil(rows / shard_rows), max(ceil(queries.count() / block_queries), 1)
-        points = points.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)))
+        points = points.withColumn("shard", F.pmod("draw", F.lit(shards)))
         queries = queries.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(blocks)))
 
         def search(shard: pa.Table, block: pa.Table) -> pa.Table:

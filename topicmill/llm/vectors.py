@@ -21,6 +21,11 @@ def finite_vectors(rows: DataFrame) -> DataFrame:
     )
 
 
+def with_draws(vectors: DataFrame) -> DataFrame:
+    """Add a `draw` that deals rows evenly, however many share an id or a vector. It is fixed once they are stored."""
+    return vectors.withColumn("draw", F.xxhash64(F.monotonically_increasing_id()))
+
+
 def as_queries(vectors: DataFrame) -> DataFrame:
     """One `vector` for each `query_id`."""
     return vectors.groupBy(F.col("vec_id").alias("query_id")).agg(F.max("vector").alias("vector"))
