@@ -2,6 +2,7 @@
 
 import numpy as np
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
@@ -48,5 +49,20 @@ def test_the_seed_decides_and_the_order_of_the_input_does_not(spark):
     assert len({row.shard for row in first}) == 25 and {row.slot for row in first} == {0}
 
 
+@pytest.mark.parametrize("hot, classes", [((-1, "again", "hot"), 1_000), ((None, None, "hot"), 2)])
+def test_a_row_that_is_a_third_of_the_table_scatters_over_all_shards(spark, monkeypatch, hot, classes):
+    def places(rows: list[tuple]) -> list:
+        return shuffle_into_shards(documents(rows), 10).select("doc_id", "source", "shard", "slot").collect()
+
+    monkeypatch.setattr("topicmill.llm.repeats.RUN_ROWS", 64)
+    monkeypatch.setattr("topicmill.llm.repeats.HASH_CLASSES", classes)
+    rows = numbered(["text"] * 2_000) + [hot] * 1_000
+    placed = places(rows)
+    assert sorted((row.shard, row.slot) for row in placed) == [divmod(place, 300) for place in range(3_000)]
+    copies = np.bincount([row.shard for row in placed if row.source == "hot"], minlength=10)
+    assert 65 < copies.min() and copies.max() < 135
+    assert set(placed) == set(places(rows[::-1]))
+
+
 def test_an_empty_table(spark, tmp_path):
     assert write_shards(shuffle_into_shards(documents([]), 3), str(tmp_path / "shards")).select("shard").collect() == []

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from topicmill.functions.arrays import let
+from topicmill.llm.repeats import repeated_classes, with_own_hashes
 from topicmill.llm.rows import prefix_sums, unused_name, whole_text
 from topicmill.llm.scratch import Scratch, store
 
@@ -22,22 +23,25 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 0, bucket_byte
 
     The row counts of the shards are at most one apart; with fewer rows than shards some stay empty. The order
     depends on the rows, `seed` and `bucket_bytes` but not on how the input is partitioned. Copies of a text scatter
-    like any other rows. Rows equal in both `doc_id` and text share a bucket, and which of them gets which of their
-    slots is open. See the package for the shared rules.
+    like any other rows, even if their `doc_id` is equal or null too; then it is open which of them gets which of
+    their slots. A null text is placed like an empty one and stays null. See the package for the shared rules.
 
-    The rows are shuffled once, and each partition of the result holds whole buckets.
+    Once repeated rows are told apart, all are shuffled once, and each partition of the result holds whole buckets.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")
-    draw = F.xxhash64(F.lit(seed), "doc_id", whole_text())
+    drawn, bucket, arrival, plan = (unused_name(docs, name) for name in ("drawn", "bucket", "arrival", "plan"))
+    docs = docs.withColumn(drawn, F.xxhash64(F.lit(seed), "doc_id", whole_text()))
     with Scratch(docs.sparkSession) as scratch:
-        draws = scratch.store(docs.select(draw.alias("draw"), F.octet_length(whole_text()).alias("size")))
+        draws = scratch.store(docs.select(drawn, F.octet_length(whole_text()).alias("size")))
         rows, size = draws.agg(F.count("*"), F.sum("size")).first()
         buckets = max(ceil(((size or 0) + rows * ROW_OVERHEAD_BYTES) / bucket_bytes), shards)
-        counts = draws.groupBy(F.pmod("draw", F.lit(buckets)).alias("part")).agg(F.count("*").alias("total"))
+        if classes := repeated_classes(draws.groupBy(drawn).count().where("count > 1"), F.col(drawn)):
+            docs = with_own_hashes(docs, drawn, classes)
+            draws = docs.select(drawn)
+        counts = draws.groupBy(F.pmod(drawn, F.lit(buckets)).alias("part")).agg(F.count("*").alias("total"))
         layout = store(prefix_sums(counts))
 
-    drawn, bucket, arrival, plan = (unused_name(docs, name) for name in ("drawn", "bucket", "arrival", "plan"))
     places = fisher_yates_places(F.col("total").cast("int"), F.xxhash64(F.lit(seed), "part"))
     plans = layout.repartition("part").select(
         F.col("part").alias(bucket), F.struct("before", places.alias("places")).alias(plan)
@@ -46,8 +50,7 @@ def shuffle_into_shards(docs: DataFrame, shards: int, seed: int = 0, bucket_byte
     shard = F.call_function("div", position * shards, F.lit(max(rows, 1)))
     shard_start = F.call_function("div", shard * rows + (shards - 1), F.lit(shards))
     return (
-        docs.withColumn(drawn, draw)
-        .withColumn(bucket, F.pmod(drawn, F.lit(buckets)))
+        docs.withColumn(bucket, F.pmod(drawn, F.lit(buckets)))
         .withColumn(arrival, F.row_number().over(Window.partitionBy(bucket).orderBy(drawn, "doc_id")))
         # The plans hold an integer per document, so they must not be broadcast however small the layout looks.
         .join(plans.hint("merge"), bucket)
