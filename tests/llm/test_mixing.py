@@ -58,11 +58,19 @@ def test_a_hot_source_is_balanced_through_several_levels_and_reruns_agree(spark)
     assert_same_rows(plan((rows + ODD_ROWS)[::-1]).select(columns), planned.select(columns))
 
 
+@pytest.mark.parametrize("doc_id", [-1, None])
+def test_a_source_that_is_one_repeated_row_meets_its_target(spark, doc_id):
+    rows = [(number, "one two", "plain") for number in range(400)] + [(doc_id, "one two", "hot")] * 200
+    planned = plan_mix(documents(rows), frame(WEIGHTS, [("plain", 2), ("hot", 1)]), budget=1.5, block_documents=48)
+    assert planned.count() == len(rows)
+    assert dict(planned.groupBy("source").sum("taken").collect()) == {"plain": 1_200, "hot": 600}
+
+
 def test_the_flight_keeps_both_totals_and_every_chance():
     words, flights = np.arange(40.0)[::-1] ** 2, []
     for seed in range(1_500):
         chances = np.full(len(words), 0.3)
-        undecided = mixing._fly(chances, words, np.ones(len(words)), np.random.default_rng(seed))
+        undecided = mixing._fly(chances, words, np.random.default_rng(seed))
         assert len(undecided) <= mixing.LANDING_DOCUMENTS
         flights.append(chances)
     assert np.dot(flights, words) == pytest.approx(0.3 * sum(words))

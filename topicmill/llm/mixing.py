@@ -16,7 +16,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topicmill.llm.rows import KEY_TYPE, row_key, whole_text, with_findings, with_part_offsets
+from topicmill.llm.repeats import repeated_classes, with_own_hashes
+from topicmill.llm.rows import KEY_TYPE, row_key, unused_name, whole_text, with_findings, with_part_offsets
 from topicmill.llm.scratch import Scratch, store
 from topicmill.llm.words import WORD_PATTERN
 from topicmill.operators.joins import join_groups
@@ -27,7 +28,7 @@ DECIDED_WITHIN = 1e-9
 # The low bits of `monotonically_increasing_id` count the rows of a partition.
 ROW_NUMBER_MASK = 2**33 - 1
 
-UNIT_TYPE = f"key {KEY_TYPE}, source string, size long, rows long, block long, blocks long, chance double"
+UNIT_TYPE = f"key {KEY_TYPE}, source string, size long, block long, blocks long, chance double"
 
 
 def plan_mix(
@@ -47,19 +48,20 @@ def plan_mix(
     target by at most half of one document. The result depends on the rows and `seed`, not on their partitioning.
 
     A null source is a source like any other. One without words or without a positive weight gives nothing, and
-    weights given twice add up. A null text has size 0. Rows equal in `doc_id`, text and source are decided together
-    and each get the same `copies`. See the package for the shared rules.
+    weights given twice add up. A null text has size 0. Rows equal in `doc_id`, text and source are decided one by
+    one, and which of them gets which decision is open. See the package for the shared rules.
     """
     if block_documents < 2 * LANDING_DOCUMENTS:
         raise ValueError(f"A block must hold at least {2 * LANDING_DOCUMENTS} documents")
     size = F.regexp_count(whole_text(), F.lit(WORD_PATTERN)) if size is None else F.greatest(size, F.lit(0))
-    key = row_key("source")
+    row_hash = unused_name(docs, "row_hash")
+    docs = docs.withColumn(row_hash, F.xxhash64(row_key("source")))
+    key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.col(row_hash).alias("text_hash"))
     with Scratch(docs.sparkSession) as scratch:
-        units = scratch.store(
-            docs.groupBy(key.alias("key"), F.col("source").cast("string").alias("source")).agg(
-                F.max(size.cast("long")).alias("size"), F.count("*").alias("rows")
-            )
-        )
+        units = scratch.store(_units(docs, key, size))
+        if classes := repeated_classes(units.where("rows > 1"), F.col("key.text_hash")):
+            docs = with_own_hashes(docs, row_hash, classes)
+            units = scratch.store(_units(docs, key, size))
         sources = scratch.store(_weighted_sources(units, weights, block_documents))
         sources = _with_targets(sources, budget, max_repeats)
         chances = join_groups(units, sources, ["source"]).withColumns(
@@ -77,7 +79,7 @@ def plan_mix(
         decision = {name: found[name] for name in ("size", "source_size", "target", "copies")}
         return {**decision, "taken": found["copies"] * found["size"]}
 
-    return with_findings(docs, plan, columns, key)
+    return with_findings(docs, plan, columns, key).drop(row_hash)
 
 
 def take_copies(planned: DataFrame) -> DataFrame:
@@ -97,9 +99,15 @@ def rotating_weights(docs: DataFrame, pattern: Sequence[float]) -> DataFrame:
     return with_part_offsets(numbered, F.lit(1)).select("source", weight.alias("weight"))
 
 
+def _units(docs: DataFrame, key: Column, size: Column) -> DataFrame:
+    """The `source` and `size` of each `key`, and how many `rows` have it."""
+    by_key = docs.groupBy(key.alias("key"), F.col("source").cast("string").alias("source"))
+    return by_key.agg(F.max(size.cast("long")).alias("size"), F.count("*").alias("rows"))
+
+
 def _weighted_sources(units: DataFrame, weights: DataFrame, block_documents: int) -> DataFrame:
     sizes = units.groupBy("source").agg(
-        F.expr("sum(size * rows) AS source_size"), F.ceil(F.count("*") / block_documents).alias("blocks")
+        F.sum("size").alias("source_size"), F.ceil(F.count("*") / block_documents).alias("blocks")
     )
     positive = weights.where("weight > 0").groupBy(F.col("source").cast("string").alias("source"))
     return join_groups(sizes, positive.agg(F.expr("double(sum(weight)) AS weight")), ["source"], "left")
@@ -127,7 +135,7 @@ def _decide(units: DataFrame, most_blocks: int, fan_in: int, seed: int, scratch:
     """The units with every `chance` at 0 or 1. Each level joins the undecided units of `fan_in` blocks."""
     decided = []
     for level in count():
-        blocks = units.select("key", "source", "size", "rows", "block", "blocks", "chance").groupBy("source", "block")
+        blocks = units.select("key", "source", "size", "block", "blocks", "chance").groupBy("source", "block")
         flown = scratch.store(blocks.applyInArrow(_block_sampler([seed % 2**64, level]), UNIT_TYPE))
         decided.append(flown.where("chance IN (0, 1)").select("key", "source", "size", "chance"))
         if most_blocks <= fan_in**level:
@@ -142,17 +150,16 @@ def _block_sampler(seeds: list[int]) -> Callable[[pa.Table], pa.Table]:
         by_size = [("size", "descending"), ("key.doc_id", "ascending"), ("key.text_hash", "ascending")]
         block = block.take(pc.sort_indices(block.flatten(), by_size))
         random = np.random.default_rng([*seeds, *(abs(part or 0) for part in block["key"][0].as_py().values())])
-        rows, chances = np.array(block["rows"], float), block["chance"].to_numpy().copy()
-        words = block["size"].to_numpy() * rows
-        undecided = _fly(chances, words, rows, random)
+        words, chances = block["size"].to_numpy().astype(float), block["chance"].to_numpy().copy()
+        undecided = _fly(chances, words, random)
         if block["blocks"][0].as_py() == 1:
-            chances[undecided] = _land(chances[undecided], words[undecided], rows[undecided])
+            chances[undecided] = _land(chances[undecided], words[undecided])
         return block.drop_columns("chance").append_column("chance", pa.array(chances))
 
     return sample
 
 
-def _fly(chances: np.ndarray, words: np.ndarray, rows: np.ndarray, random: np.random.Generator) -> np.ndarray:
+def _fly(chances: np.ndarray, words: np.ndarray, random: np.random.Generator) -> np.ndarray:
     """Move `chances` to 0 or 1 in place, keeping their expectations and both totals. Returns the undecided units.
 
     The units come largest first, and each step aims at the first undecided one, so that small ones are left to land.
@@ -160,7 +167,7 @@ def _fly(chances: np.ndarray, words: np.ndarray, rows: np.ndarray, random: np.ra
     undecided = np.flatnonzero((chances > 0) & (chances < 1))
     while len(undecided) > LANDING_DOCUMENTS:
         now = chances[undecided]
-        slopes = _null_direction(now * (1 - now), words[undecided], rows[undecided])
+        slopes = _null_direction(now * (1 - now), words[undecided])
         to_one, to_zero = slopes / (1 - now), slopes / now
         forward, backward = 1 / max(to_one.max(), -to_zero.min()), 1 / max(to_zero.max(), -to_one.min())
         now += slopes * (forward if random.random() * (forward + backward) < backward else -backward)
@@ -170,24 +177,24 @@ def _fly(chances: np.ndarray, words: np.ndarray, rows: np.ndarray, random: np.ra
     return undecided
 
 
-def _null_direction(room: np.ndarray, words: np.ndarray, rows: np.ndarray) -> np.ndarray:
+def _null_direction(room: np.ndarray, words: np.ndarray) -> np.ndarray:
     """Slopes that change neither total: the first unit moves, and the others make up for it as they have `room`."""
     room[0] = 0
-    by_rows = room * rows / (room @ rows**2)
-    excess = words - (by_rows @ words) * rows
+    shares = room / room.sum()
+    excess = words - shares @ words
     spread = room @ excess**2
     if spread > DECIDED_WITHIN * (room @ words**2):
-        slopes = -rows[0] * by_rows - excess[0] / spread * room * excess
+        slopes = -shares - excess[0] / spread * room * excess
         slopes[0] = 1
     else:
         # The others all have the same size, so any two of them can trade chances.
-        slopes = np.zeros(len(rows))
-        slopes[1:3] = rows[2], -rows[1]
+        slopes = np.zeros(len(room))
+        slopes[1:3] = 1, -1
     return slopes
 
 
-def _land(chances: np.ndarray, words: np.ndarray, rows: np.ndarray) -> np.ndarray:
+def _land(chances: np.ndarray, words: np.ndarray) -> np.ndarray:
     """The rounding of `chances` that comes nearest to their words, and among those to their documents."""
     roundings = np.arange(2 ** len(chances))[:, None] >> np.arange(len(chances)) & 1
-    word_errors, row_errors = (np.abs(roundings @ sizes - chances @ sizes) for sizes in (words, rows))
+    word_errors, row_errors = np.abs(roundings @ words - chances @ words), np.abs(roundings.sum(axis=1) - chances.sum())
     return roundings[np.lexsort((row_errors, word_errors))[0]]
