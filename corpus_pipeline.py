@@ -1,6 +1,7 @@
 """From raw documents to packed training sequences, in five stages.
 
-A stage takes what the one before it kept. All but the last return documents with the columns they were given.
+A stage takes what the one before it kept. All but the last return documents with the columns they were given,
+even those named like an operator's own. Every stage reads texts whole, however long, and gives no rows for none.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,13 +15,21 @@ from topicmill.llm.scratch import Scratch, store
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier, fitted to the folder's labels, scores below the quality threshold."""
+    """Drop the documents that a classifier, fitted to the folder's labels, scores below the quality threshold.
+
+    Only the text counts, so nulls elsewhere change nothing and repeated rows stay or go together. A score just at the
+    threshold stays. A null or empty text has the score of the model's bias.
+    """
     scored = queries.with_quality_scores(_shielded(docs), queries.read_table(spark, sf_dir, "labels"))
     return _with_columns_of(docs, scored.where(F.col("score") >= queries.QUALITY_THRESHOLD))
 
 
 def strip_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take out the long lines that five or more documents share. `n_chars` follows a text that changes."""
+    """Take out the long lines that five or more documents share. `n_chars` follows a text that changes.
+
+    The largest id keeps the line. Every row stays, even if no line is left of it, and null and empty texts are
+    unchanged. Rows that share an id, or have none, count as one document.
+    """
     stripped = drop_common_lines(_shielded(docs))
     if "n_chars" in docs.columns:
         length = F.length("text").cast(docs.schema["n_chars"].dataType)
@@ -29,17 +38,28 @@ def strip_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents that share 80% of their five-word shingles, directly or through others, keep the least id."""
+    """Of documents that share 80% of their five-word shingles, directly or through others, keep the least id.
+
+    A null id yields to any other, and of linked texts under one id just one stays. Null and wordless texts are like
+    no other and stay. Rows equal in id and text stay once.
+    """
     return drop_near_duplicates(docs, shingle_words=5, percent=80)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document as often as the standard mix takes it: not at all, once or twice."""
+    """Give each document as often as the standard mix takes it: not at all, once or twice.
+
+    A null source is a source of its own, and a null or empty text has no words. Repeated rows are drawn one by one.
+    All draws are seeded, so a rerun takes the same texts.
+    """
     return _with_columns_of(docs, take_copies(queries.with_standard_mix(_shielded(docs))))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the documents into the pieces of training sequences, with their token ids."""
+    """Cut the documents into the pieces of training sequences, with their token ids.
+
+    A null or empty text is a lone end token, a null id stays null, and a repeated row is packed each time.
+    """
     return queries.standard_pieces(docs)
 
 

@@ -48,6 +48,16 @@ def test_exact_search_over_several_waves_of_shards(spark):
     assert_same_rows(result, brute_force(rows, 5, quantized))
 
 
+def test_an_id_that_a_third_of_all_rows_share(spark):
+    rows = [(7 if number % 3 == 2 else vec_id, vector) for number, (vec_id, vector) in enumerate(clustered(300))]
+    vectors = table(rows)
+    asked = vectors.where("vec_id % 10 = 0")
+    assert_same_rows(exact_top_k(vectors, asked, 5, shard_rows=30), brute_force(rows, 5, quantized))
+    index = TreeIndex(vectors, shard_rows=10)
+    assert_same_rows(index.search(asked, 5, 10_000), brute_force(rows, 5))
+    assert index.rows.where("vec_id = 7").selectExpr("pmod(draw, 5)").distinct().count() == 5
+
+
 def test_a_tree_skips_most_leaves_and_more_with_a_floor():
     random = np.random.default_rng(1)
     points, asked = random.integers(-99, 99, (3_000, 3)), random.integers(-99, 99, (50, 3))
