@@ -27,7 +27,7 @@ SHUFFLE_BUDGETS = {
     "user_statistics": 2,
     "metric_instant": 2,
     "counter_rate": 2,
-    "blocked_messages": 3,
+    "blocked_messages": 2,
 }
 
 

@@ -49,9 +49,10 @@ def _usable(decoded: DataFrame) -> DataFrame:
     )
 
 
-def with_list_in_force(records: DataFrame, lists: DataFrame) -> DataFrame:
+def with_list_in_force(records: DataFrame, lists: DataFrame, drop_copies: bool = False) -> DataFrame:
     """Add `block_list`: the recipient's last usable update at or before the record's `log_time`."""
-    return asof_join(records, lists, on=["recipient"], event_order=LOG_ORDER, update_order=LOG_ORDER, into="block_list")
+    orders = {"event_order": LOG_ORDER, "update_order": LOG_ORDER}
+    return asof_join(records, lists, on=["recipient"], **orders, into="block_list", drop_copies=drop_copies)
 
 
 def current_blocks(lists: DataFrame) -> DataFrame:

@@ -44,23 +44,21 @@ IS_BLOCKED = "stage = 'blocked'"
 IS_MESSAGE = "stage != 'unreadable'"
 
 
-def screen(records: DataFrame, lists: DataFrame) -> DataFrame:
-    """Decode distinct message records and add the `stage` each reaches: unreadable, blocked or delivered.
+def screen(records: DataFrame, lists: DataFrame, drop_copies: bool = False) -> DataFrame:
+    """Decode message records and add the `stage` each reaches: unreadable, blocked or delivered.
 
     `lists` are usable block-list updates. They are joined on the raw record key, so that each payload
-    is parsed once, after the last shuffle.
+    is parsed once, after the last shuffle. Records that may be redelivered need `drop_copies`.
     """
     stage = f"""CASE WHEN NOT {IS_READABLE} THEN 'unreadable'
                      WHEN array_contains(block_list.senders, from_user) THEN 'blocked'
                      ELSE 'delivered' END"""
-    return decode_messages(with_list_in_force(records, lists)).withColumn("stage", F.expr(stage))
+    return decode_messages(with_list_in_force(records, lists, drop_copies)).withColumn("stage", F.expr(stage))
 
 
 def screen_history(records: DataFrame, list_updates: DataFrame) -> DataFrame:
     """`screen` for the two topics as they are stored, redeliveries and malformed lists included."""
-    # Unlike `distinct`, this lets the search for hot recipients leave the payloads unread.
-    once = records.dropDuplicates([column for column in records.columns if column != "payload"])
-    return screen(once, usable_lists(list_updates))
+    return screen(records, usable_lists(list_updates), drop_copies=True)
 
 
 class _Delivery(TopicJob):

@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from topicmill.operators.ordered import with_latest
+from topicmill.operators.ordered import has_hot_key, with_latest
 
 
 def latest_per_key(updates: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: Column) -> DataFrame:
@@ -50,6 +50,7 @@ def asof_join(
     event_order: Sequence[str],
     update_order: Sequence[str],
     into: str,
+    drop_copies: bool = False,
 ) -> DataFrame:
     """Add to every event the update of its key that was in force at its time, as the struct `into`.
 
@@ -61,7 +62,11 @@ def asof_join(
         event_order: the event's time, then columns that tell simultaneous events apart.
         update_order: the update's time, then the tie-breakers by which the last update wins. An update
             at the very time of an event applies to it.
+        drop_copies: whether only one stays of the events that are equal in keys and order. They are neighbours
+            on the timeline, so this takes a shuffle of its own only if one event's copies would swamp a task.
     """
+    if drop_copies and has_hot_key(events, [*on, *event_order]):
+        events = events.dropDuplicates([*on, *event_order])
     tie_breakers = {f"_rank_{number}": column for number, column in enumerate(update_order[1:])}
     event_rows = events.withColumns(
         {"_time": F.col(event_order[0]), "_is_event": F.lit(True), "_spread": F.xxhash64(*event_order)}
@@ -75,7 +80,7 @@ def asof_join(
     )
     timeline = event_rows.unionByName(update_rows, allowMissingColumns=True)
     return (
-        with_latest(timeline, on, ["_time", "_is_event", *tie_breakers, "_spread"], F.col("_update"), into)
+        with_latest(timeline, on, ["_time", "_is_event", *tie_breakers, "_spread"], F.col("_update"), into, drop_copies)
         .where("_is_event")
         .select(*events.columns, into)
     )

@@ -42,9 +42,14 @@ _EARLIEST = _Fold(_last_present, F.min_by, F.coalesce, F.desc)
 _SUM = _Fold(F.sum, lambda value, _: F.sum(value), lambda own, carry: F.coalesce(own + carry, own, carry))
 
 
-def with_latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, into: str) -> DataFrame:
-    """Add the last non-null `value` of the key, up to and including each row."""
-    return _running(rows, keys, order, value, into, _LATEST, include_own=True)
+def with_latest(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, into: str, drop_copies: bool = False
+) -> DataFrame:
+    """Add the last non-null `value` of the key, up to and including each row.
+
+    With `drop_copies`, only one stays of the rows that are equal in keys and order, at no further shuffle.
+    """
+    return _running(rows, keys, order, value, into, _LATEST, include_own=True, drop_copies=drop_copies)
 
 
 def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column, into: str) -> DataFrame:
@@ -69,6 +74,14 @@ def with_row_number(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
     return with_running_sum(rows, keys, order, F.lit(1), into)
 
 
+def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether a sample shows a key whose rows fill more than a slice. Only the keys are read."""
+    slice_rows = SLICE_ROWS.of(rows.sparkSession)
+    per_slice = min(SAMPLES_PER_SLICE, slice_rows)
+    sample = rows.select(*keys).sample(per_slice / slice_rows, seed=0)
+    return not sample.groupBy(*keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > per_slice).isEmpty()
+
+
 def _running(
     rows: DataFrame,
     keys: Sequence[str],
@@ -77,20 +90,25 @@ def _running(
     into: str,
     fold: _Fold,
     include_own: bool,
+    drop_copies: bool = False,
 ) -> DataFrame:
-    def within(*groups: str) -> Column:
-        window = Window.partitionBy(sort_key(*groups), *groups).orderBy(*map(fold.direction, order))
-        return fold.over_frame("_value").over(window.rowsBetween(Window.unboundedPreceding, 0 if include_own else -1))
+    def within(valued: DataFrame, *groups: str) -> DataFrame:
+        keyed = valued.withColumn("_sort_key", sort_key(*groups))
+        window = Window.partitionBy("_sort_key", *groups).orderBy(*map(fold.direction, order))
+        frame = window.rowsBetween(Window.unboundedPreceding, 0 if include_own else -1)
+        folded = {into: fold.over_frame("_value").over(frame)}
+        if not drop_copies:
+            return keyed.withColumns(folded).drop("_sort_key")
+        is_first = F.rank().over(window) == F.row_number().over(window)
+        return keyed.withColumns({**folded, "_is_first": is_first}).where("_is_first").drop("_sort_key", "_is_first")
 
     cuts = _sample_cuts(rows, keys, order)
     valued = rows.withColumn("_value", value)
     if cuts is None:
-        return valued.withColumn(into, within(*keys)).drop("_value")
+        return within(valued, *keys).drop("_value")
 
     carries = _carries(valued.where(cuts.is_hot() & value.isNotNull()), cuts, fold)
-    windowed = valued.withColumn("_slice", F.when(cuts.is_hot(), cuts.slice_number())).withColumn(
-        into, within(*keys, "_slice")
-    )
+    windowed = within(valued.withColumn("_slice", F.when(cuts.is_hot(), cuts.slice_number())), *keys, "_slice")
     return join_groups(windowed, carries, [*keys, "_slice"], "left").select(
         *rows.columns, fold.with_carry(F.col(into), F.col("_carry")).alias(into)
     )
