@@ -114,3 +114,15 @@ def test_events_of_any_table_are_unwrapped_once_and_bad_ones_set_aside(spark, tm
     assert_same_rows(job.rows("notes").select("key.id", "deleted", "row.id"), [(5, False, None)])
     verdicts = ["unknown_operation", "wrong_type", "wrong_type", "undecodable", "unreadable_key"]
     assert_same_rows(job.rejects.read().select("log_offset", "verdict"), enumerate(verdicts, 4))
+
+
+def test_a_decoded_batch_holds_the_original_event_only_of_a_reject(spark, tmp_path):
+    event = b'{"op": "u", "before": {"id": 5, "note": "old"}, "after": {"id": 5, "note": "new"}}'
+    # The second payload is cut short on purpose.
+    payloads = [event, event[:-1], None]
+    records = frame(TOPIC_RECORDS, [(n, 0, at(), "db.notes", b"5", payload) for n, payload in enumerate(payloads)])
+    job = ChangeUnwrap(spark, str(tmp_path), [ChangedTable("notes", "db.notes", ["id"], "id bigint, note string")])
+    assert_same_rows(
+        job.decode(records).drop("log_partition", "log_time", "topic", "record_key", "lsn"),
+        [(0, b'{"id":5,"note":"new","__deleted":false}', "valid"), (1, event[:-1], "undecodable"), (2, None, "valid")],
+    )

@@ -15,6 +15,8 @@ from topicmill.operators.matching import prefix_join
 from topicmill.plans.inspection import hazards, plan_text, pushed_filters, shuffle_count
 from topicmill.session import materialize
 from topicmill.settings import SLICE_ROWS
+from topicmill.sources.inputs import TOPIC_RECORDS
+from topicmill.streaming.jobs import TopicJob
 from topicmill.streaming.redelivery import SeenPositions
 
 QUERIES = public_functions("queries")
@@ -86,6 +88,34 @@ def test_the_redelivery_check_reads_only_nearby_offsets_and_only_in_doubt(spark,
     assert pushed_filters(seen.unseen(frame(schema, [("a", 0, 100), ("a", 1, 5)]), 1)) == []
 
 
+def test_a_larger_batch_of_a_topic_is_cached_in_more_partitions_not_larger_ones(spark, set_conf, tmp_path):
+    set_conf("spark.sql.shuffle.partitions", 2)
+    set_conf("spark.sql.adaptive.advisoryPartitionSizeInBytes", "128m")
+    set_conf("spark.sql.adaptive.coalescePartitions.parallelismFirst", "false")
+    batches, settings = [], []
+
+    def layout(session) -> list[str | None]:
+        names = ("advisoryPartitionSizeInBytes", "coalescePartitions.initialPartitionNum")
+        return [session.conf.get(f"spark.sql.adaptive.{name}", None) for name in names]
+
+    class Counting(TopicJob):
+        def process_new(self, records, batch_id):
+            batches.append([row["count"] for row in records.groupBy(F.spark_partition_id()).count().collect()])
+            settings.append(layout(records.sparkSession))
+
+    # A made-up kilobyte that does not compress. The second delivery repeats a part of the first.
+    payload = "binary(array_join(transform(sequence(0, 7), n -> sha2(string(id * 8 + n), 512)), ''))"
+    inbox = str(tmp_path / "in")
+    for offsets in (spark.range(24_000), spark.range(20_000, 96_000)):
+        records = offsets.selectExpr("id", "0", "timestamp_seconds(id)", "'a'", "binary('key')", payload)
+        records.toDF(*TOPIC_RECORDS.columns).write.mode("append").parquet(inbox)
+        Counting(spark, str(tmp_path / "out")).run(TOPIC_RECORDS.read_stream(spark, inbox))
+
+    assert [sum(counts) for counts in batches] == [24_000, 72_000]
+    assert max(map(max, batches)) < 20_000
+    assert [*settings, layout(spark)] == [["128m", None]] * 3
+
+
 def test_a_cross_join_is_reported_as_a_hazard(spark):
     assert hazards(spark.sql("SELECT * FROM range(2) a JOIN range(2) b ON a.id < b.id"))
 

@@ -94,12 +94,14 @@ class ChangeUnwrap(TopicJob):
         self.rejects = BatchTable(spark, f"{folder}/rejects", REJECT_SCHEMA)
 
     def decode(self, records: DataFrame) -> DataFrame:
-        """Decode each record by its own table's row type."""
-        return reduce(DataFrame.union, (table.decode(records) for table in self.tables.values()))
+        """Decode each record by its own table's row type. Its `payload` becomes the flat one, unless it is rejected."""
+        events = reduce(DataFrame.union, (table.decode(records) for table in self.tables.values()))
+        # No output needs both forms of a record, and the event is by far the larger one to cache.
+        return events.withColumn("payload", F.expr(f"if({IS_VALID}, binary(flat), payload)")).drop("flat")
 
     def process_new(self, records: DataFrame, batch_id: int) -> None:
         """Append each table's flat records, and the rejects."""
-        flat = records.where(IS_VALID).withColumn("payload", F.col("flat").cast("binary"))
+        flat = records.where(IS_VALID)
         for name, table in self.tables.items():
             self.outputs[name].append(flat.where(F.col("topic") == table.topic), batch_id)
         self.rejects.append(records.where(IS_INVALID), batch_id)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from topicmill.session import cached, no_rows, preferred_settings
+from topicmill.session import cached, cached_in_parts, no_rows, preferred_settings
 from topicmill.sources.filesystem import Location
 from topicmill.sources.tables import BatchTable
 from topicmill.streaming.redelivery import SeenPositions
@@ -139,6 +139,6 @@ class TopicJob(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Hand the records that were not seen before to `process_new`, and remember them."""
-        with cached(self.decode(self.seen.unseen(batch, batch_id))) as records:
+        with cached_in_parts(self.decode(self.seen.unseen(batch, batch_id))) as records:
             self.process_new(records, batch_id)
             self.seen.remember(records, batch_id)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from topicmill.session import cached
+from topicmill.session import cached_in_parts
 from topicmill.sources.inputs import TOPIC_RECORDS
 from topicmill.sources.tables import BatchTable, KeyedTable
 from topicmill.streaming.jobs import StreamJob, TopicJob, subscribed
@@ -49,7 +49,7 @@ class TopicScan(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Add all deliveries, and the records that are new, to the tallies."""
-        with cached(self.seen.unseen(batch, batch_id)) as records:
+        with cached_in_parts(self.seen.unseen(batch, batch_id)) as records:
             new_records = records.selectExpr(
                 "topic",
                 "log_partition",
