@@ -13,7 +13,7 @@ from topicmill.operators.contracts import Contract, decode_json
 from topicmill.operators.joins import join_groups
 from topicmill.operators.matching import prefix_join
 from topicmill.plans.inspection import hazards, plan_text, pushed_filters, shuffle_count
-from topicmill.session import materialize
+from topicmill.session import cached_in_parts, materialize
 from topicmill.settings import SLICE_ROWS
 from topicmill.sources.inputs import TOPIC_RECORDS
 from topicmill.streaming.jobs import TopicJob
@@ -116,6 +116,15 @@ def test_a_larger_batch_of_a_topic_is_cached_in_more_partitions_not_larger_ones(
     assert [*settings, layout(spark)] == [["128m", None]] * 3
 
 
+@pytest.mark.parametrize(("may_merge", "partitions"), [("true", 1), ("false", 3)])
+def test_a_small_batch_is_never_cached_in_more_partitions_than_the_session_has(spark, set_conf, may_merge, partitions):
+    set_conf("spark.sql.shuffle.partitions", 3)
+    set_conf("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", may_merge)
+    with cached_in_parts(spark.range(0, 600, 1, 2).selectExpr("id % 300 AS k").distinct()) as rows:
+        counts = [row["count"] for row in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert (len(counts), sum(counts)) == (partitions, 300)
+
+
 def test_a_cross_join_is_reported_as_a_hazard(spark):
     assert hazards(spark.sql("SELECT * FROM range(2) a JOIN range(2) b ON a.id < b.id"))
 
